@@ -1,0 +1,48 @@
+"""Updating the country mart from a delivery instead of joining the whole star again."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from stridelake.operators.joins import LookupJoin
+from stridelake.operators.marts import TOP_COUNTRIES_KEY, Star, top_countries, with_country_name
+from stridelake.operators.reshape import side_by_side, union_all
+from stridelake.session import run_together
+from stridelake.sources.workspace import materialize
+
+
+def updated_top_countries(mart: DataFrame, before: Star, delivered: Star, countries: DataFrame) -> DataFrame:
+    """The country mart after a delivery, given the mart and the star before it.
+
+    `delivered` holds the delivery's new fact rows and the merged dimensions. When an athlete changes
+    country, or an event its unit or name, their earlier results move between groups as well. Only those
+    and the new ones are joined: they are taken out as they were and put in as they are now.
+    """
+    moved = _moved_results(before, delivered)
+    leaving = Star(moved, before.events, before.athletes)
+    entering = Star(union_all([moved, delivered.fact.select(*moved.columns)]), delivered.events, delivered.athletes)
+    taken_out, put_in = (top_countries(with_country_name(star.results(), countries)) for star in (leaving, entering))
+    totals = side_by_side({"stored": mart, "taken_out": taken_out, "put_in": put_in}, TOP_COUNTRIES_KEY, "total_finishers")
+    updated = totals.selectExpr(*TOP_COUNTRIES_KEY, "stored - taken_out + put_in AS total_finishers")
+    return updated.where("total_finishers > 0")
+
+
+def moved_totals(old_mart: DataFrame, new_mart: DataFrame) -> DataFrame:
+    """The groups of the country mart whose total differs, with both totals; 0 where a group is absent."""
+    marts = {"finishers_before": old_mart, "finishers_after": new_mart}
+    return side_by_side(marts, TOP_COUNTRIES_KEY, "total_finishers").where("finishers_before != finishers_after")
+
+
+def _moved_results(before: Star, delivered: Star) -> DataFrame:
+    events, athletes = run_together(
+        before.fact.sparkSession,
+        lambda: _changed_keys(before.events, delivered.events, "event_id", "event_unit_type", "event_name"),
+        lambda: _changed_keys(before.athletes, delivered.athletes, "athlete_id", "athlete_country_code"),
+    )
+    flagged = before.fact.select("event_id", "athlete_id")
+    for key, changed in (("event_id", events), ("athlete_id", athletes)):
+        flagged = LookupJoin(before.fact, [key])(flagged, changed.withColumn(f"{key}_changed", F.lit(True)))
+    return materialize(flagged.where("event_id_changed OR athlete_id_changed").select("event_id", "athlete_id"))
+
+
+def _changed_keys(old: DataFrame, new: DataFrame, key: str, *watched: str) -> DataFrame:
+    return materialize(old.select(key, *watched).subtract(new.select(key, *watched)).select(key))
