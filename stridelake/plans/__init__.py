@@ -2,3 +2,22 @@
 
 Jobs that store tables also take a `Store`. Without one they use a new store in the shared folder.
 """
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+JOB_MODULES = ("deliveries", "landing", "silver", "streams", "gold", "profiles", "quality", "hosts", "races", "athletes")
+
+
+def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of the job modules, by name."""
+    modules = [importlib.import_module(f"{__name__}.{name}") for name in JOB_MODULES]
+    return {
+        name: job
+        for module in modules
+        for name, job in vars(module).items()
+        if inspect.isfunction(job) and job.__module__ == module.__name__ and not name.startswith("_")
+    }
