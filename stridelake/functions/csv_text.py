@@ -16,22 +16,21 @@ _FIELD = '("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
 
 
 def split_line(line: Column) -> Column:
-    """The fields of a line, still quoted. A comma inside quotes does not separate."""
-    quote_aware = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1)
+    """The fields of a line, unquoted. A comma inside quotes does not separate."""
+    quote_aware = F.transform(F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD), 1), _unquote)
     return F.when(line.contains('"'), quote_aware).otherwise(F.split(line, ","))
 
 
-def unquote(field: Column) -> Column:
-    """A field's text, without enclosing quotes and with inner quotes undoubled."""
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
 def column_name(header: Column) -> Column:
     """A header in snake case: ``Event distance/length`` gives ``event_distance_length``."""
     return F.regexp_replace(F.regexp_replace(_fold_case(header), NAME_SEPARATORS, "_"), NAME_NOISE, "")
 
 
+def _unquote(field: Column) -> Column:
+    inner = F.substring(field, 2, F.length(field) - 2)
+    return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
+
 def _fold_case(text: Column) -> Column:
     # Spark has no case folding. A trip through upper case gives the same Latin letters ("ß" to "ss"),
     # except for the dotless i, which must not become "i" and is therefore turned into noise first.

@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stridelake.functions.text import capture, whole
+from stridelake.functions.text import whole
 
 SECONDS_PER_DAY = 86_400
 
@@ -26,10 +26,10 @@ def single_month_range(text: Column) -> DateRange:
     This is how silver dates events by default. It misreads a range that crosses a month:
     ``30.04.-02.05.2021`` ends on 2 April. `cross_period_range` reads those correctly.
     """
-    year = capture(F.substring(text, -4, 4), "([0-9]{4})")
-    month = capture(text, r"\.([0-9]{2})\.")
-    start_day = capture(text, r"\A([0-9]{1,2})[0-9]*+\.")
-    end_day = F.when(text.contains("-"), capture(text, r"-([0-9]{1,2})[0-9]*+\.")).otherwise(start_day)
+    year = F.substring(text, -4, 4)
+    month = F.regexp_extract(text, r"\.([0-9]{2})\.", 1)
+    start_day = F.regexp_extract(text, r"\A([0-9]{1,2})[0-9]*+\.", 1)
+    end_day = F.when(text.contains("-"), F.regexp_extract(text, r"-([0-9]{1,2})[0-9]*+\.", 1)).otherwise(start_day)
     return DateRange(_gregorian_day(year, month, start_day), _gregorian_day(year, month, end_day))
 
 
@@ -58,6 +58,6 @@ def _date_part(date_text: Column, place: int) -> Column:
 
 
 def _gregorian_day(year: Column, month: Column, day: Column) -> Column:
-    # Spark accepts a year zero, which the Gregorian calendar does not have.
+    # The cast refuses empty parts and years of fewer than four digits, but accepts a year zero.
     dash = F.lit("-")
     return F.concat(F.nullif(year, F.lit("0000")), dash, month, dash, day).try_cast("date")

@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stridelake.functions.text import capture
-
 # Race units, in the order in which they are looked for: kilometres, miles, hours, days.
 UNITS = ("km", "mi", "h", "d")
 DISTANCE_UNITS = ("km", "mi")
@@ -44,4 +42,4 @@ def distance_km(label: Column, unit: Column) -> Column:
 
 def _first_number(label: Column) -> Column:
     # Distances are defined on the nearest 32-bit float, which decides ties: 7.35 becomes 7.3.
-    return capture(label, r"([0-9]+(?:\.[0-9]+)?)").cast("float")
+    return F.regexp_extract(label, r"[0-9]+(?:\.[0-9]+)?", 0).try_cast("float")

@@ -1,5 +1,6 @@
 """Checking and measuring performances: a time in a distance race, a distance in a timed race."""
 
+import string
 from decimal import Decimal
 
 from pyspark.sql import Column
@@ -23,7 +24,9 @@ def fits_unit(performance: Column, unit: Column) -> Column:
 
 def strip_unit(performance: Column) -> Column:
     """Remove one lower-case unit from the very end, so that ``7:41:09 h`` and ``7:41:09`` are one result."""
-    return F.trim(F.regexp_replace(performance, r"\s*+(?:h|km|mi)\z", ""))
+    unit_length = F.when(performance.endswith("h"), 1).when(performance.endswith("km") | performance.endswith("mi"), 2)
+    without_unit = F.rtrim(F.left(performance, F.length(performance) - unit_length), F.lit(string.whitespace))
+    return F.trim(F.coalesce(without_unit, performance))
 
 
 def shape(performance: Column) -> Column:
@@ -33,15 +36,20 @@ def shape(performance: Column) -> Column:
 
 def clock_seconds(performance: Column) -> Column:
     """The seconds in ``H:M:S``. Minutes and seconds above 59 count at face value."""
-    return F.when(performance.rlike(whole("[0-9]{1,9}:[0-9]{1,9}:[0-9]{1,9}")), _sum_clock_fields(performance))
+    hours = F.substring_index(performance, ":", 1)
+    minutes = F.substring_index(F.substring_index(performance, ":", 2), ":", -1)
+    seconds = F.substring_index(performance, ":", -1)
+    return F.when(performance.rlike(whole("[0-9]{1,9}:[0-9]{1,9}:[0-9]{1,9}")), _in_seconds(hours, minutes, seconds))
 
 
 def finish_seconds(performance: Column) -> Column:
     """The seconds in a well-formed ``H:MM:SS`` or ``Nd H:MM:SS``; null if that is zero."""
-    well_formed = performance.rlike(whole("(?:[0-9]{1,4}d )?[0-9]{1,4}:[0-5][0-9]:[0-5][0-9]"))
+    not_zero = "(?=.*?[1-9])"
+    well_formed = performance.rlike(whole(not_zero + "(?:[0-9]{1,4}d )?[0-9]{1,4}:[0-5][0-9]:[0-5][0-9]"))
     days = F.when(performance.contains("d"), F.substring_index(performance, "d", 1).try_cast("bigint")).otherwise(0)
-    seconds = days * SECONDS_PER_DAY + _sum_clock_fields(F.substring_index(performance, " ", -1))
-    return F.nullifzero(F.when(well_formed, seconds))
+    hours = F.substring_index(F.substring_index(performance, ":", 1), " ", -1)
+    clock = _in_seconds(hours, F.substring(performance, -5, 2), F.substring(performance, -2, 2))
+    return F.when(well_formed, days * SECONDS_PER_DAY + clock)
 
 
 def covered_km(raw_performance: Column) -> Column:
@@ -62,8 +70,5 @@ def listed_speed_kmh(distance_km: Column, seconds: Column) -> Column:
     return F.try_divide(distance_km * SECONDS_PER_HOUR, seconds).cast("decimal(18,2)")
 
 
-def _sum_clock_fields(clock: Column) -> Column:
-    hours = F.substring_index(clock, ":", 1).try_cast("bigint")
-    minutes = F.substring_index(F.substring_index(clock, ":", 2), ":", -1).try_cast("bigint")
-    seconds = F.substring_index(clock, ":", -1).try_cast("bigint")
-    return hours * SECONDS_PER_HOUR + minutes * 60 + seconds
+def _in_seconds(hours: Column, minutes: Column, seconds: Column) -> Column:
+    return hours.try_cast("bigint") * SECONDS_PER_HOUR + minutes.try_cast("bigint") * 60 + seconds.try_cast("bigint")

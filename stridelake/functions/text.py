@@ -9,14 +9,15 @@ def whole(pattern: str) -> str:
     return rf"\A(?:{pattern})\z"
 
 
-def capture(text: Column, pattern: str, group: int = 1) -> Column:
-    """A group of the pattern's first match; null if there is no match or the group is empty."""
-    return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))
+def capture(text: Column, pattern: str) -> Column:
+    """The first group of the pattern's first match; null if there is no match or the group is empty."""
+    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
 
 
 def read_year(text: Column) -> Column:
     """A year as an integer. Exports often write years as ``1978.0``, so a fraction is cut off."""
-    return capture(text, whole(r" *([+-]?[0-9]{1,9})(?:\.[0-9]*)? *")).cast("int")
+    is_year = text.rlike(whole(r" *[+-]?[0-9]{1,9}(?:\.[0-9]*)? *"))
+    return F.when(is_year, F.substring_index(text, ".", 1).cast("int"))
 
 
 def read_count(text: Column) -> Column:

@@ -9,6 +9,7 @@ from stridelake.functions import dates
 from stridelake.functions.text import read_count, whole
 from stridelake.operators.measures import with_derived_speed
 from stridelake.operators.profiling import value_counts
+from stridelake.operators.reshape import select_once
 from stridelake.schema import RACE_KEY
 
 SPEED_TOLERANCE_KMH = "0.05"
@@ -61,9 +62,10 @@ def finisher_counts(silver: DataFrame) -> DataFrame:
 
 def unmatched_countries(silver: DataFrame, countries: DataFrame) -> DataFrame:
     """The athlete and host codes in use that the lookup does not list exactly once."""
-    pairs = value_counts(silver, F.col("athlete_country_code").alias("athlete"), F.col("host_country_code").alias("host"))
+    roles = silver.selectExpr("athlete_country_code AS athlete", "host_country_code AS host")
     used = (
-        pairs.unpivot("row_count", ["athlete", "host"], "code_role", "country_code")
+        value_counts(roles, "athlete", "host")
+        .unpivot("row_count", ["athlete", "host"], "code_role", "country_code")
         .where(F.col("country_code").isNotNull())
         .groupBy("code_role", "country_code")
         .agg(F.sum("row_count").alias("results"))
@@ -79,7 +81,7 @@ def reported_speeds(silver: DataFrame, tolerance_kmh: str = SPEED_TOLERANCE_KMH)
     text = F.col("athlete_average_speed")
     reported = F.when(text.rlike(whole(r"[0-9]{1,9}(?:\.[0-9]{1,9})?")), text.cast(exact))
     checked = (
-        with_derived_speed(silver)
+        select_once(with_derived_speed(silver), "event_id", text, "derived_speed")
         .where(F.col("derived_speed").isNotNull())
         .withColumn("agrees", F.abs(reported - F.col("derived_speed")) <= F.lit(tolerance_kmh).cast(exact))
     )

@@ -41,23 +41,26 @@ def retention(silver: DataFrame) -> DataFrame:
     edition = ["event_name", "year_of_event"]
     identified = silver.where((F.col("event_name") != "") & F.col("athlete_id").isNotNull())
     own_starts = Window.partitionBy("event_name", "athlete_id").orderBy("year_of_event")
-    starts = identified.select(*edition, "athlete_id").distinct().withColumns(
-        {
-            "is_first": F.lag("year_of_event").over(own_starts).isNull(),
-            "comes_back_in": F.lead("year_of_event").over(own_starts),
-        }
+    starts = (
+        identified.select(*edition, "athlete_id")
+        .distinct()
+        .withColumn("is_first", F.lag("year_of_event").over(own_starts).isNull())
+        .withColumn("comes_back_in", F.lead("year_of_event").over(own_starts))
+    )
+    cohorts = starts.groupBy(*edition, "comes_back_in").agg(
+        F.count("*").alias("size"), F.count_if("is_first").alias("new")
     )
-    cohorts = starts.groupBy(*edition, "comes_back_in").agg(F.count("*").alias("size"), F.count_if("is_first").alias("new"))
     editions = cohorts.groupBy(*edition).agg(
         F.sum("size").alias("athletes"),
         F.sum("new").alias("newcomers"),
         F.min("comes_back_in").alias("soonest_year"),
         F.min_by("size", "comes_back_in").alias("soonest_size"),
     )
+    own_editions = Window.partitionBy("event_name").orderBy("year_of_event")
     next_year = F.col("next_year")
     returned = F.when(F.col("soonest_year") == next_year, F.col("soonest_size")).when(next_year.isNotNull(), 0)
     return (
-        editions.withColumn("next_year", F.lead("year_of_event").over(Window.partitionBy("event_name").orderBy("year_of_event")))
+        editions.withColumn("next_year", F.lead("year_of_event").over(own_editions))
         .select(*edition, "athletes", "newcomers", next_year, returned.alias("returned"))
         .withColumn("return_rate", F.col("returned") / F.col("athletes"))
     )

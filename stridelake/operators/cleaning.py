@@ -21,6 +21,11 @@ from stridelake.schema import DELIVERY, LOAD_COLUMNS, SILVER_COLUMNS, SOURCE_COL
 # Identifies a result among raw rows. ``event_key`` is the text that ``event_id`` is the hash of.
 COPY_KEY = ("athlete_id", "clean_performance", "event_key")
 
+# The raw columns that describe the event and not the athlete.
+_EVENT_LABELS = ("year_of_event", "event_dates", "event_name", "event_distance_length", "event_number_of_finishers")
+
+_SORT_KEY = "__sort_key"
+
 
 @dataclass(frozen=True)
 class CleaningRules:
@@ -53,6 +58,14 @@ def clean_results(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataF
     return to_silver(first_copies(raw), rules)
 
 
+def clean_events(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """The event columns of `clean_results`, parsed once per distinct set of labels instead of once per result."""
+    kept = first_copies(raw).where(rules.refusal().isNull())
+    labels = kept.select("event_key", "event_unit_type", *_EVENT_LABELS).distinct()
+    keyed = labels.withColumns({"event_id": hash_key("event_key"), "year_of_event": read_year(F.col("year_of_event"))})
+    return _with_event_attributes(conform_columns(keyed), rules).drop("event_key", "event_distance", "event_dates")
+
+
 def valid_results(raw: DataFrame) -> DataFrame:
     """The rows whose performance fits their race, with their raw columns, their unit and `COPY_KEY`."""
     return with_copy_key(raw).where("is_valid").drop("is_valid")
@@ -60,18 +73,20 @@ def valid_results(raw: DataFrame) -> DataFrame:
 
 def first_copies(raw: DataFrame) -> DataFrame:
     """Of `valid_results`, the copy of each result that arrived first."""
-    return keep_first(valid_results(raw), COPY_KEY, arrival_order(raw))
+    return keep_first(_with_sort_key(valid_results(raw)), [_SORT_KEY, *COPY_KEY], arrival_order(raw)).drop(_SORT_KEY)
 
 
 def count_copies(raw: DataFrame) -> DataFrame:
     """The raw columns and `COPY_KEY` of `first_copies`, with the number of ``copies`` of each."""
-    return keep_least_and_count(valid_results(raw), COPY_KEY, _arrival_columns(raw), "copies")
+    copies = _with_sort_key(valid_results(raw))
+    return keep_least_and_count(copies, [_SORT_KEY, *COPY_KEY], _arrival_columns(raw), "copies").drop(_SORT_KEY)
 
 
 def arrival_order(raw: DataFrame) -> list[Column]:
     """Earlier deliveries and loads first. The rows' own values break ties, so storage order never matters."""
     known = _arrival_columns(raw)
-    further = [f.name for f in raw.schema if f.name not in (*known, *LOAD_COLUMNS) and isinstance(f.dataType, AtomicType)]
+    sortable = (column.name for column in raw.schema if isinstance(column.dataType, AtomicType))
+    further = [name for name in sortable if name not in (*known, *LOAD_COLUMNS)]
     return [F.asc_nulls_last(f"`{name}`") for name in known + further]
 
 
@@ -82,9 +97,7 @@ def to_silver(copies: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFr
         .transform(with_years)
         .transform(since_year, rules.earliest_year)
         .transform(with_standard_country, rules)
-        .transform(with_event_name)
-        .transform(with_event_distance, "event_distance")
-        .transform(with_event_dates, rules.cross_period_dates)
+        .transform(_with_event_attributes, rules)
     )
     accounted_for = {*SILVER_COLUMNS, *LOAD_COLUMNS, "event_distance", "event_dates"}
     return parsed.select(*SILVER_COLUMNS, *(f"`{name}`" for name in parsed.columns if name not in accounted_for))
@@ -153,6 +166,21 @@ def with_standard_country(results: DataFrame, rules: CleaningRules = DEFAULT_RUL
     return results.withColumn("athlete_country_code", rules.country(code)).where(code.isNotNull())
 
 
+def _with_event_attributes(conformed: DataFrame, rules: CleaningRules) -> DataFrame:
+    measured = with_event_distance(with_event_name(conformed), "event_distance")
+    return with_event_dates(measured, rules.cross_period_dates)
+
+
+def _with_sort_key(valid: DataFrame) -> DataFrame:
+    """Add a number that copies share, with the event's hash in its upper half and the result's in its lower.
+
+    Sorting by it first spares nearly all text comparisons and keeps an event's rows together, so that
+    they compress well in the shuffle and in silver. Rows are still spread over tasks by their whole key.
+    """
+    event, result = F.xxhash64("event_key"), F.xxhash64("athlete_id", "clean_performance")
+    return valid.withColumn(_SORT_KEY, F.shiftleft(event, 32).bitwiseOR(F.shiftrightunsigned(result, 32)))
+
+
 def _arrival_columns(raw: DataFrame) -> list[str]:
     present = set(raw.columns)
     return [name for name in (DELIVERY, "ingestion_timestamp", *SOURCE_COLUMNS, "source_file") if name in present]

@@ -31,8 +31,8 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    lesser_end = F.least(*(F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id")) for end in "ab"))
-    offers = links.select(F.explode(F.array("a", "b")).alias("node"), lesser_end.alias("offer"))
+    ends = (F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id")) for end in "ab")
+    offers = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("offer"))
     return offers.groupBy("node").agg(F.min("offer")["id"].alias("component"))
 
 

@@ -1,44 +1,63 @@
 """Separating how fast a course is from how strong its runners are."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.operators.joins import LookupJoin
+from stridelake.operators.measures import finishes
 from stridelake.schema import COURSE_KEY
+from stridelake.session import run_together
 from stridelake.sources.workspace import materialize
 
 ITERATIONS = 10
 
-_ATHLETE = ("athlete_id",)
-_MEAN_REMAINDER = "sum(total - finishes * effect) / sum(finishes)"
+_SUMS = ("sum(finishes) AS finishes", "sum(total) AS total")
 
 
 def rate_courses(timed: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
     """Per course: its finishes, their geometric mean speed, and that speed for athletes of equal strength.
 
     Log speed is taken as a course's level plus an athlete's strength. Starting from strengths of zero,
-    each is in turn set to the mean of what the other leaves unexplained.
-
-    Results are first summed per course and athlete. The iterations are a single plan over that stored
-    table, so Spark shuffles it once by course and once by athlete and reuses both.
+    each is in turn set to the mean of what the other leaves unexplained. The levels are written to the
+    shared folder after every iteration, so a lost executor costs one iteration at most.
     """
-    usable = timed.where(F.col("event_name") != "").dropna(subset=["athlete_id", "speed_kmh"])
+    usable = finishes(timed, *COURSE_KEY, "athlete_id", measure="speed_kmh")
     starts = materialize(
-        usable.groupBy(*COURSE_KEY, *_ATHLETE).agg(F.count("*").alias("finishes"), F.sum(F.log("speed_kmh")).alias("total"))
+        usable.where("event_name != '' AND athlete_id IS NOT NULL")
+        .groupBy(*COURSE_KEY, "athlete_id")
+        .agg(F.count("*").alias("finishes"), F.sum(F.log("speed_kmh")).alias("total"))
+    )
+    courses, travellers = run_together(
+        timed.sparkSession,
+        lambda: _numbered(starts.groupBy(*COURSE_KEY).agg(*map(F.expr, _SUMS)), "course"),
+        lambda: _numbered(starts.groupBy("athlete_id").count().where("count > 1").drop("count"), "athlete"),
     )
-    by_course, by_athlete = LookupJoin(starts, COURSE_KEY), LookupJoin(starts, _ATHLETE)
-    with_strength = starts.withColumn("effect", F.lit(0.0))
+    links = _links(starts, courses, travellers)
+    by_course, by_athlete = LookupJoin(links, ["course"]), LookupJoin(links, ["athlete"])
+    levels = courses.selectExpr("course", "total / finishes AS effect")
     for _ in range(iterations - 1):
-        with_level = by_course(starts, _mean_remainder(with_strength, COURSE_KEY))
-        with_strength = by_athlete(starts, _mean_remainder(with_level, _ATHLETE))
-    return with_strength.groupBy(*COURSE_KEY).agg(
-        F.sum("finishes").alias("finishes"),
-        F.exp(F.sum("total") / F.sum("finishes")).alias("raw_speed_kmh"),
-        F.exp(F.expr(_MEAN_REMAINDER)).alias("adjusted_speed_kmh"),
+        strengths = _mean_remainder(by_course(links, levels), "athlete")
+        levels = materialize(_mean_remainder(by_athlete(links, strengths), "course"))
+    return courses.join(levels, "course").selectExpr(
+        *COURSE_KEY, "finishes", "exp(total / finishes) AS raw_speed_kmh", "exp(effect) AS adjusted_speed_kmh"
     )
 
 
-def _mean_remainder(starts: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return starts.groupBy(*keys).agg(F.expr(_MEAN_REMAINDER).alias("effect"))
+def _numbered(rows: DataFrame, number: str) -> DataFrame:
+    return materialize(rows.withColumn(number, F.monotonically_increasing_id()))
+
+
+def _links(starts: DataFrame, courses: DataFrame, travellers: DataFrame) -> DataFrame:
+    """The table that the iterations read: four numbers per course and athlete.
+
+    Most athletes have run one course only. Their strength absorbs whatever its level leaves, so taking
+    them as a single athlete per course gives the same levels from far fewer rows.
+    """
+    with_course = LookupJoin(starts, COURSE_KEY)(starts, courses.select(*COURSE_KEY, "course"))
+    numbered = LookupJoin(starts, ["athlete_id"])(with_course, travellers)
+    athlete = F.coalesce("athlete", -1 - F.col("course")).alias("athlete")
+    return materialize(numbered.groupBy("course", athlete).agg(*map(F.expr, _SUMS)))
+
+
+def _mean_remainder(links: DataFrame, key: str) -> DataFrame:
+    return links.groupBy(key).agg(F.expr("sum(total - finishes * effect) / sum(finishes) AS effect"))

@@ -4,14 +4,16 @@ Spark's CSV source has one schema for all files and binds fields by position, so
 silently shifts values. Here each file's header is found by aggregation and joined to its lines, and
 fields are bound by name. A file's lines may lie in any number of partitions.
 
-A table of lines has ``source_path`` (identifies the file), ``source_file`` (its name in reports),
-``line_no`` (any value that orders the lines of a file) and ``line_text``.
+A table of lines has ``source_path`` (identifies the file), ``line_no`` (any value that orders the
+lines of a file) and ``line_text``.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.functions.csv_text import column_name, split_line, unquote
+from stridelake.functions.csv_text import column_name, split_line
 from stridelake.functions.text import whole
 from stridelake.operators.columns import conformed_name
 from stridelake.operators.joins import join_lookup
@@ -28,15 +30,18 @@ _CLASH_PREFIX = "csv-"
 _ADDED_COLUMNS = (*LOAD_COLUMNS, DELIVERY)
 
 
-def find_headers(lines: DataFrame) -> DataFrame:
-    """One row per file that has a non-blank line: its first such line, as ``headers`` and ``column_names``."""
-    first_lines = (
+def find_headers(lines: DataFrame, file_name: Callable[[Column], Column] = lambda path: path) -> DataFrame:
+    """One row per file that has a non-blank line: its first such line, as ``headers`` and ``column_names``.
+
+    `file_name` derives ``source_file``, the file's name in reports, from its path.
+    """
+    return (
         _non_blank(lines)
-        .groupBy("source_path", "source_file")
+        .groupBy("source_path")
         .agg(F.min("line_no").alias("header_line_no"), F.min_by("line_text", "line_no").alias("header_line"))
+        .withColumns({"source_file": file_name(F.col("source_path")), "headers": split_line(F.col("header_line"))})
+        .withColumn("column_names", F.transform("headers", column_name))
     )
-    split = first_lines.withColumn("headers", F.transform(split_line(F.col("header_line")), unquote))
-    return split.withColumn("column_names", F.transform("headers", column_name))
 
 
 def bind_fields(lines: DataFrame, headers: DataFrame) -> DataFrame:
@@ -55,7 +60,7 @@ def bind_fields(lines: DataFrame, headers: DataFrame) -> DataFrame:
     )
     fields, places, nothing = F.col("fields"), F.col("places"), F.lit("")
     return _data_lines(lines, layouts).select(
-        *(F.nullif(unquote(F.get(fields, places[i])), nothing).alias(_stored_name(name)) for i, name in enumerate(names)),
+        *(F.nullif(F.get(fields, places[i]), nothing).alias(_stored_name(name)) for i, name in enumerate(names)),
         F.when(F.size(fields) != F.col("expected_fields"), F.col("line_text")).alias("rescued_line"),
         "expected_fields",
         "source_file",
@@ -80,9 +85,8 @@ def infer_types(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """One row per file and header field, with the narrowest type that fits all its non-empty values."""
     widest = (
         _data_lines(lines, headers.select("source_path", "header_line_no"))
-        .select("source_path", F.posexplode("fields").alias("place", "field"))
-        .where(~F.col("field").isin("", '""'))
-        .withColumn("value", unquote(F.col("field")))
+        .select("source_path", F.posexplode("fields").alias("place", "value"))
+        .where(F.col("value") != "")
         .groupBy("source_path", "place")
         .agg(F.max(_type_rank(F.col("value"))).alias("type_rank"), F.count("*").alias("value_count"))
     )
@@ -131,7 +135,7 @@ def _non_blank(lines: DataFrame) -> DataFrame:
 
 
 def _data_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    with_layout = join_lookup(_non_blank(lines).drop("source_file"), layouts, ["source_path"], "inner")
+    with_layout = join_lookup(_non_blank(lines), layouts, ["source_path"], "inner")
     return with_layout.where("line_no != header_line_no").withColumn("fields", split_line(F.col("line_text")))
 
 
@@ -152,7 +156,8 @@ def _stored_name(name: str) -> str:
 
 
 def _type_rank(value: Column) -> Column:
-    integer_rank = F.when(value.try_cast("int").isNotNull(), 0).when(value.try_cast("bigint").isNotNull(), 1).otherwise(2)
+    fits_int, fits_bigint = value.try_cast("int").isNotNull(), value.try_cast("bigint").isNotNull()
+    integer_rank = F.when(fits_int, 0).when(fits_bigint, 1).otherwise(2)
     return (
         F.when(~value.rlike(whole(r"[+-]?[0-9]++(?:\.[0-9]*+)?(?:[eE][+-]?[0-9]+)?")), 3)
         .when(value.rlike(whole("[+-]?[0-9]++")), integer_rank)

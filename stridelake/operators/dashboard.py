@@ -48,7 +48,8 @@ def top_events(host_results: DataFrame, how_many: int) -> DataFrame:
     )
     order = [F.desc("results"), F.asc_nulls_last("event_name")]
     # The window has no partitions, but it sees only the rows that the limit has kept.
-    return totals.orderBy(*order).limit(how_many).select(F.row_number().over(Window.orderBy(*order)).alias("place"), "*")
+    place = F.row_number().over(Window.orderBy(*order))
+    return totals.orderBy(*order).limit(how_many).select(place.alias("place"), "*")
 
 
 def age_gender_mix(host_results: DataFrame) -> DataFrame:
@@ -58,7 +59,12 @@ def age_gender_mix(host_results: DataFrame) -> DataFrame:
     return (
         host_results.withColumn("age_band", age_band(age_at_event()))
         .cube("event_unit_type", "age_band")
-        .agg(men.alias("men"), women.alias("women"), (results - men - women).alias("other_gender"), results.alias("results"))
+        .agg(
+            men.alias("men"),
+            women.alias("women"),
+            (results - men - women).alias("other_gender"),
+            results.alias("results"),
+        )
         .fillna("all", ["event_unit_type", "age_band"])
     )
 
@@ -99,10 +105,11 @@ def estimate_athletes(silver: DataFrame) -> DataFrame:
 
 def with_host_name(rows: DataFrame, countries: DataFrame) -> DataFrame:
     """Add ``host_name``: the least name that the lookup has for the host, so that no row is repeated."""
-    names = countries.groupBy(F.col("country_code").alias("host_country_code")).agg(F.min("country_name").alias("host_name"))
+    names = countries.groupBy("country_code").agg(F.min("country_name")).toDF("host_country_code", "host_name")
     return join_lookup(rows, names, ["host_country_code"])
 
 
 def _with_host_share(totals: DataFrame, measure: str) -> DataFrame:
     # The window runs over totals, a few hundred per host, and not over results.
-    return totals.withColumn("host_share", F.col(measure) / F.sum(measure).over(Window.partitionBy("host_country_code")))
+    host_total = F.sum(measure).over(Window.partitionBy("host_country_code"))
+    return totals.withColumn("host_share", F.col(measure) / host_total)

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stridelake.operators.joins import split_hot_groups
+
 _PLACE = "__place"
 _SLICE = "__slice"
 
@@ -15,8 +17,7 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) ->
     Spark applies the limit of one row per key before the shuffle as well, so a key sends at most
     one row per input partition to its task.
     """
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
-    return rows.withColumn(_PLACE, place).where(F.col(_PLACE) == 1).drop(_PLACE)
+    return rows.withColumn(_PLACE, _place(keys, order)).where(F.col(_PLACE) == 1).drop(_PLACE)
 
 
 def keep_least_and_count(rows: DataFrame, keys: Sequence[str], compared: Sequence[str], count_name: str) -> DataFrame:
@@ -34,14 +35,21 @@ def keep_least_and_count(rows: DataFrame, keys: Sequence[str], compared: Sequenc
 def flag_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], flag: str) -> DataFrame:
     """Keep every row, and add a flag that is true for the one row per key that `keep_first` keeps.
 
-    No task gets all copies of a key. They first compete within their input partition; only the
+    No task gets all copies of a hot key. They first compete within their input partition; only the
     winners then meet, while the losers stay in their slices.
     """
-    leads = F.row_number().over(Window.partitionBy(*keys, _SLICE).orderBy(*order)) == 1
-    final = -1
-    return (
-        rows.withColumn(_SLICE, F.spark_partition_id())
-        .withColumn(_SLICE, F.when(leads, final).otherwise(F.col(_SLICE)))
-        .withColumn(flag, leads & (F.col(_SLICE) == final))
+    ordinary, hot = split_hot_groups(rows, keys)
+    flagged = ordinary.withColumn(flag, _place(keys, order) == 1)
+    if hot is None:
+        return flagged
+    leads_slice, final = _place([*keys, _SLICE], order) == 1, -1
+    return flagged.unionByName(
+        hot.withColumn(_SLICE, F.spark_partition_id())
+        .withColumn(_SLICE, F.when(leads_slice, final).otherwise(F.col(_SLICE)))
+        .withColumn(flag, leads_slice & (F.col(_SLICE) == final))
         .drop(_SLICE)
     )
+
+
+def _place(keys: Sequence[str], order: Sequence[Column]) -> Column:
+    return F.row_number().over(Window.partitionBy(*keys).orderBy(*order))

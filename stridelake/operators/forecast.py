@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stridelake.functions.athletes import age_at_event
 from stridelake.functions.performance import SECONDS_PER_HOUR
 from stridelake.operators.joins import LookupJoin
+from stridelake.operators.measures import finishes
 from stridelake.schema import RESULT_KEY
 from stridelake.sources.workspace import materialize
 
@@ -66,8 +67,7 @@ class SpeedModel:
 
 def backtest(timed: DataFrame, first_predicted_year: int) -> DataFrame:
     """Train on the years before the given one, and give each later result its true and predicted time."""
-    usable = timed.where(F.col("speed_kmh").isNotNull())
-    results = materialize(usable.select(*RESULT_KEY, *_INPUTS, "finish_seconds", "speed_kmh"))
+    results = materialize(finishes(timed, *RESULT_KEY, *_INPUTS, "finish_seconds", measure="speed_kmh"))
     is_recent = F.col("year_of_event") >= first_predicted_year
     model, recent = SpeedModel.fit(results.where(~is_recent)), results.where(is_recent)
     predicted = model.predict(recent) if model else recent.withColumn("predicted_seconds", F.lit(None).cast("double"))

@@ -1,22 +1,27 @@
-"""Joins that stay balanced when one key holds a large share of the rows.
+"""Joins and splits that stay balanced when one key holds a large share of the rows.
 
 Nothing here is broadcast unless its size has been checked, and each join has a shuffled form
 for tables that are too large.
 """
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# A key with more rows than this is spread over several tasks.
-HOT_KEY_ROWS = 50_000
+from stridelake.sources.workspace import materialize
 
-# So many of the largest keys are salted. Any other key then holds under 1% of the rows, and
+# A key with more rows than this session setting allows is spread over several tasks.
+HOT_KEY_SETTING = "spark.stridelake.hotKeyRows"
+DEFAULT_HOT_KEY_ROWS = 100_000
+
+# So many of the largest keys are salted in a join. Any other key then holds under 1% of the rows, and
 # adaptive execution splits what skew is left. The number affects balance, never results.
 SALTED_KEYS = 100
 
 _SALT = "__salt"
+_KEY_HASH = "__key_hash"
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -47,15 +52,14 @@ class LookupJoin:
         self._counted = counted
         self._keys = list(keys)
         self._nulls_equal = nulls_equal
-        self._hot_hashes: list[int] | None = None
 
     def __call__(self, rows: DataFrame, lookup: DataFrame, how: str = "left") -> DataFrame:
         if fits_broadcast(lookup):
             return self._join(rows, F.broadcast(lookup), self._keys, how)
-        if not self._hot_keys():
+        if not self._hottest:
             return self._join(rows, lookup, self._keys, how)
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        slices = F.when(F.xxhash64(*self._keys).isin(self._hot_keys()), partitions).otherwise(1)
+        slices = F.when(F.xxhash64(*self._keys).isin(self._hottest), partitions).otherwise(1)
         salted = rows.withColumn(_SALT, F.spark_partition_id() % slices)
         replicated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), slices - 1)))
         return self._join(salted, replicated, [*self._keys, _SALT], how).drop(_SALT)
@@ -63,12 +67,10 @@ class LookupJoin:
     def _join(self, rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
         return join_nulls_equal(rows, lookup, keys, how) if self._nulls_equal else rows.join(lookup, keys, how)
 
-    def _hot_keys(self) -> list[int]:
-        if self._hot_hashes is None:
-            sizes = self._counted.groupBy(F.xxhash64(*self._keys).alias("key_hash")).count()
-            largest = sizes.where(F.col("count") > HOT_KEY_ROWS).orderBy(F.desc("count"), "key_hash")
-            self._hot_hashes = [row.key_hash for row in largest.take(SALTED_KEYS)]
-        return self._hot_hashes
+    @cached_property
+    def _hottest(self) -> list[int]:
+        largest = _hot_keys(self._counted, self._keys).orderBy(F.desc("count"), _KEY_HASH)
+        return [row[_KEY_HASH] for row in largest.take(SALTED_KEYS)]
 
 
 def join_lookup(
@@ -76,3 +78,22 @@ def join_lookup(
 ) -> DataFrame:
     """A single `LookupJoin`. The keys of `rows` may be scanned twice, so they should be cheap to read."""
     return LookupJoin(rows, keys, nulls_equal)(rows, lookup, how)
+
+
+def split_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups that fit one task, and the rows of all others; None if there are no others.
+
+    Every group lies whole on one side. `rows` is read once to count and once per side.
+    """
+    hot = materialize(_hot_keys(rows, keys).select(_KEY_HASH))
+    if hot.isEmpty():
+        return rows, None
+    hashed = rows.withColumn(_KEY_HASH, F.xxhash64(*keys))
+    join = LookupJoin(hashed, [_KEY_HASH])
+    return join(hashed, hot, "left_anti").drop(_KEY_HASH), join(hashed, hot, "left_semi").drop(_KEY_HASH)
+
+
+def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Only hashes are shuffled. A collision merely gives a small group the treatment of a hot one."""
+    limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    return rows.groupBy(F.xxhash64(*keys).alias(_KEY_HASH)).count().where(F.col("count") > limit)

@@ -63,8 +63,9 @@ def link_results(
 
 def apply_links(results: DataFrame, links: DataFrame) -> DataFrame:
     """Silver or fact rows with the linked ids filled in, so that they find their athlete in the star join."""
-    found = links.where("athlete_id IS NOT NULL").selectExpr("event_id", "athlete_performance", "athlete_id AS linked_id")
-    unknown = join_lookup(results.where("athlete_id IS NULL"), materialize(found), ["event_id", "athlete_performance"])
+    result = ["event_id", "athlete_performance"]
+    found = links.where("athlete_id IS NOT NULL").selectExpr(*result, "athlete_id AS linked_id")
+    unknown = join_lookup(results.where("athlete_id IS NULL"), materialize(found), result)
     filled = unknown.withColumn("athlete_id", F.col("linked_id")).drop("linked_id")
     return results.where("athlete_id IS NOT NULL").unionByName(filled)
 
@@ -87,7 +88,8 @@ def _favourites(known: DataFrame, unknown: DataFrame) -> DataFrame:
 
 def _stranger_odds(known: DataFrame) -> DataFrame:
     """Per pattern of gaps, the odds that an outline fits several athletes. They grow as the data does."""
-    outlines = known.groupBy(*OUTLINE).agg(F.expr("min(xxhash64(athlete_id)) != max(xxhash64(athlete_id)) AS is_shared"))
+    athlete = F.xxhash64("athlete_id")
+    outlines = known.groupBy(*OUTLINE).agg((F.min(athlete) != F.max(athlete)).alias("is_shared"))
     odds = F.expr("(count_if(is_shared) + 1) / (count_if(NOT is_shared) + 1) AS stranger_odds")
     return outlines.groupBy(_outline_gaps().alias("gaps")).agg(odds)
 

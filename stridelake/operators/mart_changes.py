@@ -21,7 +21,8 @@ def updated_top_countries(mart: DataFrame, before: Star, delivered: Star, countr
     leaving = Star(moved, before.events, before.athletes)
     entering = Star(union_all([moved, delivered.fact.select(*moved.columns)]), delivered.events, delivered.athletes)
     taken_out, put_in = (top_countries(with_country_name(star.results(), countries)) for star in (leaving, entering))
-    totals = side_by_side({"stored": mart, "taken_out": taken_out, "put_in": put_in}, TOP_COUNTRIES_KEY, "total_finishers")
+    parts = {"stored": mart, "taken_out": taken_out, "put_in": put_in}
+    totals = side_by_side(parts, TOP_COUNTRIES_KEY, "total_finishers")
     updated = totals.selectExpr(*TOP_COUNTRIES_KEY, "stored - taken_out + put_in AS total_finishers")
     return updated.where("total_finishers > 0")
 

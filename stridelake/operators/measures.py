@@ -7,6 +7,7 @@ from stridelake.functions import performance
 from stridelake.functions.athletes import age_at_event, age_category
 from stridelake.functions.events import DISTANCE_UNITS, TIMED_UNIT
 from stridelake.operators.cleaning import DEFAULT_RULES, CleaningRules, first_copies, to_silver
+from stridelake.operators.reshape import select_once
 
 
 def with_finish_time(silver: DataFrame) -> DataFrame:
@@ -17,6 +18,11 @@ def with_finish_time(silver: DataFrame) -> DataFrame:
     return silver.withColumn("finish_seconds", seconds).withColumn("speed_kmh", speed)
 
 
+def finishes(timed: DataFrame, *columns: str, measure: str = "finish_seconds") -> DataFrame:
+    """The given columns and the `measure` of those rows of `with_finish_time` that have it."""
+    return select_once(timed, *columns, measure).where(F.col(measure).isNotNull())
+
+
 def measured_results(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Silver with the columns of `with_finish_time` and, for timed races, ``covered_km``.
 

@@ -32,9 +32,13 @@ class Dimension:
 
     def build(self, silver: DataFrame) -> DataFrame:
         """One row per key, the null key included, in the form that is stored."""
-        candidates = self._candidates(silver)
         # Hashing repeats away is far cheaper than sorting them.
-        return self._greatest(candidates.distinct() if self.mostly_repeats else candidates)
+        return self.greatest(self._candidates(silver).distinct() if self.mostly_repeats else silver)
+
+    def greatest(self, rows: DataFrame) -> DataFrame:
+        """Like `build`, for rows that hold few exact repeats."""
+        order = [F.desc_nulls_last(name) for name in (*self.recency, *self.attributes)]
+        return keep_first(self._candidates(rows), [self.key], order)
 
     def merge(self, stored: DataFrame, new_silver: DataFrame) -> DataFrame:
         """Bring a stored dimension up to date with new silver rows, without reading the earlier ones.
@@ -44,10 +48,10 @@ class Dimension:
         changes = self.build(new_silver)
         new_keys = new_silver.select(self.key).distinct()
         if not fits_broadcast(new_keys):
-            return self._greatest(stored.unionByName(changes))
+            return self.greatest(stored.unionByName(changes))
         touched = join_nulls_equal(stored, F.broadcast(new_keys), [self.key], "left_semi")
         untouched = join_nulls_equal(stored, F.broadcast(new_keys), [self.key], "left_anti")
-        return untouched.unionByName(self._greatest(touched.unionByName(changes)))
+        return untouched.unionByName(self.greatest(touched.unionByName(changes)))
 
     def published(self, stored: DataFrame) -> DataFrame:
         """The key and the attributes, without the columns that only merging needs."""
@@ -56,16 +60,14 @@ class Dimension:
     def changes(self, old: DataFrame, new: DataFrame) -> DataFrame:
         """The rows of `new` with a ``change_type`` of ``inserted``, ``updated`` or ``unchanged``."""
         current, before = F.struct(*self.attributes), F.col("before")
-        paired = join_nulls_equal(self.published(new), old.select(self.key, current.alias("before")), [self.key], "left")
+        earlier = old.select(self.key, current.alias("before"))
+        paired = join_nulls_equal(self.published(new), earlier, [self.key], "left")
         change = F.when(before.isNull(), "inserted").when(before == current, "unchanged").otherwise("updated")
         return paired.withColumn("change_type", change).drop("before")
 
     def _candidates(self, rows: DataFrame) -> DataFrame:
         return rows.select(self.key, *self.attributes, *self.recency)
 
-    def _greatest(self, rows: DataFrame) -> DataFrame:
-        return keep_first(rows, [self.key], [F.desc_nulls_last(name) for name in (*self.recency, *self.attributes)])
-
 
 EVENTS = Dimension(
     key="event_id",
@@ -101,7 +103,9 @@ def fact_rows(silver: DataFrame) -> DataFrame:
     return with_result_id(silver).select("result_id", *RESULT_KEY, "athlete_average_speed", *lineage)
 
 
-def calendar(spark: SparkSession, start: datetime.date = CALENDAR_START, end: datetime.date = CALENDAR_END) -> DataFrame:
+def calendar(
+    spark: SparkSession, start: datetime.date = CALENDAR_START, end: datetime.date = CALENDAR_END
+) -> DataFrame:
     """The date dimension: one row per day from `start` to `end`. Weekdays count from Monday as 1."""
     epoch = datetime.date(1970, 1, 1)
     day_numbers = spark.range((start - epoch).days, (end - epoch).days + 1, numPartitions=1)

@@ -1,7 +1,7 @@
 """Exact ranks and medians within groups of any size.
 
 A window is the cheapest way to rank a group, but it gives the whole group to one task. `per_group`
-uses windows for ordinary groups, and counts values across the cluster for crowded ones. Both ways
+uses windows for ordinary groups, and counts values across the cluster for hot ones. Both ways
 give the same answers.
 """
 
@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from stridelake.operators.joins import HOT_KEY_ROWS, LookupJoin, join_lookup, join_nulls_equal
+from stridelake.operators.joins import join_lookup, join_nulls_equal, split_hot_groups
 from stridelake.sources.workspace import materialize
 
 
@@ -71,16 +71,9 @@ class CountedStats(WindowStats):
 
 
 def per_group(
-    rows: DataFrame,
-    keys: Sequence[str],
-    compute: Callable[[DataFrame, WindowStats], DataFrame],
-    crowded_above: int = HOT_KEY_ROWS,
+    rows: DataFrame, keys: Sequence[str], compute: Callable[[DataFrame, WindowStats], DataFrame]
 ) -> DataFrame:
     """Apply `compute` to the rows of all groups, with the kind of statistics that suits their size."""
-    rows = materialize(rows)
-    crowded = rows.groupBy(*keys).count().where(F.col("count") > crowded_above).select(*keys)
-    if crowded.isEmpty():
-        return compute(rows, WindowStats())
-    crowded, join = materialize(crowded), LookupJoin(rows, keys, nulls_equal=True)
-    ordinary = compute(join(rows, crowded, "left_anti"), WindowStats())
-    return ordinary.unionByName(compute(join(rows, crowded, "left_semi"), CountedStats()))
+    ordinary, hot = split_hot_groups(materialize(rows), keys)
+    computed = compute(ordinary, WindowStats())
+    return computed if hot is None else computed.unionByName(compute(hot, CountedStats()))

@@ -10,6 +10,7 @@ from stridelake.functions.athletes import age_at_event
 from stridelake.functions.sketches import distinct_sketch
 from stridelake.functions.text import read_number
 from stridelake.operators.cleaning import with_event_unit, with_years
+from stridelake.sources.workspace import materialize
 
 
 def per_column(table: DataFrame, names: Sequence[str], measures: Callable[[str], Mapping[str, Column]]) -> DataFrame:
@@ -39,13 +40,17 @@ def column_types(table: DataFrame) -> DataFrame:
     return per_column(table, table.columns, measures)
 
 
-def column_profile(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per text column, the exact numbers of rows, nulls and distinct values. Null counts as a value.
+def value_frequencies(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``count`` of each ``value`` of the text column at each ``place`` of `columns`.
 
-    Values are counted per column before the shuffle, so frequent ones cost next to nothing.
+    Values are counted before the shuffle, so frequent ones cost next to nothing.
     """
     cells = table.select(F.posexplode(F.array(*(f"`{name}`" for name in columns))).alias("place", "value"))
-    frequencies = cells.groupBy("place", "value").count()
+    return cells.groupBy("place", "value").count()
+
+
+def column_profile(table: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per text column, the exact numbers of rows, nulls and distinct values. Null counts as a value."""
     rows, is_null = F.col("count"), F.isnull("value")
 
     def measures(name: str) -> dict[str, Column]:
@@ -58,7 +63,7 @@ def column_profile(table: DataFrame, columns: Sequence[str]) -> DataFrame:
             "distinct_count": F.count_if(own),
         }
 
-    return per_column(frequencies, columns, measures)
+    return per_column(value_frequencies(table, columns), columns, measures)
 
 
 def estimate_cardinality(table: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -72,24 +77,28 @@ def estimate_cardinality(table: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def describe_text(table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Per text column, its count and extremes, and statistics of those values that are numbers."""
-    numbers = {name: f"number_{place}" for place, name in enumerate(columns)}
-    parsed = table.withColumns({alias: read_number(F.col(f"`{name}`")) for name, alias in numbers.items()})
+    """Per text column, its count and extremes, and statistics of those values that are numbers.
 
-    def measures(name: str) -> dict[str, Column]:
-        text, number = F.col(f"`{name}`"), F.col(numbers[name])
-        return {
-            "value_count": F.count(text),
-            "min_text": F.min(text),
-            "max_text": F.max(text),
-            "number_count": F.count(number),
-            "mean_number": F.avg(number),
-            "stddev_number": F.stddev_samp(number),
-            "min_number": F.min(number),
-            "max_number": F.max(number),
-        }
-
-    return per_column(parsed, columns, measures)
+    Each distinct value is parsed once and weighed by its frequency. Deviations are summed around the
+    mean in a second pass over those values, which stays accurate for large ids that lie close together.
+    """
+    values = materialize(value_frequencies(table, columns).withColumn("number", read_number(F.col("value"))))
+    texts = values.where("value IS NOT NULL").groupBy("place").agg(
+        F.sum("count").alias("value_count"), F.min("value").alias("min_text"), F.max("value").alias("max_text")
+    )
+    numbers = values.where("number IS NOT NULL")
+    # One row per column, whatever the table's size.
+    means = F.broadcast(numbers.groupBy("place").agg(F.expr("sum(number * count) / sum(count) AS mean")))
+    statistics = numbers.join(means, "place").groupBy("place").agg(
+        F.sum("count").alias("number_count"),
+        F.max("mean").alias("mean_number"),
+        F.expr("sqrt(try_divide(sum(count * pow(number - mean, 2)), sum(count) - 1)) AS stddev_number"),
+        F.min("number").alias("min_number"),
+        F.max("number").alias("max_number"),
+    )
+    names = table.sparkSession.range(1).select(F.posexplode(F.lit(list(columns))).alias("place", "column_name"))
+    described = names.join(texts, "place", "left").join(statistics, "place", "left")
+    return described.drop("place").fillna(0, ["value_count", "number_count"])
 
 
 def value_counts(table: DataFrame, *columns: Column | str) -> DataFrame:
@@ -104,7 +113,8 @@ def top_values(table: DataFrame, column: str, how_many: int) -> DataFrame:
 
 def domain(table: DataFrame, column: str, nulls_last: bool = False) -> DataFrame:
     """The distinct values of a column, in order."""
-    return table.select(column).distinct().orderBy(F.asc_nulls_last(column) if nulls_last else F.asc_nulls_first(column))
+    order = F.asc_nulls_last(column) if nulls_last else F.asc_nulls_first(column)
+    return table.select(column).distinct().orderBy(order)
 
 
 def preview(table: DataFrame, how_many: int, first_by: Sequence[str] = ()) -> DataFrame:

@@ -1,9 +1,9 @@
-"""Putting tables under or beside each other."""
+"""Putting tables under or beside each other, and choosing their columns."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -24,3 +24,12 @@ def side_by_side(tables: Mapping[str, DataFrame], keys: Sequence[str], measure:
     """
     renamed = (table.select(*keys, F.col(measure).alias(name)) for name, table in tables.items())
     return union_all(renamed).groupBy(*keys).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in tables))
+
+
+def select_once(rows: DataFrame, *columns: Column | str) -> DataFrame:
+    """Like ``select``, for costly columns that are about to be filtered on.
+
+    Spark pushes a filter below a projection by copying the column's expression into it, so the text
+    would be parsed again for each use. Passing the row through a generator keeps the filter above.
+    """
+    return rows.select(F.inline(F.array(F.struct(*columns))))

@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stridelake.operators.measures import finishes
 from stridelake.sources.workspace import materialize
 
 HABITS = ("finishes", "mean_km", "mean_speed_kmh")
@@ -13,6 +14,9 @@ HABITS = ("finishes", "mean_km", "mean_speed_kmh")
 ACCEPTABLE_UNEXPLAINED = 0.5
 SEEDS = range(5)
 
+# A spread this small is floating-point noise on a constant.
+_NOISE = 1e-12
+
 
 def segment_athletes(timed: DataFrame, segments: int = 5) -> DataFrame:
     """Each athlete with a measurable finish, their `HABITS`, and a ``segment`` found by k-means.
@@ -21,7 +25,8 @@ def segment_athletes(timed: DataFrame, segments: int = 5) -> DataFrame:
     are numbered from 0, from those who race least often to those who race most.
     """
     athletes = materialize(
-        timed.dropna(subset=["athlete_id", "speed_kmh"])
+        finishes(timed, "athlete_id", "event_distance_km", measure="speed_kmh")
+        .where(F.col("athlete_id").isNotNull())
         .groupBy("athlete_id")
         .agg(
             F.count("*").alias("finishes"),
@@ -42,9 +47,11 @@ def _standardize(athletes: DataFrame) -> tuple[DataFrame, int]:
     """Add the ``features`` vector. Also returns the points' summed squared distance from their mean."""
     moments = (F.struct(F.avg(F.log(habit)), F.stddev_pop(F.log(habit))) for habit in HABITS)
     count, *scales = athletes.agg(F.count("*"), *moments).first()
-    # A spread this small is floating-point noise on a constant.
-    varying = [(F.log(habit) - mean) / spread for habit, (mean, spread) in zip(HABITS, scales) if count and spread > 1e-12]
-    return athletes.withColumn("features", array_to_vector(F.array(*varying).cast("array<double>"))), count * len(varying)
+    varying = [
+        (F.log(habit) - mean) / spread for habit, (mean, spread) in zip(HABITS, scales) if count and spread > _NOISE
+    ]
+    features = array_to_vector(F.array(*varying).cast("array<double>"))
+    return athletes.withColumn("features", features), count * len(varying)
 
 
 def _fit(points: DataFrame, segments: int, total_variance: float) -> KMeansModel:

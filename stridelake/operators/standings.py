@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stridelake.operators.dedup import keep_first
-from stridelake.operators.joins import HOT_KEY_ROWS
+from stridelake.operators.measures import finishes
 from stridelake.operators.order_stats import WindowStats, per_group
+from stridelake.operators.reshape import select_once
 from stridelake.schema import COURSE_KEY, RACE_KEY, RESULT_KEY
 
 PERCENTILES = (10, 50, 90)
@@ -19,29 +20,27 @@ PERCENTILE_ACCURACY = 1_000
 _RESULT_IN_RACE = (*RESULT_KEY, "event_unit_type", "event_distance_value")
 
 
-def rank_finishers(measured: DataFrame, crowded_above: int = HOT_KEY_ROWS) -> DataFrame:
+def rank_finishers(measured: DataFrame) -> DataFrame:
     """Each measurable result's place in its race, overall and by gender. Ties share a place and leave a gap."""
     lower_is_better = F.coalesce("finish_seconds", (F.col("covered_km") * -1000).cast("bigint"))
-    scored = measured.select(*_RESULT_IN_RACE, "athlete_gender", lower_is_better.alias("score"))
+    scored = select_once(measured, *_RESULT_IN_RACE, "athlete_gender", lower_is_better.alias("score"))
 
     def place(rows: DataFrame, stats: WindowStats) -> DataFrame:
         rows = stats.with_rank(rows, RACE_KEY, "score", "overall_place")
         rows = stats.with_rank(rows, [*RACE_KEY, "athlete_gender"], "score", "gender_place")
         return stats.with_size(rows, RACE_KEY, "field_size")
 
-    placed = per_group(scored.where(F.col("score").isNotNull()), RACE_KEY, place, crowded_above)
+    placed = per_group(scored.where(F.col("score").isNotNull()), RACE_KEY, place)
     gender_place = F.when(F.col("athlete_gender").isNotNull(), F.col("gender_place"))
     return placed.withColumn("gender_place", gender_place).drop("score")
 
 
-def time_outliers(
-    timed: DataFrame, factor: float = 5, min_times: int = 10, crowded_above: int = HOT_KEY_ROWS
-) -> DataFrame:
+def time_outliers(timed: DataFrame, factor: float = 5, min_times: int = 10) -> DataFrame:
     """The finish times that lie more than `factor` median absolute deviations from their race's median.
 
     Races with fewer than `min_times` times, or where most times are equal, say too little to flag any.
     """
-    times = timed.where(F.col("finish_seconds").isNotNull()).select(*_RESULT_IN_RACE, "finish_seconds")
+    times = finishes(timed, *_RESULT_IN_RACE)
     offset = F.col("finish_seconds") - F.col("median_seconds")
 
     def spread(rows: DataFrame, stats: WindowStats) -> DataFrame:
@@ -51,7 +50,7 @@ def time_outliers(
 
     mad = F.col("mad_seconds")
     return (
-        per_group(times, RACE_KEY, spread, crowded_above)
+        per_group(times, RACE_KEY, spread)
         .where((F.col("times") >= min_times) & (mad > 0) & (F.col("deviation") > factor * mad))
         .withColumn("direction", F.when(offset < 0, "fast").otherwise("slow"))
         .select(*RESULT_KEY, "finish_seconds", "median_seconds", mad, "direction")
@@ -61,7 +60,7 @@ def time_outliers(
 def record_progression(timed: DataFrame) -> DataFrame:
     """For each course and gender, the years in which the record fell, who set it, and the record before."""
     course = [*COURSE_KEY, "athlete_gender"]
-    times = timed.where(F.col("event_name") != "").dropna(subset=[*course, "finish_seconds"])
+    times = finishes(timed, *course, "year_of_event", "athlete_id").where("event_name != ''").dropna(subset=course)
     yearly_best = keep_first(
         times.select(*course, "year_of_event", "finish_seconds", "athlete_id"),
         [*course, "year_of_event"],
@@ -76,7 +75,8 @@ def estimate_percentiles(timed: DataFrame) -> DataFrame:
     """Fast, typical and slow finish times per distance and gender, from sketches that merge across tasks."""
     estimates = F.percentile_approx("finish_seconds", [percent / 100 for percent in PERCENTILES], PERCENTILE_ACCURACY)
     return (
-        timed.dropna(subset=["event_distance_km", "finish_seconds"])
+        finishes(timed, "event_distance_km", "athlete_gender")
+        .where(F.col("event_distance_km").isNotNull())
         .groupBy("event_distance_km", "athlete_gender")
         .agg(
             F.count("*").alias("finishes"),

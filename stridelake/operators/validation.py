@@ -76,8 +76,8 @@ def reconcile_events_per_year(silver: DataFrame, events: DataFrame, years: int)
         name: table.groupBy("year_of_event").agg(F.count_distinct("event_id").alias("events"))
         for name, table in {"silver_events": silver, "gold_events": events}.items()
     }
-    compared = side_by_side(counts, ["year_of_event"], "events").withColumn("agrees", F.expr("silver_events = gold_events"))
-    return compared.orderBy(F.desc("year_of_event")).limit(years)
+    latest = side_by_side(counts, ["year_of_event"], "events").orderBy(F.desc("year_of_event")).limit(years)
+    return latest.withColumn("agrees", F.expr("silver_events = gold_events"))
 
 
 def event_editions(events: DataFrame) -> DataFrame:

@@ -9,7 +9,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-JOB_MODULES = ("deliveries", "landing", "silver", "streams", "gold", "profiles", "quality", "hosts", "races", "athletes")
+JOB_MODULES = (
+    "deliveries",
+    "landing",
+    "silver",
+    "streams",
+    "gold",
+    "profiles",
+    "quality",
+    "hosts",
+    "races",
+    "athletes",
+)
 
 
 def find_jobs() -> dict[str, Callable[..., DataFrame]]:

@@ -96,6 +96,8 @@ def _deliver_to_star(store: Store, raw: DataFrame, label: str) -> Star:
     earlier_loads = silver.last_number()
     append_silver(store, raw, label)
     events, athletes = run_together(
-        store.spark, lambda: warehouse.refresh_dimension("dim_events"), lambda: warehouse.refresh_dimension("dim_athlete")
+        store.spark,
+        lambda: warehouse.refresh_dimension("dim_events"),
+        lambda: warehouse.refresh_dimension("dim_athlete"),
     )
     return Star(fact_rows(silver.read(after=earlier_loads)), events, athletes)

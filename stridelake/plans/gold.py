@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.operators import marts
-from stridelake.operators.cleaning import clean_results
+from stridelake.operators.cleaning import clean_events, clean_results
 from stridelake.operators.model import ATHLETES, EVENTS, calendar
 from stridelake.schema import DEFAULT_HOST
 from stridelake.sources.inputs import country_codes, race_results
@@ -16,7 +16,7 @@ from stridelake.warehouse.rebuild import Rebuild
 def dim_events(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Rebuild the event dimension: one row per event name and year."""
     layers = Rebuild(race_results(spark, data_dir), store)
-    return layers.publish("dim_events", EVENTS.build(clean_results(layers.raw)))
+    return layers.publish("dim_events", EVENTS.greatest(clean_events(layers.raw)))
 
 
 def dim_athlete(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
@@ -64,7 +64,7 @@ def mart_events_calendar(spark: SparkSession, data_dir: str, store: Store | None
     """Rebuild the mart of events with the calendar attributes of their start date."""
     layers = Rebuild(race_results(spark, data_dir), store)
     # Events that were just built from silver all have results, so the fact table need not be asked.
-    events = EVENTS.build(clean_results(layers.raw))
+    events = EVENTS.greatest(clean_events(layers.raw))
     return layers.publish("mart_events_calendar", marts.events_calendar(events, calendar(spark)))
 
 

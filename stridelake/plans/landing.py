@@ -25,7 +25,7 @@ def csv_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Start bronze from the earliest file, let the later ones widen it, and report where each column came from."""
     store, lines = Store.fresh(spark), inputs.landing_lines(spark, data_dir)
     folder = f"{store.root}/landing"
-    is_earliest = F.col("source_file") == lines.agg(F.min("source_file")).first()[0]
+    is_earliest = F.col("source_path") == lines.agg(F.min("source_path")).first()[0]
     for landed in (is_earliest, ~is_earliest):
         restore_landing_folder(lines.where(landed), folder)
         ingest_csv(store, folder)
@@ -35,7 +35,8 @@ def csv_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_rescue_malformed(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Load all lines into bronze, and list those whose number of fields is not their header's."""
     store = store or Store.fresh(spark)
-    load_lines(store, inputs.landing_lines(spark, data_dir), label="archive")
+    lines = inputs.landing_lines(spark, data_dir)
+    load_lines(store, lines, csv_lines.find_headers(lines), label="archive")
     return csv_lines.malformed_lines(store.appended("raw_results").read())
 
 

@@ -59,4 +59,5 @@ def performance_formats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def table_preview(spark: SparkSession, data_dir: str, how_many: int = 10) -> DataFrame:
     """Show the rows that were loaded first."""
-    return profiling.preview(race_results(spark, data_dir), how_many, ["ingestion_timestamp"]).drop("ingestion_timestamp")
+    first_rows = profiling.preview(race_results(spark, data_dir), how_many, ["ingestion_timestamp"])
+    return first_rows.drop("ingestion_timestamp")

@@ -21,7 +21,9 @@ def warehouse_validation_report(
     return validation.warehouse_report(layers.raw, layers.silver, layers.star(store_fact=True), host, "race_results")
 
 
-def duplicate_result_keys(spark: SparkSession, data_dir: str, store: Store | None = None, how_many: int = 10) -> DataFrame:
+def duplicate_result_keys(
+    spark: SparkSession, data_dir: str, store: Store | None = None, how_many: int = 10
+) -> DataFrame:
     """List the most repeated result keys among the valid rows, in silver and in the fact table.
 
     Only the first stage should have any.
@@ -29,7 +31,8 @@ def duplicate_result_keys(spark: SparkSession, data_dir: str, store: Store | Non
     layers = Rebuild(race_results(spark, data_dir), store)
     valid = cleaning.with_result_key(cleaning.valid_results(layers.raw))
     stages = {"valid": with_result_id(valid), "silver": with_result_id(layers.silver), "fact": layers.fact}
-    return stack({name: validation.repeated_keys(rows, ["result_id"], how_many) for name, rows in stages.items()}, "stage")
+    repeats = {name: validation.repeated_keys(rows, ["result_id"], how_many) for name, rows in stages.items()}
+    return stack(repeats, "stage")
 
 
 def repeat_participants(spark: SparkSession, data_dir: str, how_many: int = 10) -> DataFrame:
@@ -37,7 +40,9 @@ def repeat_participants(spark: SparkSession, data_dir: str, how_many: int = 10)
     return validation.repeated_keys(silver_view(spark, data_dir), ["event_id", "athlete_id"], how_many)
 
 
-def reconcile_events_per_year(spark: SparkSession, data_dir: str, store: Store | None = None, years: int = 10) -> DataFrame:
+def reconcile_events_per_year(
+    spark: SparkSession, data_dir: str, store: Store | None = None, years: int = 10
+) -> DataFrame:
     """Check that stored silver and the stored event dimension hold equally many events in the latest years."""
     layers = Rebuild(race_results(spark, data_dir), store)
     return validation.reconcile_events_per_year(layers.silver, layers.events, years)

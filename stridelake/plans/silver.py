@@ -90,5 +90,7 @@ def cast_years(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standardize_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardise the athletes' country codes, and drop the rows that have only a placeholder."""
-    codes = race_results(spark, data_dir).selectExpr("athlete_id", "athlete_country", "athlete_country AS athlete_country_code")
+    codes = race_results(spark, data_dir).selectExpr(
+        "athlete_id", "athlete_country", "athlete_country AS athlete_country_code"
+    )
     return cleaning.with_standard_country(codes)

@@ -9,6 +9,6 @@ WITH timed AS (
     FROM {{silver_results}}
 )
 SELECT *,
-    ((((event_distance_km * 10)::BIGINT * 72000 + total_seconds) // nullif(2 * total_seconds, 0)) * 0.01)::DECIMAL(18, 2)
-        AS derived_speed
+    ((((event_distance_km * 10)::BIGINT * 72000 + total_seconds) // nullif(2 * total_seconds, 0)) * 0.01)
+        ::DECIMAL(18, 2) AS derived_speed
 FROM timed

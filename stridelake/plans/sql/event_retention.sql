@@ -4,7 +4,8 @@ WITH starts AS (
     FROM {{silver_results}}
     WHERE event_name <> '' AND athlete_id IS NOT NULL
 ), editions AS (
-    SELECT event_name, year_of_event, lead(year_of_event) OVER (PARTITION BY event_name ORDER BY year_of_event) AS next_year
+    SELECT event_name, year_of_event,
+        lead(year_of_event) OVER (PARTITION BY event_name ORDER BY year_of_event) AS next_year
     FROM starts
     GROUP BY 1, 2
 )

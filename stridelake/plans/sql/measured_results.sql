@@ -8,7 +8,8 @@ WITH parts AS (
     SELECT *,
         CASE WHEN event_unit_type IN ('km', 'mi') THEN
             nullif(
-                ('0' || t.d)::BIGINT * 86400 + ('0' || t.h)::BIGINT * 3600 + ('0' || t.m)::BIGINT * 60 + ('0' || t.s)::BIGINT,
+                ('0' || t.d)::BIGINT * 86400 + ('0' || t.h)::BIGINT * 3600
+                + ('0' || t.m)::BIGINT * 60 + ('0' || t.s)::BIGINT,
                 0
             )
         END AS finish_seconds,

@@ -30,8 +30,9 @@ SELECT *,
         AS DECIMAL(10, 1)
     ) AS event_distance_km,
     TRY_CAST(last_year || '-' || first_month || '-' || first_day AS DATE) AS event_start_date,
-    TRY_CAST(last_year || '-' || first_month || '-' || if(contains(event_dates, '-'), day_after_dash, first_day) AS DATE)
-        AS event_end_date,
+    TRY_CAST(
+        last_year || '-' || first_month || '-' || if(contains(event_dates, '-'), day_after_dash, first_day) AS DATE
+    ) AS event_end_date,
     CASE written_country
         WHEN 'XXX' THEN NULL WHEN 'ACT' THEN NULL
         WHEN 'DAN' THEN 'DEN' WHEN 'IRE' THEN 'IRL' WHEN 'GRB' THEN 'GBR' WHEN 'SVE' THEN 'SWE' WHEN 'MAD' THEN 'MDG'

@@ -1,5 +1,6 @@
 WITH centred AS (
-    SELECT *, median(finish_seconds) OVER (PARTITION BY event_id, event_unit_type, event_distance_value) AS median_seconds
+    SELECT *,
+        median(finish_seconds) OVER (PARTITION BY event_id, event_unit_type, event_distance_value) AS median_seconds
     FROM {{measured_results}}
     WHERE finish_seconds IS NOT NULL
 )

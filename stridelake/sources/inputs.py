@@ -26,7 +26,7 @@ def country_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """A landing folder archived line by line. Inside the archive, a file's path is its name."""
-    return spark.read.parquet(table_path(data_dir, "landing_lines")).selectExpr("source_file AS source_path", "*")
+    return spark.read.parquet(table_path(data_dir, "landing_lines")).withColumnRenamed("source_file", "source_path")
 
 
 def file_stream(spark: SparkSession) -> DataStreamReader:

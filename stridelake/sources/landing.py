@@ -14,7 +14,7 @@ _CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False,
 
 # Spark reads a bare empty field as null whatever the null text is. Choosing Unicode noncharacters,
 # which no real value holds, lets a quoted empty field stay an empty text.
-_UNUSED_NULL_TEXT = "﷐﷑"
+_UNUSED_NULL_TEXT = "\ufdd0\ufdd1"
 
 
 def line_stream(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
@@ -33,12 +33,20 @@ def number_lines(batch: DataFrame) -> DataFrame:
     A micro-batch keeps its file splits, so every pass and every retried task numbers the lines alike.
     """
     line_no = F.struct("block_start", F.monotonically_increasing_id().alias("place"))
-    return batch.select("source_path", _file_name(F.col("source_path")).alias("source_file"), line_no.alias("line_no"), "line_text")
+    return batch.select("source_path", line_no.alias("line_no"), "line_text")
 
 
-def parts_folder_value(file_name: Column) -> Column:
+def file_name(path: Column) -> Column:
+    """The name of the landed file that a path is, or is a part of."""
+    parted_file = F.unhex(capture(path, rf"/{PARTS_FOLDER}=x([0-9A-F]*)/")).cast("string")
+    # Paths are URIs, in which "+" stands for itself and not for a space.
+    own_name = F.url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
+    return F.coalesce(parted_file, own_name)
+
+
+def parts_folder_value(name: Column) -> Column:
     """The `PARTS_FOLDER` value for a file name. Hex is safe on every file system and in every locale."""
-    return F.concat(F.lit("x"), F.hex(file_name))
+    return F.concat(F.lit("x"), F.hex(name))
 
 
 def read_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
@@ -50,10 +58,3 @@ def read_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataF
 def write_csv(table: DataFrame, path: str) -> None:
     """Write a table to a new folder so that `read_csv` gives the same rows back."""
     table.write.options(**_CSV_DIALECT).csv(path)
-
-
-def _file_name(path: Column) -> Column:
-    parted_file = F.unhex(capture(path, rf"/{PARTS_FOLDER}=x([0-9A-F]*)/")).cast("string")
-    # Paths are URIs, in which "+" stands for itself and not for a space.
-    own_name = F.url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
-    return F.coalesce(parted_file, own_name)

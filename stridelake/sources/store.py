@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from stridelake.sources import files
 from stridelake.sources.tables import AppendTable, SnapshotTable, StoredTable
-from stridelake.sources.workspace import new_work_path
+from stridelake.sources.workspace import new_work_folder
 
 
 class TableInfo(NamedTuple):
@@ -62,8 +62,8 @@ class Store:
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> "Store":
-        """A new, empty store in the shared folder, with namespaces of its own."""
-        return cls(spark, new_work_path(spark, "warehouse"), prefix=f"run_{uuid.uuid4().hex[:12]}_")
+        """A new, empty store in the shared folder, with namespaces of its own. It lasts as long as the application."""
+        return cls(spark, new_work_folder(spark, "warehouse"), prefix=f"run_{uuid.uuid4().hex[:12]}_")
 
     def appended(self, name: str) -> AppendTable:
         """The named table, kept by appending."""

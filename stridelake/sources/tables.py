@@ -1,13 +1,14 @@
 """Stored tables: folders of Parquet files that are published whole and registered in the catalog.
 
 Plain Parquet has no transactions, so every write goes to a staging folder and is then renamed to
-``<table>/<number>-<label>``. Readers never see half a write, nothing is overwritten, and the label
-tells a retried step that its work is done. A table must have one writer at a time.
+``<table>/<kind>-<number>-<label>``. Readers never see half a write, nothing is overwritten, and
+the label tells a retried step that its work is done. A table must have one writer at a time.
 """
 
+import logging
 import uuid
 from collections.abc import Mapping
-from typing import NamedTuple
+from typing import ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from pyspark.sql.types import StructField, StructType
 from stridelake.sources import files
 from stridelake.sources.inputs import file_stream
 
+_log = logging.getLogger(__name__)
+
 
 class Load(NamedTuple):
     """One completed write of a table."""
@@ -28,6 +31,8 @@ class Load(NamedTuple):
 class StoredTable:
     """What appended and replaced tables have in common."""
 
+    KIND: ClassVar[str]
+
     def __init__(
         self,
         spark: SparkSession,
@@ -48,15 +53,21 @@ class StoredTable:
 
     def loads(self) -> list[Load]:
         """The completed writes, oldest first."""
-        names = (name.partition("-") for name in files.child_names(self.spark, self.folder))
-        return [self._load(int(number), label) for number, _, label in names if number.isdigit()]
+        names = [name.split("-", 2) for name in files.child_names(self.spark, self.folder) if name[0] not in "._"]
+        if any(name[0] != self.KIND for name in names):
+            raise ValueError(f"{self.folder} holds something other than the writes of one {type(self).__name__}")
+        return [self._load(int(number), label) for _, number, label in names]
+
+    def exists(self) -> bool:
+        """Whether the table has been written, even if with no rows."""
+        return bool(self.loads())
 
     def last_number(self) -> int:
         """The number of the latest write; 0 before the first."""
         return max((load.number for load in self.loads()), default=0)
 
     def _load(self, number: int, label: str) -> Load:
-        return Load(number, label, f"{self.folder}/{number:09d}-{label}")
+        return Load(number, label, f"{self.folder}/{self.KIND}-{number:09d}-{label}")
 
     def _latest(self) -> Load:
         loads = self.loads()
@@ -75,6 +86,7 @@ class StoredTable:
         rows.write.parquet(staging)
         files.move_into_place(self.spark, staging, load.path)
         self._schemas[load] = StructType([StructField(field.name, field.dataType) for field in rows.schema])
+        _log.info("Wrote %s of %s", label, self.catalog_name)
 
     def _register(self, location: str) -> None:
         """Point the catalog entry at `location`, creating the entry or adding columns as needed."""
@@ -98,6 +110,8 @@ class StoredTable:
 class AppendTable(StoredTable):
     """A table that only grows, in rows and in columns."""
 
+    KIND = "load"
+
     def append(self, rows: DataFrame, label: str) -> None:
         """Add the rows, unless a load with this label is there already.
 
@@ -126,7 +140,7 @@ class AppendTable(StoredTable):
         self._register(self.folder)
 
     def _with_earlier_columns(self, rows: DataFrame) -> DataFrame:
-        if not self.loads():
+        if not self.exists():
             return rows
         earlier = self._schema(self._latest())
         missing = {field.name: F.lit(None).cast(field.dataType) for field in earlier if field.name not in rows.columns}
@@ -137,6 +151,8 @@ class AppendTable(StoredTable):
 class SnapshotTable(StoredTable):
     """A table that is replaced as a whole. Readers of an earlier version are not disturbed."""
 
+    KIND = "version"
+
     def replace(self, rows: DataFrame, label: str = "rebuild") -> DataFrame:
         """Publish the rows as the new version and return them as stored. They may derive from the old one."""
         self._write(rows, label)
@@ -153,6 +169,10 @@ class SnapshotTable(StoredTable):
         current = self._latest()
         return self.spark.read.schema(self._schema(current)).parquet(current.path)
 
+    def superseded(self) -> list[str]:
+        """The folders of earlier versions. Nothing needs them once their readers have finished."""
+        return [load.path for load in self.loads()[:-1]]
+
     def register(self) -> None:
         """Make the current version available to SQL under `catalog_name`."""
         self._register(self._latest().path)

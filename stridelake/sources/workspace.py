@@ -10,20 +10,21 @@ from stridelake.sources import files
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
-def new_work_path(spark: SparkSession, purpose: str) -> str:
-    """An unused path that every executor can reach."""
-    return f"{_shared_folder(spark)}/stridelake/{purpose}-{uuid.uuid4().hex}"
+def new_work_folder(spark: SparkSession, purpose: str) -> str:
+    """Create a folder that every executor can reach. It is removed when the application ends."""
+    folder = f"{_shared_folder(spark)}/stridelake/{purpose}-{uuid.uuid4().hex}"
+    files.make_temporary_folder(spark, folder)
+    return folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Write an intermediate result to the shared folder and read it back.
 
     The result survives lost executors, has no lineage, can be read column by column, and has a
-    known size for `joins.fits_broadcast`. Its files are removed when the application ends.
+    known size for `joins.fits_broadcast`.
     """
     spark = rows.sparkSession
-    folder = new_work_path(spark, "step")
-    files.make_temporary_folder(spark, folder)
+    folder = new_work_folder(spark, "step")
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
@@ -33,7 +34,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="stridelake-"))
     return context.getCheckpointDir()

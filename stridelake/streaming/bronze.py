@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from stridelake.operators.csv_lines import bind_fields, find_headers
 from stridelake.schema import DELIVERY
+from stridelake.session import run_together
 from stridelake.sources import landing
 from stridelake.sources.inputs import parquet_stream
 from stridelake.sources.store import Store
@@ -16,10 +17,18 @@ def ingest_csv(store: Store, folder: str, feed: str = "landing", max_files_per_b
     """Load the CSV files that have landed in a folder since the last run.
 
     Each batch is one delivery. Files may differ in their headers; a new column widens the table
-    without a restart. `feed` names the folder's progress, so give each folder its own.
+    without a restart. `feed` names the folder's progress, so give each folder its own. If the very
+    first run finds no file, it leaves an empty table.
     """
-    lines = landing.line_stream(store.spark, folder, max_files_per_batch)
-    catch_up(lines, store, f"feed_{feed}", lambda batch, label: load_lines(store, landing.number_lines(batch), label))
+
+    def load(batch: DataFrame, label: str) -> None:
+        lines = landing.number_lines(batch)
+        load_lines(store, lines, find_headers(lines, landing.file_name), label)
+
+    stream = landing.line_stream(store.spark, folder, max_files_per_batch)
+    catch_up(stream, store, f"feed_{feed}", load)
+    if not store.appended("raw_results").exists():
+        load(store.spark.createDataFrame([], stream.schema).limit(0), "empty")
 
 
 def ingest_parquet(store: Store, path: str, feed: str) -> None:
@@ -27,11 +36,14 @@ def ingest_parquet(store: Store, path: str, feed: str) -> None:
     catch_up(parquet_stream(store.spark, path), store, f"feed_{feed}", lambda rows, label: _deliver(store, rows, label))
 
 
-def load_lines(store: Store, lines: DataFrame, label: str) -> None:
+def load_lines(store: Store, lines: DataFrame, headers: DataFrame, label: str) -> None:
     """Store a table of CSV lines as one delivery, and record the header of each of its files."""
-    headers = materialize(find_headers(lines))
-    _deliver(store, bind_fields(lines, headers).withColumn("ingestion_timestamp", F.current_timestamp()), label)
-    store.appended("landed_files").append(headers.select("source_file", "source_path", "column_names"), label)
+    headers = materialize(headers)
+    rows = bind_fields(lines, headers).withColumn("ingestion_timestamp", F.current_timestamp())
+    layouts = headers.select("source_file", "source_path", "column_names")
+    run_together(
+        store.spark, lambda: _deliver(store, rows, label), lambda: store.appended("landed_files").append(layouts, label)
+    )
 
 
 def _deliver(store: Store, rows: DataFrame, label: str) -> None:

@@ -64,7 +64,7 @@ def track_host_finishers(store: Store, bronze: DataFrame, countries: DataFrame)
             table.register()
             return
         counts = batch.withColumn("results", F.lit(1))
-        if table.loads():
+        if table.exists():
             counts = counts.unionByName(table.read().drop("host_name"))
         totals = counts.groupBy(*_HOST_YEAR).agg(F.sum("results").alias("results"))
         table.replace(with_host_name(totals, countries).select(*_HOST_YEAR, "host_name", "results"), label)

@@ -7,8 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.sources.store import Store
 
-_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# RocksDB keeps state off the heap. It uploads only each batch's changes, and does not read a key
+# a second time just to keep a row count.
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_LARGE_STATE_SETTINGS = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def catch_up(
@@ -31,12 +37,12 @@ def catch_up(
 
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep the state of streams started here in RocksDB and off the heap, unless the session names a store."""
-    if spark.conf.get(_STATE_STORE_SETTING, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
+    """Set up the streams started here for state that outgrows memory. The session's own settings win."""
+    unset = [key for key in _LARGE_STATE_SETTINGS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, _LARGE_STATE_SETTINGS[key])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE_SETTING)
+        for key in unset:
+            spark.conf.unset(key)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stridelake.functions.text import hash_key
 from stridelake.operators import cleaning
 from stridelake.operators.cleaning import DEFAULT_RULES, CleaningRules
 from stridelake.operators.joins import fits_broadcast, join_nulls_equal
@@ -33,19 +34,19 @@ def append_silver(store: Store, raw: DataFrame, label: str, rules: CleaningRules
     Choosing among copies with a batch plan also makes the choice the same as in a rebuild.
     """
     silver, refused = store.appended("silver_results"), store.appended("refused_keys")
-    valid = cleaning.with_result_key(cleaning.valid_results(raw))
+    valid = cleaning.valid_results(raw)
     results = cleaning.clean_results(raw, rules)
     if any(load.label != label for load in silver.loads()):
         seen = union_all(table.read(without=label).select(*RESULT_KEY) for table in (silver, refused))
         results = join_nulls_equal(results, _of_same_events(seen, valid), RESULT_KEY, "left_anti")
-    refused_keys = valid.where(rules.refusal().isNotNull()).select(*RESULT_KEY).distinct()
+    refused_keys = cleaning.with_result_key(valid.where(rules.refusal().isNotNull())).select(*RESULT_KEY).distinct()
     run_together(store.spark, lambda: silver.append(results, label), lambda: refused.append(refused_keys, label))
 
 
 def _of_same_events(seen: DataFrame, arriving: DataFrame) -> DataFrame:
     """Leave out keys of events that the delivery does not touch, so that the history is not shuffled."""
-    event_hash = F.xxhash64("event_id")
-    touched = materialize(arriving.select(event_hash.alias("event_hash")).distinct())
+    events = arriving.select("event_key").distinct()
+    touched = materialize(events.select(F.xxhash64(hash_key("event_key")).alias("event_hash")))
     if not fits_broadcast(touched):
         return seen
-    return seen.join(F.broadcast(touched), event_hash == F.col("event_hash"), "left_semi")
+    return seen.join(F.broadcast(touched), F.xxhash64("event_id") == F.col("event_hash"), "left_semi")

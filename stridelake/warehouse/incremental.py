@@ -10,7 +10,7 @@ from stridelake.operators.cleaning import DEFAULT_RULES, CleaningRules
 from stridelake.operators.marts import Star
 from stridelake.operators.model import ATHLETES, EVENTS, calendar
 from stridelake.operators.reshape import stack
-from stridelake.operators.validation import row_counts, same_rows
+from stridelake.operators.validation import row_counts, same_rows, warehouse_report
 from stridelake.schema import DEFAULT_HOST
 from stridelake.session import run_together
 from stridelake.sources.landing import read_csv
@@ -47,11 +47,11 @@ class Warehouse:
         self.host = host
         self.rules = rules
 
-    def run(self, landing_folder: str, countries_csv: str) -> None:
+    def run(self, landing_folder: str, countries_csv: str, max_files_per_batch: int | None = None) -> None:
         """Load the new result files and the country lookup, and refresh everything that follows."""
         run_together(
             self.spark,
-            lambda: ingest_csv(self.store, landing_folder),
+            lambda: ingest_csv(self.store, landing_folder, max_files_per_batch=max_files_per_batch),
             lambda: self.load_countries(read_csv(self.spark, countries_csv)),
         )
         self.refresh()
@@ -59,14 +59,12 @@ class Warehouse:
     def load_countries(self, lookup: DataFrame) -> None:
         """Store the lookup in bronze if it has changed, and publish it unchanged as the country dimension."""
         bronze = self.store.snapshot("raw_countries")
-        if not (bronze.loads() and same_rows(bronze.read(), lookup)):
+        if not (bronze.exists() and same_rows(bronze.read(), lookup)):
             bronze.replace(lookup)
         self._keep_current("dim_country", f"lookup.{bronze.last_number()}", bronze.read)
 
     def refresh(self) -> None:
         """Carry what is new in bronze into silver, the fact table, the dimensions and the marts."""
-        if not self.table("raw_results").loads():
-            return
         self.refresh_silver()
         run_together(
             self.spark,
@@ -87,10 +85,11 @@ class Warehouse:
 
     def refresh_dimension(self, name: str) -> DataFrame:
         """Merge the silver loads that a dimension has not seen into it. Its label is the last one it has."""
-        dimension, table, silver = MERGED_DIMENSIONS[name], self.store.snapshot(name), self.store.appended("silver_results")
+        dimension, table = MERGED_DIMENSIONS[name], self.store.snapshot(name)
+        silver = self.store.appended("silver_results")
 
         def updated() -> DataFrame:
-            if not table.loads():
+            if not table.exists():
                 return dimension.build(silver.read())
             return dimension.merge(table.read(), silver.read(after=int(table.label().removeprefix("silver."))))
 
@@ -138,10 +137,19 @@ class Warehouse:
             layers.setdefault(TABLES[name].layer, {})[name] = self.read(name)
         return stack({layer: row_counts(tables) for layer, tables in layers.items()}, "layer")
 
+    def validate(self) -> DataFrame:
+        """Count the rows, repeated keys and missing keys of the stored layers; see `warehouse_report`."""
+        return warehouse_report(self.read("raw_results"), self.read("silver_results"), self.star(), self.host)
+
+    def superseded(self) -> list[str]:
+        """The folders of all replaced table versions. The library never deletes stored data; this is what may go."""
+        replaced = (name for name in ALL_TABLES if name not in APPENDED_TABLES)
+        return [folder for name in replaced for folder in self.store.snapshot(name).superseded()]
+
     def register(self) -> None:
         """Enter the stored tables in the catalog, for a new session that has no lasting metastore."""
         for table in map(self.table, ALL_TABLES):
-            if table.loads():
+            if table.exists():
                 table.register()
 
     def _keep_current(self, name: str, label: str, build: Callable[[], DataFrame]) -> DataFrame:

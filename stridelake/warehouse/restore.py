@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from stridelake.operators.csv_lines import find_headers
 from stridelake.sources.landing import PARTS_FOLDER, parts_folder_value
 
-LINES_PER_PART = 200_000
+LINES_PER_PART = 100_000
 
 
 def restore_landing_folder(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
@@ -15,13 +15,13 @@ def restore_landing_folder(lines: DataFrame, folder: str, lines_per_part: int =
     A long file is written by many tasks, in parts that each start with its header.
     """
     part = F.floor(F.col("line_no") / lines_per_part)
-    numbered = lines.select("source_file", part.alias("part"), "line_no", "line_text")
-    headers = find_headers(lines).selectExpr("source_file", "header_line_no AS line_no", "header_line AS line_text")
-    parts = numbered.select("source_file", "part").distinct()
-    repeated_headers = parts.join(headers, "source_file").where(F.col("part") > part)
+    numbered = lines.select("source_path", part.alias("part"), "line_no", "line_text")
+    headers = find_headers(lines).selectExpr("source_path", "header_line_no AS line_no", "header_line AS line_text")
+    parts = numbered.select("source_path", "part").distinct()
+    repeated_headers = parts.join(headers, "source_path").where(F.col("part") > part)
     (
         numbered.unionByName(repeated_headers)
-        .select(parts_folder_value(F.col("source_file")).alias(PARTS_FOLDER), "part", "line_no", "line_text")
+        .select(parts_folder_value(F.col("source_path")).alias(PARTS_FOLDER), "part", "line_no", "line_text")
         .repartition(PARTS_FOLDER, "part")
         .sortWithinPartitions(PARTS_FOLDER, "part", "line_no")
         .drop("line_no")
