@@ -23,15 +23,12 @@ def split_line(line: Column) -> Column:
 
 def column_name(header: Column) -> Column:
     """A header in snake case: ``Event distance/length`` gives ``event_distance_length``."""
-    return F.regexp_replace(F.regexp_replace(_fold_case(header), NAME_SEPARATORS, "_"), NAME_NOISE, "")
+    # Spark has no case folding. A trip through upper case gives the same Latin letters ("ß" to "ss"),
+    # except for the dotless i, which is made noise first. The optimiser would merge adjacent case changes.
+    capitals = F.upper(F.translate(F.lower(header), "\N{LATIN SMALL LETTER DOTLESS I}", "-"))
+    return F.regexp_replace(F.lower(F.regexp_replace(capitals, NAME_SEPARATORS, "_")), NAME_NOISE, "")
 
 
 def _unquote(field: Column) -> Column:
     inner = F.substring(field, 2, F.length(field) - 2)
     return F.when(field.like('"%"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
-def _fold_case(text: Column) -> Column:
-    # Spark has no case folding. A trip through upper case gives the same Latin letters ("ß" to "ss"),
-    # except for the dotless i, which must not become "i" and is therefore turned into noise first.
-    return F.lower(F.upper(F.lower(F.translate(text, "\N{LATIN SMALL LETTER DOTLESS I}", "-"))))

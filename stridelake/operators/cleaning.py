@@ -15,7 +15,7 @@ from pyspark.sql.types import AtomicType
 from stridelake.functions import athletes, dates, events, performance
 from stridelake.functions.text import hash_key, key_text, read_year
 from stridelake.operators.columns import conform_columns
-from stridelake.operators.dedup import keep_first, keep_least_and_count
+from stridelake.operators.dedup import first_and_last, keep_first
 from stridelake.schema import DELIVERY, LOAD_COLUMNS, SILVER_COLUMNS, SOURCE_COLUMNS
 
 # Identifies a result among raw rows. ``event_key`` is the text that ``event_id`` is the hash of.
@@ -76,10 +76,10 @@ def first_copies(raw: DataFrame) -> DataFrame:
     return keep_first(_with_sort_key(valid_results(raw)), [_SORT_KEY, *COPY_KEY], arrival_order(raw)).drop(_SORT_KEY)
 
 
-def count_copies(raw: DataFrame) -> DataFrame:
-    """The raw columns and `COPY_KEY` of `first_copies`, with the number of ``copies`` of each."""
-    copies = _with_sort_key(valid_results(raw))
-    return keep_least_and_count(copies, [_SORT_KEY, *COPY_KEY], _arrival_columns(raw), "copies").drop(_SORT_KEY)
+def summarize_copies(raw: DataFrame) -> DataFrame:
+    """Per valid result: its key, its number of ``copies``, and the raw columns of the ``first`` and the ``last``."""
+    copies = first_and_last(_with_sort_key(valid_results(raw)), [_SORT_KEY, *COPY_KEY], _arrival_columns(raw))
+    return with_result_key(copies.drop(_SORT_KEY))
 
 
 def arrival_order(raw: DataFrame) -> list[Column]:

@@ -84,6 +84,14 @@ def seasonality(events_calendar: DataFrame) -> DataFrame:
     return _with_host_share(starts, "events")
 
 
+def race_days(silver: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The days of the calendar on which races started, with the numbers of events and results."""
+    starts = silver.groupBy(F.col("event_start_date").alias("date")).agg(
+        F.count_distinct("event_id").alias("events"), F.count("*").alias("results")
+    )
+    return calendar.join(starts, "date")
+
+
 def estimate_athletes(silver: DataFrame) -> DataFrame:
     """Results and estimated distinct athletes per host and year, per host, and overall, told apart by ``grain``.
 

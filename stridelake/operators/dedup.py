@@ -20,16 +20,16 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) ->
     return rows.withColumn(_PLACE, _place(keys, order)).where(F.col(_PLACE) == 1).drop(_PLACE)
 
 
-def keep_least_and_count(rows: DataFrame, keys: Sequence[str], compared: Sequence[str], count_name: str) -> DataFrame:
-    """Per key, the `compared` columns of its least row, nulls last, and its number of rows.
+def first_and_last(rows: DataFrame, keys: Sequence[str], compared: Sequence[str]) -> DataFrame:
+    """Per key, its number of ``copies``, and the `compared` columns of its ``first`` and ``last`` row, nulls last.
 
-    One aggregation does both, and it combines copies before the shuffle.
+    One aggregation does it all, and it combines copies before the shuffle.
     """
     fields = []
     for place, name in enumerate(compared):
         fields += [F.isnull(name).alias(f"is_null_{place}"), name]
-    groups = rows.groupBy(*keys).agg(F.min(F.struct(*fields)).alias("least"), F.count("*").alias(count_name))
-    return groups.select(*keys, *(f"least.{name}" for name in compared if name not in keys), count_name)
+    row = F.struct(*fields)
+    return rows.groupBy(*keys).agg(F.min(row).alias("first"), F.max(row).alias("last"), F.count("*").alias("copies"))
 
 
 def flag_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], flag: str) -> DataFrame:

@@ -1,6 +1,5 @@
 """Predicting finish times from earlier seasons."""
 
-import math
 from dataclasses import dataclass
 
 import numpy as np

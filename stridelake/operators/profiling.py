@@ -10,6 +10,7 @@ from stridelake.functions.athletes import age_at_event
 from stridelake.functions.sketches import distinct_sketch
 from stridelake.functions.text import read_number
 from stridelake.operators.cleaning import with_event_unit, with_years
+from stridelake.operators.reshape import side_by_side
 from stridelake.sources.workspace import materialize
 
 
@@ -101,6 +102,22 @@ def describe_text(table: DataFrame, columns: Sequence[str]) -> DataFrame:
     return described.drop("place").fillna(0, ["value_count", "number_count"])
 
 
+def compare_delivery(history: DataFrame, delivery: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per text column, the share of nulls in the history and in a delivery, and the values never seen before."""
+    frequencies = {"before": value_frequencies(history, columns), "now": value_frequencies(delivery, columns)}
+    is_new = "before = 0 AND value IS NOT NULL"
+    return (
+        side_by_side(frequencies, ["place", "value"], "count")
+        .groupBy(F.get(F.lit(list(columns)), "place").alias("column_name"))
+        .agg(
+            F.expr("try_divide(sum(if(value IS NULL, before, 0)), sum(before)) AS null_share_before"),
+            F.expr("try_divide(sum(if(value IS NULL, now, 0)), sum(now)) AS null_share_now"),
+            F.expr(f"count_if({is_new}) AS new_values"),
+            F.expr(f"try_divide(sum(if({is_new}, now, 0)), sum(now)) AS new_value_share"),
+        )
+    )
+
+
 def value_counts(table: DataFrame, *columns: Column | str) -> DataFrame:
     """The ``row_count`` of every combination of values, nulls included."""
     return table.groupBy(*columns).agg(F.count("*").alias("row_count"))

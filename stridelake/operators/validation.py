@@ -9,6 +9,8 @@ from stridelake.operators.marts import Star, hosted_in
 from stridelake.operators.reshape import side_by_side, stack, union_all
 from stridelake.schema import DEFAULT_HOST
 
+_HASH_KEYS = (".event_id", ".result_id")
+
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """One row per table, empty ones too: ``table_name`` and ``row_count``."""
@@ -59,6 +61,47 @@ def warehouse_report(
     )
 
 
+def broken_laws(report: DataFrame) -> list[str]:
+    """What a `warehouse_report`, which has a fixed number of rows, shows to be wrong with the warehouse itself."""
+    observed = {(row.check_name, row.subject): row.observed for row in report.collect()}
+    faults = [
+        f"{check} in {subject}: {count}"
+        for (check, subject), count in observed.items()
+        if count and (check == "duplicate_keys" or (check == "null_values" and subject.endswith(_HASH_KEYS)))
+    ]
+    if observed["row_count", "silver_results"] != observed["row_count", "fct_results"]:
+        faults.append("silver_results and fct_results differ in their row counts")
+    return faults
+
+
+def check_reference(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
+    """One row on how a foreign key resolves. Both sides are counted per key, so no rows are joined.
+
+    Of the ``child_rows``, ``null_keys`` have no key, ``orphan_rows`` have one that the parent lacks, and
+    ``multiplied_rows`` one that it repeats. ``unused_keys`` counts the parent's keys that no child has.
+    """
+    used, listed = child.groupBy(F.col(column).alias("key")).count(), parent.groupBy(F.col(key).alias("key")).count()
+    return side_by_side({"children": used, "parents": listed}, ["key"], "count").selectExpr(
+        "zeroifnull(sum(children)) AS child_rows",
+        "zeroifnull(sum(children) FILTER (WHERE key IS NULL)) AS null_keys",
+        "zeroifnull(sum(children) FILTER (WHERE key IS NOT NULL AND parents = 0)) AS orphan_rows",
+        "zeroifnull(sum(children) FILTER (WHERE key IS NOT NULL AND parents > 1)) AS multiplied_rows",
+        "count_if(key IS NOT NULL AND children = 0) AS unused_keys",
+    )
+
+
+def integrity_report(star: Star, countries: DataFrame, calendar: DataFrame) -> DataFrame:
+    """`check_reference` for each ``foreign_key`` of the star."""
+    athlete_country = check_reference(star.athletes, "athlete_country_code", countries, "country_code")
+    references = {
+        "fct_results.event_id": check_reference(star.fact, "event_id", star.events, "event_id"),
+        "fct_results.athlete_id": check_reference(star.fact, "athlete_id", star.athletes, "athlete_id"),
+        "dim_athlete.athlete_country_code": athlete_country,
+        "dim_events.event_start_date": check_reference(star.events, "event_start_date", calendar, "date"),
+    }
+    return stack(references, "foreign_key")
+
+
 def repeated_keys(table: DataFrame, keys: Sequence[str], how_many: int) -> DataFrame:
     """The keys that occur most often, and more than once, with their ``amount``. Ties go to the least key."""
     groups = table.groupBy(*keys).agg(F.count("*").alias("amount")).where("amount > 1")

@@ -1,12 +1,15 @@
 """Who the athletes are, and how they race over the years."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from stridelake.operators import careers, linking, measures
+from stridelake.operators import careers, linking, marts, measures
 from stridelake.operators.segments import segment_athletes
 from stridelake.plans.views import silver_view, timed_view
 from stridelake.schema import RESULT_KEY
-from stridelake.sources.inputs import race_results
+from stridelake.sources.inputs import country_codes, race_results
+from stridelake.warehouse.rebuild import Rebuild
 
 
 def derive_age_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,3 +35,11 @@ def athlete_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_unidentified_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach the results that lack an athlete id to the known athlete who most likely ran them."""
     return linking.link_results(race_results(spark, data_dir))
+
+
+def top_countries_with_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count finishers per country and event as the mart does, including the results that linking identifies."""
+    layers = Rebuild(race_results(spark, data_dir))
+    star = layers.star()
+    linked = replace(star, fact=linking.apply_links(star.fact, linking.link_results(layers.raw)))
+    return marts.largest_first(marts.top_countries(marts.star_join(linked, country_codes(spark, data_dir))))

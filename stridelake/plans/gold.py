@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stridelake.operators import marts
+from stridelake.operators import detail_dimensions, marts
 from stridelake.operators.cleaning import clean_events, clean_results
 from stridelake.operators.model import ATHLETES, EVENTS, calendar
 from stridelake.schema import DEFAULT_HOST
@@ -25,6 +25,18 @@ def dim_athlete(spark: SparkSession, data_dir: str, store: Store | None = None)
     return ATHLETES.published(layers.publish("dim_athlete", ATHLETES.build(clean_results(layers.raw))))
 
 
+def dim_races(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Rebuild the race dimension, which keeps apart the distances that the event dimension merges."""
+    layers = Rebuild(race_results(spark, data_dir), store)
+    return layers.publish("dim_races", detail_dimensions.races(clean_results(layers.raw)))
+
+
+def dim_athlete_history(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Rebuild the history of athletes' attributes, to report a result by the country and age group of its year."""
+    layers = Rebuild(race_results(spark, data_dir), store)
+    return layers.publish("dim_athlete_history", detail_dimensions.athlete_history(clean_results(layers.raw)))
+
+
 def dim_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the country lookup from its CSV file into bronze, and publish it unchanged as a dimension."""
     warehouse = Warehouse(Store.fresh(spark))

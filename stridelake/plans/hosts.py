@@ -46,6 +46,11 @@ def calendar_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.seasonality(events_calendar(events_view(spark, data_dir), calendar(spark)))
 
 
+def race_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the events and results that started on each day, with all attributes of the date dimension."""
+    return dashboard.race_days(silver_view(spark, data_dir), calendar(spark))
+
+
 def approx_athletes_per_host(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different athletes raced per host and year, per host, and overall."""
     return dashboard.estimate_athletes(silver_view(spark, data_dir))

@@ -1,10 +1,11 @@
-"""Profiles of the raw results, for deciding what cleaning has to handle."""
+"""Profiles of the results, for deciding what cleaning has to handle and seeing what it leaves."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.operators import profiling
+from stridelake.plans.views import silver_view
 from stridelake.schema import SOURCE_COLUMNS
-from stridelake.sources.inputs import race_results
+from stridelake.sources.inputs import late_results, race_results
 
 
 def raw_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -12,6 +13,16 @@ def raw_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.column_profile(race_results(spark, data_dir), SOURCE_COLUMNS)
 
 
+def silver_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the type, rows and nulls of every silver column, which shows how much text could not be parsed."""
+    return profiling.column_types(silver_view(spark, data_dir))
+
+
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the late delivery with the loaded results column by column, to spot a changed feed before loading it."""
+    return profiling.compare_delivery(race_results(spark, data_dir), late_results(spark, data_dir), SOURCE_COLUMNS)
+
+
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the distinct values of every source column, where counting them would cost too much."""
     return profiling.estimate_cardinality(race_results(spark, data_dir), SOURCE_COLUMNS)

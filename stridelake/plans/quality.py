@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridelake.operators import audits, cleaning, lineage, marts, validation
-from stridelake.operators.model import with_result_id
+from stridelake.operators.model import calendar, with_result_id
 from stridelake.operators.reshape import stack
 from stridelake.plans.views import events_view, silver_view
 from stridelake.schema import DEFAULT_HOST
@@ -21,6 +21,12 @@ def warehouse_validation_report(
     return validation.warehouse_report(layers.raw, layers.silver, layers.star(store_fact=True), host, "race_results")
 
 
+def star_integrity_report(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Check each foreign key of the stored star for rows that find no partner, or more than one."""
+    star = Rebuild(race_results(spark, data_dir), store).star(store_fact=True)
+    return validation.integrity_report(star, country_codes(spark, data_dir), calendar(spark))
+
+
 def duplicate_result_keys(
     spark: SparkSession, data_dir: str, store: Store | None = None, how_many: int = 10
 ) -> DataFrame:
@@ -76,6 +82,12 @@ def trace_late_events(spark: SparkSession, data_dir: str, store: Store | None =
     )
 
 
+def ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the fields that were edited when a result was sent again, and that silver therefore lacks."""
+    deliveries = lineage.in_deliveries(race_results(spark, data_dir), late_results(spark, data_dir))
+    return lineage.ignored_corrections(deliveries)
+
+
 def event_editions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each event's editions by year, with the number of keys that each edition has."""
     return validation.event_editions(events_view(spark, data_dir))

@@ -75,9 +75,9 @@ def event_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedup_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which copy of each valid result is kept, and how many copies there were."""
-    kept = cleaning.with_result_key(cleaning.count_copies(race_results(spark, data_dir)))
+    copies = cleaning.summarize_copies(race_results(spark, data_dir))
     shown = ("event_distance_length", "athlete_country", "athlete_year_of_birth", "source_file")
-    return kept.select(*RESULT_KEY, *shown, "copies")
+    return copies.select(*RESULT_KEY, *(f"first.{name}" for name in shown), "copies")
 
 
 def cast_years(spark: SparkSession, data_dir: str) -> DataFrame:

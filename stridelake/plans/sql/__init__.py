@@ -10,6 +10,11 @@ from importlib.resources import files
 _INCLUDE = re.compile(r"\{\{(\w+)(?: over (\w+))?\}\}")
 
 
+def has_statement(name: str) -> bool:
+    """Whether there is a statement of this name."""
+    return files(__name__).joinpath(f"{name}.sql").is_file()
+
+
 def statement(name: str) -> str:
     """The named statement, after a WITH clause that defines each result it includes once."""
     included: dict[str, str] = {}

@@ -1,8 +1,8 @@
--- Every raw row, with all that cleaning reads from it.
+-- Every raw row, with all that cleaning reads from it. Unlike DuckDB, Unicode upper-cases 'ß' to 'SS'.
 WITH parts AS (
     SELECT *,
         trim(regexp_extract(event_name, '(?s)^(.*?)\(', 1), ' ') AS clean_name,
-        upper(regexp_extract(event_name, '(?s)\((.*?)\)', 1)) AS host_country_code,
+        upper(replace(regexp_extract(event_name, '(?s)\((.*?)\)', 1), 'ß', 'SS')) AS host_country_code,
         coalesce(list_filter(['km', 'mi', 'h', 'd'], lambda u: contains(lower(event_distance_length), u))[1], 'unknown')
             AS event_unit_type,
         TRY_CAST(regexp_extract(event_distance_length, '\d+(\.\d+)?') AS FLOAT)::DOUBLE AS label_number,
@@ -14,7 +14,7 @@ WITH parts AS (
         TRY_CAST(regexp_extract(trim(year_of_event, ' '), '^([+-]?\d{1,9})(\.\d*)?$', 1) AS INTEGER) AS event_year,
         TRY_CAST(regexp_extract(trim(athlete_year_of_birth, ' '), '^([+-]?\d{1,9})(\.\d*)?$', 1) AS INTEGER)
             AS birth_year,
-        upper(trim(athlete_country, ' ')) AS written_country
+        upper(replace(trim(athlete_country, ' '), 'ß', 'SS')) AS written_country
     FROM {{arrivals}}
 )
 SELECT *,

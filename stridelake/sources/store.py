@@ -7,6 +7,7 @@ from typing import NamedTuple, TypeVar
 from pyspark.sql import SparkSession
 
 from stridelake.sources import files
+from stridelake.sources.catalog import CatalogEntry
 from stridelake.sources.tables import AppendTable, SnapshotTable, StoredTable
 from stridelake.sources.workspace import new_work_folder
 
@@ -30,6 +31,8 @@ TABLES = {
     "fct_results": TableInfo("gold", "One row per result, with its keys and measures"),
     "dim_events": TableInfo("gold", "One row per event name and year"),
     "dim_athlete": TableInfo("gold", "One row per athlete, as of their latest season"),
+    "dim_races": TableInfo("gold", "One row per event, unit and length"),
+    "dim_athlete_history": TableInfo("gold", "One row per athlete and span of years with the same attributes"),
     "dim_country": TableInfo("gold", "Country codes and names"),
     "dim_date": TableInfo("gold", "One row per calendar day"),
     "mart_distance_races": TableInfo("gold", "Results of races over a fixed distance"),
@@ -81,6 +84,6 @@ class Store:
         if (kind, name) not in self._opened:
             layer, comment = TABLES[name]
             properties = {**SHARED_PROPERTIES, "stridelake.layer": layer}
-            table = kind(self.spark, self.prefix + layer, f"{self.root}/{layer}", name, comment, properties)
-            self._opened[kind, name] = table
+            entry = CatalogEntry(self.prefix + layer, f"{self.root}/{layer}", name, comment, properties)
+            self._opened[kind, name] = kind(self.spark, entry)
         return self._opened[kind, name]

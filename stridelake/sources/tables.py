@@ -7,7 +7,6 @@ the label tells a retried step that its work is done. A table must have one writ
 
 import logging
 import uuid
-from collections.abc import Mapping
 from typing import ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from stridelake.sources import files
+from stridelake.sources.catalog import CatalogEntry
 from stridelake.sources.inputs import file_stream
 
 _log = logging.getLogger(__name__)
@@ -33,22 +33,11 @@ class StoredTable:
 
     KIND: ClassVar[str]
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        namespace: str,
-        namespace_folder: str,
-        name: str,
-        comment: str,
-        properties: Mapping[str, str],
-    ):
+    def __init__(self, spark: SparkSession, entry: CatalogEntry):
         self.spark = spark
-        self.catalog_name = f"{namespace}.{name}"
-        self.folder = f"{namespace_folder}/{name}"
-        self._namespace = namespace
-        self._namespace_folder = namespace_folder
-        self._comment = comment
-        self._properties = properties
+        self.catalog_name = entry.full_name
+        self.folder = entry.folder
+        self._entry = entry
         self._schemas: dict[Load, StructType] = {}
 
     def loads(self) -> list[Load]:
@@ -82,29 +71,14 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, label: str) -> None:
         load = self._load(self.last_number() + 1, label)
-        staging = f"{self._namespace_folder}/_staging/{uuid.uuid4().hex}"
+        staging = f"{self._entry.namespace_folder}/_staging/{uuid.uuid4().hex}"
         rows.write.parquet(staging)
         files.move_into_place(self.spark, staging, load.path)
         self._schemas[load] = StructType([StructField(field.name, field.dataType) for field in rows.schema])
         _log.info("Wrote %s of %s", label, self.catalog_name)
 
     def _register(self, location: str) -> None:
-        """Point the catalog entry at `location`, creating the entry or adding columns as needed."""
-        schema = self._schema(self._latest())
-        run = self.spark.sql
-        if self.spark.catalog.tableExists(self.catalog_name):
-            known = self.spark.table(self.catalog_name).columns
-            if added := [field for field in schema if field.name not in known]:
-                run(f"ALTER TABLE {self.catalog_name} ADD COLUMNS ({StructType(added).toDDL()})")
-            run(f"ALTER TABLE {self.catalog_name} SET LOCATION {_literal(location)}")
-            self.spark.catalog.refreshTable(self.catalog_name)
-            return
-        properties = ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in self._properties.items())
-        run(f"CREATE NAMESPACE IF NOT EXISTS {self._namespace} LOCATION {_literal(self._namespace_folder)}")
-        run(
-            f"CREATE TABLE {self.catalog_name} ({schema.toDDL()}) USING parquet OPTIONS (recursiveFileLookup true) "
-            f"LOCATION {_literal(location)} COMMENT {_literal(self._comment)} TBLPROPERTIES ({properties})"
-        )
+        self._entry.point_at(self.spark, location, self._schema(self._latest()))
 
 
 class AppendTable(StoredTable):
@@ -176,7 +150,3 @@ class SnapshotTable(StoredTable):
     def register(self) -> None:
         """Make the current version available to SQL under `catalog_name`."""
         self._register(self._latest().path)
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -38,7 +38,8 @@ def append_silver(store: Store, raw: DataFrame, label: str, rules: CleaningRules
     results = cleaning.clean_results(raw, rules)
     if any(load.label != label for load in silver.loads()):
         seen = union_all(table.read(without=label).select(*RESULT_KEY) for table in (silver, refused))
-        results = join_nulls_equal(results, _of_same_events(seen, valid), RESULT_KEY, "left_anti")
+        # Stored keys compress so well that Spark would take a long history for small enough to broadcast.
+        results = join_nulls_equal(results, _of_same_events(seen, valid).hint("merge"), RESULT_KEY, "left_anti")
     refused_keys = cleaning.with_result_key(valid.where(rules.refusal().isNotNull())).select(*RESULT_KEY).distinct()
     run_together(store.spark, lambda: silver.append(results, label), lambda: refused.append(refused_keys, label))
 
