@@ -1,6 +1,8 @@
-"""Comparing Spark results with what DuckDB computes from the same files."""
+"""Comparing results with each other and with what DuckDB computes from the same files, and reading plans."""
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -20,16 +22,22 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def assert_same_table(actual: DataFrame, expected: DataFrame | pa.Table) -> None:
+def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Require the same columns, types and rows. Row order is ignored, and doubles may differ by rounding."""
-    found = actual.toArrow()
-    wanted = expected.toArrow() if isinstance(expected, DataFrame) else expected
+    found, wanted = (table if isinstance(table, pa.Table) else table.toArrow() for table in (actual, expected))
     assert _columns(found) == _columns(wanted)
     assert found.num_rows == wanted.num_rows
     for found_row, wanted_row in zip(_sorted_rows(found), _sorted_rows(wanted)):
         assert all(map(_same_value, found_row, wanted_row)), f"{found_row} is not {wanted_row}"
 
 
+def plan_of(table: DataFrame) -> str:
+    """The text of the physical plan."""
+    with redirect_stdout(io.StringIO()) as text:
+        table.explain("formatted")
+    return text.getvalue()
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [(field.name, str(field.type)) for field in table.schema]
 

@@ -2,9 +2,12 @@ import os
 
 import pytest
 
+from stridelake.operators.joins import HOT_KEY_SETTING
 from stridelake.session import build_session
 from stridelake.sources.store import Store
 
+pytest.register_assert_rewrite("tests.compare")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -21,11 +24,42 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def as_if_large():
+    """Settings under which small tables get the plans of very large ones."""
+    return {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        HOT_KEY_SETTING: "20",
+    }
+
+
+@pytest.fixture(scope="session")
+def session_with(spark):
+    def create(settings):
+        session = spark.newSession()
+        for key, value in settings.items():
+            session.conf.set(key, value)
+        return session
+
+    return create
+
+
+@pytest.fixture
+def large(session_with, as_if_large):
+    return session_with(as_if_large)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
 
 
+@pytest.fixture(scope="session")
+def medium_dir():
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+
+
 @pytest.fixture
 def store(spark):
     return Store.fresh(spark)
