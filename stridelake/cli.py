@@ -53,6 +53,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("job", choices=find_jobs(), metavar="job", help="a name that the jobs command lists")
     run.add_argument("--data", required=True, help="the folder of the input tables")
     run.add_argument("--output", help="a new folder for the whole result as Parquet")
+    run.add_argument("--store", help="a folder in which to keep the tables that the job stores")
+    run.add_argument("--prefix", default="", help="put before the namespaces of those tables")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
     return parser
 
@@ -96,6 +98,10 @@ def _run_job(options: argparse.Namespace) -> None:
             values[name] = type(values[name])(text)
         except (KeyError, ValueError):
             raise SystemExit(f"Cannot set {name} to {text!r}; {options.job} takes {_parameters(job)}") from None
+    if options.store:
+        if "store" not in inspect.signature(job).parameters:
+            raise SystemExit(f"{options.job} keeps no tables")
+        values["store"] = Store(build_session(), options.store, options.prefix)
     result = job(build_session(), options.data, **values)
     if options.output:
         result.write.parquet(options.output)

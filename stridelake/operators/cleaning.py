@@ -29,11 +29,15 @@ _SORT_KEY = "__sort_key"
 
 @dataclass(frozen=True)
 class CleaningRules:
-    """The choices in cleaning that a warehouse may want to make differently."""
+    """The choices in cleaning that a warehouse may want to make differently.
+
+    `event_key_columns` are the raw columns that identify an event together with its clean name.
+    """
 
     earliest_year: int = 1900
     placeholder_countries: Sequence[str] = athletes.PLACEHOLDER_COUNTRIES
     country_aliases: Mapping[str, str] = field(default_factory=athletes.COUNTRY_ALIASES.copy)
+    event_key_columns: Sequence[str] = ("year_of_event",)
     cross_period_dates: bool = False
 
     def country(self, code: Column) -> Column:
@@ -55,30 +59,31 @@ def clean_results(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataF
     The first copy of a result decides. If its year or country is refused, the result is absent even
     though a later copy might pass, so loading more data never changes an earlier decision.
     """
-    return to_silver(first_copies(raw), rules)
+    return to_silver(first_copies(raw, rules), rules)
 
 
 def clean_events(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The event columns of `clean_results`, parsed once per distinct set of labels instead of once per result."""
-    kept = first_copies(raw).where(rules.refusal().isNull())
+    kept = first_copies(raw, rules).where(rules.refusal().isNull())
     labels = kept.select("event_key", "event_unit_type", *_EVENT_LABELS).distinct()
     keyed = labels.withColumns({"event_id": hash_key("event_key"), "year_of_event": read_year(F.col("year_of_event"))})
     return _with_event_attributes(conform_columns(keyed), rules).drop("event_key", "event_distance", "event_dates")
 
 
-def valid_results(raw: DataFrame) -> DataFrame:
+def valid_results(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The rows whose performance fits their race, with their raw columns, their unit and `COPY_KEY`."""
-    return with_copy_key(raw).where("is_valid").drop("is_valid")
+    return with_copy_key(raw, rules).where("is_valid").drop("is_valid")
 
 
-def first_copies(raw: DataFrame) -> DataFrame:
+def first_copies(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Of `valid_results`, the copy of each result that arrived first."""
-    return keep_first(_with_sort_key(valid_results(raw)), [_SORT_KEY, *COPY_KEY], arrival_order(raw)).drop(_SORT_KEY)
+    valid = _with_sort_key(valid_results(raw, rules))
+    return keep_first(valid, [_SORT_KEY, *COPY_KEY], arrival_order(raw)).drop(_SORT_KEY)
 
 
-def summarize_copies(raw: DataFrame) -> DataFrame:
+def summarize_copies(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Per valid result: its key, its number of ``copies``, and the raw columns of the ``first`` and the ``last``."""
-    copies = first_and_last(_with_sort_key(valid_results(raw)), [_SORT_KEY, *COPY_KEY], _arrival_columns(raw))
+    copies = first_and_last(_with_sort_key(valid_results(raw, rules)), [_SORT_KEY, *COPY_KEY], _arrival_columns(raw))
     return with_result_key(copies.drop(_SORT_KEY))
 
 
@@ -103,14 +108,14 @@ def to_silver(copies: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFr
     return parsed.select(*SILVER_COLUMNS, *(f"`{name}`" for name in parsed.columns if name not in accounted_for))
 
 
-def with_copy_key(raw: DataFrame) -> DataFrame:
+def with_copy_key(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Add ``event_unit_type``, ``is_valid`` and the columns of `COPY_KEY`, leaving the raw columns as they are."""
     written = F.col("athlete_performance")
     return with_event_unit(raw).withColumns(
         {
             "is_valid": performance.fits_unit(written, F.col("event_unit_type")),
             "clean_performance": performance.strip_unit(written),
-            "event_key": key_text(events.clean_name(F.col("event_name")), "year_of_event"),
+            "event_key": key_text(events.clean_name(F.col("event_name")), *rules.event_key_columns),
         }
     )
 

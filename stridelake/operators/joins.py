@@ -4,8 +4,8 @@ Nothing here is broadcast unless its size has been checked, and each join has a
 for tables that are too large.
 """
 
+import threading
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,14 +52,17 @@ class LookupJoin:
         self._counted = counted
         self._keys = list(keys)
         self._nulls_equal = nulls_equal
+        self._hot_hashes: list[int] | None = None
+        self._counting = threading.Lock()
 
     def __call__(self, rows: DataFrame, lookup: DataFrame, how: str = "left") -> DataFrame:
         if fits_broadcast(lookup):
             return self._join(rows, F.broadcast(lookup), self._keys, how)
-        if not self._hottest:
+        hottest = self._hottest()
+        if not hottest:
             return self._join(rows, lookup, self._keys, how)
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        slices = F.when(F.xxhash64(*self._keys).isin(self._hottest), partitions).otherwise(1)
+        slices = F.when(F.xxhash64(*self._keys).isin(hottest), partitions).otherwise(1)
         salted = rows.withColumn(_SALT, F.spark_partition_id() % slices)
         replicated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), slices - 1)))
         return self._join(salted, replicated, [*self._keys, _SALT], how).drop(_SALT)
@@ -67,10 +70,12 @@ class LookupJoin:
     def _join(self, rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
         return join_nulls_equal(rows, lookup, keys, how) if self._nulls_equal else rows.join(lookup, keys, how)
 
-    @cached_property
     def _hottest(self) -> list[int]:
-        largest = _hot_keys(self._counted, self._keys).orderBy(F.desc("count"), _KEY_HASH)
-        return [row[_KEY_HASH] for row in largest.take(SALTED_KEYS)]
+        with self._counting:
+            if self._hot_hashes is None:
+                largest = _hot_keys(self._counted, self._keys).orderBy(F.desc("count"), _KEY_HASH)
+                self._hot_hashes = [row[_KEY_HASH] for row in largest.take(SALTED_KEYS)]
+            return self._hot_hashes
 
 
 def join_lookup(

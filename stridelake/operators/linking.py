@@ -35,7 +35,7 @@ def link_results(
 
     This starts from raw rows because silver drops the club, which says the most about who ran.
     """
-    silver = to_silver(first_copies(raw).withColumn("club", F.nullif(F.trim("athlete_club"), F.lit(""))), rules)
+    silver = to_silver(first_copies(raw, rules).withColumn("club", F.nullif(F.trim("athlete_club"), F.lit(""))), rules)
     results = materialize(silver.select(*RACE_KEY, "athlete_performance", "athlete_id", "year_of_event", *OUTLINE))
     known, unknown = results.where("athlete_id IS NOT NULL"), results.where("athlete_id IS NULL").drop("athlete_id")
     favourites, stranger_odds = run_together(

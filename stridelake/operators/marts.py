@@ -1,7 +1,5 @@
 """The star join and the six serving marts."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,13 +13,15 @@ from stridelake.schema import DEFAULT_HOST
 TOP_COUNTRIES_KEY = ("athlete_country_code", "event_unit_type", "event_name", "country_name")
 
 
-@dataclass(frozen=True)
 class Star:
     """The fact table with the two dimensions that grow with it."""
 
-    fact: DataFrame
-    events: DataFrame
-    athletes: DataFrame
+    def __init__(self, fact: DataFrame, events: DataFrame, athletes: DataFrame):
+        self.fact = fact
+        self.events = events
+        self.athletes = athletes
+        self._by_event = LookupJoin(fact, [EVENTS.key])
+        self._by_athlete = LookupJoin(fact, [ATHLETES.key])
 
     def results(self, event_filter: Column | None = None) -> DataFrame:
         """Each result once, with the attributes of its event and athlete as the dimensions hold them.
@@ -30,10 +30,10 @@ class Star:
         Either dimension is broadcast only if it is small; a mass event or the null athlete is salted.
         """
         if event_filter is None:
-            with_events = join_lookup(self.fact, self.events, ["event_id"])
+            with_events = self._by_event(self.fact, self.events)
         else:
-            with_events = join_lookup(self.fact, self.events.where(event_filter), ["event_id"], "inner")
-        return LookupJoin(self.fact, ["athlete_id"])(with_events, ATHLETES.published(self.athletes))
+            with_events = self._by_event(self.fact, self.events.where(event_filter), "inner")
+        return self._by_athlete(with_events, ATHLETES.published(self.athletes))
 
     def events_with_results(self) -> DataFrame:
         """The events that have a fact row. The fact table is reduced to its distinct events before the join."""

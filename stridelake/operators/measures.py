@@ -29,7 +29,7 @@ def measured_results(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Da
     This starts from raw rows because silver strips the unit that tells miles from kilometres.
     """
     covered = F.when(F.col("event_unit_type") == TIMED_UNIT, performance.covered_km(F.col("athlete_performance")))
-    return with_finish_time(to_silver(first_copies(raw).withColumn("covered_km", covered), rules))
+    return with_finish_time(to_silver(first_copies(raw, rules).withColumn("covered_km", covered), rules))
 
 
 def with_derived_speed(silver: DataFrame) -> DataFrame:

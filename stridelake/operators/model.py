@@ -2,12 +2,13 @@
 
 import datetime
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridelake.functions.text import hash_key
+from stridelake.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_events
 from stridelake.operators.dedup import keep_first
 from stridelake.operators.joins import fits_broadcast, join_nulls_equal
 from stridelake.schema import DELIVERY, RESULT_KEY
@@ -22,7 +23,7 @@ class Dimension:
 
     Rows are compared by `recency` and then by `attributes`, nulls lowest, and are never mixed. The
     greatest of all rows is the greatest of each part's greatest, so merging deliveries in any order,
-    or twice, gives the same table as a rebuild. The `recency` columns are stored for that purpose.
+    or twice, gives the same table as a rebuild. For that, `recency` columns are stored as ``latest_<name>``.
     """
 
     key: str
@@ -32,13 +33,10 @@ class Dimension:
 
     def build(self, silver: DataFrame) -> DataFrame:
         """One row per key, the null key included, in the form that is stored."""
+        recency = (F.col(name).alias(f"latest_{name}") for name in self.recency)
+        candidates = silver.select(self.key, *self.attributes, *recency)
         # Hashing repeats away is far cheaper than sorting them.
-        return self.greatest(self._candidates(silver).distinct() if self.mostly_repeats else silver)
-
-    def greatest(self, rows: DataFrame) -> DataFrame:
-        """Like `build`, for rows that hold few exact repeats."""
-        order = [F.desc_nulls_last(name) for name in (*self.recency, *self.attributes)]
-        return keep_first(self._candidates(rows), [self.key], order)
+        return self._greatest(candidates.distinct() if self.mostly_repeats else candidates)
 
     def merge(self, stored: DataFrame, new_silver: DataFrame) -> DataFrame:
         """Bring a stored dimension up to date with new silver rows, without reading the earlier ones.
@@ -48,10 +46,10 @@ class Dimension:
         changes = self.build(new_silver)
         new_keys = new_silver.select(self.key).distinct()
         if not fits_broadcast(new_keys):
-            return self.greatest(stored.unionByName(changes))
+            return self._greatest(stored.unionByName(changes))
         touched = join_nulls_equal(stored, F.broadcast(new_keys), [self.key], "left_semi")
         untouched = join_nulls_equal(stored, F.broadcast(new_keys), [self.key], "left_anti")
-        return untouched.unionByName(self.greatest(touched.unionByName(changes)))
+        return untouched.unionByName(self._greatest(touched.unionByName(changes)))
 
     def published(self, stored: DataFrame) -> DataFrame:
         """The key and the attributes, without the columns that only merging needs."""
@@ -65,8 +63,9 @@ class Dimension:
         change = F.when(before.isNull(), "inserted").when(before == current, "unchanged").otherwise("updated")
         return paired.withColumn("change_type", change).drop("before")
 
-    def _candidates(self, rows: DataFrame) -> DataFrame:
-        return rows.select(self.key, *self.attributes, *self.recency)
+    def _greatest(self, rows: DataFrame) -> DataFrame:
+        compared = [*(f"latest_{name}" for name in self.recency), *self.attributes]
+        return keep_first(rows, [self.key], [F.desc_nulls_last(name) for name in compared])
 
 
 EVENTS = Dimension(
@@ -92,6 +91,11 @@ ATHLETES = Dimension(
 )
 
 
+def events_of(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
+    """The event dimension straight from raw rows, which is cheaper than going through silver."""
+    return replace(EVENTS, mostly_repeats=False).build(clean_events(raw, rules))
+
+
 def with_result_id(results: DataFrame) -> DataFrame:
     """Add ``result_id``, the hash of the result's key."""
     return results.withColumn("result_id", hash_key(*RESULT_KEY))

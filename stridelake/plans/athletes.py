@@ -1,7 +1,5 @@
 """Who the athletes are, and how they race over the years."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.operators import careers, linking, marts, measures
@@ -41,5 +39,5 @@ def top_countries_with_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count finishers per country and event as the mart does, including the results that linking identifies."""
     layers = Rebuild(race_results(spark, data_dir))
     star = layers.star()
-    linked = replace(star, fact=linking.apply_links(star.fact, linking.link_results(layers.raw)))
+    linked = marts.Star(linking.apply_links(star.fact, linking.link_results(layers.raw)), star.events, star.athletes)
     return marts.largest_first(marts.top_countries(marts.star_join(linked, country_codes(spark, data_dir))))

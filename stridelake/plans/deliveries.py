@@ -11,27 +11,25 @@ from stridelake.operators.model import fact_rows
 from stridelake.operators.reshape import side_by_side
 from stridelake.session import run_together
 from stridelake.sources import inputs
-from stridelake.sources.landing import write_csv
 from stridelake.sources.store import Store
 from stridelake.streaming.bronze import ingest_parquet
 from stridelake.streaming.silver import append_silver
 from stridelake.warehouse.incremental import MERGED_DIMENSIONS, RESULT_TABLES, Warehouse
-from stridelake.warehouse.restore import restore_landing_folder
+from stridelake.warehouse.restore import restore_landing_folder, restore_lookup_file
 
 
-def warehouse_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take the landed CSV files through bronze and silver to the star and its marts, and count every table."""
-    warehouse = Warehouse(Store.fresh(spark))
-    landing_folder, lookup_file = f"{warehouse.store.root}/landing", f"{warehouse.store.root}/countries.csv"
-    restore_landing_folder(inputs.landing_lines(spark, data_dir), landing_folder)
-    write_csv(inputs.country_codes(spark, data_dir), lookup_file)
-    warehouse.run(landing_folder, lookup_file)
+def warehouse_full_run(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Take the new landed CSV files through bronze and silver to the star and its marts, and count every table."""
+    store = store or Store.fresh(spark)
+    restore_landing_folder(inputs.landing_lines(spark, data_dir), store.landing_folder)
+    warehouse = Warehouse(store)
+    warehouse.run(store.landing_folder, restore_lookup_file(inputs.country_codes(spark, data_dir)))
     return warehouse.row_counts()
 
 
-def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def incremental_refresh(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Carry both deliveries through all layers in turn, and count the tables after each."""
-    warehouse = Warehouse(Store.fresh(spark))
+    warehouse = Warehouse(store or Store.fresh(spark))
     warehouse.load_countries(inputs.country_codes(spark, data_dir))
     counts = {}
     for moment, delivery in (("rows_before", "race_results"), ("rows_after", "late_results")):
@@ -41,9 +39,9 @@ def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return side_by_side(counts, ["table_name"], "row_count")
 
 
-def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+def restart_after_stop(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Stop when the second delivery has only reached bronze, resume from the store, and return the fact table."""
-    stopped = Warehouse(Store.fresh(spark))
+    stopped = Warehouse(store or Store.fresh(spark))
     _ingest(stopped, data_dir, "race_results")
     stopped.refresh_silver()
     stopped.refresh_fact()
@@ -57,14 +55,14 @@ def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return resumed.read("fct_results")
 
 
-def dim_athlete_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_athlete_upsert(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Merge the second delivery into the stored athlete dimension, and say what became of each row."""
-    return _upsert(spark, data_dir, "dim_athlete")
+    return _upsert(store or Store.fresh(spark), data_dir, "dim_athlete")
 
 
-def dim_events_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_events_upsert(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Merge the second delivery into the stored event dimension, and say what became of each row."""
-    return _upsert(spark, data_dir, "dim_events")
+    return _upsert(store or Store.fresh(spark), data_dir, "dim_events")
 
 
 def mart_top_countries_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,11 +80,11 @@ def _ingest(warehouse: Warehouse, data_dir: str, delivery: str) -> None:
     ingest_parquet(warehouse.store, inputs.table_path(data_dir, delivery), feed=delivery)
 
 
-def _upsert(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    warehouse = Warehouse(Store.fresh(spark))
-    append_silver(warehouse.store, inputs.race_results(spark, data_dir), "first")
+def _upsert(store: Store, data_dir: str, name: str) -> DataFrame:
+    warehouse = Warehouse(store)
+    append_silver(store, inputs.race_results(store.spark, data_dir), "first")
     old = warehouse.refresh_dimension(name)
-    append_silver(warehouse.store, inputs.late_results(spark, data_dir), "second")
+    append_silver(store, inputs.late_results(store.spark, data_dir), "second")
     return MERGED_DIMENSIONS[name].changes(old, warehouse.refresh_dimension(name))
 
 

@@ -3,20 +3,21 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.operators import detail_dimensions, marts
-from stridelake.operators.cleaning import clean_events, clean_results
-from stridelake.operators.model import ATHLETES, EVENTS, calendar
+from stridelake.operators.cleaning import clean_results
+from stridelake.operators.model import ATHLETES, calendar, events_of
 from stridelake.schema import DEFAULT_HOST
 from stridelake.sources.inputs import country_codes, race_results
-from stridelake.sources.landing import read_csv, write_csv
+from stridelake.sources.landing import read_csv
 from stridelake.sources.store import Store
 from stridelake.warehouse.incremental import Warehouse
 from stridelake.warehouse.rebuild import Rebuild
+from stridelake.warehouse.restore import restore_lookup_file
 
 
 def dim_events(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Rebuild the event dimension: one row per event name and year."""
     layers = Rebuild(race_results(spark, data_dir), store)
-    return layers.publish("dim_events", EVENTS.greatest(clean_events(layers.raw)))
+    return layers.publish("dim_events", events_of(layers.raw))
 
 
 def dim_athlete(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
@@ -37,12 +38,10 @@ def dim_athlete_history(spark: SparkSession, data_dir: str, store: Store | None
     return layers.publish("dim_athlete_history", detail_dimensions.athlete_history(clean_results(layers.raw)))
 
 
-def dim_country(spark: SparkSession, data_dir: str) -> DataFrame:
+def dim_country(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Load the country lookup from its CSV file into bronze, and publish it unchanged as a dimension."""
-    warehouse = Warehouse(Store.fresh(spark))
-    lookup_file = f"{warehouse.store.root}/countries.csv"
-    write_csv(country_codes(spark, data_dir), lookup_file)
-    warehouse.load_countries(read_csv(spark, lookup_file))
+    warehouse = Warehouse(store or Store.fresh(spark))
+    warehouse.load_countries(read_csv(spark, restore_lookup_file(country_codes(spark, data_dir))))
     return warehouse.read("dim_country")
 
 
@@ -76,8 +75,7 @@ def mart_events_calendar(spark: SparkSession, data_dir: str, store: Store | None
     """Rebuild the mart of events with the calendar attributes of their start date."""
     layers = Rebuild(race_results(spark, data_dir), store)
     # Events that were just built from silver all have results, so the fact table need not be asked.
-    events = EVENTS.greatest(clean_events(layers.raw))
-    return layers.publish("mart_events_calendar", marts.events_calendar(events, calendar(spark)))
+    return layers.publish("mart_events_calendar", marts.events_calendar(events_of(layers.raw), calendar(spark)))
 
 
 def mart_gender_popularity(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:

@@ -8,35 +8,32 @@ from stridelake.schema import SOURCE_COLUMNS
 from stridelake.sources import inputs
 from stridelake.sources.store import Store
 from stridelake.sources.workspace import materialize
-from stridelake.streaming.bronze import ingest_csv, load_lines
+from stridelake.streaming.bronze import ingest_csv
 from stridelake.warehouse.restore import restore_landing_folder
 
 
-def bronze_results_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the landed files into an all-text bronze table, and return its source columns with their lineage."""
-    store = Store.fresh(spark)
-    folder = f"{store.root}/landing"
-    restore_landing_folder(inputs.landing_lines(spark, data_dir), folder)
-    ingest_csv(store, folder)
+def bronze_results_ingest(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Stream the new landed files into an all-text bronze table, and return its source columns with their lineage."""
+    store = store or Store.fresh(spark)
+    restore_landing_folder(inputs.landing_lines(spark, data_dir), store.landing_folder)
+    ingest_csv(store, store.landing_folder)
     return store.appended("raw_results").read().select(*SOURCE_COLUMNS, "rescued_line", "source_file")
 
 
-def csv_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_schema_evolution(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Start bronze from the earliest file, let the later ones widen it, and report where each column came from."""
-    store, lines = Store.fresh(spark), inputs.landing_lines(spark, data_dir)
-    folder = f"{store.root}/landing"
-    is_earliest = F.col("source_path") == lines.agg(F.min("source_path")).first()[0]
-    for landed in (is_earliest, ~is_earliest):
-        restore_landing_folder(lines.where(landed), folder)
-        ingest_csv(store, folder)
+    store, lines = store or Store.fresh(spark), inputs.landing_lines(spark, data_dir)
+    earliest = lines.agg(F.min("source_path")).first()[0]
+    for landed in (lines.where(F.col("source_path") == earliest), lines):
+        restore_landing_folder(landed, store.landing_folder)
+        ingest_csv(store, store.landing_folder)
     return csv_lines.column_history(store.appended("raw_results").read(), store.appended("landed_files").read())
 
 
 def csv_rescue_malformed(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
-    """Load all lines into bronze, and list those whose number of fields is not their header's."""
+    """Stream the new landed files into bronze, and list the lines whose number of fields is not their header's."""
     store = store or Store.fresh(spark)
-    lines = inputs.landing_lines(spark, data_dir)
-    load_lines(store, lines, csv_lines.find_headers(lines), label="archive")
+    bronze_results_ingest(spark, data_dir, store)
     return csv_lines.malformed_lines(store.appended("raw_results").read())
 
 

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stridelake.operators.cleaning import clean_events, clean_results
+from stridelake.operators.cleaning import clean_results
 from stridelake.operators.measures import with_finish_time
-from stridelake.operators.model import EVENTS
+from stridelake.operators.model import events_of
 from stridelake.sources.inputs import race_results
 
 
@@ -20,4 +20,4 @@ def timed_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def events_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the event dimension."""
-    return EVENTS.greatest(clean_events(race_results(spark, data_dir)))
+    return events_of(race_results(spark, data_dir))

@@ -10,11 +10,12 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def child_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names directly inside a folder; none if it does not exist."""
+    """The sorted names directly inside a folder, without those that Spark hides; none if it does not exist."""
     file_system, location = _resolve(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
+    names = (entry.getPath().getName() for entry in file_system.listStatus(location))
+    return sorted(name for name in names if not name.startswith((".", "_")))
 
 
 def move_into_place(spark: SparkSession, source: str, target: str) -> None:

@@ -44,6 +44,12 @@ def file_name(path: Column) -> Column:
     return F.coalesce(parted_file, own_name)
 
 
+def file_names(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``source_file`` names in a landing folder. No content is read."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    return listing.select(file_name(F.col("_metadata.file_path")).alias("source_file")).distinct()
+
+
 def parts_folder_value(name: Column) -> Column:
     """The `PARTS_FOLDER` value for a file name. Hex is safe on every file system and in every locale."""
     return F.concat(F.lit("x"), F.hex(name))

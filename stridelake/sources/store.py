@@ -76,6 +76,11 @@ class Store:
         """The named table, kept by replacing."""
         return self._open(SnapshotTable, name)
 
+    @property
+    def landing_folder(self) -> str:
+        """Where archived result files are restored for this store."""
+        return f"{self.root}/landing"
+
     def checkpoint(self, stream_name: str) -> str:
         """The folder for a stream's progress. It belongs with the tables: keep or move them together."""
         return f"{self.root}/checkpoints/{stream_name}"

@@ -42,7 +42,7 @@ class StoredTable:
 
     def loads(self) -> list[Load]:
         """The completed writes, oldest first."""
-        names = [name.split("-", 2) for name in files.child_names(self.spark, self.folder) if name[0] not in "._"]
+        names = [name.split("-", 2) for name in files.child_names(self.spark, self.folder)]
         if any(name[0] != self.KIND for name in names):
             raise ValueError(f"{self.folder} holds something other than the writes of one {type(self).__name__}")
         return [self._load(int(number), label) for _, number, label in names]

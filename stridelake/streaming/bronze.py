@@ -1,5 +1,7 @@
 """Loading new files into the bronze table, each exactly once."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,25 +22,21 @@ def ingest_csv(store: Store, folder: str, feed: str = "landing", max_files_per_b
     without a restart. `feed` names the folder's progress, so give each folder its own. If the very
     first run finds no file, it leaves an empty table.
     """
-
-    def load(batch: DataFrame, label: str) -> None:
-        lines = landing.number_lines(batch)
-        load_lines(store, lines, find_headers(lines, landing.file_name), label)
-
     stream = landing.line_stream(store.spark, folder, max_files_per_batch)
-    catch_up(stream, store, f"feed_{feed}", load)
+    catch_up(stream, store, f"feed_{feed}", partial(_deliver_lines, store))
     if not store.appended("raw_results").exists():
-        load(store.spark.createDataFrame([], stream.schema).limit(0), "empty")
+        _deliver_lines(store, store.spark.createDataFrame([], stream.schema).limit(0), "empty")
 
 
 def ingest_parquet(store: Store, path: str, feed: str) -> None:
     """Load new Parquet files of raw results that carry their own ``source_file`` and ``ingestion_timestamp``."""
-    catch_up(parquet_stream(store.spark, path), store, f"feed_{feed}", lambda rows, label: _deliver(store, rows, label))
+    catch_up(parquet_stream(store.spark, path), store, f"feed_{feed}", partial(_deliver, store))
 
 
-def load_lines(store: Store, lines: DataFrame, headers: DataFrame, label: str) -> None:
-    """Store a table of CSV lines as one delivery, and record the header of each of its files."""
-    headers = materialize(headers)
+def _deliver_lines(store: Store, batch: DataFrame, label: str) -> None:
+    """Store a batch of CSV lines as one delivery, and record the header of each of its files."""
+    lines = landing.number_lines(batch)
+    headers = materialize(find_headers(lines, landing.file_name))
     rows = bind_fields(lines, headers).withColumn("ingestion_timestamp", F.current_timestamp())
     layouts = headers.select("source_file", "source_path", "column_names")
     run_together(

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.operators import cleaning
+from stridelake.operators.cleaning import DEFAULT_RULES, CleaningRules
 from stridelake.operators.dashboard import with_host_name
 from stridelake.operators.lineage import load_quality
 from stridelake.schema import RESULT_KEY
@@ -37,10 +38,10 @@ def first_sightings(stream: DataFrame, keys: Sequence[str], carried: Sequence[st
     return sightings.where("first_batch = latest_batch").select(*keys, *carried)
 
 
-def track_distinct_results(store: Store, bronze: DataFrame) -> DataFrame:
+def track_distinct_results(store: Store, bronze: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Append each valid result key that has not been seen yet to ``distinct_results``, and return the table."""
     table = store.appended("distinct_results")
-    new_keys = first_sightings(cleaning.valid_results(bronze), cleaning.COPY_KEY, ["source_file"])
+    new_keys = first_sightings(cleaning.valid_results(bronze, rules), cleaning.COPY_KEY, ["source_file"])
 
     def write(batch: DataFrame, label: str) -> None:
         if table.has(label):
@@ -53,10 +54,13 @@ def track_distinct_results(store: Store, bronze: DataFrame) -> DataFrame:
     return table.read()
 
 
-def track_host_finishers(store: Store, bronze: DataFrame, countries: DataFrame) -> DataFrame:
+def track_host_finishers(
+    store: Store, bronze: DataFrame, countries: DataFrame, rules: CleaningRules = DEFAULT_RULES
+) -> DataFrame:
     """Add results that have not been seen yet to the counts in ``host_finishers``, and return the table."""
     table = store.snapshot("host_finishers")
-    results = cleaning.with_event_name(cleaning.since_year(cleaning.with_years(cleaning.valid_results(bronze))))
+    dated = cleaning.with_years(cleaning.valid_results(bronze, rules))
+    results = cleaning.with_event_name(cleaning.since_year(dated, rules.earliest_year))
 
     def write(batch: DataFrame, label: str) -> None:
         if table.label() == label:
@@ -75,10 +79,10 @@ def track_host_finishers(store: Store, bronze: DataFrame, countries: DataFrame)
     return table.read()
 
 
-def track_load_quality(store: Store, bronze: DataFrame) -> DataFrame:
+def track_load_quality(store: Store, bronze: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Bring the daily counts in ``load_quality`` up to date, and return the table."""
     table = store.snapshot("load_quality")
-    catch_up(load_quality(bronze), store, "load_quality", table.replace, "complete")
+    catch_up(load_quality(bronze, rules), store, "load_quality", table.replace, "complete")
     return table.read()
 
 

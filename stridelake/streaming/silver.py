@@ -34,7 +34,7 @@ def append_silver(store: Store, raw: DataFrame, label: str, rules: CleaningRules
     Choosing among copies with a batch plan also makes the choice the same as in a rebuild.
     """
     silver, refused = store.appended("silver_results"), store.appended("refused_keys")
-    valid = cleaning.valid_results(raw)
+    valid = cleaning.valid_results(raw, rules)
     results = cleaning.clean_results(raw, rules)
     if any(load.label != label for load in silver.loads()):
         seen = union_all(table.read(without=label).select(*RESULT_KEY) for table in (silver, refused))

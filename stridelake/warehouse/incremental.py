@@ -1,6 +1,5 @@
 """The running warehouse: carrying each new delivery from bronze through to the marts."""
 
-import hashlib
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
@@ -96,26 +95,27 @@ class Warehouse:
         return self._keep_current(name, f"silver.{silver.last_number()}", updated)
 
     def refresh_marts(self) -> None:
-        """Replace the marts if one of their inputs, or the host, has changed since they were built."""
-        versions = [self.table(name).last_number() for name in ("fct_results", *MERGED_DIMENSIONS, "dim_country")]
-        label = hashlib.sha256(repr((versions, self.host)).encode()).hexdigest()[:16]
+        """Replace each mart whose inputs have changed since it was built."""
         star, countries, days = self.star(), self.read("dim_country"), self.read("dim_date")
+        of_events = self._versions("fct_results", "dim_events")
+        of_star = self._versions("fct_results", *MERGED_DIMENSIONS, "dim_country")
+        of_host = f"{of_star}.{self.host.encode().hex()}"
 
-        def step(name: str, build: Callable[[], DataFrame]) -> Callable[[], DataFrame]:
-            return lambda: self._keep_current(name, label, build)
+        def step(name: str, label: str, build: Callable[..., DataFrame], *inputs: object) -> Callable[[], DataFrame]:
+            return lambda: self._keep_current(name, label, lambda: build(*inputs))
 
         distance, timed, *_ = run_together(
             self.spark,
-            step("mart_distance_races", lambda: marts.distance_races(star, countries)),
-            step("mart_timed_races", lambda: marts.timed_races(star, countries)),
-            step("mart_host_country_races", lambda: marts.host_country_races(star, countries, self.host)),
-            step("mart_events_calendar", lambda: marts.events_calendar(star.events_with_results(), days)),
+            step("mart_distance_races", of_star, marts.distance_races, star, countries),
+            step("mart_timed_races", of_star, marts.timed_races, star, countries),
+            step("mart_host_country_races", of_host, marts.host_country_races, star, countries, self.host),
+            step("mart_events_calendar", of_events, marts.events_calendar, star.events_with_results(), days),
         )
         star_rows = marts.all_races(distance, timed)
         run_together(
             self.spark,
-            step("mart_gender_popularity", lambda: marts.gender_popularity(star_rows)),
-            step("mart_top_countries", lambda: marts.top_countries(star_rows)),
+            step("mart_gender_popularity", of_star, marts.gender_popularity, star_rows),
+            step("mart_top_countries", of_star, marts.top_countries, star_rows),
         )
 
     def table(self, name: str) -> AppendTable | SnapshotTable:
@@ -152,7 +152,11 @@ class Warehouse:
             if table.exists():
                 table.register()
 
+    def _versions(self, *names: str) -> str:
+        return ".".join(str(self.table(name).last_number()) for name in names)
+
     def _keep_current(self, name: str, label: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """Replace a table unless it carries `label`, which names the state of its inputs."""
         table = self.store.snapshot(name)
         if table.label() != label:
             return table.replace(build(), label)

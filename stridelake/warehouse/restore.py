@@ -1,31 +1,50 @@
 """Restoring a landing area from its archive tables, so that it can be loaded again."""
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.operators.csv_lines import find_headers
-from stridelake.sources.landing import PARTS_FOLDER, parts_folder_value
+from stridelake.operators.joins import join_lookup
+from stridelake.sources import files, landing
+from stridelake.sources.landing import PARTS_FOLDER
+from stridelake.sources.workspace import materialize, new_work_folder
 
 LINES_PER_PART = 100_000
 
 
 def restore_landing_folder(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
-    """Add archived files to a landing folder, line for line.
+    """Add the archived files that a landing folder lacks to it, line for line and all at once.
 
     A long file is written by many tasks, in parts that each start with its header.
     """
-    part = F.floor(F.col("line_no") / lines_per_part)
-    numbered = lines.select("source_path", part.alias("part"), "line_no", "line_text")
-    headers = find_headers(lines).selectExpr("source_path", "header_line_no AS line_no", "header_line AS line_text")
-    parts = numbered.select("source_path", "part").distinct()
-    repeated_headers = parts.join(headers, "source_path").where(F.col("part") > part)
+    spark, name = lines.sparkSession, f"restored-{uuid.uuid4().hex}"
+    if files.child_names(spark, folder):
+        present = materialize(landing.file_names(spark, folder).toDF("source_path"))
+        lines = join_lookup(lines, present, ["source_path"], "left_anti")
     (
-        numbered.unionByName(repeated_headers)
-        .select(parts_folder_value(F.col("source_path")).alias(PARTS_FOLDER), "part", "line_no", "line_text")
+        _in_parts(lines, lines_per_part)
+        .withColumn(PARTS_FOLDER, landing.parts_folder_value(F.col("source_path")))
         .repartition(PARTS_FOLDER, "part")
         .sortWithinPartitions(PARTS_FOLDER, "part", "line_no")
-        .drop("line_no")
-        .write.mode("append")
-        .partitionBy(PARTS_FOLDER, "part")
-        .text(folder)
+        .select(PARTS_FOLDER, "part", "line_text")
+        .write.partitionBy(PARTS_FOLDER, "part")
+        .text(f"{folder}/_{name}")
     )
+    files.move_into_place(spark, f"{folder}/_{name}", f"{folder}/{name}")
+
+
+def restore_lookup_file(countries: DataFrame) -> str:
+    """Write the archived country lookup as CSV in the shared folder, and return its path."""
+    path = f"{new_work_folder(countries.sparkSession, 'lookup')}/countries.csv"
+    landing.write_csv(countries, path)
+    return path
+
+
+def _in_parts(lines: DataFrame, lines_per_part: int) -> DataFrame:
+    part = F.floor(F.col("line_no") / lines_per_part)
+    numbered = lines.select("source_path", part.alias("part"), "line_no", "line_text")
+    headers = find_headers(lines).selectExpr("source_path", "header_line_no AS line_no", "header_line AS line_text")
+    parts = numbered.select("source_path", "part").distinct()
+    return numbered.unionByName(parts.join(headers, "source_path").where(F.col("part") > part))

@@ -11,11 +11,13 @@ from stridelake.operators.cleaning import CleaningRules, clean_results
 from stridelake.operators.columns import snake_case_columns
 from stridelake.operators.detail_dimensions import athlete_history, races
 from stridelake.operators.marts import Star
-from stridelake.operators.model import ATHLETES, EVENTS, calendar
+from stridelake.operators.model import ATHLETES, EVENTS, calendar, events_of
 from stridelake.operators.profiling import column_types, describe_text
 from stridelake.plans.sql import statement
 from stridelake.schema import SILVER_COLUMNS
+from stridelake.sources.inputs import race_results
 from stridelake.sources.landing import read_csv
+from stridelake.sources.workspace import materialize
 from stridelake.warehouse.rebuild import Rebuild
 from tests.compare import assert_same_table, run_sql
 from tests.rows import HEADER, land, odd_results, raw_table, result, silver_table, values
@@ -74,6 +76,13 @@ def test_rules_can_be_changed(spark):
     assert values(clean_results(raw, rules), "athlete_country_code", "event_end_date") == [("XXX", date(1899, 5, 2))]
 
 
+def test_the_event_key_can_keep_distances_apart(spark):
+    raw = raw_table(spark, [result(), result(event_distance_length="60km")])
+    rules = CleaningRules(event_key_columns=("year_of_event", "event_distance_length"))
+    assert values(events_of(raw), "event_distance_km") == [(50,)]
+    assert values(events_of(raw, rules), "event_distance_km") == [(50,), (60,)]
+
+
 def test_each_dropped_row_gets_the_first_reason_that_applies(spark):
     rows = [
         result("kept"),
@@ -107,6 +116,16 @@ def test_a_dimension_row_is_one_silver_row_and_never_a_mix(spark):
     assert values(races(silver), "year_of_event", "event_distance_km") == [(2020, 50), (2021, 30), (2021, 50)]
 
 
+@pytest.mark.parametrize("dimension", [EVENTS, ATHLETES], ids=lambda dimension: dimension.key)
+def test_merging_a_delivery_once_or_twice_equals_a_rebuild(spark, sample_dir, dimension):
+    silver = materialize(clean_results(race_results(spark, sample_dir)))
+    is_late = F.col("athlete_performance").endswith("7")
+    merged = dimension.build(silver.where(~is_late))
+    for _ in range(2):
+        merged = materialize(dimension.merge(merged, silver.where(is_late)))
+        assert_same_table(merged, dimension.build(silver))
+
+
 def test_athlete_history_starts_a_version_at_each_change(spark):
     countries = {"2015": "SWE", "2016": "SWE", "2019": "NOR", "2022": "SWE"}
     silver = silver_table(spark, [result(year_of_event=year, athlete_country=code) for year, code in countries.items()])

@@ -3,6 +3,7 @@
 import pytest
 
 from stridelake.cli import main
+from stridelake.sources.inputs import country_codes
 from stridelake.sources.store import Store
 from tests.rows import HEADER, land, result
 
@@ -30,6 +31,11 @@ def test_a_job_takes_parameters_and_stores_its_result(spark, sample_dir, tmp_pat
     assert spark.read.parquet(f"{tmp_path}/top").count() == 3
 
 
+def test_a_job_can_keep_its_tables(spark, sample_dir, tmp_path):
+    main(["run", "dim_country", "--data", sample_dir, "--store", str(tmp_path), "--prefix", "kept_"])
+    assert spark.table("kept_gold.dim_country").count() == country_codes(spark, sample_dir).count()
+
+
 @pytest.mark.parametrize("setting", ["colour=red", "how_many=few"])
 def test_a_wrong_parameter_is_explained(sample_dir, setting):
     with pytest.raises(SystemExit, match="takes"):

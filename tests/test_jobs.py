@@ -1,6 +1,7 @@
 """Every ready-made job against its SQL statement: on odd rows, on empty tables, and with the plans of large data."""
 
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -134,3 +135,8 @@ def test_job(outcomes, scenario, name):
 
 def test_every_exact_job_has_a_statement():
     assert JOBS.keys() - STATEMENTS.keys() == WITHOUT_STATEMENT
+
+
+def test_every_job_is_documented():
+    guide = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert [name for name, job in JOBS.items() if f"`{name}`" not in guide or not job.__doc__] == []

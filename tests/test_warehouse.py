@@ -4,13 +4,13 @@ import pytest
 
 from stridelake.operators import marts
 from stridelake.operators.model import calendar
-from stridelake.plans import streams
+from stridelake.plans import deliveries, streams
 from stridelake.sources import files
 from stridelake.sources.store import Store
 from stridelake.warehouse.incremental import ALL_TABLES, MARTS, Warehouse
 from stridelake.warehouse.rebuild import Rebuild
 from tests.compare import assert_same_table
-from tests.rows import HEADER, csv_line, land, result, values, write_data_folder, write_raw
+from tests.rows import HEADER, archived, csv_line, land, result, values, write_data_folder, write_raw
 
 FIRST = [
     result("stays"),
@@ -112,14 +112,26 @@ def test_deliveries_add_up_to_a_rebuild_and_a_rerun_writes_nothing(site):
 
 
 def test_a_new_lookup_or_host_replaces_only_what_depends_on_it(site):
-    site.run()
-    before = site.writes()
-    land(site.lookup.parent, site.lookup.name, "country_code,country_name", "SWE,Sverige")
-    warehouse = site.run(host="NOR")
+    def written_by_run(**options):
+        before = site.writes()
+        site.run(**options)
+        return {name for name, number in site.writes().items() if number != before[name]}
 
-    changed = {name for name, number in site.writes().items() if number != before[name]}
-    assert {"raw_countries", "dim_country"} <= changed <= {"raw_countries", "dim_country", *MARTS}
-    assert values(warehouse.read("mart_host_country_races"), "event_name", "country_name") == [("Track Day", "Sverige")]
+    assert written_by_run() == set(ALL_TABLES)
+    land(site.lookup.parent, site.lookup.name, "country_code,country_name", "SWE,Sverige")
+    assert written_by_run() == {"raw_countries", "dim_country", *MARTS} - {"mart_events_calendar"}
+    assert written_by_run(host="NOR") == {"mart_host_country_races"}
+    hosted = site.open().read("mart_host_country_races")
+    assert values(hosted, "event_name", "country_name") == [("Track Day", "Sverige")]
+
+
+def test_the_full_run_takes_only_the_new_files_of_an_archive(spark, store, tmp_path):
+    first = archived("a.csv", HEADER, csv_line(result("1")))
+    second = archived("b.csv", HEADER, csv_line(result("1")), csv_line(result("2")))
+    for lines, expected in ((first, (1, 1)), (first + second, (3, 2)), (first + second, (3, 2))):
+        report = deliveries.warehouse_full_run(spark, write_data_folder(tmp_path, landing_lines=lines), store)
+        counts = dict(values(report, "table_name", "row_count"))
+        assert (counts["raw_results"], counts["fct_results"]) == expected
 
 
 def test_no_result_is_lost_or_repeated_wherever_a_run_dies(site, crash):
