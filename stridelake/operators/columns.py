@@ -16,8 +16,8 @@ DROPPED = ("athlete_club", "_rescued_data", "ingestion_timestamp", "source_file"
 
 def snake_case(header: str) -> str:
     """The rule of `csv_text.column_name`, for a name that is already part of a schema."""
-    words = re.split(NAME_SEPARATORS, header.casefold())
-    return re.sub(NAME_NOISE, "", "_".join(words))
+    separated = re.sub(NAME_SEPARATORS, "_", header.casefold())
+    return re.sub(NAME_NOISE, "", separated)
 
 
 def snake_case_columns(table: DataFrame) -> DataFrame:

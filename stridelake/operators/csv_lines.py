@@ -156,10 +156,15 @@ def _stored_name(name: str) -> str:
 
 
 def _type_rank(value: Column) -> Column:
-    fits_int, fits_bigint = value.try_cast("int").isNotNull(), value.try_cast("bigint").isNotNull()
-    integer_rank = F.when(fits_int, 0).when(fits_bigint, 1).otherwise(2)
+    """The place in `INFERRED_TYPES` of the narrowest type for a value. Failed casts are slow, so ranges are tested."""
+    number, rank = value.try_cast("decimal(38,0)"), INFERRED_TYPES.index
+    integer_rank = (
+        F.when((F.length(value) < 10) | number.between(-(2**31), 2**31 - 1), rank("int"))
+        .when(number.between(-(2**63), 2**63 - 1), rank("bigint"))
+        .otherwise(rank("double"))
+    )
     return (
-        F.when(~value.rlike(whole(r"[+-]?[0-9]++(?:\.[0-9]*+)?(?:[eE][+-]?[0-9]+)?")), 3)
+        F.when(~value.rlike(whole(r"[+-]?[0-9]++(?:\.[0-9]*+)?(?:[eE][+-]?[0-9]+)?")), rank("string"))
         .when(value.rlike(whole("[+-]?[0-9]++")), integer_rank)
-        .otherwise(2)
+        .otherwise(rank("double"))
     )

@@ -85,6 +85,29 @@ def join_lookup(
     return LookupJoin(rows, keys, nulls_equal)(rows, lookup, how)
 
 
+class KeySieve:
+    """Picks the keys that occur in a few rows out of large tables, without shuffling those.
+
+    Only hashes are broadcast, so now and then another key passes too, and all do if the hashes are
+    too many to broadcast. Use it where further rows cost time but do not change the result.
+    """
+
+    def __init__(self, rows: DataFrame, key: str):
+        self._hashes = materialize(rows.select(F.xxhash64(key).alias(_KEY_HASH)).distinct())
+        self._matches = F.xxhash64(key) == F.col(_KEY_HASH)
+        self.is_selective = fits_broadcast(self._hashes)
+
+    def passing(self, table: DataFrame) -> DataFrame:
+        """At least the rows that have one of the keys."""
+        return table.join(F.broadcast(self._hashes), self._matches, "left_semi") if self.is_selective else table
+
+    def rest(self, table: DataFrame) -> DataFrame:
+        """Exactly the rows that `passing` leaves."""
+        if not self.is_selective:
+            return table.where(F.lit(False))
+        return table.join(F.broadcast(self._hashes), self._matches, "left_anti")
+
+
 def split_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the groups that fit one task, and the rows of all others; None if there are no others.
 

@@ -1,30 +1,58 @@
-"""Updating the country mart from a delivery instead of joining the whole star again."""
+"""Updating marts from a delivery instead of joining the whole star again."""
+
+from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stridelake.operators.joins import LookupJoin
+from stridelake.operators.joins import KeySieve, LookupJoin, fits_broadcast, join_lookup
 from stridelake.operators.marts import TOP_COUNTRIES_KEY, Star, top_countries, with_country_name
-from stridelake.operators.reshape import side_by_side, union_all
+from stridelake.operators.model import ATHLETES, EVENTS, Dimension
+from stridelake.operators.reshape import side_by_side
 from stridelake.session import run_together
 from stridelake.sources.workspace import materialize
 
 
-def updated_top_countries(mart: DataFrame, before: Star, delivered: Star, countries: DataFrame) -> DataFrame:
-    """The country mart after a delivery, given the mart and the star before it.
+class StarChange:
+    """The results that a delivery adds to the star or shows differently.
+
+    When an athlete's or an event's row changes in its dimension, all their earlier results move with it.
+    `leaving` holds those as they were, and `entering` holds them and the new results as they are now.
 
-    `delivered` holds the delivery's new fact rows and the merged dimensions. When an athlete changes
-    country, or an event its unit or name, their earlier results move between groups as well. Only those
-    and the new ones are joined: they are taken out as they were and put in as they are now.
+    `delivered` has the delivery's new fact rows and the merged dimensions. Only a change in one of the
+    `watched` attributes moves results.
     """
-    moved = _moved_results(before, delivered)
-    leaving = Star(moved, before.events, before.athletes)
-    entering = Star(union_all([moved, delivered.fact.select(*moved.columns)]), delivered.events, delivered.athletes)
-    taken_out, put_in = (top_countries(with_country_name(star.results(), countries)) for star in (leaving, entering))
-    parts = {"stored": mart, "taken_out": taken_out, "put_in": put_in}
-    totals = side_by_side(parts, TOP_COUNTRIES_KEY, "total_finishers")
-    updated = totals.selectExpr(*TOP_COUNTRIES_KEY, "stored - taken_out + put_in AS total_finishers")
-    return updated.where("total_finishers > 0")
+
+    def __init__(
+        self, before: Star, delivered: Star, watched: Collection[str] = (*EVENTS.attributes, *ATHLETES.attributes)
+    ):
+        moved = _moved_results(before, delivered, watched)
+        self.leaving, self.entering = run_together(
+            moved.sparkSession,
+            lambda: _star_around(moved, before),
+            lambda: _star_around(moved.unionByName(delivered.fact), delivered),
+        )
+
+    def updated_results(self, mart: DataFrame, build: Callable[[Star], DataFrame]) -> DataFrame:
+        """A mart of single results after the change. `build` is what made it from the earlier star."""
+        identity = ["result_id", "athlete_performance"]
+        staying = join_lookup(mart, self.leaving.fact.select(*identity), identity, "left_anti")
+        return staying.select(*mart.columns).unionByName(build(self.entering))
+
+    def updated_top_countries(self, mart: DataFrame, countries: DataFrame) -> DataFrame:
+        """The country mart after the change: its totals less what leaves plus what enters, without emptied groups."""
+        parts = {
+            "stored": mart,
+            "taken_out": top_countries(with_country_name(self.leaving.results(), countries)),
+            "put_in": top_countries(with_country_name(self.entering.results(), countries)),
+        }
+        totals = side_by_side(parts, TOP_COUNTRIES_KEY, "total_finishers")
+        updated = totals.selectExpr(*TOP_COUNTRIES_KEY, "stored - taken_out + put_in AS total_finishers")
+        return updated.where("total_finishers > 0")
+
+    def event_names(self) -> KeySieve:
+        """The names, old and new, of the events whose totals may have changed."""
+        return KeySieve(self.leaving.results().unionByName(self.entering.results()), "event_name")
 
 
 def moved_totals(old_mart: DataFrame, new_mart: DataFrame) -> DataFrame:
@@ -33,17 +61,30 @@ def moved_totals(old_mart: DataFrame, new_mart: DataFrame) -> DataFrame:
     return side_by_side(marts, TOP_COUNTRIES_KEY, "total_finishers").where("finishers_before != finishers_after")
 
 
-def _moved_results(before: Star, delivered: Star) -> DataFrame:
+def _moved_results(before: Star, delivered: Star, watched: Collection[str]) -> DataFrame:
+    def changed_keys(dimension: Dimension, old: DataFrame, new: DataFrame) -> DataFrame:
+        columns = [dimension.key, *(name for name in dimension.attributes if name in watched)]
+        old, new = (_rows_for(delivered.fact, version.select(*columns), dimension.key) for version in (old, new))
+        return materialize(old.subtract(new).select(dimension.key, F.lit(True).alias(f"{dimension.key}_changed")))
+
     events, athletes = run_together(
         before.fact.sparkSession,
-        lambda: _changed_keys(before.events, delivered.events, "event_id", "event_unit_type", "event_name"),
-        lambda: _changed_keys(before.athletes, delivered.athletes, "athlete_id", "athlete_country_code"),
+        lambda: changed_keys(EVENTS, before.events, delivered.events),
+        lambda: changed_keys(ATHLETES, before.athletes, delivered.athletes),
     )
-    flagged = before.fact.select("event_id", "athlete_id")
-    for key, changed in (("event_id", events), ("athlete_id", athletes)):
-        flagged = LookupJoin(before.fact, [key])(flagged, changed.withColumn(f"{key}_changed", F.lit(True)))
-    return materialize(flagged.where("event_id_changed OR athlete_id_changed").select("event_id", "athlete_id"))
+    flagged = before.fact
+    for key, changed in ((EVENTS.key, events), (ATHLETES.key, athletes)):
+        flagged = LookupJoin(before.fact, [key])(flagged, changed)
+    return materialize(flagged.where("event_id_changed OR athlete_id_changed").select(*before.fact.columns))
+
+
+def _star_around(results: DataFrame, star: Star) -> Star:
+    return Star(results, _rows_for(results, star.events, EVENTS.key), _rows_for(results, star.athletes, ATHLETES.key))
 
 
-def _changed_keys(old: DataFrame, new: DataFrame, key: str, *watched: str) -> DataFrame:
-    return materialize(old.select(key, *watched).subtract(new.select(key, *watched)).select(key))
+def _rows_for(results: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """Cut a large dimension down to the keys of a few results, so that it need not be shuffled."""
+    if fits_broadcast(dimension):
+        return dimension
+    wanted = KeySieve(results, key)
+    return materialize(wanted.passing(dimension)) if wanted.is_selective else dimension

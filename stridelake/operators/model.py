@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from stridelake.functions.text import hash_key
 from stridelake.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_events
 from stridelake.operators.dedup import keep_first
-from stridelake.operators.joins import fits_broadcast, join_nulls_equal
+from stridelake.operators.joins import KeySieve, join_nulls_equal
 from stridelake.schema import DELIVERY, RESULT_KEY
 
 CALENDAR_START = datetime.date(1900, 1, 1)
@@ -33,23 +33,16 @@ class Dimension:
 
     def build(self, silver: DataFrame) -> DataFrame:
         """One row per key, the null key included, in the form that is stored."""
-        recency = (F.col(name).alias(f"latest_{name}") for name in self.recency)
-        candidates = silver.select(self.key, *self.attributes, *recency)
-        # Hashing repeats away is far cheaper than sorting them.
-        return self._greatest(candidates.distinct() if self.mostly_repeats else candidates)
+        return self._greatest(self._candidates(silver))
 
     def merge(self, stored: DataFrame, new_silver: DataFrame) -> DataFrame:
         """Bring a stored dimension up to date with new silver rows, without reading the earlier ones.
 
         If the new keys fit a broadcast, stored rows that they do not touch are not even shuffled.
         """
-        changes = self.build(new_silver)
-        new_keys = new_silver.select(self.key).distinct()
-        if not fits_broadcast(new_keys):
-            return self._greatest(stored.unionByName(changes))
-        touched = join_nulls_equal(stored, F.broadcast(new_keys), [self.key], "left_semi")
-        untouched = join_nulls_equal(stored, F.broadcast(new_keys), [self.key], "left_anti")
-        return untouched.unionByName(self._greatest(touched.unionByName(changes)))
+        touched = KeySieve(new_silver, self.key)
+        candidates = touched.passing(stored).unionByName(self._candidates(new_silver))
+        return touched.rest(stored).unionByName(self._greatest(candidates))
 
     def published(self, stored: DataFrame) -> DataFrame:
         """The key and the attributes, without the columns that only merging needs."""
@@ -63,6 +56,12 @@ class Dimension:
         change = F.when(before.isNull(), "inserted").when(before == current, "unchanged").otherwise("updated")
         return paired.withColumn("change_type", change).drop("before")
 
+    def _candidates(self, silver: DataFrame) -> DataFrame:
+        recency = (F.col(name).alias(f"latest_{name}") for name in self.recency)
+        candidates = silver.select(self.key, *self.attributes, *recency)
+        # Hashing repeats away is far cheaper than sorting them.
+        return candidates.distinct() if self.mostly_repeats else candidates
+
     def _greatest(self, rows: DataFrame) -> DataFrame:
         compared = [*(f"latest_{name}" for name in self.recency), *self.attributes]
         return keep_first(rows, [self.key], [F.desc_nulls_last(name) for name in compared])

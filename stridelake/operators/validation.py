@@ -74,7 +74,7 @@ def broken_laws(report: DataFrame) -> list[str]:
     return faults
 
 
-def check_reference(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
+def check_foreign_key(child: DataFrame, column: str, parent: DataFrame, key: str) -> DataFrame:
     """One row on how a foreign key resolves. Both sides are counted per key, so no rows are joined.
 
     Of the ``child_rows``, ``null_keys`` have no key, ``orphan_rows`` have one that the parent lacks, and
@@ -91,15 +91,15 @@ def check_reference(child: DataFrame, column: str, parent: DataFrame, key: str)
 
 
 def integrity_report(star: Star, countries: DataFrame, calendar: DataFrame) -> DataFrame:
-    """`check_reference` for each ``foreign_key`` of the star."""
-    athlete_country = check_reference(star.athletes, "athlete_country_code", countries, "country_code")
-    references = {
-        "fct_results.event_id": check_reference(star.fact, "event_id", star.events, "event_id"),
-        "fct_results.athlete_id": check_reference(star.fact, "athlete_id", star.athletes, "athlete_id"),
+    """`check_foreign_key` for each ``foreign_key`` of the star."""
+    athlete_country = check_foreign_key(star.athletes, "athlete_country_code", countries, "country_code")
+    checks = {
+        "fct_results.event_id": check_foreign_key(star.fact, "event_id", star.events, "event_id"),
+        "fct_results.athlete_id": check_foreign_key(star.fact, "athlete_id", star.athletes, "athlete_id"),
         "dim_athlete.athlete_country_code": athlete_country,
-        "dim_events.event_start_date": check_reference(star.events, "event_start_date", calendar, "date"),
+        "dim_events.event_start_date": check_foreign_key(star.events, "event_start_date", calendar, "date"),
     }
-    return stack(references, "foreign_key")
+    return stack(checks, "foreign_key")
 
 
 def repeated_keys(table: DataFrame, keys: Sequence[str], how_many: int) -> DataFrame:

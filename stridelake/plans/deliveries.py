@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.operators import mart_changes, marts
 from stridelake.operators.marts import Star
-from stridelake.operators.model import fact_rows
 from stridelake.operators.reshape import side_by_side
 from stridelake.session import run_together
 from stridelake.sources import inputs
@@ -70,9 +69,10 @@ def mart_top_countries_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     store, countries = Store.fresh(spark), inputs.country_codes(spark, data_dir)
     mart = store.snapshot("mart_top_countries")
     before = _deliver_to_star(store, inputs.race_results(spark, data_dir), "first")
-    old_mart = mart.replace(marts.top_countries(marts.star_join(before, countries)))
+    old_mart = mart.replace(marts.top_countries(marts.with_country_name(before.results(), countries)), "first")
     delivered = _deliver_to_star(store, inputs.late_results(spark, data_dir), "second")
-    new_mart = mart.replace(mart_changes.updated_top_countries(old_mart, before, delivered, countries), "second")
+    change = mart_changes.StarChange(before, delivered, watched=marts.TOP_COUNTRIES_KEY)
+    new_mart = mart.replace(change.updated_top_countries(old_mart, countries), "second")
     return mart_changes.moved_totals(old_mart, new_mart)
 
 
@@ -89,7 +89,7 @@ def _upsert(store: Store, data_dir: str, name: str) -> DataFrame:
 
 
 def _deliver_to_star(store: Store, raw: DataFrame, label: str) -> Star:
-    """Take a delivery into silver and the dimensions. The star's fact rows are the delivery's new ones."""
+    """Take a delivery into silver and the dimensions. The star's facts are the keys of its new results."""
     warehouse, silver = Warehouse(store), store.appended("silver_results")
     earlier_loads = silver.last_number()
     append_silver(store, raw, label)
@@ -98,4 +98,4 @@ def _deliver_to_star(store: Store, raw: DataFrame, label: str) -> Star:
         lambda: warehouse.refresh_dimension("dim_events"),
         lambda: warehouse.refresh_dimension("dim_athlete"),
     )
-    return Star(fact_rows(silver.read(after=earlier_loads)), events, athletes)
+    return Star(silver.read_after(earlier_loads).select("event_id", "athlete_id"), events, athletes)

@@ -81,10 +81,6 @@ class Store:
         """Where archived result files are restored for this store."""
         return f"{self.root}/landing"
 
-    def checkpoint(self, stream_name: str) -> str:
-        """The folder for a stream's progress. It belongs with the tables: keep or move them together."""
-        return f"{self.root}/checkpoints/{stream_name}"
-
     def _open(self, kind: type[_Table], name: str) -> _Table:
         if (kind, name) not in self._opened:
             layer, comment = TABLES[name]

@@ -7,6 +7,7 @@ the label tells a retried step that its work is done. A table must have one writ
 
 import logging
 import uuid
+from collections.abc import Callable
 from typing import ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,6 +56,10 @@ class StoredTable:
         """The number of the latest write; 0 before the first."""
         return max((load.number for load in self.loads()), default=0)
 
+    def checkpoint(self, stream_name: str) -> str:
+        """The folder for the progress of a stream into this table. Keep or move the two together."""
+        return f"{self._entry.namespace_folder}/_checkpoints/{self._entry.name}/{stream_name}"
+
     def _load(self, number: int, label: str) -> Load:
         return Load(number, label, f"{self.folder}/{self.KIND}-{number:09d}-{label}")
 
@@ -75,7 +80,7 @@ class StoredTable:
         rows.write.parquet(staging)
         files.move_into_place(self.spark, staging, load.path)
         self._schemas[load] = StructType([StructField(field.name, field.dataType) for field in rows.schema])
-        _log.info("Wrote %s of %s", label, self.catalog_name)
+        _log.info("Stored %s %d of %s", self.KIND, load.number, self.catalog_name)
 
     def _register(self, location: str) -> None:
         self._entry.point_at(self.spark, location, self._schema(self._latest()))
@@ -100,11 +105,15 @@ class AppendTable(StoredTable):
         """Whether a load with this label is complete."""
         return any(load.label == label for load in self.loads())
 
-    def read(self, after: int = 0, without: str | None = None) -> DataFrame:
-        """The rows stored by now, optionally only those `after` a load number or `without` a label."""
-        paths = [load.path for load in self.loads() if load.number > after and load.label != without]
+    def read(self, keep: Callable[[Load], bool] = lambda load: True) -> DataFrame:
+        """The rows stored by now, optionally only those of some loads."""
+        paths = [load.path for load in self.loads() if keep(load)]
         return self.spark.read.schema(self._schema(self._latest())).parquet(*paths)
 
+    def read_after(self, number: int) -> DataFrame:
+        """The rows that were added after the load of this number."""
+        return self.read(lambda load: load.number > number)
+
     def stream(self) -> DataFrame:
         """Follow the table. Loads appear whole, so none is ever split between two batches."""
         return file_stream(self.spark).schema(self._schema(self._latest())).parquet(self.folder)
@@ -133,6 +142,13 @@ class SnapshotTable(StoredTable):
         self.register()
         return self.read()
 
+    def keep_current(self, label: str, build: Callable[[], DataFrame]) -> DataFrame:
+        """Replace the table unless it carries `label`, which names the state of its inputs. Returns its rows."""
+        if self.label() != label:
+            return self.replace(build(), label)
+        self.register()
+        return self.read()
+
     def label(self) -> str | None:
         """The label of the current version; None before the first."""
         loads = self.loads()
@@ -140,8 +156,11 @@ class SnapshotTable(StoredTable):
 
     def read(self) -> DataFrame:
         """The current version."""
-        current = self._latest()
-        return self.spark.read.schema(self._schema(current)).parquet(current.path)
+        return self._read(self._latest())
+
+    def read_version(self, number: int) -> DataFrame | None:
+        """An earlier version; None if it is gone."""
+        return next((self._read(load) for load in self.loads() if load.number == number), None)
 
     def superseded(self) -> list[str]:
         """The folders of earlier versions. Nothing needs them once their readers have finished."""
@@ -150,3 +169,6 @@ class SnapshotTable(StoredTable):
     def register(self) -> None:
         """Make the current version available to SQL under `catalog_name`."""
         self._register(self._latest().path)
+
+    def _read(self, version: Load) -> DataFrame:
+        return self.spark.read.schema(self._schema(version)).parquet(version.path)

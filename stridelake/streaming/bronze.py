@@ -22,15 +22,15 @@ def ingest_csv(store: Store, folder: str, feed: str = "landing", max_files_per_b
     without a restart. `feed` names the folder's progress, so give each folder its own. If the very
     first run finds no file, it leaves an empty table.
     """
-    stream = landing.line_stream(store.spark, folder, max_files_per_batch)
-    catch_up(stream, store, f"feed_{feed}", partial(_deliver_lines, store))
-    if not store.appended("raw_results").exists():
+    stream, bronze = landing.line_stream(store.spark, folder, max_files_per_batch), store.appended("raw_results")
+    catch_up(stream, feed, bronze, partial(_deliver_lines, store))
+    if not bronze.exists():
         _deliver_lines(store, store.spark.createDataFrame([], stream.schema).limit(0), "empty")
 
 
 def ingest_parquet(store: Store, path: str, feed: str) -> None:
     """Load new Parquet files of raw results that carry their own ``source_file`` and ``ingestion_timestamp``."""
-    catch_up(parquet_stream(store.spark, path), store, f"feed_{feed}", partial(_deliver, store))
+    catch_up(parquet_stream(store.spark, path), feed, store.appended("raw_results"), partial(_deliver, store))
 
 
 def _deliver_lines(store: Store, batch: DataFrame, label: str) -> None:

@@ -50,7 +50,7 @@ def track_distinct_results(store: Store, bronze: DataFrame, rules: CleaningRules
 
     with state_on_disk(store.spark):
         results = cleaning.with_result_key(new_keys).select(*RESULT_KEY, "source_file")
-        catch_up(results, store, "distinct_results", write, "update")
+        catch_up(results, "bronze", table, write, "update")
     return table.read()
 
 
@@ -75,14 +75,14 @@ def track_host_finishers(
 
     with state_on_disk(store.spark):
         new_results = first_sightings(results, [*cleaning.COPY_KEY, *_HOST_YEAR]).select(*_HOST_YEAR)
-        catch_up(new_results, store, "host_finishers", write, "update")
+        catch_up(new_results, "bronze", table, write, "update")
     return table.read()
 
 
 def track_load_quality(store: Store, bronze: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """Bring the daily counts in ``load_quality`` up to date, and return the table."""
     table = store.snapshot("load_quality")
-    catch_up(load_quality(bronze, rules), store, "load_quality", table.replace, "complete")
+    catch_up(load_quality(bronze, rules), "bronze", table, table.replace, "complete")
     return table.read()
 
 

@@ -5,7 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from stridelake.sources.store import Store
+from stridelake.sources import files
+from stridelake.sources.tables import StoredTable
 
 # RocksDB keeps state off the heap. It uploads only each batch's changes, and does not read a key
 # a second time just to keep a row count.
@@ -18,16 +19,25 @@ _LARGE_STATE_SETTINGS = {
 
 
 def catch_up(
-    stream: DataFrame, store: Store, name: str, write: Callable[[DataFrame, str], object], output_mode: str = "append"
+    stream: DataFrame,
+    name: str,
+    target: StoredTable,
+    write: Callable[[DataFrame, str], object],
+    output_mode: str = "append",
 ) -> None:
-    """Pass each outstanding micro-batch to `write`, with a label that is unique to it, and return.
+    """Have `write` store each outstanding micro-batch in `target`, under a label that is unique to it.
 
     After a failure Spark replays the unfinished batch with the same rows and the same label, which
-    is how the tables recognise a write that they have already taken.
+    is how the tables recognise a write that they have already taken. Without its checkpoint a stream
+    would use its labels again for other rows, so it then refuses to start.
     """
+    checkpoint = target.checkpoint(name)
+    has_written = any(load.label.rpartition(".")[0] == name for load in target.loads())
+    if has_written and not files.child_names(target.spark, checkpoint):
+        raise FileNotFoundError(f"The progress of {target.catalog_name} is missing; restore {checkpoint}")
     (
         stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", store.checkpoint(name))
+        .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .foreachBatch(lambda batch, batch_id: write(batch, f"{name}.{batch_id}"))
         .start()

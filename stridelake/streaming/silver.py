@@ -1,29 +1,31 @@
 """Appending new results to the silver table and the fact table."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stridelake.functions.text import hash_key
 from stridelake.operators import cleaning
 from stridelake.operators.cleaning import DEFAULT_RULES, CleaningRules
-from stridelake.operators.joins import fits_broadcast, join_nulls_equal
+from stridelake.operators.joins import KeySieve, join_nulls_equal
 from stridelake.operators.model import fact_rows
 from stridelake.operators.reshape import union_all
 from stridelake.schema import RESULT_KEY
 from stridelake.session import run_together
 from stridelake.sources.store import Store
-from stridelake.sources.workspace import materialize
+from stridelake.sources.tables import Load
 from stridelake.streaming.runner import catch_up
 
 
 def stream_silver(store: Store, bronze: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> None:
     """Clean what a stream of bronze rows has brought since the last run, and append it to silver."""
-    catch_up(bronze, store, "silver", lambda raw, label: append_silver(store, raw, label, rules))
+    catch_up(bronze, "bronze", store.appended("silver_results"), partial(append_silver, store, rules=rules))
 
 
 def stream_fact(store: Store, silver: DataFrame) -> None:
     """Append what a stream of silver rows has brought since the last run to the fact table."""
-    catch_up(fact_rows(silver), store, "fact", store.appended("fct_results").append)
+    fact = store.appended("fct_results")
+    catch_up(fact_rows(silver), "silver", fact, fact.append)
 
 
 def append_silver(store: Store, raw: DataFrame, label: str, rules: CleaningRules = DEFAULT_RULES) -> None:
@@ -36,8 +38,12 @@ def append_silver(store: Store, raw: DataFrame, label: str, rules: CleaningRules
     silver, refused = store.appended("silver_results"), store.appended("refused_keys")
     valid = cleaning.valid_results(raw, rules)
     results = cleaning.clean_results(raw, rules)
-    if any(load.label != label for load in silver.loads()):
-        seen = union_all(table.read(without=label).select(*RESULT_KEY) for table in (silver, refused))
+
+    def is_earlier(load: Load) -> bool:
+        return load.label != label
+
+    if any(map(is_earlier, silver.loads())):
+        seen = union_all(table.read(is_earlier).select(*RESULT_KEY) for table in (silver, refused))
         # Stored keys compress so well that Spark would take a long history for small enough to broadcast.
         results = join_nulls_equal(results, _of_same_events(seen, valid).hint("merge"), RESULT_KEY, "left_anti")
     refused_keys = cleaning.with_result_key(valid.where(rules.refusal().isNotNull())).select(*RESULT_KEY).distinct()
@@ -46,8 +52,5 @@ def append_silver(store: Store, raw: DataFrame, label: str, rules: CleaningRules
 
 def _of_same_events(seen: DataFrame, arriving: DataFrame) -> DataFrame:
     """Leave out keys of events that the delivery does not touch, so that the history is not shuffled."""
-    events = arriving.select("event_key").distinct()
-    touched = materialize(events.select(F.xxhash64(hash_key("event_key")).alias("event_hash")))
-    if not fits_broadcast(touched):
-        return seen
-    return seen.join(F.broadcast(touched), F.xxhash64("event_id") == F.col("event_hash"), "left_semi")
+    events = arriving.select("event_key").distinct().select(hash_key("event_key").alias("event_id"))
+    return KeySieve(events, "event_id").passing(seen)

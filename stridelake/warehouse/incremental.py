@@ -1,10 +1,9 @@
 """The running warehouse: carrying each new delivery from bronze through to the marts."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from stridelake.operators import marts
 from stridelake.operators.cleaning import DEFAULT_RULES, CleaningRules
 from stridelake.operators.marts import Star
 from stridelake.operators.model import ATHLETES, EVENTS, calendar
@@ -17,6 +16,7 @@ from stridelake.sources.store import TABLES, Store
 from stridelake.sources.tables import AppendTable, SnapshotTable
 from stridelake.streaming.bronze import ingest_csv
 from stridelake.streaming.silver import stream_fact, stream_silver
+from stridelake.warehouse.serving import MartRefresh, stored_star
 
 APPENDED_TABLES = ("raw_results", "silver_results", "fct_results")
 MERGED_DIMENSIONS = {"dim_events": EVENTS, "dim_athlete": ATHLETES}
@@ -60,7 +60,7 @@ class Warehouse:
         bronze = self.store.snapshot("raw_countries")
         if not (bronze.exists() and same_rows(bronze.read(), lookup)):
             bronze.replace(lookup)
-        self._keep_current("dim_country", f"lookup.{bronze.last_number()}", bronze.read)
+        self.store.snapshot("dim_country").keep_current(f"lookup.{bronze.last_number()}", bronze.read)
 
     def refresh(self) -> None:
         """Carry what is new in bronze into silver, the fact table, the dimensions and the marts."""
@@ -70,9 +70,9 @@ class Warehouse:
             self.refresh_fact,
             lambda: self.refresh_dimension("dim_events"),
             lambda: self.refresh_dimension("dim_athlete"),
-            lambda: self._keep_current("dim_date", "calendar", lambda: calendar(self.spark)),
+            lambda: self.store.snapshot("dim_date").keep_current("calendar", lambda: calendar(self.spark)),
         )
-        self.refresh_marts()
+        MartRefresh(self.store, self.host).run()
 
     def refresh_silver(self) -> None:
         """Clean the new bronze rows and append the results not seen before."""
@@ -88,35 +88,12 @@ class Warehouse:
         silver = self.store.appended("silver_results")
 
         def updated() -> DataFrame:
-            if not table.exists():
+            label = table.label() or ""
+            if not label.isdigit():
                 return dimension.build(silver.read())
-            return dimension.merge(table.read(), silver.read(after=int(table.label().removeprefix("silver."))))
+            return dimension.merge(table.read(), silver.read_after(int(label)))
 
-        return self._keep_current(name, f"silver.{silver.last_number()}", updated)
-
-    def refresh_marts(self) -> None:
-        """Replace each mart whose inputs have changed since it was built."""
-        star, countries, days = self.star(), self.read("dim_country"), self.read("dim_date")
-        of_events = self._versions("fct_results", "dim_events")
-        of_star = self._versions("fct_results", *MERGED_DIMENSIONS, "dim_country")
-        of_host = f"{of_star}.{self.host.encode().hex()}"
-
-        def step(name: str, label: str, build: Callable[..., DataFrame], *inputs: object) -> Callable[[], DataFrame]:
-            return lambda: self._keep_current(name, label, lambda: build(*inputs))
-
-        distance, timed, *_ = run_together(
-            self.spark,
-            step("mart_distance_races", of_star, marts.distance_races, star, countries),
-            step("mart_timed_races", of_star, marts.timed_races, star, countries),
-            step("mart_host_country_races", of_host, marts.host_country_races, star, countries, self.host),
-            step("mart_events_calendar", of_events, marts.events_calendar, star.events_with_results(), days),
-        )
-        star_rows = marts.all_races(distance, timed)
-        run_together(
-            self.spark,
-            step("mart_gender_popularity", of_star, marts.gender_popularity, star_rows),
-            step("mart_top_countries", of_star, marts.top_countries, star_rows),
-        )
+        return table.keep_current(str(silver.last_number()), updated)
 
     def table(self, name: str) -> AppendTable | SnapshotTable:
         """One of `ALL_TABLES`."""
@@ -128,7 +105,7 @@ class Warehouse:
 
     def star(self) -> Star:
         """The stored fact table with the stored dimensions."""
-        return Star(self.read("fct_results"), self.read("dim_events"), self.read("dim_athlete"))
+        return stored_star(self.store)
 
     def row_counts(self, names: Sequence[str] = ALL_TABLES) -> DataFrame:
         """The ``layer``, ``table_name`` and ``row_count`` of the tables as they are stored now."""
@@ -151,14 +128,3 @@ class Warehouse:
         for table in map(self.table, ALL_TABLES):
             if table.exists():
                 table.register()
-
-    def _versions(self, *names: str) -> str:
-        return ".".join(str(self.table(name).last_number()) for name in names)
-
-    def _keep_current(self, name: str, label: str, build: Callable[[], DataFrame]) -> DataFrame:
-        """Replace a table unless it carries `label`, which names the state of its inputs."""
-        table = self.store.snapshot(name)
-        if table.label() != label:
-            return table.replace(build(), label)
-        table.register()
-        return table.read()

@@ -160,7 +160,7 @@ def test_validation_finds_planted_faults(spark):
         "null_values in dim_events.event_id: 2",
         "silver_results and fct_results differ in their row counts",
     ]
-    assert values(validation.check_reference(broken.fact, "event_id", broken.events, "event_id")) == [(4, 0, 4, 0, 0)]
+    assert values(validation.check_foreign_key(broken.fact, "event_id", broken.events, "event_id")) == [(4, 0, 4, 0, 0)]
     per_year = validation.reconcile_events_per_year(layers.silver, sound.events.where("year_of_event = 2021"), 10)
     assert values(per_year) == [(2021, 1, 1, True), (2022, 1, 0, False)]
 

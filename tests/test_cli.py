@@ -8,7 +8,7 @@ from stridelake.sources.store import Store
 from tests.rows import HEADER, land, result
 
 
-def test_refresh_then_validate(spark, tmp_path, capsys):
+def test_validate_finds_a_damaged_dimension_and_refresh_repairs_it(spark, tmp_path, capsys):
     land(tmp_path / "landing", "a.csv", HEADER, result())
     land(tmp_path, "countries.csv", "country_code,country_name", "SWE,Sweden")
     warehouse = ["--warehouse", f"{tmp_path}/warehouse", "--prefix", "cli_"]
@@ -25,6 +25,9 @@ def test_refresh_then_validate(spark, tmp_path, capsys):
     assert main(["superseded", *warehouse]) == 0
     assert capsys.readouterr().out.splitlines() == events.superseded()
 
+    assert main(["refresh", *warehouse, *inputs]) == 0
+    assert main(["validate", *warehouse]) == 0
+
 
 def test_a_job_takes_parameters_and_stores_its_result(spark, sample_dir, tmp_path):
     main(["run", "top_athlete_countries", "--data", sample_dir, "--set", "how_many=3", "--output", f"{tmp_path}/top"])

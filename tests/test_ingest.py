@@ -78,6 +78,32 @@ def test_files_without_headers_fail_the_load_before_they_widen_the_table(store,
     assert not store.appended("raw_results").exists()
 
 
+def test_a_stream_that_has_lost_its_progress_refuses_to_start(spark, store, tmp_path):
+    store.appended("raw_results").append(spark.range(1), "landing.0")
+    land(tmp_path, "new.csv", HEADER, result())
+    with pytest.raises(FileNotFoundError, match="progress"):
+        ingest_csv(store, str(tmp_path))
+
+
+def test_a_column_gets_the_narrowest_type_that_fits(spark):
+    expected = {
+        "-2147483648": "int",
+        "+000000000007": "int",
+        "2147483648": "bigint",
+        "-9223372036854775808": "bigint",
+        "9223372036854775808": "double",
+        "9" * 50: "double",
+        "1.e-5": "double",
+        ".5": "string",
+        " 1": "string",
+        "": "string",
+    }
+    lines = [("a.csv", number, ",".join(expected)) for number in (1, 2)]
+    archive = spark.createDataFrame(lines, ["source_path", "line_no", "line_text"])
+    types = csv_lines.infer_types(archive, csv_lines.find_headers(archive))
+    assert values(types, "column_no", "inferred_type") == list(enumerate(expected.values(), start=1))
+
+
 def test_an_archived_file_comes_back_whole_from_its_parts(spark, store, tmp_path):
     texts = ["", " ", "", "", "Athlete ID", *"0123456789"]
     lines = [("a.csv", number, text) for number, text in enumerate(texts, start=1)]

@@ -15,7 +15,7 @@ def test_appending_the_same_label_twice_adds_nothing(spark, store):
         table.append(spark.range(1), label)
     assert [load.label for load in table.loads()] == ["first", "second-try"]
     assert spark.table(table.catalog_name).count() == 2
-    assert table.read(after=1).count() == 1
+    assert table.read_after(1).count() == 1
 
 
 def test_a_table_can_be_replaced_from_itself_without_disturbing_readers(spark, store):

@@ -3,6 +3,7 @@
 import pytest
 
 from stridelake.operators import marts
+from stridelake.operators.mart_changes import StarChange
 from stridelake.operators.model import calendar
 from stridelake.plans import deliveries, streams
 from stridelake.sources import files
@@ -125,6 +126,25 @@ def test_a_new_lookup_or_host_replaces_only_what_depends_on_it(site):
     assert values(hosted, "event_name", "country_name") == [("Track Day", "Sverige")]
 
 
+def test_patching_the_marts_after_a_small_delivery_equals_a_rebuild(session_with, tmp_path, crash, monkeypatch):
+    site = Site(Store.fresh(session_with({"spark.sql.autoBroadcastJoinThreshold": "16k"})), tmp_path)
+    crowd = (result(str(number * 7919), event_name=f"Loop {number % 500} (SWE)") for number in range(4_000))
+    land(site.landing, "crowd.csv", HEADER, *crowd, result("stays", event_name="Loop 1 (SWE)"))
+    site.run()
+    patched, patch = [], StarChange.updated_results
+    monkeypatch.setattr(StarChange, "updated_results", lambda *given: patched.append(given) or patch(*given))
+
+    no_longer_timed = result("stays", event_name="Track Day (SWE)", athlete_year_of_birth="1999")
+    land(site.landing, "second.csv", HEADER, *SECOND, no_longer_timed)
+    assert_equals_rebuild(site.run())
+    assert len(patched) == 3
+
+    land(site.landing, "third.csv", HEADER, result("0", year_of_event="2023", athlete_country="NOR"))
+    crash(site.run, "mart_timed_races", after_write=False)
+    land(site.landing, "fourth.csv", HEADER, result("7919", event_name="Loop 0 (USA)", athlete_gender="W"))
+    assert_equals_rebuild(site.run())
+
+
 def test_the_full_run_takes_only_the_new_files_of_an_archive(spark, store, tmp_path):
     first = archived("a.csv", HEADER, csv_line(result("1")))
     second = archived("b.csv", HEADER, csv_line(result("1")), csv_line(result("2")))
