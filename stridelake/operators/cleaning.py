@@ -10,7 +10,6 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
 
 from stridelake.functions import athletes, dates, events, performance
 from stridelake.functions.text import hash_key, key_text, read_year
@@ -18,8 +17,9 @@ from stridelake.operators.columns import conform_columns
 from stridelake.operators.dedup import first_and_last, keep_first
 from stridelake.schema import DELIVERY, LOAD_COLUMNS, SILVER_COLUMNS, SOURCE_COLUMNS
 
-# Identifies a result among raw rows. ``event_key`` is the text that ``event_id`` is the hash of.
-COPY_KEY = ("athlete_id", "clean_performance", "event_key")
+# Identifies a result among raw rows. ``_event_key`` is the text that ``event_id`` is the hash of.
+# Working columns start with an underscore, to keep clear of the further columns that files may bring.
+COPY_KEY = ("athlete_id", "_clean_performance", "_event_key")
 
 # The raw columns that describe the event and not the athlete.
 _EVENT_LABELS = ("year_of_event", "event_dates", "event_name", "event_distance_length", "event_number_of_finishers")
@@ -65,14 +65,14 @@ def clean_results(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataF
 def clean_events(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The event columns of `clean_results`, parsed once per distinct set of labels instead of once per result."""
     kept = first_copies(raw, rules).where(rules.refusal().isNull())
-    labels = kept.select("event_key", "event_unit_type", *_EVENT_LABELS).distinct()
-    keyed = labels.withColumns({"event_id": hash_key("event_key"), "year_of_event": read_year(F.col("year_of_event"))})
-    return _with_event_attributes(conform_columns(keyed), rules).drop("event_key", "event_distance", "event_dates")
+    labels = kept.select("_event_key", "event_unit_type", *_EVENT_LABELS).distinct()
+    keyed = labels.withColumns({"event_id": hash_key("_event_key"), "year_of_event": read_year(F.col("year_of_event"))})
+    return _with_event_attributes(conform_columns(keyed), rules).drop("_event_key", "event_distance", "event_dates")
 
 
 def valid_results(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
     """The rows whose performance fits their race, with their raw columns, their unit and `COPY_KEY`."""
-    return with_copy_key(raw, rules).where("is_valid").drop("is_valid")
+    return with_copy_key(raw, rules).where("_is_valid").drop("_is_valid")
 
 
 def first_copies(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
@@ -90,9 +90,11 @@ def summarize_copies(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> Da
 def arrival_order(raw: DataFrame) -> list[Column]:
     """Earlier deliveries and loads first. The rows' own values break ties, so storage order never matters."""
     known = _arrival_columns(raw)
-    sortable = (column.name for column in raw.schema if isinstance(column.dataType, AtomicType))
-    further = [name for name in sortable if name not in (*known, *LOAD_COLUMNS)]
-    return [F.asc_nulls_last(f"`{name}`") for name in known + further]
+    order = [F.asc_nulls_last(name) for name in known]
+    if further := [f"`{name}`" for name in raw.columns if name not in (*known, *LOAD_COLUMNS)]:
+        # As JSON, columns of any number and type make one sort key, which a new column of nulls does not change.
+        order.append(F.to_json(F.struct(*further)).asc())
+    return order
 
 
 def to_silver(copies: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
@@ -109,21 +111,21 @@ def to_silver(copies: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFr
 
 
 def with_copy_key(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Add ``event_unit_type``, ``is_valid`` and the columns of `COPY_KEY`, leaving the raw columns as they are."""
+    """Add ``event_unit_type``, ``_is_valid`` and the columns of `COPY_KEY`, leaving the raw columns as they are."""
     written = F.col("athlete_performance")
     return with_event_unit(raw).withColumns(
         {
-            "is_valid": performance.fits_unit(written, F.col("event_unit_type")),
-            "clean_performance": performance.strip_unit(written),
-            "event_key": key_text(events.clean_name(F.col("event_name")), *rules.event_key_columns),
+            "_is_valid": performance.fits_unit(written, F.col("event_unit_type")),
+            "_clean_performance": performance.strip_unit(written),
+            "_event_key": key_text(events.clean_name(F.col("event_name")), *rules.event_key_columns),
         }
     )
 
 
 def with_result_key(copies: DataFrame) -> DataFrame:
     """Turn `COPY_KEY` into the key that silver stores: ``event_id`` and the performance without its unit."""
-    keys = {"event_id": hash_key("event_key"), "athlete_performance": F.col("clean_performance")}
-    return copies.withColumns(keys).drop("event_key", "clean_performance")
+    keys = {"event_id": hash_key("_event_key"), "athlete_performance": F.col("_clean_performance")}
+    return copies.withColumns(keys).drop("_event_key", "_clean_performance")
 
 
 def with_event_unit(raw: DataFrame) -> DataFrame:
@@ -182,7 +184,7 @@ def _with_sort_key(valid: DataFrame) -> DataFrame:
     Sorting by it first spares nearly all text comparisons and keeps an event's rows together, so that
     they compress well in the shuffle and in silver. Rows are still spread over tasks by their whole key.
     """
-    event, result = F.xxhash64("event_key"), F.xxhash64("athlete_id", "clean_performance")
+    event, result = F.xxhash64("_event_key"), F.xxhash64("athlete_id", "_clean_performance")
     return valid.withColumn(_SORT_KEY, F.shiftleft(event, 32).bitwiseOR(F.shiftrightunsigned(result, 32)))
 
 

@@ -58,10 +58,9 @@ def bind_fields(lines: DataFrame, headers: DataFrame) -> DataFrame:
         F.size("column_names").alias("expected_fields"),
         F.transform(F.lit(names), lambda name: F.array_position("column_names", name).cast("int") - 1).alias("places"),
     )
-    fields, places, nothing = F.col("fields"), F.col("places"), F.lit("")
-    return _data_lines(lines, layouts).select(
-        *(F.nullif(F.get(fields, places[i]), nothing).alias(_stored_name(name)) for i, name in enumerate(names)),
-        F.when(F.size(fields) != F.col("expected_fields"), F.col("line_text")).alias("rescued_line"),
+    return _data_lines(lines, layouts).selectExpr(
+        *(f"nullif(get(fields, places[{i}]), '') AS `{_stored_name(name)}`" for i, name in enumerate(names)),
+        "if(size(fields) = expected_fields, NULL, line_text) AS rescued_line",
         "expected_fields",
         "source_file",
         "source_path",
@@ -113,15 +112,12 @@ def malformed_lines(bronze: DataFrame) -> DataFrame:
 def column_history(bronze: DataFrame, headers: DataFrame) -> DataFrame:
     """Per column that any header names: the file that introduced it, how many have it, and how full it is."""
     stored = [name for name in bronze.columns if name not in _ADDED_COLUMNS]
-    fill = (
-        F.struct(
-            F.lit(name.removeprefix(_CLASH_PREFIX)).alias("column_name"),
-            F.count(f"`{name}`").alias("filled_rows"),
-            (F.count("*") - F.count(f"`{name}`")).alias("null_rows"),
-        )
-        for name in stored
+    counts = ", ".join(f"'{name.removeprefix(_CLASH_PREFIX)}', count(`{name}`)" for name in stored)
+    fills = (
+        bronze.selectExpr(f"map({counts}) AS filled", "count(*) AS all_rows")
+        .select(F.explode("filled").alias("column_name", "filled_rows"), "all_rows")
+        .selectExpr("column_name", "filled_rows", "all_rows - filled_rows AS null_rows")
     )
-    fills = bronze.agg(F.array(*fill).alias("fills")).select(F.inline("fills"))
     origins = (
         _header_fields(headers)
         .groupBy("column_name")
@@ -144,6 +140,7 @@ def _header_fields(headers: DataFrame) -> DataFrame:
 
 
 def _column_names(headers: DataFrame) -> list[str]:
+    """The schema of the load. Snake-case names hold no quotes, so they are safe in SQL expressions."""
     found = headers.select(F.explode("column_names")).distinct().take(MAX_COLUMNS + 1)
     if len(found) > MAX_COLUMNS:
         raise ValueError(f"The landed files name more than {MAX_COLUMNS} columns; do some lack a header?")

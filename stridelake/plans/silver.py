@@ -56,13 +56,13 @@ def parse_event_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the performances that don't fit their race's unit, and strip the unit from those that do."""
-    is_valid = F.col("is_valid")
+    is_valid = F.col("_is_valid")
     return cleaning.with_copy_key(race_results(spark, data_dir)).select(
         "athlete_id",
         "event_unit_type",
         "athlete_performance",
         F.when(is_valid, "valid").otherwise("invalid").alias("performance_validity"),
-        F.when(is_valid, F.col("clean_performance")).alias("clean_performance"),
+        F.when(is_valid, F.col("_clean_performance")).alias("clean_performance"),
     )
 
 

@@ -52,5 +52,5 @@ def append_silver(store: Store, raw: DataFrame, label: str, rules: CleaningRules
 
 def _of_same_events(seen: DataFrame, arriving: DataFrame) -> DataFrame:
     """Leave out keys of events that the delivery does not touch, so that the history is not shuffled."""
-    events = arriving.select("event_key").distinct().select(hash_key("event_key").alias("event_id"))
+    events = arriving.select("_event_key").distinct().select(hash_key("_event_key").alias("event_id"))
     return KeySieve(events, "event_id").passing(seen)

@@ -54,9 +54,11 @@ def test_row_order_and_exact_repeats_do_not_matter(spark):
     assert_same_table(silver_table(spark, rows[::-1] * 2), silver_table(spark, rows))
 
 
-def test_further_columns_pass_through(spark):
-    raw = raw_table(spark, [result()]).withColumns({"bib.no": F.lit("7"), "splits": F.create_map(F.lit(1), F.lit(2))})
-    assert clean_results(raw).columns == [*SILVER_COLUMNS, "bib.no", "splits"]
+def test_further_columns_pass_through_and_break_ties(spark):
+    further = {"bib.no": F.explode(F.lit(["8", "7"])), "is_valid": F.lit("no"), "splits": F.expr("map(1, 2)")}
+    silver = clean_results(raw_table(spark, [result()]).withColumns(further))
+    assert silver.columns == [*SILVER_COLUMNS, *further]
+    assert values(silver, "`bib.no`", "is_valid") == [("7", "no")]
 
 
 def test_a_csv_file_can_be_cleaned_without_a_warehouse(spark, tmp_path):

@@ -61,6 +61,16 @@ def test_the_copies_of_a_hot_key_are_flagged_without_meeting(large):
     assert largest_share(flagged) < 0.2
 
 
+def test_salted_rows_reach_the_same_tasks_when_their_shuffles_are_lost(large):
+    joined = join_lookup(skewed(large), large.range(1_500).selectExpr("id AS key"), ["key"])
+    tasks = flag_first(joined, ["key"], [F.asc("id")], "is_first").rdd.glom().map(sorted)
+    before = tasks.collect()
+    # Forgetting its shuffle outputs is what Spark does when an executor is lost.
+    environment = large._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert tasks.collect() == before
+
+
 def test_counted_statistics_equal_those_of_windows(spark):
     # Groups of many sizes, one of them null, with ties and with values in several bands.
     rows = spark.range(500).selectExpr("nullif(int(sqrt(id)), 7) AS key", "pmod(hash(id), 40) * 5000 - 70000 AS value")
