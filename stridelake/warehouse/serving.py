@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from stridelake.operators import marts
-from stridelake.operators.joins import fits_broadcast
+from stridelake.operators.joins import KeySieve, fits_broadcast
 from stridelake.operators.mart_changes import StarChange
 from stridelake.operators.marts import Star
 from stridelake.session import run_together
@@ -60,6 +60,7 @@ class MartRefresh:
         self._now = StarState.of(store)
         self._was = StarState.from_label(store.snapshot("mart_top_countries").label())
         self._change = self._small_change()
+        self._touched_names = self._change.event_names() if self._change else None
 
     def run(self) -> None:
         """Store the marts of single results, and then the totals, which are read off them."""
@@ -86,16 +87,23 @@ class MartRefresh:
         return table.keep_current(label, lambda: build(self._star))
 
     def _totals_mart(self, name: str, build: Callable[[DataFrame], DataFrame], star_rows: DataFrame) -> DataFrame:
-        table, label = self._store.snapshot(name), self._now.label
-        if self._change and table.label() == self._was.label:
-            touched = self._change.event_names()
+        table, label, touched = self._store.snapshot(name), self._now.label, self._touched_names
+        if touched and table.label() == self._was.label:
             return table.replace(touched.rest(table.read()).unionByName(build(touched.passing(star_rows))), label)
         return table.keep_current(label, lambda: build(star_rows))
 
     def _calendar_mart(self) -> DataFrame:
-        table, days = self._store.snapshot("mart_events_calendar"), self._store.snapshot("dim_date")
-        label = f"{self._now.fact}.{self._now.events}"
-        return table.keep_current(label, lambda: marts.events_calendar(self._star.events_with_results(), days.read()))
+        table, star, touched = self._store.snapshot("mart_events_calendar"), self._star, self._touched_names
+        earlier_label, label = (f"{state.fact}.{state.events}" for state in (self._was, self._now))
+
+        def build(part: Star) -> DataFrame:
+            return marts.events_calendar(part.events_with_results(), self._store.snapshot("dim_date").read())
+
+        if touched and table.label() == earlier_label:
+            events = touched.passing(star.events)
+            redone = build(Star(KeySieve(events, "event_id").passing(star.fact), events, star.athletes))
+            return table.replace(touched.rest(table.read()).unionByName(redone), label)
+        return table.keep_current(label, lambda: build(star))
 
     def _small_change(self) -> StarChange | None:
         """What has changed since the last finished refresh, if applying that is cheaper than a rebuild."""
