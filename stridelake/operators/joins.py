@@ -1,14 +1,15 @@
 """Joins and splits that stay balanced when one key holds a large share of the rows.
 
-Nothing here is broadcast unless its size has been checked, and each join has a shuffled form
+Nothing here is broadcast unless its size in memory is bounded, and each join has a shuffled form
 for tables that are too large.
 """
 
 import threading
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from stridelake.sources.workspace import materialize
 
@@ -16,21 +17,36 @@ from stridelake.sources.workspace import materialize
 HOT_KEY_SETTING = "spark.stridelake.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
-# So many of the largest keys are salted in a join. Any other key then holds under 1% of the rows, and
-# adaptive execution splits what skew is left. The number affects balance, never results.
-SALTED_KEYS = 100
+# The most memory that a broadcast lookup may take, uncompressed.
+BROADCAST_SETTING = "spark.stridelake.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 32 << 20
+
+# What a row costs in a hash table besides its fields: null bits, lengths, a pointer and a slot.
+_ROW_OVERHEAD_BYTES = 48
+
+# A join is cut into about so many slices at most; beyond that the slices grow instead of their number.
+_MOST_SLICES = 1_000_000
 
 _SALT = "__salt"
+_SLICES = "__slices"
 _KEY_HASH = "__key_hash"
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size figure for the table is within ``spark.sql.autoBroadcastJoinThreshold``.
+    """Whether the table's rows, uncompressed, take no more than ``spark.stridelake.broadcastBytes``.
 
-    The figure comes from file sizes, so ask this of stored tables and of their projections and aggregates.
+    A table whose files are already larger is refused unread, and so is every table in a session that has
+    broadcasts turned off. Any other is measured, so ask this of stored tables and of what is cheaply made from them.
     """
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    spark = table.sparkSession
+    limit = int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    if spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold() < 0:
+        return False
+    if int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) > limit:
+        return False
+    plain = table.toDF(*(f"field_{place}" for place in range(len(table.columns))))
+    width = sum(map(_field_bytes, plain.schema), F.lit(_ROW_OVERHEAD_BYTES).cast("long"))
+    return (plain.agg(F.sum(width)).first()[0] or 0) <= limit
 
 
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -43,39 +59,51 @@ def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how
 class LookupJoin:
     """Attaches lookups, which have few rows per key, to rows that can have very many.
 
-    A lookup that fits is broadcast. Otherwise the hot keys of `counted` are found, once for all
-    joins made with this object. Their rows are dealt out by input partition, which a retried task
-    repeats exactly, and only their lookup rows are replicated.
+    A lookup that fits is broadcast. Otherwise both sides are sorted and merged, and the hot keys of
+    `counted` are found, once for all joins made with this object. Their rows are dealt out by input
+    partition, which a retried task repeats exactly, and only their lookup rows are replicated.
+    Where the keys have been counted already, pass those counts and name their column as `weight`.
     """
 
-    def __init__(self, counted: DataFrame, keys: Sequence[str], nulls_equal: bool = False):
+    def __init__(self, counted: DataFrame, keys: Sequence[str], nulls_equal: bool = False, weight: str | None = None):
         self._counted = counted
         self._keys = list(keys)
         self._nulls_equal = nulls_equal
-        self._hot_hashes: list[int] | None = None
+        self._weight = weight
+        self._is_counted = False
+        self._slices: DataFrame | None = None
         self._counting = threading.Lock()
 
     def __call__(self, rows: DataFrame, lookup: DataFrame, how: str = "left") -> DataFrame:
         if fits_broadcast(lookup):
             return self._join(rows, F.broadcast(lookup), self._keys, how)
-        hottest = self._hottest()
-        if not hottest:
-            return self._join(rows, lookup, self._keys, how)
-        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        slices = F.when(F.xxhash64(*self._keys).isin(hottest), partitions).otherwise(1)
-        salted = rows.withColumn(_SALT, F.spark_partition_id() % slices)
-        replicated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), slices - 1)))
-        return self._join(salted, replicated, [*self._keys, _SALT], how).drop(_SALT)
+        if self.hot_slices() is None:
+            return self._join(rows, lookup.hint("merge"), self._keys, how)
+        salted = self._salted(rows, F.spark_partition_id() % F.col(_SLICES))
+        replicated = self._salted(lookup, F.explode(F.sequence(F.lit(0), F.col(_SLICES) - 1)))
+        return self._join(salted, replicated.hint("merge"), [*self._keys, _SALT], how).drop(_SALT)
 
-    def _join(self, rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
-        return join_nulls_equal(rows, lookup, keys, how) if self._nulls_equal else rows.join(lookup, keys, how)
+    def hot_slices(self) -> DataFrame | None:
+        """The hash of every hot key and its number of slices, in proportion to its rows; None without hot keys.
 
-    def _hottest(self) -> list[int]:
+        Each listed key holds over a millionth of all hot rows, which bounds the table for broadcasting.
+        """
         with self._counting:
-            if self._hot_hashes is None:
-                largest = _hot_keys(self._counted, self._keys).orderBy(F.desc("count"), _KEY_HASH)
-                self._hot_hashes = [row[_KEY_HASH] for row in largest.take(SALTED_KEYS)]
-            return self._hot_hashes
+            if not self._is_counted:
+                hot = materialize(_hot_keys(self._counted, self._keys, self._weight))
+                if hot_rows := hot.agg(F.sum("count")).first()[0]:
+                    slice_rows = max(_hot_key_rows(hot), hot_rows // _MOST_SLICES)
+                    slices = F.ceil(F.col("count") / slice_rows).cast("int").alias(_SLICES)
+                    self._slices = hot.where(F.col("count") > slice_rows).select(_KEY_HASH, slices)
+                self._is_counted = True
+            return self._slices
+
+    def _salted(self, table: DataFrame, salt: Column) -> DataFrame:
+        marked = table.join(F.broadcast(self._slices), F.xxhash64(*self._keys) == F.col(_KEY_HASH), "left")
+        return marked.withColumn(_SLICES, F.coalesce(_SLICES, F.lit(1))).withColumn(_SALT, salt).drop(_KEY_HASH, _SLICES)
+
+    def _join(self, rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
+        return join_nulls_equal(rows, lookup, keys, how) if self._nulls_equal else rows.join(lookup, keys, how)
 
 
 def join_lookup(
@@ -121,7 +149,21 @@ def split_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, D
     return join(hashed, hot, "left_anti").drop(_KEY_HASH), join(hashed, hot, "left_semi").drop(_KEY_HASH)
 
 
-def _hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
     """Only hashes are shuffled. A collision merely gives a small group the treatment of a hot one."""
-    limit = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    return rows.groupBy(F.xxhash64(*keys).alias(_KEY_HASH)).count().where(F.col("count") > limit)
+    counts = rows.groupBy(F.xxhash64(*keys).alias(_KEY_HASH)).agg(F.sum(weight or F.lit(1)).alias("count"))
+    return counts.where(F.col("count") > _hot_key_rows(rows))
+
+
+def _hot_key_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+
+
+def _field_bytes(field: T.StructField) -> Column:
+    """Eight bytes, and the content of a text or of a nested value."""
+    if isinstance(field.dataType, T.StringType | T.BinaryType):
+        return 8 + F.coalesce(F.octet_length(field.name), F.lit(0))
+    if isinstance(field.dataType, T.ArrayType | T.MapType | T.StructType):
+        # The shortest element takes two characters in JSON and eight bytes in a row.
+        return 8 + 4 * F.coalesce(F.octet_length(F.to_json(field.name)), F.lit(0)).cast("long")
+    return F.lit(8)
