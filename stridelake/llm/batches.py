@@ -48,7 +48,9 @@ class Ragged(NamedTuple):
         return np.frombuffer(self.values.tobytes().translate(table), bool)
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+def slices(
+    batches: Iterable[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Cut batches, between rows, into pieces with about `size` bytes in a column. No piece is empty."""
     for batch in batches:
         ends = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy(), dtype=np.int64)
@@ -140,23 +142,18 @@ def window_hashes(units: np.ndarray, width: int) -> np.ndarray:
     hashes, covered = units.astype(np.uint64, copy=False), 1
     while covered < width:
         step = min(covered, width - covered)
-        longer = _stir(hashes[:-step])
+        longer = _stir(hashes[:-step], np.uint64(pow(int(_MULTIPLIERS[0]), covered + step, 1 << 64)))
         longer += hashes[step:]
         hashes, covered = longer, covered + step
-    return mix(hashes + np.uint64(width))
+    return mix(hashes ^ mix(np.array([width], np.uint64)))
 
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread every bit of each 64-bit value over all bits. Different values stay different."""
-    mixed = _stir(values)
-    mixed ^= mixed >> np.uint64(27)
-    mixed *= _MULTIPLIERS[1]
-    mixed ^= mixed >> np.uint64(31)
-    return mixed
+    return _stir(_stir(values ^ (values >> np.uint64(30))), _MULTIPLIERS[1], 31)
 
 
-def _stir(values: np.ndarray) -> np.ndarray:
-    stirred = values >> np.uint64(30)
-    stirred ^= values
-    stirred *= _MULTIPLIERS[0]
+def _stir(values: np.ndarray, multiplier: np.uint64 = _MULTIPLIERS[0], shift: int = 27) -> np.ndarray:
+    stirred = values * multiplier
+    stirred ^= stirred >> np.uint64(shift)
     return stirred

@@ -80,7 +80,7 @@ def read_back(segments: DataFrame) -> DataFrame:
     ``loss_sha256`` the ``loss_chars`` code points of `trained_text`. A digest needs its whole conversation in one task.
     """
     formatted = F.col("formatted")
-    lines = F.transform(parse_turns(formatted), lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    lines = F.transform(parse_turns(formatted), lambda turn: F.concat_ws("\n", turn["role"], turn["text"], F.lit("")))
     part = F.struct(
         F.isnull("segment"),
         "segment",
@@ -109,7 +109,8 @@ def _messages(turns: Column) -> Column:
         return F.when(continues, ends).otherwise(F.array_append(ends, place))
 
     def message(first: Column, end: Column) -> Column:
-        return F.struct(turns[first]["role"].alias("role"), F.slice(turns, first + 1, end - first)["text"].alias("texts"))
+        texts = F.slice(turns, first + 1, end - first)["text"]
+        return F.struct(turns[first]["role"].alias("role"), texts.alias("texts"))
 
     return let(
         F.aggregate(F.sequence(F.lit(1), F.size(turns)), F.array().cast("array<int>"), extend),

@@ -42,8 +42,9 @@ def find_contamination(
 
     matches = join_lookup(hits, stored(_prefixes(shingles, hits)), ["shingle"], "inner")
     start = F.col("position") - F.col("offset")
-    fitting = matches.where((start >= 0) & (start + F.col("length") <= F.col("n_words")))
-    candidates = fitting.groupBy(*_DOCUMENT).agg(F.collect_set(span(start, start + F.col("length"))).alias("candidates"))
+    end = start + F.col("length")
+    fitting = matches.where((start >= 0) & (end <= F.col("n_words")))
+    candidates = fitting.groupBy(*_DOCUMENT).agg(F.collect_set(span(start, end)).alias("candidates"))
 
     every_row = probes.where("is_first").select(*_DOCUMENT, "n_words")
     per_document = LookupJoin(every_row, _DOCUMENT, nulls_equal=True)
@@ -157,8 +158,7 @@ def _occurrences(stretches: DataFrame, windows: DataFrame) -> DataFrame:
     verified = merge_spans(by_phrase(stretches, windows.select("phrase"), "left_semi"), _DOCUMENT)
     spans = verified.select(*_DOCUMENT, span(F.col("start"), F.col("end")).alias("span"))
     items = by_phrase(stretches.select(*_DOCUMENT, "phrase").distinct(), windows, "inner").drop("phrase")
-    return (
-        spans.unionByName(items, allowMissingColumns=True)
-        .groupBy(*_DOCUMENT)
-        .agg(F.sort_array(F.collect_list("span")).alias("spans"), F.sort_array(F.collect_set("item_id")).alias("item_ids"))
+    per_document = spans.unionByName(items, allowMissingColumns=True).groupBy(*_DOCUMENT)
+    return per_document.agg(
+        F.sort_array(F.collect_list("span")).alias("spans"), F.sort_array(F.collect_set("item_id")).alias("item_ids")
     )

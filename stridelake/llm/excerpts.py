@@ -28,6 +28,7 @@ EXCERPT = "block long, doc_id long, start long, end long, slices long, holders l
 # Given whole blocks of excerpts, sorted by block, document and start, marks each of their windows that repeats.
 Judge = Callable[[pa.RecordBatch], np.ndarray]
 
+_RUN = "anchor long, doc_id long, start int, n int"
 _FINDING = "doc_id long, start long, end long, slices long, content binary"
 _ANCHORED_AT_ONCE = 1 << 15
 _JUDGED_BYTES = 1 << 17
@@ -57,7 +58,7 @@ class Windows:
 
 def shared_excerpts(texts: DataFrame, windows: Windows, within_documents: bool) -> DataFrame:
     """`EXCERPT` rows with every window that may have an equal in another document, or also in its own."""
-    runs = stored(texts.mapInArrow(lambda rows: _anchor_runs(rows, windows), "anchor long, doc_id long, start int, n int"))
+    runs = stored(texts.mapInArrow(lambda rows: _anchor_runs(rows, windows), _RUN))
     anchors = runs.groupBy("anchor").agg(
         F.count("*").alias("holders"),
         F.sum("n").alias("n_windows"),
@@ -94,7 +95,7 @@ def with_repeated_spans(texts: DataFrame, excerpts: DataFrame, windows: Windows,
     while True:
         in_blocks = excerpts.repartition("block").sortWithinPartitions("block", "doc_id", "start")
         findings = stored(in_blocks.mapInArrow(lambda rows: _judge_blocks(rows, windows, judge), _FINDING))
-        repeats = findings.where("slices = 0").select("doc_id", "start", (F.col("end") + windows.width - 1).alias("end"))
+        repeats = findings.where("slices = 0").selectExpr("doc_id", "start", f"end + {windows.width - 1} AS end")
         settled = repeats if settled is None else settled.union(repeats)
         undecided = findings.where("slices > 0")
         if undecided.isEmpty():
@@ -158,8 +159,8 @@ def _cut(rows: Iterator[pa.RecordBatch], windows: Windows) -> Iterator[pa.Record
     for piece in batches.slices(rows):
         wanted = pa.RecordBatch.from_struct_array(piece["wanted"].flatten())
         starts, ends = wanted["start"].to_pylist(), wanted["end"].to_pylist()
-        contents = []
-        for text, count in zip(piece["text"].cast(pa.binary()).to_pylist(), piece["wanted"].value_lengths().to_pylist()):
+        counts, contents = piece["wanted"].value_lengths().to_pylist(), []
+        for text, count in zip(piece["text"].cast(pa.binary()).to_pylist(), counts):
             units = windows.split(text)
             for at in range(len(contents), len(contents) + count):
                 ends[at] = min(ends[at], len(units) - windows.width + 1)

@@ -118,7 +118,8 @@ class JaccardJoin:
             further = self._spanning_links(mixed, _grid_cells(F.col("label") != F.col("main")))
             if not further.isEmpty():
                 roots = least_reachable(roots.union(further))
-        return _labelled(self._classes, "class_id", roots, "component_id").select(*self._classes.columns, "component_id")
+        labelled = _labelled(self._classes, "class_id", roots, "component_id")
+        return labelled.select(*self._classes.columns, "component_id")
 
     def _shared_blocks(self, members: DataFrame) -> DataFrame:
         """The members of blocks that have two or more, with the block's number of ``slices``."""
@@ -156,8 +157,8 @@ class JaccardJoin:
                     yield pa.record_batch(list(np.array(found, np.int64).T), names=columns)
 
         wanted = stored(members.select("doc_id", "label", cells.alias("cells")))
-        placed = join_lookup(self._texts, wanted, ["doc_id"], "inner").select(F.explode("cells").alias("cell"), "label", "text")
-        in_cells = placed.repartition("cell").sortWithinPartitions("cell")
+        placed = join_lookup(self._texts, wanted, ["doc_id"], "inner").withColumn("cell", F.explode("cells"))
+        in_cells = placed.select("cell", "label", "text").repartition("cell").sortWithinPartitions("cell")
         return in_cells.mapInArrow(join_cells, ", ".join(f"{name} long" for name in columns))
 
 
@@ -174,7 +175,8 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     if unusual.where("stays").isEmpty():
         return single
     repeated = join(documents, unusual.where("stays").select("doc_id"), "left_semi")
-    return single.union(repeated.groupBy("doc_id").agg(F.min_by(F.struct("*"), F.struct("text")).alias("row")).select("row.*"))
+    chosen = repeated.groupBy("doc_id").agg(F.min_by(F.struct("*"), F.struct("text")).alias("row"))
+    return single.union(chosen.select("row.*"))
 
 
 def _profiles(corpus: DataFrame, similarity: Similarity) -> DataFrame:

@@ -59,7 +59,8 @@ def pack_pieces(pieces: DataFrame, capacity: Capacity = Capacity(), shard_pieces
         shard = shard.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
         sequences, offsets = best_fit(shard["length"].to_numpy(), capacity)
         sequence_ids = (shard["sequence_id"].to_numpy() << _SHARD_BITS) + sequences
-        return shard.drop_columns("sequence_id").append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
+        placed = shard.drop_columns("sequence_id").append_column("sequence_id", [sequence_ids])
+        return placed.append_column("offset", [offsets])
 
     shard_number = F.pmod(F.xxhash64("doc_id", "piece", "length"), F.lit(max(1, -(-count // shard_pieces))))
     schema = T.StructType([*pieces.schema, *(T.StructField(name, T.LongType()) for name in _PLACE)])

@@ -108,7 +108,8 @@ def _measure(rows: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordB
     for piece in batches.slices(rows):
         text = batches.text_bytes(piece["text"])
         words = batches.word_hashes(text)
-        lines = [list(filter(bytes.strip, content.split(b"\n"))) for content in piece["text"].cast(pa.binary()).to_pylist()]
+        contents = piece["text"].cast(pa.binary()).to_pylist()
+        lines = [list(filter(bytes.strip, content.split(b"\n"))) for content in contents]
         yield pa.record_batch(
             {
                 **{name: piece[name] for name in ("doc_id", "text_hash", "host")},

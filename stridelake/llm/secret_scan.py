@@ -10,6 +10,8 @@ import re
 import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,7 +42,9 @@ class CharacterClass:
 
 
 SHAPES = (
-    Shape("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
+    Shape(
+        "assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6
+    ),
     Shape("access", r"AKIA[A-Z0-9]{16,}"),
     Shape("hex", r"[0-9a-f]{24,}"),
 )
@@ -78,7 +82,7 @@ class Scanner:
 
     def _random_runs(self, text: Column, chars: CharacterClass, rank: int) -> Column:
         def is_secret(run: Column) -> Column:
-            allowed = run.rlike("|".join(f"(?:{entry})" for entry in self.allow_list)) if self.allow_list else F.lit(False)
+            allowed = reduce(or_, map(run.rlike, self.allow_list), F.lit(False))
             return F.when(allowed, False).otherwise(peak_entropy(run, chars.alphabet, chars.window) >= chars.min_bits)
 
         return _locate(text, f"[{re.escape(chars.alphabet)}]{{{chars.window},}}", is_secret, chars.kind, rank)
@@ -98,7 +102,9 @@ def redact_secrets(documents: DataFrame, scanner: Scanner = Scanner(), placehold
 
     def redacted(found: Column) -> Column:
         def between(reached: Column) -> Column:
-            stretches = F.transform(reached, lambda end, at: span(end, F.coalesce(F.get(found, at)["start"], F.length(text))))
+            stretches = F.transform(
+                reached, lambda end, at: span(end, F.coalesce(F.get(found, at)["start"], F.length(text)))
+            )
             return F.filter(stretches, lambda gap, at: (gap["start"] < gap["end"]) | (at == 0) | (at == F.size(found)))
 
         clear = let(running(found["end"], F.greatest), between)
@@ -123,9 +129,13 @@ def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
         def replace(leaving: Column) -> Column:
             counts = now["counts"]
             lost = F.coalesce(F.get(growth, F.get(counts, leaving) - 1), F.lit(0.0))
-            mass = now["mass"] + F.when(entering == leaving, 0.0).otherwise(F.get(growth, F.get(counts, entering)) - lost)
-            updated = F.transform(counts, lambda n, code: n + (code == entering).cast("int") - (code == leaving).cast("int"))
-            return state(now["place"] + 1, updated, mass, F.least(now["least"], F.when(now["place"] >= window - 1, mass)))
+            gained = F.get(growth, F.get(counts, entering))
+            mass = now["mass"] + F.when(entering == leaving, 0.0).otherwise(gained - lost)
+            updated = F.transform(
+                counts, lambda n, code: n + (code == entering).cast("int") - (code == leaving).cast("int")
+            )
+            least = F.least(now["least"], F.when(now["place"] >= window - 1, mass))
+            return state(now["place"] + 1, updated, mass, least)
 
         return let(F.coalesce(F.get(codes, now["place"] - window), F.lit(-1)), replace)
 
@@ -140,7 +150,8 @@ def peak_entropy(run: Column, alphabet: str, window: int) -> Column:
 
 def _shape_findings(text: Column, shape: Shape, rank: int) -> Column:
     def is_long(match: Column) -> Column:
-        return F.length(F.regexp_extract(match, shape.pattern, shape.group) if shape.group else match) >= shape.min_length
+        measured = F.regexp_extract(match, shape.pattern, shape.group) if shape.group else match
+        return F.length(measured) >= shape.min_length
 
     return _locate(text, shape.pattern, is_long, shape.kind, rank)
 

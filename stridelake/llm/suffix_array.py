@@ -49,13 +49,16 @@ def remove_repeated_bytes(documents: DataFrame, min_bytes: int = 100, block_suff
 
     size, content = F.col("n_bytes"), F.col("content")
     inside = F.filter("spans", lambda at: at["start"] < size)
-    measured = marked.withColumns({"n_bytes": F.octet_length("text").cast("long"), "content": F.col("text").cast("binary")})
+    measured = marked.withColumns(
+        {"n_bytes": F.octet_length("text").cast("long"), "content": F.col("text").cast("binary")}
+    )
     clipped = measured.withColumn("spans", F.transform(inside, lambda at: span(at["start"], F.least(at["end"], size))))
     pieces = F.transform(
         gaps(F.col("spans"), size),
         lambda at: F.substring(content, (at["start"] + 1).cast("int"), (at["end"] - at["start"]).cast("int")),
     )
-    kept = F.when(F.size("spans") == 0, content).otherwise(F.array_join(pieces.cast("array<string>"), "").cast("binary"))
+    joined = F.array_join(pieces.cast("array<string>"), "").cast("binary")
+    kept = F.when(F.size("spans") == 0, content).otherwise(joined)
     return clipped.select("doc_id", "n_bytes", "spans", kept.alias("kept"))
 
 
@@ -111,7 +114,9 @@ class SuffixSorter:
     def _compare(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """-1, 0 or 1 for suffixes with equal heads. Two sample ranks decide all but the last few bytes."""
         distance = _DISTANCE[left % PERIOD, right % PERIOD]
-        left_rank, right_rank = (self._ranks[at // PERIOD, _SLOT[at % PERIOD]] for at in (left + distance, right + distance))
+        left_rank, right_rank = (
+            self._ranks[at // PERIOD, _SLOT[at % PERIOD]] for at in (left + distance, right + distance)
+        )
         left_tail, right_tail = self._short[left + self._ranked_bytes], self._short[right + self._ranked_bytes]
         side = np.sign(left_rank - right_rank)
         by_tail = np.flatnonzero((side == 0) & (left_tail != right_tail))

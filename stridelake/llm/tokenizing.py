@@ -82,7 +82,8 @@ class Encoder:
         is_cut[text.bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = _binary_array(text.values, cuts).dictionary_encode()
-        ids = batches.text_bytes(pa.array(self._look_up(words.dictionary.to_pylist()), pa.large_binary()).take(words.indices))
+        ids_of_word = pa.array(self._look_up(words.dictionary.to_pylist()), pa.large_binary())
+        ids = batches.text_bytes(ids_of_word.take(words.indices))
         return Ragged(ids.values.view(TOKEN_ID), ids.bounds[np.searchsorted(cuts, text.bounds)] // TOKEN_ID.itemsize)
 
     def _look_up(self, words: list[bytes]) -> list[bytes]:

@@ -124,7 +124,9 @@ class FtrlLearner:
         return (np.clip(sums, -t.l1, t.l1) - sums) / ((t.beta + norms) / t.alpha + t.l2)
 
 
-def fit_toxicity(examples: DataFrame, features: Features = Features(), training: Training = Training()) -> ToxicityModel:
+def fit_toxicity(
+    examples: DataFrame, features: Features = Features(), training: Training = Training()
+) -> ToxicityModel:
     """Learn from `examples` (``text``, and ``toxic`` as 0 or 1) and average the weights of the shards.
 
     Examples with any other label, or none, are left out, and a repeated example counts once. The order is fixed
@@ -146,8 +148,9 @@ def fit_toxicity(examples: DataFrame, features: Features = Features(), training:
                 learner.learn(slots, values, label)
             yield pa.record_batch(list(learner.nonzero_weights()), names=["slot", "weight"])
 
-    dealt = labelled.withColumn("shard", F.pmod(F.xxhash64("text"), F.lit(shards)).cast("int")).repartitionById(shards, "shard")
-    passes = dealt.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(training.epochs))))
+    dealt = labelled.withColumn("shard", F.pmod(F.xxhash64("text"), F.lit(shards)).cast("int"))
+    epochs = F.sequence(F.lit(1), F.lit(training.epochs))
+    passes = dealt.repartitionById(shards, "shard").withColumn("epoch", F.explode(epochs))
     in_order = passes.sortWithinPartitions("shard", "epoch", F.xxhash64("epoch", "text", "toxic"))
     learned = in_order.mapInArrow(learn_shards, "slot long, weight float")
     averaged = learned.groupBy("slot").agg((F.sum("weight") / shards).cast("float").alias("weight")).toArrow()

@@ -103,7 +103,9 @@ def rank_hosts(links: DataFrame, seeds: DataFrame, propagation: Propagation = Pr
     while not gains[-1].where(F.col("gain") > propagation.tolerance).isEmpty():
         passed = by_giver(edges, gains[-1], "inner").groupBy("kind", F.col("taker").alias("host"))
         gains.append(stored(passed.agg(F.sum(propagation.damping * F.col("gain") / F.col("degree")).alias("gain"))))
-    totals = (F.sum(F.when(F.col("kind") == kind, F.col("gain")).otherwise(0.0)).alias(kind) for kind in ("trust", "distrust"))
+    totals = (
+        F.sum(F.when(F.col("kind") == kind, F.col("gain")).otherwise(0.0)).alias(kind) for kind in ("trust", "distrust")
+    )
     return stored(reduce(DataFrame.unionByName, gains).groupBy("host").agg(*totals))
 
 

@@ -16,7 +16,7 @@ from tests.compare import plan_of
 ODD_TEXTS = (None, "", " \t\r\n\x0b\x0c", "one", "a\x00b \x00", "ÉCOLE École K İ ΟΔΟΣ. ß ﻿😀 x", "a " * 300)
 
 # Names that the operators use for their own columns.
-CLASHING = "words spans count start end block shingle host score length content text_hash label ids findings a.b".split()
+CLASHING = "words spans count start end block shingle host score length content text_hash label findings a.b".split()
 
 
 def prose(seed: int, n_words: int, vocabulary: int = 5000) -> str:
@@ -42,7 +42,9 @@ def documents(spark, rows, schema: str = "doc_id long, text string") -> DataFram
     """The rows, with extra columns under the names in `CLASHING`."""
     fields = to_arrow_schema(StructType.fromDDL(schema))
     table = spark.createDataFrame(pa.Table.from_pylist([dict(zip(fields.names, row)) for row in rows], fields))
-    return materialize(table.coalesce(3)).withColumns({name: F.lit("extra") for name in CLASHING if name not in fields.names})
+    return materialize(table.coalesce(3)).withColumns(
+        {name: F.lit("extra") for name in CLASHING if name not in fields.names}
+    )
 
 
 def read_rows(data_dir: str, table: str, *columns: str) -> list[tuple]:

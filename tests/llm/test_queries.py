@@ -1,5 +1,12 @@
 """Each job over the sample tables returns what brute force does."""
 
+import os
+import zlib
+from itertools import pairwise
+
+import numpy as np
+from tokenizers import Tokenizer
+
 from stridelake.llm import queries
 from tests.llm import brute_force
 from tests.llm.brute_force import remaining, runs, sha256
@@ -49,7 +56,9 @@ def test_quality_verdicts(spark, medium_dir):
     expected = [(doc_id, *brute_force.quality(text)) for doc_id, text in sample(medium_dir)]
     assert_rows(verdicts.select(verdicts.columns[:7]), expected)
     labels = dict(read_rows(medium_dir, "labels", "doc_id", "quality"))
-    judged = [(labels[row.doc_id], row.kept) for row in verdicts.where("NOT base_failed").collect() if row.doc_id in labels]
+    judged = [
+        (labels[row.doc_id], row.kept) for row in verdicts.where("NOT base_failed").collect() if row.doc_id in labels
+    ]
     good = [kept for label, kept in judged if label]
     assert sum(good) >= 0.99 * len(good)
 
@@ -57,7 +66,9 @@ def test_quality_verdicts(spark, medium_dir):
 def test_repeated_bytes_removed(spark, medium_dir):
     removed = brute_force.repeated_bytes(sample(medium_dir))
     contents = [(doc_id, (text or "").encode(), removed[doc_id]) for doc_id, text in sample(medium_dir)]
-    expected = [(doc, len(raw), len(cut), len(runs(cut)), sha256(bytes(remaining(raw, cut)))) for doc, raw, cut in contents]
+    expected = [
+        (doc, len(raw), len(cut), len(runs(cut)), sha256(bytes(remaining(raw, cut)))) for doc, raw, cut in contents
+    ]
     assert any(removed.values())
     assert_rows(queries.repeated_bytes_removed(spark, medium_dir), expected)
 
@@ -68,3 +79,26 @@ def test_copied_passages_removed(spark, medium_dir):
     expected = [(doc, len(words), len(cut), sha256(" ".join(remaining(words, cut)))) for doc, words, cut in contents]
     assert any(removed.values())
     assert_rows(queries.copied_passages_removed(spark, medium_dir), expected)
+
+
+def test_packed_documents(spark, sample_dir):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], queries.TOKENIZER_FILE))
+    expected = []
+    for doc_id, text in sample(sample_dir):
+        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 2], "<u4")
+        for piece, (start, end) in enumerate(pairwise([0, *reversed(range(len(ids), 0, -1024))])):
+            expected.append((doc_id, piece, start, end - start, zlib.crc32(ids[start:end])))
+    assert_rows(queries.packed_documents(spark, sample_dir).drop("sequence_id", "offset"), expected)
+
+
+def test_toxicity_scores_on_held_out_labels(spark, data_root):
+    data_dir = f"{data_root}/sf0.1"
+    rows = queries.toxicity_scores(spark, data_dir).collect()
+    assert sorted(row[:1] for row in rows) == sorted(read_rows(data_dir, "documents", "doc_id"))
+    assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in rows)
+    assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows)
+    labels = dict(read_rows(data_dir, "labels", "doc_id", "toxic"))
+    clean, toxic = (
+        [row.predicted for row in rows if row.held_out and labels.get(row.doc_id) == label] for label in (0, 1)
+    )
+    assert np.mean(toxic) > 0.7 and np.mean(clean) < 0.02
