@@ -5,17 +5,20 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 
-from stridelake.operators.cleaning import DEFAULT_RULES, CleaningRules
+from stridelake.operators.cleaning import CleaningRules
+from stridelake.operators.profiling import preview
 from stridelake.operators.validation import broken_laws
 from stridelake.plans import find_jobs
 from stridelake.schema import DEFAULT_HOST
 from stridelake.session import build_session
 from stridelake.sources.store import Store
 from stridelake.sources.workspace import materialize
-from stridelake.warehouse.incremental import Warehouse
+from stridelake.warehouse.audit import audit_tables
+from stridelake.warehouse.incremental import ALL_TABLES, Warehouse
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -38,22 +41,31 @@ def _parser() -> argparse.ArgumentParser:
     stored = argparse.ArgumentParser(add_help=False)
     stored.add_argument("--warehouse", required=True, help="the folder of the tables and their streams' progress")
     stored.add_argument("--prefix", default="", help="put before the namespaces bronze, silver and gold")
-    stored.add_argument("--host", default=DEFAULT_HOST, help="the country of the host mart (default: %(default)s)")
+    stored.add_argument("--host", help=f"the country of the host mart (default: as before, at first {DEFAULT_HOST})")
 
     refresh = add("refresh", _refresh, stored)
     refresh.add_argument("--landing", required=True, help="the folder in which CSV result files land")
     refresh.add_argument("--countries", required=True, help="the CSV file of country_code and country_name")
     refresh.add_argument("--max-files-per-batch", type=int, help="load a backlog in several deliveries")
     refresh.add_argument("--cross-period-dates", action="store_true", help="read date ranges across months correctly")
+    add("retract", _retract, stored).add_argument("source_file", help="the file's name, as bronze has it")
+    rules = add("change-rules", _change_rules, stored)
+    rules.add_argument("--cross-period-dates", action=argparse.BooleanOptionalAction, help="read ranges across months")
+    rules.add_argument("--standard-hosts", action=argparse.BooleanOptionalAction, help="standardise host codes")
+    rules.add_argument("--earliest-year", type=int, help="drop the results of earlier years")
+    show = add("show", _show, stored)
+    show.add_argument("table", choices=ALL_TABLES, metavar="table", help="the name of any stored table")
+    show.add_argument("--rows", type=int, default=10, help="how many rows to show (default: %(default)s)")
     add("validate", _validate, stored)
+    add("audit", _audit, stored)
     add("superseded", _superseded, stored)
     add("jobs", _list_jobs)
 
     run = add("run", _run_job)
     run.add_argument("job", choices=find_jobs(), metavar="job", help="a name that the jobs command lists")
-    run.add_argument("--data", required=True, help="the folder of the input tables")
+    run.add_argument("--data", default="", help="the folder of the input tables")
     run.add_argument("--output", help="a new folder for the whole result as Parquet")
-    run.add_argument("--store", help="a folder in which to keep the tables that the job stores")
+    run.add_argument("--store", help="the warehouse that a check or report reads, or where a job keeps its tables")
     run.add_argument("--prefix", default="", help="put before the namespaces of those tables")
     run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the job")
     return parser
@@ -61,11 +73,41 @@ def _parser() -> argparse.ArgumentParser:
 
 def _refresh(options: argparse.Namespace) -> None:
     """Load newly landed files and bring every table up to date."""
-    warehouse = _open(options, CleaningRules(cross_period_dates=options.cross_period_dates))
+    warehouse = _open(options, CleaningRules(cross_period_dates=True) if options.cross_period_dates else None)
     warehouse.run(options.landing, options.countries, options.max_files_per_batch)
     warehouse.row_counts().show(truncate=False)
 
 
+def _retract(options: argparse.Namespace) -> None:
+    """Take a wrongly loaded file out of silver and gold. Later copies of its results take their place."""
+    warehouse = _open(options)
+    bronze = warehouse.read("raw_results")
+    if bronze.where(bronze.source_file == options.source_file).isEmpty():
+        raise SystemExit(f"No loaded row comes from {options.source_file!r}")
+    warehouse.retract(options.source_file)
+    warehouse.row_counts().show(truncate=False)
+
+
+def _change_rules(options: argparse.Namespace) -> None:
+    """Clean all history again by changed rules, which later loads then follow too."""
+    warehouse = _open(options)
+    given = {name: getattr(options, name) for name in ("cross_period_dates", "standard_hosts", "earliest_year")}
+    warehouse.change_rules(replace(warehouse.rules, **{name: to for name, to in given.items() if to is not None}))
+    warehouse.row_counts().show(truncate=False)
+
+
+def _show(options: argparse.Namespace) -> None:
+    """Show the first rows of a stored table, the same ones every time."""
+    preview(_open(options).read(options.table), options.rows).show(options.rows, truncate=40)
+
+
+def _audit(options: argparse.Namespace) -> int:
+    """Compare every table, row by row, with what its stored inputs give. Exits with 1 if any differs."""
+    report = materialize(audit_tables(_open(options)))
+    report.orderBy("table_name").show(truncate=False)
+    return int(not report.where("missing_rows + surplus_rows > 0").isEmpty())
+
+
 def _validate(options: argparse.Namespace) -> int:
     """Check the stored tables. Exits with 1 if a key repeats or is missing, or the layers disagree."""
     report = materialize(_open(options).validate())
@@ -77,7 +119,7 @@ def _validate(options: argparse.Namespace) -> int:
 
 
 def _superseded(options: argparse.Namespace) -> None:
-    """List the folders of replaced table versions, for a retention job to delete."""
+    """List the folders of replaced content, for a retention job to delete."""
     for folder in _open(options).superseded():
         print(folder)
 
@@ -98,6 +140,8 @@ def _run_job(options: argparse.Namespace) -> None:
             values[name] = type(values[name])(text)
         except (KeyError, ValueError):
             raise SystemExit(f"Cannot set {name} to {text!r}; {options.job} takes {_parameters(job)}") from None
+    if not (options.data or options.store or values.get("folder")):
+        raise SystemExit("Name the input with --data, or a warehouse with --store")
     if options.store:
         if "store" not in inspect.signature(job).parameters:
             raise SystemExit(f"{options.job} keeps no tables")
@@ -109,7 +153,7 @@ def _run_job(options: argparse.Namespace) -> None:
         result.show(truncate=40)
 
 
-def _open(options: argparse.Namespace, rules: CleaningRules = DEFAULT_RULES) -> Warehouse:
+def _open(options: argparse.Namespace, rules: CleaningRules | None = None) -> Warehouse:
     return Warehouse(Store(build_session(), options.warehouse, options.prefix), options.host, rules)
 
 

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from stridelake.functions import athletes, dates, events, performance
 from stridelake.functions.text import hash_key, key_text, read_year
 from stridelake.operators.columns import conform_columns
-from stridelake.operators.dedup import first_and_last, keep_first
-from stridelake.schema import DELIVERY, LOAD_COLUMNS, SILVER_COLUMNS, SOURCE_COLUMNS
+from stridelake.operators.dedup import first_and_count, keep_first
+from stridelake.schema import BUCKET, DELIVERY, LOAD_COLUMNS, RESULT_KEY, SILVER_COLUMNS, SOURCE_COLUMNS
 
 # Identifies a result among raw rows. ``_event_key`` is the text that ``event_id`` is the hash of.
 # Working columns start with an underscore, to keep clear of the further columns that files may bring.
@@ -32,6 +32,7 @@ class CleaningRules:
     """The choices in cleaning that a warehouse may want to make differently.
 
     `event_key_columns` are the raw columns that identify an event together with its clean name.
+    `standard_hosts` trims host codes and replaces their aliases, as is always done for athletes' codes.
     """
 
     earliest_year: int = 1900
@@ -39,6 +40,11 @@ class CleaningRules:
     country_aliases: Mapping[str, str] = field(default_factory=athletes.COUNTRY_ALIASES.copy)
     event_key_columns: Sequence[str] = ("year_of_event",)
     cross_period_dates: bool = False
+    standard_hosts: bool = False
+
+    def host(self, code: Column) -> Column:
+        """The host code to store. No host is refused."""
+        return athletes.standard_country(code, (), self.country_aliases) if self.standard_hosts else code
 
     def country(self, code: Column) -> Column:
         """The standard form of an athlete's country code; null if the code is refused."""
@@ -81,9 +87,20 @@ def first_copies(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFr
     return keep_first(valid, [_SORT_KEY, *COPY_KEY], arrival_order(raw)).drop(_SORT_KEY)
 
 
+def refused_keys(raw: DataFrame, rules: CleaningRules, bucket: Column) -> DataFrame:
+    """The keys of the valid results that have a copy with a refused year or country, each with its bucket."""
+    refused = valid_results(raw, rules).where(rules.refusal().isNotNull())
+    return with_result_key(refused).select(*RESULT_KEY, bucket.alias(BUCKET)).distinct()
+
+
+def name_and_year() -> Column:
+    """A raw row's clean event name with its year as written."""
+    return key_text(events.clean_name(F.col("event_name")), "year_of_event")
+
+
 def summarize_copies(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> DataFrame:
-    """Per valid result: its key, its number of ``copies``, and the raw columns of the ``first`` and the ``last``."""
-    copies = first_and_last(_with_sort_key(valid_results(raw, rules)), [_SORT_KEY, *COPY_KEY], _arrival_columns(raw))
+    """Per valid result: its key, its number of ``copies``, and the raw columns of the ``first``."""
+    copies = first_and_count(_with_sort_key(valid_results(raw, rules)), [_SORT_KEY, *COPY_KEY], _arrival_columns(raw))
     return with_result_key(copies.drop(_SORT_KEY))
 
 
@@ -174,8 +191,8 @@ def with_standard_country(results: DataFrame, rules: CleaningRules = DEFAULT_RUL
 
 
 def _with_event_attributes(conformed: DataFrame, rules: CleaningRules) -> DataFrame:
-    measured = with_event_distance(with_event_name(conformed), "event_distance")
-    return with_event_dates(measured, rules.cross_period_dates)
+    named = with_event_name(conformed).withColumn("host_country_code", rules.host(F.col("host_country_code")))
+    return with_event_dates(with_event_distance(named, "event_distance"), rules.cross_period_dates)
 
 
 def _with_sort_key(valid: DataFrame) -> DataFrame:

@@ -8,8 +8,6 @@ A table of lines has ``source_path`` (identifies the file), ``line_no`` (any val
 lines of a file) and ``line_text``.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,30 +15,31 @@ from stridelake.functions.csv_text import column_name, split_line
 from stridelake.functions.text import whole
 from stridelake.operators.columns import conformed_name
 from stridelake.operators.joins import join_lookup
-from stridelake.schema import DELIVERY, LOAD_COLUMNS, SOURCE_COLUMNS
-
-# More distinct header names than this mean that files without headers have landed. The load then fails.
-MAX_COLUMNS = 5_000
+from stridelake.schema import BUCKET, DELIVERY, LOAD_COLUMNS, SOURCE_COLUMNS, WRITE
+from stridelake.sources.workspace import materialize
 
 # From narrowest to widest.
 INFERRED_TYPES = ("int", "bigint", "double", "string")
 
 # Marks a file's own column that is named like one the load adds. No snake-case name holds a dash.
 _CLASH_PREFIX = "csv-"
-_ADDED_COLUMNS = (*LOAD_COLUMNS, DELIVERY)
+_ADDED_COLUMNS = (*LOAD_COLUMNS, DELIVERY, WRITE, BUCKET)
 
 
-def find_headers(lines: DataFrame, file_name: Callable[[Column], Column] = lambda path: path) -> DataFrame:
+def find_headers(lines: DataFrame) -> DataFrame:
     """One row per file that has a non-blank line: its first such line, as ``headers`` and ``column_names``.
 
-    `file_name` derives ``source_file``, the file's name in reports, from its path.
+    ``source_file``, the file's name in reports, starts out as its path.
     """
+    # With a collecting aggregate among them, Spark keeps one candidate per file in a hash table.
+    # For text in ``min_by`` alone it would sort all lines.
+    own_path = F.collect_set("source_path")[0].alias("source_file")
     return (
         _non_blank(lines)
         .groupBy("source_path")
-        .agg(F.min("line_no").alias("header_line_no"), F.min_by("line_text", "line_no").alias("header_line"))
-        .withColumns({"source_file": file_name(F.col("source_path")), "headers": split_line(F.col("header_line"))})
-        .withColumn("column_names", F.transform("headers", column_name))
+        .agg(F.min("line_no").alias("header_line_no"), F.min_by("line_text", "line_no").alias("header_line"), own_path)
+        .withColumn("headers", split_line(F.col("header_line")))
+        .withColumns({"source_path": F.col("source_file"), "column_names": F.transform("headers", column_name)})
     )
 
 
@@ -102,6 +101,61 @@ def infer_types(lines: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
+def profile_files(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """One row per file name and header field: its inferred type, its rows, nulls and distinct values, and statistics.
+
+    Values are distinct as the inferred type reads them, and null counts as one. Text has its extremes, and the
+    values that are numbers have theirs, their mean and their deviation, whatever the column's type. The lines are
+    read once, into counts of each value, so that each is parsed once.
+    """
+    column, value, rank = ["source_file", "place"], F.col("value"), INFERRED_TYPES.index
+    fields = _data_lines(lines, headers.select("source_path", "source_file", "header_line_no"))
+    cells = fields.select("source_file", F.posexplode("fields").alias("place", "value"))
+    ranked = cells.groupBy(*column, value).count().withColumn("type_rank", _type_rank(value))
+    values = materialize(ranked.withColumn("number", F.when(F.col("type_rank") < rank("string"), value.cast("double"))))
+
+    filled = values.where(value != "")
+    number_count = F.sum(F.when(F.isnotnull("number"), F.col("count")))
+    summary = filled.groupBy(*column).agg(
+        F.max("type_rank").alias("widest"), (F.sum(F.col("number") * F.col("count")) / number_count).alias("mean")
+    )
+    is_text, is_double = F.col("widest") == rank("string"), F.col("widest") == rank("double")
+    text, deviation = F.when(is_text, value), F.col("number") - F.col("mean")
+    typed = F.struct(text, F.when(is_double, F.col("number")), F.when(~is_text & ~is_double, value.try_cast("bigint")))
+    figures = (
+        join_lookup(filled, materialize(summary), column)
+        .groupBy(*column)
+        .agg(
+            F.get(F.lit(list(INFERRED_TYPES)), F.max("widest")).alias("inferred_type"),
+            F.sum("count").alias("value_count"),
+            F.count_distinct(typed).alias("distinct_values"),
+            F.min(text).alias("min_text"),
+            F.max(text).alias("max_text"),
+            F.min("number").alias("min_number"),
+            F.max("number").alias("max_number"),
+            F.max("mean").alias("mean_number"),
+            F.sqrt(F.try_divide(F.sum(F.col("count") * deviation**2), number_count - 1)).alias("stddev_number"),
+        )
+    )
+    sizes = values.where("place = 0").groupBy("source_file").agg(F.sum("count").alias("row_count"))
+    names = _header_fields(headers).groupBy(*column).agg(F.min("column_name").alias("column_name"))
+    null_count = F.zeroifnull("row_count") - F.zeroifnull("value_count")
+    return (
+        names.join(sizes, "source_file", "left")
+        .join(figures, column, "left")
+        .select(
+            "source_file",
+            (F.col("place") + 1).alias("column_no"),
+            "column_name",
+            F.coalesce("inferred_type", F.lit("string")).alias("inferred_type"),
+            F.zeroifnull("row_count").alias("row_count"),
+            null_count.alias("null_count"),
+            (F.zeroifnull("distinct_values") + F.least(null_count, F.lit(1))).alias("distinct_count"),
+            *("min_text", "max_text", "min_number", "max_number", "mean_number", "stddev_number"),
+        )
+    )
+
+
 def malformed_lines(bronze: DataFrame) -> DataFrame:
     """The rescued lines of a bronze table, with the number of fields expected and found."""
     line = F.col("rescued_line")
@@ -141,9 +195,7 @@ def _header_fields(headers: DataFrame) -> DataFrame:
 
 def _column_names(headers: DataFrame) -> list[str]:
     """The schema of the load. Snake-case names hold no quotes, so they are safe in SQL expressions."""
-    found = headers.select(F.explode("column_names")).distinct().take(MAX_COLUMNS + 1)
-    if len(found) > MAX_COLUMNS:
-        raise ValueError(f"The landed files name more than {MAX_COLUMNS} columns; do some lack a header?")
+    found = headers.select(F.explode("column_names")).distinct().collect()
     further = {name for (name,) in found} - {"", *SOURCE_COLUMNS}
     return [*SOURCE_COLUMNS, *sorted(further)]
 

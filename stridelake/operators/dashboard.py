@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from stridelake.functions.athletes import age_at_event, age_band
 from stridelake.functions.sketches import distinct_sketch
 from stridelake.operators.joins import join_lookup
+from stridelake.operators.model import with_day_attributes
 from stridelake.schema import DEFAULT_HOST
 
 
@@ -84,12 +85,10 @@ def seasonality(events_calendar: DataFrame) -> DataFrame:
     return _with_host_share(starts, "events")
 
 
-def race_days(silver: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The days of the calendar on which races started, with the numbers of events and results."""
-    starts = silver.groupBy(F.col("event_start_date").alias("date")).agg(
-        F.count_distinct("event_id").alias("events"), F.count("*").alias("results")
-    )
-    return calendar.join(starts, "date")
+def race_days(silver: DataFrame) -> DataFrame:
+    """Every day on which races started, however implausible, with its attributes and its events and results."""
+    dated = silver.where("event_start_date IS NOT NULL").groupBy(F.col("event_start_date").alias("date"))
+    return with_day_attributes(dated.agg(F.count_distinct("event_id").alias("events"), F.count("*").alias("results")))
 
 
 def estimate_athletes(silver: DataFrame) -> DataFrame:

@@ -20,8 +20,8 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) ->
     return rows.withColumn(_PLACE, _place(keys, order)).where(F.col(_PLACE) == 1).drop(_PLACE)
 
 
-def first_and_last(rows: DataFrame, keys: Sequence[str], compared: Sequence[str]) -> DataFrame:
-    """Per key, its number of ``copies``, and the `compared` columns of its ``first`` and ``last`` row, nulls last.
+def first_and_count(rows: DataFrame, keys: Sequence[str], compared: Sequence[str]) -> DataFrame:
+    """Per key, its number of ``copies``, and the `compared` columns of its ``first`` row, nulls last.
 
     One aggregation does it all, and it combines copies before the shuffle.
     """
@@ -29,7 +29,7 @@ def first_and_last(rows: DataFrame, keys: Sequence[str], compared: Sequence[str]
     for place, name in enumerate(compared):
         fields += [F.isnull(name).alias(f"is_null_{place}"), name]
     row = F.struct(*fields)
-    return rows.groupBy(*keys).agg(F.min(row).alias("first"), F.max(row).alias("last"), F.count("*").alias("copies"))
+    return rows.groupBy(*keys).agg(F.min(row).alias("first"), F.count("*").alias("copies"))
 
 
 def flag_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], flag: str) -> DataFrame:

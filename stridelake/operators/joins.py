@@ -100,7 +100,8 @@ class LookupJoin:
 
     def _salted(self, table: DataFrame, salt: Column) -> DataFrame:
         marked = table.join(F.broadcast(self._slices), F.xxhash64(*self._keys) == F.col(_KEY_HASH), "left")
-        return marked.withColumn(_SLICES, F.coalesce(_SLICES, F.lit(1))).withColumn(_SALT, salt).drop(_KEY_HASH, _SLICES)
+        sliced = marked.withColumn(_SLICES, F.coalesce(_SLICES, F.lit(1)))
+        return sliced.withColumn(_SALT, salt).drop(_KEY_HASH, _SLICES)
 
     def _join(self, rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
         return join_nulls_equal(rows, lookup, keys, how) if self._nulls_equal else rows.join(lookup, keys, how)
@@ -113,27 +114,17 @@ def join_lookup(
     return LookupJoin(rows, keys, nulls_equal)(rows, lookup, how)
 
 
-class KeySieve:
-    """Picks the keys that occur in a few rows out of large tables, without shuffling those.
+def rows_for(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """Cut a large lookup down to the keys of a few rows, so that joining them need not shuffle it.
 
-    Only hashes are broadcast, so now and then another key passes too, and all do if the hashes are
-    too many to broadcast. Use it where further rows cost time but do not change the result.
+    Only hashes are broadcast, so now and then another key passes too, and all do if the hashes are too many.
     """
-
-    def __init__(self, rows: DataFrame, key: str):
-        self._hashes = materialize(rows.select(F.xxhash64(key).alias(_KEY_HASH)).distinct())
-        self._matches = F.xxhash64(key) == F.col(_KEY_HASH)
-        self.is_selective = fits_broadcast(self._hashes)
-
-    def passing(self, table: DataFrame) -> DataFrame:
-        """At least the rows that have one of the keys."""
-        return table.join(F.broadcast(self._hashes), self._matches, "left_semi") if self.is_selective else table
-
-    def rest(self, table: DataFrame) -> DataFrame:
-        """Exactly the rows that `passing` leaves."""
-        if not self.is_selective:
-            return table.where(F.lit(False))
-        return table.join(F.broadcast(self._hashes), self._matches, "left_anti")
+    if fits_broadcast(lookup):
+        return lookup
+    hashes = materialize(rows.select(F.xxhash64(key).alias(_KEY_HASH)).distinct())
+    if not fits_broadcast(hashes):
+        return lookup
+    return materialize(lookup.join(F.broadcast(hashes), F.xxhash64(key) == F.col(_KEY_HASH), "left_semi"))
 
 
 def split_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:

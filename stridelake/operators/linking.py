@@ -1,9 +1,9 @@
 """Finding the athlete behind results that lack an id.
 
 A result still says who ran it in outline: gender, birth year, country and club. Its candidates are the
-known athletes with the same outline, gaps included, who raced within a few years of it. Results and
+known athletes with the same outline, gaps included, weighed by how near in years they raced. Results and
 candidates are never paired, since a common outline has very many of both. Known results are counted
-per outline and year instead, and each unidentified result looks up one row of those counts.
+per outline, athlete and year instead, and each unidentified result looks up one row made from those counts.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -16,30 +16,42 @@ from stridelake.session import run_together
 from stridelake.sources.workspace import materialize
 
 OUTLINE = ("athlete_gender", "athlete_year_of_birth", "athlete_country_code", "club")
-NEARBY_YEARS = 4
+# A result up to so many years away counts fully. Each further year halves its weight.
+FULL_WEIGHT_YEARS = 4
 MIN_CONFIDENCE = 0.6
 
 
 def link_results(
     raw: DataFrame, min_confidence: float = MIN_CONFIDENCE, rules: CleaningRules = DEFAULT_RULES
 ) -> DataFrame:
+    """`link_silver` from raw rows."""
+    return link_silver(to_silver(with_club(first_copies(raw, rules)), rules), min_confidence)
+
+
+def with_club(raw: DataFrame) -> DataFrame:
+    """Add ``club``, which passes into silver as a further column. It says the most about who ran."""
+    return raw.withColumn("club", F.nullif(F.trim("athlete_club"), F.lit("")))
+
+
+def link_silver(silver: DataFrame, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """One row per silver result without an athlete id, with the ``athlete_id`` it is linked to, if any.
 
-    The ``best_candidate`` is the one with the most nearby results. ``confidence`` is their share of all
-    candidates' results, after allowing for a runner who is not known yet. ``link_status`` is
+    The ``best_candidate`` is the one whose results weigh the most. ``confidence`` is their share of all
+    candidates' weight, after allowing for a runner who is not known yet. ``link_status`` is
 
     - ``no_candidate`` if nobody has the outline,
     - ``contested`` if another result of the same race has, or would get, that athlete,
     - ``uncertain`` if the confidence is below `min_confidence`,
     - ``linked`` otherwise.
 
-    This starts from raw rows because silver drops the club, which says the most about who ran.
+    The rows must have been through `with_club`.
     """
-    silver = to_silver(first_copies(raw, rules).withColumn("club", F.nullif(F.trim("athlete_club"), F.lit(""))), rules)
     results = materialize(silver.select(*RACE_KEY, "athlete_performance", "athlete_id", "year_of_event", *OUTLINE))
     known, unknown = results.where("athlete_id IS NOT NULL"), results.where("athlete_id IS NULL").drop("athlete_id")
     favourites, stranger_odds = run_together(
-        raw.sparkSession, lambda: materialize(_favourites(known, unknown)), lambda: materialize(_stranger_odds(known))
+        silver.sparkSession,
+        lambda: materialize(_favourites(known, unknown)),
+        lambda: materialize(_stranger_odds(known)),
     )
     nominated = join_lookup(unknown, favourites, [*OUTLINE, "year_of_event"], nulls_equal=True)
     weighed = join_lookup(nominated.withColumn("gaps", _outline_gaps()), stranger_odds, ["gaps"])
@@ -71,13 +83,13 @@ def apply_links(results: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _favourites(known: DataFrame, unknown: DataFrame) -> DataFrame:
-    """Per outline and year that is asked for: the athlete with the most nearby results, and the totals."""
+    """Per outline and year that is asked for: the athlete whose results weigh the most, and the totals."""
     year = F.col("year_of_event")
-    asked = unknown.select(*OUTLINE, year).distinct()
-    reach = asked.withColumn("known_year", F.explode(F.sequence(year - NEARBY_YEARS, year + NEARBY_YEARS)))
-    seasons = known.select(*OUTLINE, "athlete_id", year.alias("known_year"))
-    nearby = join_lookup(seasons, materialize(reach), [*OUTLINE, "known_year"], "inner", nulls_equal=True)
-    candidates = nearby.groupBy(*OUTLINE, year, "athlete_id").agg(F.count("*").alias("results"))
+    asked = materialize(unknown.select(*OUTLINE, year).distinct())
+    seasons = known.groupBy(*OUTLINE, "athlete_id", year.alias("known_year")).count()
+    weight = F.pow(0.5, F.greatest(F.abs(year - F.col("known_year")) - FULL_WEIGHT_YEARS, F.lit(0)))
+    weighed = join_lookup(seasons, asked, OUTLINE, "inner", nulls_equal=True)
+    candidates = weighed.groupBy(*OUTLINE, year, "athlete_id").agg(F.sum(F.col("count") * weight).alias("results"))
     return candidates.groupBy(*OUTLINE, year).agg(
         F.min_by("athlete_id", F.struct(-F.col("results"), "athlete_id")).alias("best_candidate"),
         F.max("results").alias("own_results"),

@@ -7,9 +7,62 @@ from stridelake.functions.athletes import age_at_event
 from stridelake.functions.events import DISTANCE_UNITS, TIMED_UNIT
 from stridelake.operators.joins import LookupJoin, join_lookup
 from stridelake.operators.model import ATHLETES, EVENTS
-from stridelake.operators.reshape import union_all
+from stridelake.operators.reshape import side_by_side
 from stridelake.schema import DEFAULT_HOST
 
+# The marts with one row per result, and their columns.
+RESULT_MARTS = {
+    "mart_distance_races": (
+        "result_id",
+        "athlete_performance",
+        "event_name",
+        "event_unit_type",
+        "event_start_date",
+        "event_end_date",
+        "year_of_event",
+        "event_number_of_finishers",
+        "athlete_id",
+        "athlete_gender",
+        "athlete_country_code",
+        "country_name",
+        "athlete_age_category",
+        "athlete_year_of_birth",
+    ),
+    "mart_timed_races": (
+        "result_id",
+        "athlete_performance",
+        "event_name",
+        "year_of_event",
+        "event_number_of_finishers",
+        "event_start_date",
+        "event_end_date",
+        "athlete_year_of_birth",
+        "athlete_gender",
+        "athlete_country_code",
+        "athlete_age_category",
+        "country_name",
+    ),
+    "mart_host_country_races": (
+        "result_id",
+        "athlete_performance",
+        "event_name",
+        "event_unit_type",
+        "event_distance_km",
+        "host_country_code",
+        "year_of_event",
+        "event_number_of_finishers",
+        "athlete_id",
+        "event_start_date",
+        "event_end_date",
+        "athlete_gender",
+        "athlete_country_code",
+        "country_name",
+        "athlete_age_category",
+        "athlete_year_of_birth",
+    ),
+}
+MARTS = (*RESULT_MARTS, "mart_events_calendar", "mart_gender_popularity", "mart_top_countries")
+
 TOP_COUNTRIES_KEY = ("athlete_country_code", "event_unit_type", "event_name", "country_name")
 
 
@@ -67,67 +120,25 @@ def star_join(star: Star, countries: DataFrame) -> DataFrame:
 
 def distance_races(star: Star, countries: DataFrame) -> DataFrame:
     """The results of events measured in kilometres or miles."""
-    return with_country_name(star.results(F.col("event_unit_type").isin(*DISTANCE_UNITS)), countries).select(
-        "result_id",
-        "athlete_performance",
-        "event_name",
-        "event_unit_type",
-        "event_start_date",
-        "event_end_date",
-        "year_of_event",
-        "event_number_of_finishers",
-        "athlete_id",
-        "athlete_gender",
-        "athlete_country_code",
-        "country_name",
-        "athlete_age_category",
-        "athlete_year_of_birth",
-    )
+    return with_country_name(star.results(_over_distance()), countries).select(*RESULT_MARTS["mart_distance_races"])
 
 
 def timed_races(star: Star, countries: DataFrame) -> DataFrame:
     """The results of events measured in hours."""
-    return with_country_name(star.results(F.col("event_unit_type") == TIMED_UNIT), countries).select(
-        "result_id",
-        "athlete_performance",
-        "event_name",
-        "year_of_event",
-        "event_number_of_finishers",
-        "event_start_date",
-        "event_end_date",
-        "athlete_year_of_birth",
-        "athlete_gender",
-        "athlete_country_code",
-        "athlete_age_category",
-        "country_name",
-    )
+    return with_country_name(star.results(_over_hours()), countries).select(*RESULT_MARTS["mart_timed_races"])
 
 
 def host_country_races(star: Star, countries: DataFrame, host: str = DEFAULT_HOST) -> DataFrame:
     """The results of events held in one country. ``country_name`` is the athlete's country."""
-    return with_country_name(star.results(hosted_in(host)), countries).select(
-        "result_id",
-        "athlete_performance",
-        "event_name",
-        "event_unit_type",
-        "event_distance_km",
-        "host_country_code",
-        "year_of_event",
-        "event_number_of_finishers",
-        "athlete_id",
-        "event_start_date",
-        "event_end_date",
-        "athlete_gender",
-        "athlete_country_code",
-        "country_name",
-        "athlete_age_category",
-        "athlete_year_of_birth",
-    )
+    return with_country_name(star.results(hosted_in(host)), countries).select(*RESULT_MARTS["mart_host_country_races"])
 
 
-def all_races(distance_mart: DataFrame, timed_mart: DataFrame) -> DataFrame:
-    """The two marts as one. They split the star join between them, so totals need no further join."""
-    return union_all([distance_mart, timed_mart.withColumn("event_unit_type", F.lit(TIMED_UNIT))])
+def from_star_rows(name: str, star_rows: DataFrame, host: str = DEFAULT_HOST) -> DataFrame:
+    """Any mart but the calendar from the rows of `star_join`, so that one join can serve them all."""
+    if name not in RESULT_MARTS:
+        return {"mart_gender_popularity": gender_popularity, "mart_top_countries": top_countries}[name](star_rows)
+    shown = dict(zip(RESULT_MARTS, (_over_distance(), _over_hours(), hosted_in(host))))
+    return star_rows.where(shown[name]).select(*RESULT_MARTS[name])
 
 
 def gender_popularity(star_rows: DataFrame) -> DataFrame:
@@ -148,6 +159,12 @@ def top_countries(star_rows: DataFrame) -> DataFrame:
     )
 
 
+def moved_totals(old_mart: DataFrame, new_mart: DataFrame) -> DataFrame:
+    """The groups of the country mart whose total differs, with both totals; 0 where a group is absent."""
+    versions = {"finishers_before": old_mart, "finishers_after": new_mart}
+    return side_by_side(versions, TOP_COUNTRIES_KEY, "total_finishers").where("finishers_before != finishers_after")
+
+
 def largest_first(totals_mart: DataFrame) -> DataFrame:
     """The order in which the two totals marts are served. Stored tables keep none, so sort on reading."""
     return totals_mart.orderBy(F.desc("total_finishers"))
@@ -159,3 +176,11 @@ def events_calendar(events: DataFrame, calendar: DataFrame) -> DataFrame:
     attributes = ["year", "quarter", "month", "month_name", "weekday_name"]
     days = calendar.select(F.col("date").alias("event_start_date"), *attributes)
     return join_lookup(events.select(*edition).distinct(), days, ["event_start_date"]).select(*edition, *attributes)
+
+
+def _over_distance() -> Column:
+    return F.col("event_unit_type").isin(*DISTANCE_UNITS)
+
+
+def _over_hours() -> Column:
+    return F.col("event_unit_type") == TIMED_UNIT

@@ -4,14 +4,14 @@ import datetime
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridelake.functions.text import hash_key
 from stridelake.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_events
 from stridelake.operators.dedup import keep_first
-from stridelake.operators.joins import KeySieve, join_nulls_equal
-from stridelake.schema import DELIVERY, RESULT_KEY
+from stridelake.operators.joins import join_nulls_equal
+from stridelake.schema import CHANGED_IN, DELIVERY, EVENT_BUCKETS, RESULT_KEY
 
 CALENDAR_START = datetime.date(1900, 1, 1)
 CALENDAR_END = datetime.date(2030, 12, 31)
@@ -36,13 +36,32 @@ class Dimension:
         return self._greatest(self._candidates(silver))
 
     def merge(self, stored: DataFrame, new_silver: DataFrame) -> DataFrame:
-        """Bring a stored dimension up to date with new silver rows, without reading the earlier ones.
+        """Bring stored rows of the dimension up to date with new silver rows, without reading the earlier ones."""
+        return self._greatest(stored.unionByName(self._candidates(new_silver)))
 
-        If the new keys fit a broadcast, stored rows that they do not touch are not even shuffled.
+    def merge_tracked(
+        self, stored: DataFrame | None, silver: DataFrame, bucket: Column, write: int, anew: bool = False
+    ) -> DataFrame:
+        """Like `merge`, and keep for each key the buckets of its results and the `write` that last changed it.
+
+        With `anew`, the silver rows are all that there are, and the stored rows only tell what has changed.
         """
-        touched = KeySieve(new_silver, self.key)
-        candidates = touched.passing(stored).unionByName(self._candidates(new_silver))
-        return touched.rest(stored).unionByName(self._greatest(candidates))
+        compared = F.struct(*self._compared()).alias("row")
+        recency = {f"latest_{name}": F.col(name) for name in self.recency}
+        offers = silver.withColumns(recency).select(self.key, compared, bucket.alias("bucket"))
+        tracking = {CHANGED_IN: F.lit(write)}
+        aggregates = [F.max("row").alias("row"), F.collect_set("bucket").alias(EVENT_BUCKETS)]
+        if stored is not None:
+            still_offered = () if anew else (compared, F.explode(EVENT_BUCKETS).alias("bucket"))
+            earlier = stored.select(self.key, F.struct(*self.attributes).alias("before"), CHANGED_IN, *still_offered)
+            offers = offers.unionByName(earlier, allowMissingColumns=True)
+            aggregates += [F.max("before").alias("before"), F.max(CHANGED_IN).alias(CHANGED_IN)]
+            is_unchanged = F.col("before") == F.struct(*(f"row.{name}" for name in self.attributes))
+            tracking = {CHANGED_IN: F.when(is_unchanged, F.col(CHANGED_IN)).otherwise(write)}
+        merged = offers.groupBy(self.key).agg(*aggregates).where("row IS NOT NULL").withColumns(tracking)
+        return merged.select(
+            self.key, *(f"row.{name}" for name in (*self.attributes, *recency)), EVENT_BUCKETS, CHANGED_IN
+        )
 
     def published(self, stored: DataFrame) -> DataFrame:
         """The key and the attributes, without the columns that only merging needs."""
@@ -62,9 +81,11 @@ class Dimension:
         # Hashing repeats away is far cheaper than sorting them.
         return candidates.distinct() if self.mostly_repeats else candidates
 
+    def _compared(self) -> list[str]:
+        return [*(f"latest_{name}" for name in self.recency), *self.attributes]
+
     def _greatest(self, rows: DataFrame) -> DataFrame:
-        compared = [*(f"latest_{name}" for name in self.recency), *self.attributes]
-        return keep_first(rows, [self.key], [F.desc_nulls_last(name) for name in compared])
+        return keep_first(rows, [self.key], [F.desc_nulls_last(name) for name in self._compared()])
 
 
 EVENTS = Dimension(
@@ -100,19 +121,24 @@ def with_result_id(results: DataFrame) -> DataFrame:
     return results.withColumn("result_id", hash_key(*RESULT_KEY))
 
 
-def fact_rows(silver: DataFrame) -> DataFrame:
+def fact_rows(silver: DataFrame, *more: Column) -> DataFrame:
     """One fact row per silver row, with its delivery if silver has one. Works on a stream too."""
     lineage = [DELIVERY] if DELIVERY in silver.columns else []
-    return with_result_id(silver).select("result_id", *RESULT_KEY, "athlete_average_speed", *lineage)
+    return with_result_id(silver).select("result_id", *RESULT_KEY, "athlete_average_speed", *lineage, *more)
 
 
 def calendar(
     spark: SparkSession, start: datetime.date = CALENDAR_START, end: datetime.date = CALENDAR_END
 ) -> DataFrame:
-    """The date dimension: one row per day from `start` to `end`. Weekdays count from Monday as 1."""
+    """The date dimension: one row per day from `start` to `end`."""
     epoch = datetime.date(1970, 1, 1)
     day_numbers = spark.range((start - epoch).days, (end - epoch).days + 1, numPartitions=1)
-    return day_numbers.selectExpr("date_from_unix_date(int(id)) AS date").selectExpr(
+    return with_day_attributes(day_numbers.selectExpr("date_from_unix_date(int(id)) AS date"))
+
+
+def with_day_attributes(days: DataFrame) -> DataFrame:
+    """Put the attributes of any ``date`` after it. Weekdays count from Monday as 1."""
+    return days.selectExpr(
         "date",
         "year(date) AS year",
         "month(date) AS month",
@@ -122,4 +148,5 @@ def calendar(
         "date_format(date, 'EEEE') AS weekday_name",
         "date_format(date, 'MMMM') AS month_name",
         "year(date) * 10000 + month(date) * 100 + day(date) AS date_id",
+        *(name for name in days.columns if name != "date"),
     )

@@ -2,8 +2,9 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType, StructField
 
 from stridelake.functions import events, performance
 from stridelake.functions.athletes import age_at_event
@@ -140,6 +141,24 @@ def preview(table: DataFrame, how_many: int, first_by: Sequence[str] = ()) -> Da
     return table.orderBy(*(F.asc_nulls_last(f"`{name}`") for name in order)).limit(how_many)
 
 
+def preview_cells(table: DataFrame, how_many: int) -> DataFrame:
+    """A `preview` with one row per value, so that tables of any shape can be shown together.
+
+    ``value_number`` holds the value of a numeric column, and ``value_text`` that of any other.
+    """
+
+    def cell(field: StructField) -> Column:
+        value, nothing = F.col(f"`{field.name}`"), F.lit(None)
+        text, number = (nothing, value) if isinstance(field.dataType, NumericType) else (value, nothing)
+        named = F.lit(field.name).alias("column_name")
+        return F.struct(named, text.cast("string").alias("value_text"), number.cast("double").alias("value_number"))
+
+    # The window has no partitions, but it sees only the rows that the limit has kept.
+    row_no = F.row_number().over(Window.orderBy(*(F.asc_nulls_last(f"`{name}`") for name in table.columns)))
+    numbered = preview(table, how_many).select(row_no.alias("row_no"), F.array(*map(cell, table.schema)).alias("cells"))
+    return numbered.select("row_no", F.inline("cells"))
+
+
 def age_distribution(raw: DataFrame) -> DataFrame:
     """Raw rows per age, youngest first. Unknown and implausible ages are shown, not hidden."""
     return value_counts(with_years(raw), age_at_event().alias("athlete_age")).orderBy(F.asc_nulls_first("athlete_age"))

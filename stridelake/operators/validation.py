@@ -22,6 +22,23 @@ def same_rows(left: DataFrame, right: DataFrame) -> bool:
     return left.dtypes == right.dtypes and left.exceptAll(right).union(right.exceptAll(left)).isEmpty()
 
 
+def count_differences(left: DataFrame, right: DataFrame) -> DataFrame:
+    """One row: ``left_rows``, ``right_rows``, ``only_left`` and ``only_right``. Nulls are equal and repeats count."""
+    sides = {"in_left": left.withColumn("one", F.lit(1)), "in_right": right.withColumn("one", F.lit(1))}
+    return side_by_side(sides, left.columns, "one").selectExpr(
+        "zeroifnull(sum(in_left)) AS left_rows",
+        "zeroifnull(sum(in_right)) AS right_rows",
+        "zeroifnull(sum(greatest(in_left - in_right, 0))) AS only_left",
+        "zeroifnull(sum(greatest(in_right - in_left, 0))) AS only_right",
+    )
+
+
+def control_totals(report: DataFrame) -> DataFrame:
+    """One row by which to recognise a report: its ``row_count``, and the ``control_total`` of all its counts."""
+    totals = (F.zeroifnull(F.sum(name)) for name, kind in report.dtypes if kind == "bigint")
+    return report.agg(F.count("*").alias("row_count"), sum(totals, F.lit(0).cast("bigint")).alias("control_total"))
+
+
 def check_table(
     name: str, table: DataFrame, key: str | None = None, required: Sequence[str] = (), host: str | None = None
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """Ready-made jobs. Each takes a session and a data folder (see `sources.inputs`) and returns a DataFrame.
 
-Jobs that store tables also take a `Store`. Without one they use a new store in the shared folder.
+Jobs that store tables also take a `Store`. Without one they use a new store in the shared folder. Checks, profiles
+and reports take the `Store` of a running warehouse, which they then read instead of the data folder (see `views`).
 """
 
 import importlib
@@ -17,6 +18,7 @@ JOB_MODULES = (
     "gold",
     "profiles",
     "quality",
+    "reports",
     "hosts",
     "races",
     "athletes",

@@ -4,40 +4,41 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.operators import careers, linking, marts, measures
 from stridelake.operators.segments import segment_athletes
-from stridelake.plans.views import silver_view, timed_view
+from stridelake.plans.views import countries_view, raw_view, silver_view, timed_view
 from stridelake.schema import RESULT_KEY
-from stridelake.sources.inputs import country_codes, race_results
+from stridelake.sources.store import Store
 from stridelake.warehouse.rebuild import Rebuild
 
 
-def derive_age_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def derive_age_category(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Give every result an age category, from the athlete's gender and age in the event's year."""
-    return measures.with_age_category(silver_view(spark, data_dir)).select(*RESULT_KEY, "age", "derived_category")
+    categorised = measures.with_age_category(silver_view(spark, data_dir, store))
+    return categorised.select(*RESULT_KEY, "age", "derived_category")
 
 
-def athlete_careers(spark: SparkSession, data_dir: str) -> DataFrame:
+def athlete_careers(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Summarise each athlete's results, years, distance, countries and longest run of seasons."""
-    return careers.careers(silver_view(spark, data_dir))
+    return careers.careers(silver_view(spark, data_dir, store))
 
 
-def event_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_retention(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Measure how many of an edition's athletes come back for the next one."""
-    return careers.retention(silver_view(spark, data_dir))
+    return careers.retention(silver_view(spark, data_dir, store))
 
 
-def athlete_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def athlete_segments(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Group the athletes into five segments by how often, how far and how fast they race."""
-    return segment_athletes(timed_view(spark, data_dir))
+    return segment_athletes(timed_view(spark, data_dir, store))
 
 
-def link_unidentified_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def link_unidentified_results(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Attach the results that lack an athlete id to the known athlete who most likely ran them."""
-    return linking.link_results(race_results(spark, data_dir))
+    return linking.link_results(raw_view(spark, data_dir, store))
 
 
-def top_countries_with_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_countries_with_links(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Count finishers per country and event as the mart does, including the results that linking identifies."""
-    layers = Rebuild(race_results(spark, data_dir))
+    layers = Rebuild(linking.with_club(raw_view(spark, data_dir, store)))
     star = layers.star()
-    linked = marts.Star(linking.apply_links(star.fact, linking.link_results(layers.raw)), star.events, star.athletes)
-    return marts.largest_first(marts.top_countries(marts.star_join(linked, country_codes(spark, data_dir))))
+    linked = marts.Star(linking.apply_links(star.fact, linking.link_silver(layers.silver)), star.events, star.athletes)
+    return marts.largest_first(marts.top_countries(marts.star_join(linked, countries_view(spark, data_dir, store))))

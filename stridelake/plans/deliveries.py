@@ -1,39 +1,46 @@
-"""Running the whole warehouse, and bringing it up to date when a delivery arrives.
+"""Running the whole warehouse, bringing it up to date when a delivery arrives, and correcting its history.
 
 ``race_results`` is the first delivery and ``late_results`` the second, whatever their timestamps say.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from stridelake.operators import mart_changes, marts
-from stridelake.operators.marts import Star
-from stridelake.operators.reshape import side_by_side
+from stridelake.operators import marts
+from stridelake.operators.joins import join_nulls_equal
+from stridelake.operators.model import ATHLETES, EVENTS, Dimension
+from stridelake.operators.profiling import top_values
+from stridelake.operators.reshape import side_by_side, stack
+from stridelake.operators.validation import count_differences
+from stridelake.schema import RESULT_KEY, SILVER_COLUMNS
 from stridelake.session import run_together
 from stridelake.sources import inputs
 from stridelake.sources.store import Store
-from stridelake.streaming.bronze import ingest_parquet
 from stridelake.streaming.silver import append_silver
-from stridelake.warehouse.incremental import MERGED_DIMENSIONS, RESULT_TABLES, Warehouse
+from stridelake.warehouse.incremental import DERIVED_TABLES, RESULT_TABLES, Warehouse
 from stridelake.warehouse.restore import restore_landing_folder, restore_lookup_file
 
 
 def warehouse_full_run(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Take the new landed CSV files through bronze and silver to the star and its marts, and count every table."""
     store = store or Store.fresh(spark)
-    restore_landing_folder(inputs.landing_lines(spark, data_dir), store.landing_folder)
+    _, countries_csv = run_together(
+        spark,
+        lambda: restore_landing_folder(inputs.landing_lines(spark, data_dir), store.landing_folder),
+        lambda: restore_lookup_file(inputs.country_codes(spark, data_dir)),
+    )
     warehouse = Warehouse(store)
-    warehouse.run(store.landing_folder, restore_lookup_file(inputs.country_codes(spark, data_dir)))
+    warehouse.run(store.landing_folder, countries_csv)
     return warehouse.row_counts()
 
 
 def incremental_refresh(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Carry both deliveries through all layers in turn, and count the tables after each."""
-    warehouse = Warehouse(store or Store.fresh(spark))
-    warehouse.load_countries(inputs.country_codes(spark, data_dir))
+    warehouse = _with_countries(spark, data_dir, store)
     counts = {}
     for moment, delivery in (("rows_before", "race_results"), ("rows_after", "late_results")):
-        _ingest(warehouse, data_dir, delivery)
-        warehouse.refresh()
+        _deliver(warehouse, data_dir, delivery)
         counts[moment] = warehouse.row_counts(RESULT_TABLES)
     return side_by_side(counts, ["table_name"], "row_count")
 
@@ -41,61 +48,109 @@ def incremental_refresh(spark: SparkSession, data_dir: str, store: Store | None
 def restart_after_stop(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Stop when the second delivery has only reached bronze, resume from the store, and return the fact table."""
     stopped = Warehouse(store or Store.fresh(spark))
-    _ingest(stopped, data_dir, "race_results")
+    stopped.ingest_table(data_dir, "race_results")
     stopped.refresh_silver()
     stopped.refresh_fact()
-    _ingest(stopped, data_dir, "late_results")
+    stopped.ingest_table(data_dir, "late_results")
 
     resumed = Warehouse(Store(spark, stopped.store.root, stopped.store.prefix))
     for delivery in ("race_results", "late_results"):
-        _ingest(resumed, data_dir, delivery)
+        resumed.ingest_table(data_dir, delivery)
     resumed.refresh_silver()
     resumed.refresh_fact()
-    return resumed.read("fct_results")
+    return resumed.table("fct_results").read()
 
 
 def dim_athlete_upsert(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Merge the second delivery into the stored athlete dimension, and say what became of each row."""
-    return _upsert(store or Store.fresh(spark), data_dir, "dim_athlete")
+    return _upsert(store or Store.fresh(spark), data_dir, "dim_athlete", ATHLETES)
 
 
 def dim_events_upsert(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Merge the second delivery into the stored event dimension, and say what became of each row."""
-    return _upsert(store or Store.fresh(spark), data_dir, "dim_events")
+    return _upsert(store or Store.fresh(spark), data_dir, "dim_events", EVENTS)
 
 
 def mart_top_countries_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the second delivery to the stored country mart, and list the totals that moved."""
-    store, countries = Store.fresh(spark), inputs.country_codes(spark, data_dir)
-    mart = store.snapshot("mart_top_countries")
-    before = _deliver_to_star(store, inputs.race_results(spark, data_dir), "first")
-    old_mart = mart.replace(marts.top_countries(marts.with_country_name(before.results(), countries)), "first")
-    delivered = _deliver_to_star(store, inputs.late_results(spark, data_dir), "second")
-    change = mart_changes.StarChange(before, delivered, watched=marts.TOP_COUNTRIES_KEY)
-    new_mart = mart.replace(change.updated_top_countries(old_mart, countries), "second")
-    return mart_changes.moved_totals(old_mart, new_mart)
+    warehouse, name = _with_countries(spark, data_dir, None), "mart_top_countries"
+    versions = []
+    for delivery in (inputs.race_results, inputs.late_results):
+        append_silver(warehouse.store, delivery(spark, data_dir), delivery.__name__)
+        warehouse.refresh_gold([name])
+        versions.append(warehouse.read(name))
+    return marts.moved_totals(*versions)
+
+
+def retract_delivery(
+    spark: SparkSession, data_dir: str, store: Store | None = None, source_file: str = ""
+) -> DataFrame:
+    """Load both deliveries, take one file back, and count the rows that this removes from and adds to each table.
+
+    Unless a file is named, it is the largest one of the first delivery.
+    """
+    warehouse = _with_countries(spark, data_dir, store)
+    for delivery in ("race_results", "late_results"):
+        warehouse.ingest_table(data_dir, delivery)
+    warehouse.refresh()
+
+    def tables() -> dict[str, DataFrame]:
+        stored = {name: warehouse.read(name) for name in DERIVED_TABLES}
+        return stored | {"silver_results": stored["silver_results"].select(*SILVER_COLUMNS)}
+
+    before = tables()
+    if source_file:
+        warehouse.retract(source_file)
+    elif largest := top_values(inputs.race_results(spark, data_dir), "source_file", 1).first():
+        warehouse.retract(largest.source_file)
+    differences = {name: count_differences(before[name], after) for name, after in tables().items()}
+    return stack(differences, "table_name").selectExpr(
+        "table_name",
+        "left_rows AS rows_before",
+        "only_left AS rows_removed",
+        "only_right AS rows_added",
+        "right_rows AS rows_after",
+    )
+
+
+def backfill_rule_change(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """Standardise the host codes of all history between the two deliveries, and count the effect per year."""
+    warehouse = _with_countries(spark, data_dir, store)
+    silver, mart = "silver_results", "mart_host_country_races"
+    _deliver(warehouse, data_dir, "race_results")
+    old_hosts = warehouse.read(silver).selectExpr(*RESULT_KEY, "host_country_code AS was")
+    old_mart = warehouse.read(mart)
 
+    warehouse.change_rules(replace(warehouse.rules, standard_hosts=True))
+    hosts = join_nulls_equal(warehouse.read(silver), old_hosts.hint("merge"), RESULT_KEY, "inner")
+    corrected_mart = warehouse.read(mart)
 
-def _ingest(warehouse: Warehouse, data_dir: str, delivery: str) -> None:
-    ingest_parquet(warehouse.store, inputs.table_path(data_dir, delivery), feed=delivery)
+    _deliver(warehouse, data_dir, "late_results")
+    counted = {
+        "silver_rows": warehouse.read(silver),
+        "corrected_rows": hosts.where("was IS DISTINCT FROM host_country_code"),
+        "host_rows_before": old_mart,
+        "host_rows_backfilled": corrected_mart,
+        "host_rows_final": warehouse.read(mart),
+    }
+    per_year = {name: rows.groupBy("year_of_event").count() for name, rows in counted.items()}
+    return side_by_side(per_year, ["year_of_event"], "count")
 
 
-def _upsert(store: Store, data_dir: str, name: str) -> DataFrame:
+def _with_countries(spark: SparkSession, data_dir: str, store: Store | None) -> Warehouse:
+    warehouse = Warehouse(store or Store.fresh(spark))
+    warehouse.load_countries(inputs.country_codes(spark, data_dir))
+    return warehouse
+
+
+def _deliver(warehouse: Warehouse, data_dir: str, delivery: str) -> None:
+    warehouse.ingest_table(data_dir, delivery)
+    warehouse.refresh()
+
+
+def _upsert(store: Store, data_dir: str, name: str, dimension: Dimension) -> DataFrame:
     warehouse = Warehouse(store)
     append_silver(store, inputs.race_results(store.spark, data_dir), "first")
     old = warehouse.refresh_dimension(name)
     append_silver(store, inputs.late_results(store.spark, data_dir), "second")
-    return MERGED_DIMENSIONS[name].changes(old, warehouse.refresh_dimension(name))
-
-
-def _deliver_to_star(store: Store, raw: DataFrame, label: str) -> Star:
-    """Take a delivery into silver and the dimensions. The star's facts are the keys of its new results."""
-    warehouse, silver = Warehouse(store), store.appended("silver_results")
-    earlier_loads = silver.last_number()
-    append_silver(store, raw, label)
-    events, athletes = run_together(
-        store.spark,
-        lambda: warehouse.refresh_dimension("dim_events"),
-        lambda: warehouse.refresh_dimension("dim_athlete"),
-    )
-    return Star(silver.read_after(earlier_loads).select("event_id", "athlete_id"), events, athletes)
+    return dimension.changes(old, warehouse.refresh_dimension(name))

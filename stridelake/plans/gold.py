@@ -23,7 +23,7 @@ def dim_events(spark: SparkSession, data_dir: str, store: Store | None = None) -
 def dim_athlete(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Rebuild the athlete dimension: one row per athlete, as of their latest season."""
     layers = Rebuild(race_results(spark, data_dir), store)
-    return ATHLETES.published(layers.publish("dim_athlete", ATHLETES.build(clean_results(layers.raw))))
+    return layers.publish("dim_athlete", ATHLETES.published(ATHLETES.build(clean_results(layers.raw))))
 
 
 def dim_races(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
@@ -41,7 +41,7 @@ def dim_athlete_history(spark: SparkSession, data_dir: str, store: Store | None
 def dim_country(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Load the country lookup from its CSV file into bronze, and publish it unchanged as a dimension."""
     warehouse = Warehouse(store or Store.fresh(spark))
-    warehouse.load_countries(read_csv(spark, restore_lookup_file(country_codes(spark, data_dir))))
+    warehouse.load_countries(read_csv(spark, restore_lookup_file(country_codes(spark, data_dir)), multi_line=True))
     return warehouse.read("dim_country")
 
 

@@ -5,56 +5,61 @@ from pyspark.sql import DataFrame, SparkSession
 from stridelake.operators import dashboard
 from stridelake.operators.marts import events_calendar, hosted_in
 from stridelake.operators.model import calendar
-from stridelake.plans.views import events_view, silver_view
+from stridelake.plans.views import events_view, silver_view, stored_layers
 from stridelake.schema import DEFAULT_HOST
-from stridelake.sources.inputs import race_results
-from stridelake.warehouse.rebuild import Rebuild
+from stridelake.sources.store import Store
 
 
-def host_events_per_year(spark: SparkSession, data_dir: str, host: str = DEFAULT_HOST, years: int = 10) -> DataFrame:
+def host_events_per_year(
+    spark: SparkSession, data_dir: str, store: Store | None = None, host: str = DEFAULT_HOST, years: int = 10
+) -> DataFrame:
     """Count the host's events in each of its latest years."""
-    return dashboard.events_per_year(events_view(spark, data_dir).where(hosted_in(host)), years)
+    return dashboard.events_per_year(events_view(spark, data_dir, store).where(hosted_in(host)), years)
 
 
-def new_events_since(spark: SparkSession, data_dir: str, host: str = DEFAULT_HOST, year: int = 2024) -> DataFrame:
+def new_events_since(
+    spark: SparkSession, data_dir: str, store: Store | None = None, host: str = DEFAULT_HOST, year: int = 2024
+) -> DataFrame:
     """List the host's events that were first held in or after a year."""
-    return dashboard.new_events_since(events_view(spark, data_dir).where(hosted_in(host)), year)
+    return dashboard.new_events_since(events_view(spark, data_dir, store).where(hosted_in(host)), year)
 
 
-def host_yearly_overview(spark: SparkSession, data_dir: str, host: str = DEFAULT_HOST) -> DataFrame:
+def host_yearly_overview(
+    spark: SparkSession, data_dir: str, store: Store | None = None, host: str = DEFAULT_HOST
+) -> DataFrame:
     """Give the host's yearly events, results, athletes, shares of women and visitors, and mean age."""
-    return dashboard.yearly_overview(_host_results(spark, data_dir, host), host)
+    return dashboard.yearly_overview(stored_layers(spark, data_dir, store).host_results(host), host)
 
 
-def host_top_events(spark: SparkSession, data_dir: str, host: str = DEFAULT_HOST, how_many: int = 10) -> DataFrame:
+def host_top_events(
+    spark: SparkSession, data_dir: str, store: Store | None = None, host: str = DEFAULT_HOST, how_many: int = 10
+) -> DataFrame:
     """Rank the host's largest events over all their editions."""
-    return dashboard.top_events(_host_results(spark, data_dir, host), how_many)
+    return dashboard.top_events(stored_layers(spark, data_dir, store).host_results(host), how_many)
 
 
-def host_age_gender_mix(spark: SparkSession, data_dir: str, host: str = DEFAULT_HOST) -> DataFrame:
+def host_age_gender_mix(
+    spark: SparkSession, data_dir: str, store: Store | None = None, host: str = DEFAULT_HOST
+) -> DataFrame:
     """Break the host's results down by race unit, age band and gender, with subtotals."""
-    return dashboard.age_gender_mix(_host_results(spark, data_dir, host))
+    return dashboard.age_gender_mix(stored_layers(spark, data_dir, store).host_results(host))
 
 
-def country_travel_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+def country_travel_flows(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Show where each host's finishers come from."""
-    return dashboard.travel_flows(silver_view(spark, data_dir))
+    return dashboard.travel_flows(silver_view(spark, data_dir, store))
 
 
-def calendar_seasonality(spark: SparkSession, data_dir: str) -> DataFrame:
+def calendar_seasonality(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Show in which months and on which weekdays each host's events start."""
-    return dashboard.seasonality(events_calendar(events_view(spark, data_dir), calendar(spark)))
+    return dashboard.seasonality(events_calendar(events_view(spark, data_dir, store), calendar(spark)))
 
 
-def race_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def race_days(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Count the events and results that started on each day, with all attributes of the date dimension."""
-    return dashboard.race_days(silver_view(spark, data_dir), calendar(spark))
+    return dashboard.race_days(silver_view(spark, data_dir, store))
 
 
-def approx_athletes_per_host(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_athletes_per_host(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Estimate how many different athletes raced per host and year, per host, and overall."""
-    return dashboard.estimate_athletes(silver_view(spark, data_dir))
-
-
-def _host_results(spark: SparkSession, data_dir: str, host: str) -> DataFrame:
-    return Rebuild(race_results(spark, data_dir)).star().results(hosted_in(host))
+    return dashboard.estimate_athletes(silver_view(spark, data_dir, store))

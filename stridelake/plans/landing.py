@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from stridelake.operators import csv_lines
 from stridelake.schema import SOURCE_COLUMNS
-from stridelake.sources import inputs
+from stridelake.sources import inputs, landing
 from stridelake.sources.store import Store
-from stridelake.sources.workspace import materialize
+from stridelake.sources.workspace import materialize, new_work_folder
 from stridelake.streaming.bronze import ingest_csv
 from stridelake.warehouse.restore import restore_landing_folder
 
@@ -46,3 +46,12 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer the type of every column of every file from all its values."""
     lines = inputs.landing_lines(spark, data_dir)
     return csv_lines.infer_types(lines, materialize(csv_lines.find_headers(lines)))
+
+
+def landed_files_profile(spark: SparkSession, data_dir: str, folder: str = "") -> DataFrame:
+    """Profile every column of the CSV files in a folder without loading them; by default, of the archived files."""
+    if not folder:
+        folder = new_work_folder(spark, "landing")
+        restore_landing_folder(inputs.landing_lines(spark, data_dir), folder)
+    lines = landing.read_lines(spark, folder)
+    return csv_lines.profile_files(lines, materialize(landing.with_file_name(csv_lines.find_headers(lines), folder)))

@@ -3,72 +3,77 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.operators import profiling
-from stridelake.plans.views import silver_view
+from stridelake.plans.views import raw_view, silver_view
 from stridelake.schema import SOURCE_COLUMNS
-from stridelake.sources.inputs import late_results, race_results
+from stridelake.sources.inputs import late_results
+from stridelake.sources.store import Store
 
 
-def raw_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_profile_report(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Count the rows, nulls and distinct values of every source column."""
-    return profiling.column_profile(race_results(spark, data_dir), SOURCE_COLUMNS)
+    return profiling.column_profile(raw_view(spark, data_dir, store), SOURCE_COLUMNS)
 
 
-def silver_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_profile_report(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Give the type, rows and nulls of every silver column, which shows how much text could not be parsed."""
-    return profiling.column_types(silver_view(spark, data_dir))
+    return profiling.column_types(silver_view(spark, data_dir, store))
 
 
-def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def delivery_drift(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Compare the late delivery with the loaded results column by column, to spot a changed feed before loading it."""
-    return profiling.compare_delivery(race_results(spark, data_dir), late_results(spark, data_dir), SOURCE_COLUMNS)
+    return profiling.compare_delivery(raw_view(spark, data_dir, store), late_results(spark, data_dir), SOURCE_COLUMNS)
 
 
-def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_column_cardinality(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Estimate the distinct values of every source column, where counting them would cost too much."""
-    return profiling.estimate_cardinality(race_results(spark, data_dir), SOURCE_COLUMNS)
+    return profiling.estimate_cardinality(raw_view(spark, data_dir, store), SOURCE_COLUMNS)
 
 
-def profile_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_describe(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Summarise every source column, as text and as far as it holds numbers."""
-    return profiling.describe_text(race_results(spark, data_dir), SOURCE_COLUMNS)
+    return profiling.describe_text(raw_view(spark, data_dir, store), SOURCE_COLUMNS)
 
 
-def age_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+def age_distribution(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Count the results per athlete age."""
-    return profiling.age_distribution(race_results(spark, data_dir))
+    return profiling.age_distribution(raw_view(spark, data_dir, store))
 
 
-def age_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def age_summary(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Give the count, mean, spread and extremes of athlete age."""
-    return profiling.age_summary(race_results(spark, data_dir))
+    return profiling.age_summary(raw_view(spark, data_dir, store))
 
 
-def unit_type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def unit_type_counts(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Count the results per race unit."""
-    return profiling.unit_type_counts(race_results(spark, data_dir))
+    return profiling.unit_type_counts(raw_view(spark, data_dir, store))
 
 
-def top_athlete_countries(spark: SparkSession, data_dir: str, how_many: int = 10) -> DataFrame:
+def top_athlete_countries(
+    spark: SparkSession, data_dir: str, store: Store | None = None, how_many: int = 10
+) -> DataFrame:
     """Find the most frequent country values, exactly as written."""
-    return profiling.top_values(race_results(spark, data_dir), "athlete_country", how_many)
+    return profiling.top_values(raw_view(spark, data_dir, store), "athlete_country", how_many)
 
 
-def distinct_performances(spark: SparkSession, data_dir: str, how_many: int = 100) -> DataFrame:
+def distinct_performances(
+    spark: SparkSession, data_dir: str, store: Store | None = None, how_many: int = 100
+) -> DataFrame:
     """List the first distinct performance values in text order, for a look at how they are written."""
-    return profiling.domain(race_results(spark, data_dir), "athlete_performance", nulls_last=True).limit(how_many)
+    return profiling.domain(raw_view(spark, data_dir, store), "athlete_performance", nulls_last=True).limit(how_many)
 
 
-def distance_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+def distance_domain(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """List every distinct distance label."""
-    return profiling.domain(race_results(spark, data_dir), "event_distance_length")
+    return profiling.domain(raw_view(spark, data_dir, store), "event_distance_length")
 
 
-def performance_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+def performance_formats(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Find every way performances are written for each race unit."""
-    return profiling.performance_formats(race_results(spark, data_dir))
+    return profiling.performance_formats(raw_view(spark, data_dir, store))
 
 
-def table_preview(spark: SparkSession, data_dir: str, how_many: int = 10) -> DataFrame:
+def table_preview(spark: SparkSession, data_dir: str, store: Store | None = None, how_many: int = 10) -> DataFrame:
     """Show the rows that were loaded first."""
-    first_rows = profiling.preview(race_results(spark, data_dir), how_many, ["ingestion_timestamp"])
+    first_rows = profiling.preview(raw_view(spark, data_dir, store), how_many, ["ingestion_timestamp"])
     return first_rows.drop("ingestion_timestamp")

@@ -4,27 +4,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridelake.operators import audits, cleaning, lineage, marts, validation
-from stridelake.operators.model import calendar, with_result_id
+from stridelake.operators.model import with_result_id
 from stridelake.operators.reshape import stack
-from stridelake.plans.views import events_view, silver_view
+from stridelake.plans.views import countries_view, events_view, fact_view, raw_view, silver_view, stored_layers
 from stridelake.schema import DEFAULT_HOST
-from stridelake.sources.inputs import country_codes, late_results, race_results
+from stridelake.sources.inputs import late_results, race_results
 from stridelake.sources.store import Store
+from stridelake.warehouse.layers import StoredLayers
 from stridelake.warehouse.rebuild import Rebuild
 
 
 def warehouse_validation_report(
     spark: SparkSession, data_dir: str, store: Store | None = None, host: str = DEFAULT_HOST
 ) -> DataFrame:
-    """Store the layers, then count their rows, repeated keys, nulls in key columns and rows of the host."""
-    layers = Rebuild(race_results(spark, data_dir), store)
-    return validation.warehouse_report(layers.raw, layers.silver, layers.star(store_fact=True), host, "race_results")
+    """Count the stored layers' rows, repeated keys, nulls in key columns and rows of the host."""
+    layers, raw_name = stored_layers(spark, data_dir, store), "raw_results" if store else "race_results"
+    return validation.warehouse_report(layers.raw, layers.silver, layers.stored_star(), host, raw_name)
 
 
 def star_integrity_report(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Check each foreign key of the stored star for rows that find no partner, or more than one."""
-    star = Rebuild(race_results(spark, data_dir), store).star(store_fact=True)
-    return validation.integrity_report(star, country_codes(spark, data_dir), calendar(spark))
+    layers = stored_layers(spark, data_dir, store)
+    return validation.integrity_report(layers.stored_star(), layers.countries, layers.calendar)
 
 
 def duplicate_result_keys(
@@ -34,23 +35,25 @@ def duplicate_result_keys(
 
     Only the first stage should have any.
     """
-    layers = Rebuild(race_results(spark, data_dir), store)
+    layers = stored_layers(spark, data_dir, store)
     valid = cleaning.with_result_key(cleaning.valid_results(layers.raw))
     stages = {"valid": with_result_id(valid), "silver": with_result_id(layers.silver), "fact": layers.fact}
     repeats = {name: validation.repeated_keys(rows, ["result_id"], how_many) for name, rows in stages.items()}
     return stack(repeats, "stage")
 
 
-def repeat_participants(spark: SparkSession, data_dir: str, how_many: int = 10) -> DataFrame:
+def repeat_participants(
+    spark: SparkSession, data_dir: str, store: Store | None = None, how_many: int = 10
+) -> DataFrame:
     """Find the athletes with the most results in one event and year."""
-    return validation.repeated_keys(silver_view(spark, data_dir), ["event_id", "athlete_id"], how_many)
+    return validation.repeated_keys(fact_view(spark, data_dir, store), ["event_id", "athlete_id"], how_many)
 
 
 def reconcile_events_per_year(
     spark: SparkSession, data_dir: str, store: Store | None = None, years: int = 10
 ) -> DataFrame:
     """Check that stored silver and the stored event dimension hold equally many events in the latest years."""
-    layers = Rebuild(race_results(spark, data_dir), store)
+    layers = stored_layers(spark, data_dir, store)
     return validation.reconcile_events_per_year(layers.silver, layers.events, years)
 
 
@@ -58,20 +61,22 @@ def reconcile_host_events(
     spark: SparkSession, data_dir: str, store: Store | None = None, host: str = DEFAULT_HOST
 ) -> DataFrame:
     """Count the host's event names in stored silver, in the event dimension and in the host mart."""
-    layers = Rebuild(race_results(spark, data_dir), store)
-    mart = marts.host_country_races(layers.star(), country_codes(spark, data_dir), host)
+    layers = stored_layers(spark, data_dir, store)
     tables = {
         "silver_results": layers.silver,
         "dim_events": layers.events,
-        "mart_host_country_races": layers.publish("mart_host_country_races", mart),
+        "mart_host_country_races": layers.host_mart(host),
     }
     return validation.reconcile(tables, F.count_distinct("event_name").alias("event_names"), marts.hosted_in(host))
 
 
 def trace_late_events(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
-    """Follow each event of the late delivery through bronze, silver and the dimension."""
-    late = late_results(spark, data_dir)
-    layers = Rebuild(lineage.in_deliveries(race_results(spark, data_dir), late), store)
+    """Follow each event of the late delivery, or of a store's latest one, through bronze, silver and the dimension."""
+    if store:
+        bronze = store.appended("raw_results")
+        layers, late = StoredLayers(store), bronze.read_after(bronze.last_number() - 1)
+    else:
+        layers, late = Rebuild(_both_deliveries(spark, data_dir)), late_results(spark, data_dir)
     return lineage.trace_events(
         {
             "late_rows": cleaning.with_event_name(late),
@@ -82,47 +87,50 @@ def trace_late_events(spark: SparkSession, data_dir: str, store: Store | None =
     )
 
 
-def ignored_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+def ignored_corrections(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """List the fields that were edited when a result was sent again, and that silver therefore lacks."""
-    deliveries = lineage.in_deliveries(race_results(spark, data_dir), late_results(spark, data_dir))
-    return lineage.ignored_corrections(deliveries)
+    return lineage.ignored_corrections(raw_view(spark, data_dir, store) if store else _both_deliveries(spark, data_dir))
 
 
-def event_editions(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_editions(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """List each event's editions by year, with the number of keys that each edition has."""
-    return validation.event_editions(events_view(spark, data_dir))
+    return validation.event_editions(events_view(spark, data_dir, store))
 
 
-def mile_conversion_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def mile_conversion_audit(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """List the mile events with their length in miles and in kilometres."""
-    return validation.mile_conversions(events_view(spark, data_dir))
+    return validation.mile_conversions(events_view(spark, data_dir, store))
 
 
-def cross_period_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_period_dates(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Read date ranges across months and years, and show where silver's dates differ."""
-    return audits.misread_dates(race_results(spark, data_dir))
+    return audits.misread_dates(raw_view(spark, data_dir, store))
 
 
-def event_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_key_conflicts(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Find the event keys that merge different races, of which the dimension shows only one."""
-    return audits.event_conflicts(silver_view(spark, data_dir))
+    return audits.event_conflicts(silver_view(spark, data_dir, store))
 
 
-def athlete_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def athlete_attribute_conflicts(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Find the athletes whose results disagree on birth year, gender or country."""
-    return audits.athlete_conflicts(silver_view(spark, data_dir))
+    return audits.athlete_conflicts(silver_view(spark, data_dir, store))
 
 
-def reconcile_finisher_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_finisher_counts(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Compare each race's declared number of finishers with the results in silver."""
-    return audits.finisher_counts(silver_view(spark, data_dir))
+    return audits.finisher_counts(silver_view(spark, data_dir, store))
 
 
-def unmatched_country_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+def unmatched_country_codes(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Find the codes that the lookup lacks or repeats, which leave marts without names or multiply rows."""
-    return audits.unmatched_countries(silver_view(spark, data_dir), country_codes(spark, data_dir))
+    return audits.unmatched_countries(silver_view(spark, data_dir, store), countries_view(spark, data_dir, store))
 
 
-def reported_speed_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def reported_speed_audit(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Check each event's reported average speeds against distance and time."""
-    return audits.reported_speeds(silver_view(spark, data_dir))
+    return audits.reported_speeds(silver_view(spark, data_dir, store))
+
+
+def _both_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lineage.in_deliveries(race_results(spark, data_dir), late_results(spark, data_dir))

@@ -5,53 +5,55 @@ from pyspark.sql import DataFrame, SparkSession
 from stridelake.operators import forecast, measures, standings
 from stridelake.operators.course_difficulty import rate_courses
 from stridelake.operators.name_families import name_families
-from stridelake.plans.views import silver_view, timed_view
+from stridelake.plans.views import raw_view, silver_view, timed_view
 from stridelake.schema import RESULT_KEY
-from stridelake.sources.inputs import race_results
+from stridelake.sources.store import Store
 
 
-def parse_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_performance(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Turn every result's performance into finish seconds and speed, or into distance covered."""
-    measured = measures.measured_results(race_results(spark, data_dir))
+    measured = measures.measured_results(raw_view(spark, data_dir, store))
     return measured.select(*RESULT_KEY, "finish_seconds", "speed_kmh", "covered_km")
 
 
-def derive_average_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+def derive_average_speed(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Compute every result's average speed from its distance and time, to two decimals."""
-    speeds = measures.with_derived_speed(silver_view(spark, data_dir))
+    speeds = measures.with_derived_speed(silver_view(spark, data_dir, store))
     return speeds.select(*RESULT_KEY, "event_distance_km", "derived_speed")
 
 
-def race_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
+def race_rankings(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Place every finisher within their race, overall and by gender."""
-    return standings.rank_finishers(measures.measured_results(race_results(spark, data_dir)))
+    return standings.rank_finishers(measures.measured_results(raw_view(spark, data_dir, store)))
 
 
-def performance_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def performance_outliers(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Flag the finish times that are implausibly far from the rest of their race."""
-    return standings.time_outliers(timed_view(spark, data_dir))
+    return standings.time_outliers(timed_view(spark, data_dir, store))
 
 
-def course_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def course_records(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Trace how the record of each event, distance and gender improved over the years."""
-    return standings.record_progression(timed_view(spark, data_dir))
+    return standings.record_progression(timed_view(spark, data_dir, store))
 
 
-def approx_finish_time_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_finish_time_percentiles(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Estimate fast, typical and slow finish times for each distance and gender."""
-    return standings.estimate_percentiles(timed_view(spark, data_dir))
+    return standings.estimate_percentiles(timed_view(spark, data_dir, store))
 
 
-def course_difficulty(spark: SparkSession, data_dir: str) -> DataFrame:
+def course_difficulty(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Rate how fast each course is after allowing for the strength of those who ran it."""
-    return rate_courses(timed_view(spark, data_dir))
+    return rate_courses(timed_view(spark, data_dir, store))
 
 
-def finish_time_model(spark: SparkSession, data_dir: str, first_predicted_year: int = 2024) -> DataFrame:
+def finish_time_model(
+    spark: SparkSession, data_dir: str, store: Store | None = None, first_predicted_year: int = 2024
+) -> DataFrame:
     """Learn finish times from earlier seasons, and predict them for the recent races."""
-    return forecast.backtest(timed_view(spark, data_dir), first_predicted_year)
+    return forecast.backtest(timed_view(spark, data_dir, store), first_predicted_year)
 
 
-def event_name_families(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_name_families(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Group the spellings of each event's name, so that its editions can be reported together."""
-    return name_families(silver_view(spark, data_dir))
+    return name_families(silver_view(spark, data_dir, store))

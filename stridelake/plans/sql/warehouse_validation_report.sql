@@ -12,7 +12,7 @@ WITH key_columns AS (
     FROM key_columns
     GROUP BY 1
 )
-SELECT 'row_count' AS check_name, 'race_results' AS subject, count(*) AS observed FROM race_results
+SELECT 'row_count' AS check_name, 'race_results' AS subject, count(*) AS observed FROM {{arrivals}}
 UNION ALL SELECT 'row_count', 'silver_results', count(*) FROM {{silver_results}}
 UNION ALL SELECT 'row_count', 'fct_results', count(*) FROM {{fct_results}}
 UNION ALL SELECT 'row_count', 'dim_events', count(*) FROM {{dim_events}}

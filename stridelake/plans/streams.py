@@ -12,15 +12,15 @@ def stream_silver_results(spark: SparkSession, data_dir: str, store: Store | Non
     """Keep the silver table current, and return it."""
     store = store or Store.fresh(spark)
     stream_silver(store, _bronze_stream(spark, data_dir))
-    return store.appended("silver_results").read()
+    return store.bucketed("silver_results").read()
 
 
 def fct_results(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Keep silver current, stream it into the fact table, and return that."""
     store = store or Store.fresh(spark)
     stream_silver(store, _bronze_stream(spark, data_dir))
-    stream_fact(store, store.appended("silver_results").stream())
-    return store.appended("fct_results").read()
+    stream_fact(store)
+    return store.bucketed("fct_results").read()
 
 
 def stream_dedup(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:

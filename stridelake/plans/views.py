@@ -1,23 +1,53 @@
-"""Layers as unstored views of the raw results, for jobs that read them only once."""
+"""Where jobs that only read get their rows.
+
+With a store, that is the running warehouse in it, and the data folder is not used. Without one, the rows are
+derived from the data folder's raw results, and stored only if a job reads them more than once.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stridelake.operators.cleaning import clean_results
 from stridelake.operators.measures import with_finish_time
-from stridelake.operators.model import events_of
-from stridelake.sources.inputs import race_results
+from stridelake.operators.model import events_of, fact_rows
+from stridelake.sources.inputs import country_codes, race_results
+from stridelake.sources.store import Store
+from stridelake.warehouse.corrections import without_retracted
+from stridelake.warehouse.layers import Layers, StoredLayers
+from stridelake.warehouse.rebuild import Rebuild
+
+
+def stored_layers(spark: SparkSession, data_dir: str, store: Store | None = None) -> Layers:
+    """All layers, as stored tables."""
+    if store:
+        return StoredLayers(store)
+    return Rebuild(race_results(spark, data_dir), read_countries=lambda: country_codes(spark, data_dir))
+
+
+def raw_view(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """The raw results, without those of retracted files."""
+    return without_retracted(store, StoredLayers(store).raw) if store else race_results(spark, data_dir)
 
 
-def silver_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def silver_view(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """The rows of silver. Columns that a job does not read are never parsed."""
-    return clean_results(race_results(spark, data_dir))
+    return StoredLayers(store).silver if store else clean_results(race_results(spark, data_dir))
 
 
-def timed_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def timed_view(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """The rows of silver with their finish time and speed."""
-    return with_finish_time(silver_view(spark, data_dir))
+    return with_finish_time(silver_view(spark, data_dir, store))
 
 
-def events_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_view(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """The rows of the fact table."""
+    return StoredLayers(store).fact if store else fact_rows(silver_view(spark, data_dir))
+
+
+def events_view(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """The rows of the event dimension."""
-    return events_of(race_results(spark, data_dir))
+    return StoredLayers(store).events if store else events_of(race_results(spark, data_dir))
+
+
+def countries_view(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
+    """The rows of the country lookup."""
+    return StoredLayers(store).countries if store else country_codes(spark, data_dir)

@@ -23,6 +23,12 @@ LOAD_COLUMNS = ("rescued_line", "expected_fields", "source_file", "source_path",
 # Numbers the loads of a bronze table from 1. It travels with a result into silver and the fact table.
 DELIVERY = "delivery"
 
+# The partition columns of a running warehouse's silver and gold tables.
+WRITE, BUCKET = "storage_write", "storage_bucket"
+
+# A stored athlete has the buckets of their results, and the write of silver that last changed their attributes.
+EVENT_BUCKETS, CHANGED_IN = "event_buckets", "changed_in"
+
 SILVER_COLUMNS = (
     "year_of_event",
     "event_name",

@@ -1,11 +1,13 @@
 """Making stored tables available to SQL."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from stridelake.schema import BUCKET, WRITE
+
 _FOLDER_PROPERTY = "stridelake.folder"
 
 
@@ -18,6 +20,7 @@ class CatalogEntry:
     name: str
     comment: str
     properties: Mapping[str, str]
+    working_columns: Collection[str] = ()
 
     @property
     def full_name(self) -> str:
@@ -31,25 +34,67 @@ class CatalogEntry:
 
     def point_at(self, spark: SparkSession, location: str, schema: StructType) -> None:
         """Create or update the entry, and its namespace if that is missing. Another's entry is left alone."""
-        if spark.catalog.tableExists(self.full_name):
-            self._require_own(spark)
-            if spark.table(self.full_name).schema == schema:
-                spark.sql(f"ALTER TABLE {self.full_name} SET LOCATION {_literal(location)}")
-                spark.catalog.refreshTable(self.full_name)
-                return
-            spark.sql(f"DROP TABLE {self.full_name}")
-        properties = {**self.properties, _FOLDER_PROPERTY: self.folder}
-        listed = ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in properties.items())
+        if self._keeps(spark, self.full_name, schema):
+            spark.sql(f"ALTER TABLE {self.full_name} SET LOCATION {_literal(location)}")
+            spark.catalog.refreshTable(self.full_name)
+        else:
+            self._create(spark, self.full_name, schema, "OPTIONS (recursiveFileLookup true)", location)
+
+    def point_at_partitions(
+        self, spark: SparkSession, folders: Mapping[tuple[int, int], str], schema: StructType
+    ) -> None:
+        """The same for a table partitioned by write and bucket, of which only the changed partitions are touched.
+
+        That table is ``<name>_stored``. The name itself is a view of it without the working columns.
+        """
+        table = f"{self.full_name}_stored"
+        served = ", ".join(f"`{name}`" for name in schema.names if name not in self.working_columns)
+        partitioned = StructType(list(schema)).add(WRITE, "integer").add(BUCKET, "integer")
+        has_view, is_kept = self._is_own(spark, self.full_name), self._keeps(spark, table, partitioned)
+        known = set()
+        if is_kept:
+            listed = spark.sql(f"SHOW PARTITIONS {table}").collect()
+            known = {tuple(int(part.partition("=")[2]) for part in row.partition.split("/")) for row in listed}
+        else:
+            self._create(spark, table, partitioned, f"PARTITIONED BY ({WRITE}, {BUCKET})", self.folder)
+        if replaced := known - folders.keys():
+            spark.sql(f"ALTER TABLE {table} DROP {', '.join(map(_partition, replaced))}")
+        if new := [f"{_partition(key)} LOCATION {_literal(folders[key])}" for key in folders.keys() - known]:
+            spark.sql(f"ALTER TABLE {table} ADD {' '.join(new)}")
+        if not (has_view and is_kept):
+            spark.sql(f"CREATE OR REPLACE VIEW {self.full_name} {self._description()} AS SELECT {served} FROM {table}")
+
+    def _keeps(self, spark: SparkSession, table: str, schema: StructType) -> bool:
+        """Whether the table is there with this schema. The entry of one with another schema is dropped."""
+        if not self._is_own(spark, table):
+            return False
+        if spark.table(table).schema == schema:
+            return True
+        spark.sql(f"DROP TABLE {table}")
+        return False
+
+    def _is_own(self, spark: SparkSession, table: str) -> bool:
+        if not spark.catalog.tableExists(table):
+            return False
+        if spark.sql(f"SHOW TBLPROPERTIES {table} ({_literal(_FOLDER_PROPERTY)})").first().value != self.folder:
+            raise ValueError(f"{table} is not the table in {self.folder}; choose another namespace prefix")
+        return True
+
+    def _create(self, spark: SparkSession, table: str, schema: StructType, layout: str, location: str) -> None:
         spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {self.namespace} LOCATION {_literal(self.namespace_folder)}")
         spark.sql(
-            f"CREATE TABLE {self.full_name} ({schema.toDDL()}) USING parquet OPTIONS (recursiveFileLookup true) "
-            f"LOCATION {_literal(location)} COMMENT {_literal(self.comment)} TBLPROPERTIES ({listed})"
+            f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet {layout} "
+            f"LOCATION {_literal(location)} {self._description()}"
         )
 
-    def _require_own(self, spark: SparkSession) -> None:
-        owner = spark.sql(f"SHOW TBLPROPERTIES {self.full_name} ({_literal(_FOLDER_PROPERTY)})").first().value
-        if owner != self.folder:
-            raise ValueError(f"{self.full_name} is not the table in {self.folder}; choose another namespace prefix")
+    def _description(self) -> str:
+        properties = {**self.properties, _FOLDER_PROPERTY: self.folder}
+        listed = ", ".join(f"{_literal(key)} = {_literal(value)}" for key, value in properties.items())
+        return f"COMMENT {_literal(self.comment)} TBLPROPERTIES ({listed})"
+
+
+def _partition(key: tuple[int, int]) -> str:
+    return f"PARTITION ({WRITE} = {key[0]}, {BUCKET} = {key[1]})"
 
 
 def _literal(text: str) -> str:

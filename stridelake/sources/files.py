@@ -28,6 +28,26 @@ def move_into_place(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"Could not rename {source} to {target}")
 
 
+def hidden_paths(spark: SparkSession, folder: str) -> list[str]:
+    """The files and folders at any depth that Spark skips, because their names start with ``_`` or ``.``."""
+    file_system, _ = _resolve(spark, folder)
+
+    def matching(pattern: str) -> list:
+        return file_system.globStatus(_resolve(spark, pattern)[1]) or []
+
+    hidden, level = [], folder
+    while len(matching(level)):
+        hidden += [entry.getPath().toString() for entry in matching(f"{level}/[_.]*")]
+        level += "/[!_.]*"
+    return sorted(hidden)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder unless it exists."""
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> None:
     """Create a new folder that is removed when the Spark application ends."""
     file_system, location = _resolve(spark, path)

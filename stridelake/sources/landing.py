@@ -4,10 +4,19 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridelake.functions.text import capture
+from stridelake.operators.joins import join_lookup
+from stridelake.sources import files
 from stridelake.sources.inputs import file_stream
 
-# A large file may land in parts, each starting with the header, in a folder ``parts_of=x<name in hex>``.
+# A restored file lies in parts, each starting with the header, in a folder ``parts_of=x<SHA-256 of its name>``.
+# The names themselves, which can be of any length, are in Parquet tables in `PART_NAMES`.
 PARTS_FOLDER = "parts_of"
+PART_NAMES = "_part_names"
+UNFINISHED_RESTORE = "_restored-"
+
+_LINE_COLUMNS = (
+    "_metadata.file_path AS source_path", "_metadata.file_block_start AS block_start", "value AS line_text"
+)
 
 # Inner quotes are doubled and values are never trimmed.
 _CSV_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
@@ -22,9 +31,12 @@ def line_stream(spark: SparkSession, folder: str, max_files_per_batch: int | Non
     reader = file_stream(spark)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return reader.text(folder).selectExpr(
-        "_metadata.file_path AS source_path", "_metadata.file_block_start AS block_start", "value AS line_text"
-    )
+    return reader.text(folder).selectExpr(*_LINE_COLUMNS)
+
+
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The files in a folder as a table of lines for `operators.csv_lines`. Large files are read by many tasks."""
+    return number_lines(spark.read.option("recursiveFileLookup", True).text(folder).selectExpr(*_LINE_COLUMNS))
 
 
 def number_lines(batch: DataFrame) -> DataFrame:
@@ -36,29 +48,46 @@ def number_lines(batch: DataFrame) -> DataFrame:
     return batch.select("source_path", line_no.alias("line_no"), "line_text")
 
 
-def file_name(path: Column) -> Column:
-    """The name of the landed file that a path is, or is a part of."""
-    parted_file = F.unhex(capture(path, rf"/{PARTS_FOLDER}=x([0-9A-F]*)/")).cast("string")
+def with_file_name(paths: DataFrame, folder: str) -> DataFrame:
+    """Set ``source_file`` to the name of the landed file that each ``source_path`` is, or is a part of."""
+    spark, path = paths.sparkSession, F.col("source_path")
     # Paths are URIs, in which "+" stands for itself and not for a space.
     own_name = F.url_decode(F.replace(F.substring_index(path, "/", -1), F.lit("+"), F.lit("%2B")))
-    return F.coalesce(parted_file, own_name)
+    tables = [f"{folder}/{PART_NAMES}/{name}" for name in files.child_names(spark, f"{folder}/{PART_NAMES}")]
+    if not tables:
+        return paths.withColumn("source_file", own_name)
+    names = spark.read.schema("whole_file string").parquet(*tables).distinct()
+    parts = paths.withColumn(PARTS_FOLDER, capture(path, rf"/{PARTS_FOLDER}=(x[0-9a-f]+)/"))
+    named = join_lookup(parts, names.withColumn(PARTS_FOLDER, parts_folder_value(F.col("whole_file"))), [PARTS_FOLDER])
+    return named.withColumn("source_file", F.coalesce("whole_file", own_name)).drop(PARTS_FOLDER, "whole_file")
 
 
 def file_names(spark: SparkSession, folder: str) -> DataFrame:
     """The ``source_file`` names in a landing folder. No content is read."""
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    return listing.select(file_name(F.col("_metadata.file_path")).alias("source_file")).distinct()
+    paths = listing.selectExpr("_metadata.file_path AS source_path")
+    return with_file_name(paths, folder).select("source_file").distinct()
+
+
+def skipped_files(spark: SparkSession, folder: str) -> list[str]:
+    """What no load will take from a landing folder: by Spark's rule, a name that starts with ``_`` or ``.``."""
+    markers = ("_SUCCESS", PART_NAMES, UNFINISHED_RESTORE)
+    hidden = files.hidden_paths(spark, folder)
+    return [path for path in hidden if not (path.rpartition("/")[2].startswith(markers) or path.endswith(".crc"))]
 
 
 def parts_folder_value(name: Column) -> Column:
-    """The `PARTS_FOLDER` value for a file name. Hex is safe on every file system and in every locale."""
-    return F.concat(F.lit("x"), F.hex(name))
+    """The `PARTS_FOLDER` value for a file name. It is short and safe on every file system, whatever the name."""
+    return F.concat(F.lit("x"), F.sha2(name, 256))
+
 
+def read_csv(spark: SparkSession, path: str, infer_types: bool = False, multi_line: bool = False) -> DataFrame:
+    """Read CSV files that share one header, as text or with inferred types.
 
-def read_csv(spark: SparkSession, path: str, infer_types: bool = False) -> DataFrame:
-    """Read CSV files that share one header, as text or with inferred types. Quoted values may span lines."""
-    options = {"multiLine": True, "enforceSchema": False, "inferSchema": infer_types, "nullValue": _UNUSED_NULL_TEXT}
-    return spark.read.options(**_CSV_DIALECT, **options).csv(path)
+    A large file is read by many tasks, unless `multi_line` lets quoted values span lines.
+    """
+    options = {"multiLine": multi_line, "inferSchema": infer_types, "nullValue": _UNUSED_NULL_TEXT}
+    return spark.read.options(**_CSV_DIALECT, **options, enforceSchema=False).csv(path)
 
 
 def write_csv(table: DataFrame, path: str) -> None:

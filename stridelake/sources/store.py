@@ -6,17 +6,20 @@ from typing import NamedTuple, TypeVar
 
 from pyspark.sql import SparkSession
 
+from stridelake.schema import CHANGED_IN, DELIVERY, EVENT_BUCKETS
 from stridelake.sources import files
+from stridelake.sources.buckets import BucketedTable, Bucketing
 from stridelake.sources.catalog import CatalogEntry
 from stridelake.sources.tables import AppendTable, SnapshotTable, StoredTable
 from stridelake.sources.workspace import new_work_folder
 
 
 class TableInfo(NamedTuple):
-    """Where a table belongs, and its comment in the catalog."""
+    """Where a table belongs, its comment in the catalog, and the stored columns that only loading needs."""
 
     layer: str
     comment: str
+    working_columns: tuple[str, ...] = ()
 
 
 TABLES = {
@@ -24,13 +27,16 @@ TABLES = {
     "landed_files": TableInfo("bronze", "The column names of every loaded result file"),
     "raw_countries": TableInfo("bronze", "The country lookup as it was delivered"),
     "load_quality": TableInfo("bronze", "Arrived, invalid and backfilled rows per load day"),
-    "silver_results": TableInfo("silver", "Valid results, parsed and stored once each"),
+    "silver_results": TableInfo("silver", "Valid results, parsed and stored once each", (DELIVERY,)),
     "refused_keys": TableInfo("silver", "Keys of valid results that came with a refused year or country"),
+    "corrections": TableInfo("silver", "The files taken back and the changes of cleaning rules, in order"),
     "rejected_results": TableInfo("silver", "Raw rows that cleaning dropped, with the reason"),
     "distinct_results": TableInfo("silver", "Every valid result key, with the file that first brought it"),
-    "fct_results": TableInfo("gold", "One row per result, with its keys and measures"),
+    "fct_results": TableInfo("gold", "One row per result, with its keys and measures", (DELIVERY,)),
     "dim_events": TableInfo("gold", "One row per event name and year"),
-    "dim_athlete": TableInfo("gold", "One row per athlete, as of their latest season"),
+    "dim_athlete": TableInfo(
+        "gold", "One row per athlete, as of their latest season", ("latest_year_of_event", EVENT_BUCKETS, CHANGED_IN)
+    ),
     "dim_races": TableInfo("gold", "One row per event, unit and length"),
     "dim_athlete_history": TableInfo("gold", "One row per athlete and span of years with the same attributes"),
     "dim_country": TableInfo("gold", "Country codes and names"),
@@ -44,7 +50,7 @@ TABLES = {
     "host_finishers": TableInfo("gold", "Running result counts per host country and year"),
 }
 
-SHARED_PROPERTIES = {"stridelake.domain": "race results", "stridelake.layout": "1"}
+SHARED_PROPERTIES = {"stridelake.domain": "race results", "stridelake.layout": "2"}
 
 _Table = TypeVar("_Table", bound=StoredTable)
 
@@ -61,6 +67,7 @@ class Store:
         self.spark = spark
         self.root = files.qualified(spark, root)
         self.prefix = prefix
+        self.bucketing = Bucketing(spark, self.root)
         self._opened: dict[tuple[type, str], StoredTable] = {}
 
     @classmethod
@@ -70,21 +77,38 @@ class Store:
 
     def appended(self, name: str) -> AppendTable:
         """The named table, kept by appending."""
-        return self._open(AppendTable, name)
+        return self._open(AppendTable, name, TABLES[name])
 
     def snapshot(self, name: str) -> SnapshotTable:
         """The named table, kept by replacing."""
-        return self._open(SnapshotTable, name)
+        return self._open(SnapshotTable, name, TABLES[name])
+
+    def bucketed(self, name: str) -> BucketedTable:
+        """The named table, kept bucket by bucket."""
+        bucket = self.bucketing.of_athlete if name == "dim_athlete" else self.bucketing.of_event
+        return self._open(BucketedTable, name, TABLES[name], self.bucketing, bucket)
+
+    def report(self, name: str, comment: str) -> SnapshotTable:
+        """A published report, in the namespace ``<prefix>reports``."""
+        return self._open(SnapshotTable, name, TableInfo("reports", comment))
+
+    def is_running(self) -> bool:
+        """Whether deliveries are loaded here, as opposed to tables being rebuilt in batch, or nothing being here."""
+        folders = (self.appended(name).folder for name in ("raw_results", "silver_results"))
+        writes = (name for folder in folders for name in files.child_names(self.spark, folder))
+        return any(not name.startswith(SnapshotTable.KINDS) for name in writes)
 
     @property
     def landing_folder(self) -> str:
         """Where archived result files are restored for this store."""
         return f"{self.root}/landing"
 
-    def _open(self, kind: type[_Table], name: str) -> _Table:
+    def _open(self, kind: type[_Table], name: str, info: TableInfo, *more: object) -> _Table:
         if (kind, name) not in self._opened:
-            layer, comment = TABLES[name]
+            layer, comment, working_columns = info
             properties = {**SHARED_PROPERTIES, "stridelake.layer": layer}
-            entry = CatalogEntry(self.prefix + layer, f"{self.root}/{layer}", name, comment, properties)
-            self._opened[kind, name] = kind(self.spark, entry)
+            entry = CatalogEntry(
+                self.prefix + layer, f"{self.root}/{layer}", name, comment, properties, working_columns
+            )
+            self._opened[kind, name] = kind(self.spark, entry, *more)
         return self._opened[kind, name]

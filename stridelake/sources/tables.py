@@ -7,11 +7,11 @@ the label tells a retried step that its work is done. A table must have one writ
 
 import logging
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import ClassVar, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from stridelake.sources import files
@@ -27,12 +27,13 @@ class Load(NamedTuple):
     number: int
     label: str
     path: str
+    kind: str
 
 
 class StoredTable:
     """What appended and replaced tables have in common."""
 
-    KIND: ClassVar[str]
+    KINDS: ClassVar[tuple[str, ...]]
 
     def __init__(self, spark: SparkSession, entry: CatalogEntry):
         self.spark = spark
@@ -44,9 +45,9 @@ class StoredTable:
     def loads(self) -> list[Load]:
         """The completed writes, oldest first."""
         names = [name.split("-", 2) for name in files.child_names(self.spark, self.folder)]
-        if any(name[0] != self.KIND for name in names):
+        if any(name[0] not in self.KINDS for name in names):
             raise ValueError(f"{self.folder} holds something other than the writes of one {type(self).__name__}")
-        return [self._load(int(number), label) for _, number, label in names]
+        return sorted(self._load(int(number), label, kind) for kind, number, label in names)
 
     def exists(self) -> bool:
         """Whether the table has been written, even if with no rows."""
@@ -56,12 +57,21 @@ class StoredTable:
         """The number of the latest write; 0 before the first."""
         return max((load.number for load in self.loads()), default=0)
 
+    def has(self, label: str) -> bool:
+        """Whether a write with this label is complete."""
+        return any(load.label == label for load in self.loads())
+
+    def label(self) -> str | None:
+        """The label of the latest write; None before the first."""
+        loads = self.loads()
+        return loads[-1].label if loads else None
+
     def checkpoint(self, stream_name: str) -> str:
         """The folder for the progress of a stream into this table. Keep or move the two together."""
         return f"{self._entry.namespace_folder}/_checkpoints/{self._entry.name}/{stream_name}"
 
-    def _load(self, number: int, label: str) -> Load:
-        return Load(number, label, f"{self.folder}/{self.KIND}-{number:09d}-{label}")
+    def _load(self, number: int, label: str, kind: str) -> Load:
+        return Load(number, label, f"{self.folder}/{kind}-{number:09d}-{label}", kind)
 
     def _latest(self) -> Load:
         loads = self.loads()
@@ -71,16 +81,28 @@ class StoredTable:
 
     def _schema(self, load: Load) -> StructType:
         if load not in self._schemas:
-            self._schemas[load] = self.spark.read.parquet(load.path).schema
+            self._schemas[load] = self.spark.read.option("recursiveFileLookup", True).parquet(load.path).schema
         return self._schemas[load]
 
     def _write(self, rows: DataFrame, label: str) -> None:
-        load = self._load(self.last_number() + 1, label)
+        with self._staged(rows.schema, label, self.KINDS[0]) as staging:
+            rows.write.parquet(staging)
+
+    @contextmanager
+    def _staged(self, schema: StructType, label: str, kind: str) -> Iterator[str]:
+        """A folder to write to, which is published if the block ends well."""
+        load = self._load(self.last_number() + 1, label, kind)
         staging = f"{self._entry.namespace_folder}/_staging/{uuid.uuid4().hex}"
-        rows.write.parquet(staging)
+        yield staging
         files.move_into_place(self.spark, staging, load.path)
-        self._schemas[load] = StructType([StructField(field.name, field.dataType) for field in rows.schema])
-        _log.info("Stored %s %d of %s", self.KIND, load.number, self.catalog_name)
+        self._schemas[load] = StructType([StructField(field.name, field.dataType) for field in schema.toNullable()])
+        _log.info("Stored write %d of %s", load.number, self.catalog_name)
+
+    def _with_earlier_columns(self, rows: DataFrame) -> DataFrame:
+        if not self.exists():
+            return rows
+        earlier = self.spark.read.schema(self._schema(self._latest())).parquet().limit(0)
+        return earlier.unionByName(rows, allowMissingColumns=True)
 
     def _register(self, location: str) -> None:
         self._entry.point_at(self.spark, location, self._schema(self._latest()))
@@ -89,7 +111,7 @@ class StoredTable:
 class AppendTable(StoredTable):
     """A table that only grows, in rows and in columns."""
 
-    KIND = "load"
+    KINDS = ("load",)
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add the rows, unless a load with this label is there already.
@@ -101,10 +123,6 @@ class AppendTable(StoredTable):
             self._write(self._with_earlier_columns(rows), label)
         self.register()
 
-    def has(self, label: str) -> bool:
-        """Whether a load with this label is complete."""
-        return any(load.label == label for load in self.loads())
-
     def read(self, keep: Callable[[Load], bool] = lambda load: True) -> DataFrame:
         """The rows stored by now, optionally only those of some loads."""
         paths = [load.path for load in self.loads() if keep(load)]
@@ -122,19 +140,11 @@ class AppendTable(StoredTable):
         """Make the table available to SQL under `catalog_name`."""
         self._register(self.folder)
 
-    def _with_earlier_columns(self, rows: DataFrame) -> DataFrame:
-        if not self.exists():
-            return rows
-        earlier = self._schema(self._latest())
-        missing = {field.name: F.lit(None).cast(field.dataType) for field in earlier if field.name not in rows.columns}
-        names = dict.fromkeys([*earlier.names, *rows.columns])
-        return rows.withColumns(missing).select(*(f"`{name}`" for name in names))
-
 
 class SnapshotTable(StoredTable):
     """A table that is replaced as a whole. Readers of an earlier version are not disturbed."""
 
-    KIND = "version"
+    KINDS = ("version",)
 
     def replace(self, rows: DataFrame, label: str = "rebuild") -> DataFrame:
         """Publish the rows as the new version and return them as stored. They may derive from the old one."""
@@ -149,18 +159,10 @@ class SnapshotTable(StoredTable):
         self.register()
         return self.read()
 
-    def label(self) -> str | None:
-        """The label of the current version; None before the first."""
-        loads = self.loads()
-        return loads[-1].label if loads else None
-
     def read(self) -> DataFrame:
         """The current version."""
-        return self._read(self._latest())
-
-    def read_version(self, number: int) -> DataFrame | None:
-        """An earlier version; None if it is gone."""
-        return next((self._read(load) for load in self.loads() if load.number == number), None)
+        version = self._latest()
+        return self.spark.read.schema(self._schema(version)).parquet(version.path)
 
     def superseded(self) -> list[str]:
         """The folders of earlier versions. Nothing needs them once their readers have finished."""
@@ -169,6 +171,3 @@ class SnapshotTable(StoredTable):
     def register(self) -> None:
         """Make the current version available to SQL under `catalog_name`."""
         self._register(self._latest().path)
-
-    def _read(self, version: Load) -> DataFrame:
-        return self.spark.read.schema(self._schema(version)).parquet(version.path)

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from functools import cache
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,5 +38,9 @@ def _shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="stridelake-"))
-    return context.getCheckpointDir()
+    return _local_folder()
+
+
+@cache
+def _local_folder() -> str:
+    return Path(tempfile.mkdtemp(prefix="stridelake-")).as_uri()

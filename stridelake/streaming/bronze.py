@@ -1,5 +1,6 @@
 """Loading new files into the bronze table, each exactly once."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -14,18 +15,23 @@ from stridelake.sources.store import Store
 from stridelake.sources.workspace import materialize
 from stridelake.streaming.runner import catch_up
 
+_log = logging.getLogger(__name__)
+
 
 def ingest_csv(store: Store, folder: str, feed: str = "landing", max_files_per_batch: int | None = None) -> None:
     """Load the CSV files that have landed in a folder since the last run.
 
     Each batch is one delivery. Files may differ in their headers; a new column widens the table
     without a restart. `feed` names the folder's progress, so give each folder its own. If the very
-    first run finds no file, it leaves an empty table.
+    first run finds no file, it leaves an empty table. Names that start with ``_`` or ``.`` mark files
+    that are still being written: they are not loaded, and each run warns of them.
     """
+    for path in landing.skipped_files(store.spark, folder):
+        _log.warning("Skipped %s; rename it without its first character to have it loaded", path)
     stream, bronze = landing.line_stream(store.spark, folder, max_files_per_batch), store.appended("raw_results")
-    catch_up(stream, feed, bronze, partial(_deliver_lines, store))
+    catch_up(stream, feed, bronze, partial(_deliver_lines, store, folder))
     if not bronze.exists():
-        _deliver_lines(store, store.spark.createDataFrame([], stream.schema).limit(0), "empty")
+        _deliver_lines(store, folder, store.spark.createDataFrame([], stream.schema).limit(0), "empty")
 
 
 def ingest_parquet(store: Store, path: str, feed: str) -> None:
@@ -33,10 +39,10 @@ def ingest_parquet(store: Store, path: str, feed: str) -> None:
     catch_up(parquet_stream(store.spark, path), feed, store.appended("raw_results"), partial(_deliver, store))
 
 
-def _deliver_lines(store: Store, batch: DataFrame, label: str) -> None:
+def _deliver_lines(store: Store, folder: str, batch: DataFrame, label: str) -> None:
     """Store a batch of CSV lines as one delivery, and record the header of each of its files."""
     lines = landing.number_lines(batch)
-    headers = materialize(find_headers(lines, landing.file_name))
+    headers = materialize(landing.with_file_name(find_headers(lines), folder))
     rows = bind_fields(lines, headers).withColumn("ingestion_timestamp", F.current_timestamp())
     layouts = headers.select("source_file", "source_path", "column_names")
     run_together(

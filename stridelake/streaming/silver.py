@@ -4,28 +4,33 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from stridelake.functions.text import hash_key
 from stridelake.operators import cleaning
 from stridelake.operators.cleaning import DEFAULT_RULES, CleaningRules
-from stridelake.operators.joins import KeySieve, join_nulls_equal
+from stridelake.operators.joins import join_nulls_equal
 from stridelake.operators.model import fact_rows
 from stridelake.operators.reshape import union_all
-from stridelake.schema import RESULT_KEY
+from stridelake.schema import BUCKET, RESULT_KEY
 from stridelake.session import run_together
+from stridelake.sources.buckets import buckets_in
 from stridelake.sources.store import Store
-from stridelake.sources.tables import Load
 from stridelake.streaming.runner import catch_up
+from stridelake.warehouse.corrections import without_retracted
 
 
 def stream_silver(store: Store, bronze: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> None:
     """Clean what a stream of bronze rows has brought since the last run, and append it to silver."""
-    catch_up(bronze, "bronze", store.appended("silver_results"), partial(append_silver, store, rules=rules))
+    catch_up(bronze, "bronze", store.bucketed("silver_results"), partial(append_silver, store, rules=rules))
 
 
-def stream_fact(store: Store, silver: DataFrame) -> None:
-    """Append what a stream of silver rows has brought since the last run to the fact table."""
-    fact = store.appended("fct_results")
-    catch_up(fact_rows(silver), "silver", fact, fact.append)
+def stream_fact(store: Store) -> None:
+    """Append what silver has gained since the last run to the fact table, and then follow silver's corrections."""
+    silver, fact = store.bucketed("silver_results"), store.bucketed("fct_results")
+    bucket = store.bucketing.of_event().alias(BUCKET)
+    catch_up(fact_rows(silver.stream(), bucket), "silver", fact, fact.append)
+    for correction in silver.replacements():
+        if not fact.has(label := f"correction.{correction.number}"):
+            buckets = silver.buckets_of(correction)
+            fact.replace(fact_rows(silver.read(buckets), bucket), label, buckets)
 
 
 def append_silver(store: Store, raw: DataFrame, label: str, rules: CleaningRules = DEFAULT_RULES) -> None:
@@ -35,22 +40,22 @@ def append_silver(store: Store, raw: DataFrame, label: str, rules: CleaningRules
     and the small table ``refused_keys``, rather than a second copy of every key in a state store.
     Choosing among copies with a batch plan also makes the choice the same as in a rebuild.
     """
-    silver, refused = store.appended("silver_results"), store.appended("refused_keys")
-    valid = cleaning.valid_results(raw, rules)
+    silver, refused = store.bucketed("silver_results"), store.bucketed("refused_keys")
+    raw = without_retracted(store, raw)
     results = cleaning.clean_results(raw, rules)
-
-    def is_earlier(load: Load) -> bool:
-        return load.label != label
-
-    if any(map(is_earlier, silver.loads())):
-        seen = union_all(table.read(is_earlier).select(*RESULT_KEY) for table in (silver, refused))
+    if any(load.label != label for load in silver.loads()):
         # Stored keys compress so well that Spark would take a long history for small enough to broadcast.
-        results = join_nulls_equal(results, _of_same_events(seen, valid).hint("merge"), RESULT_KEY, "left_anti")
-    refused_keys = cleaning.with_result_key(valid.where(rules.refusal().isNotNull())).select(*RESULT_KEY).distinct()
-    run_together(store.spark, lambda: silver.append(results, label), lambda: refused.append(refused_keys, label))
-
-
-def _of_same_events(seen: DataFrame, arriving: DataFrame) -> DataFrame:
-    """Leave out keys of events that the delivery does not touch, so that the history is not shuffled."""
-    events = arriving.select("_event_key").distinct().select(hash_key("_event_key").alias("event_id"))
-    return KeySieve(events, "event_id").passing(seen)
+        results = join_nulls_equal(results, seen_keys(store, raw, label).hint("merge"), RESULT_KEY, "left_anti")
+    turned_away = cleaning.refused_keys(raw, rules, store.bucketing.of_event(cleaning.name_and_year()))
+    run_together(
+        store.spark,
+        lambda: silver.append(results, label),
+        lambda: refused.append(turned_away.hint("rebalance", BUCKET), label),
+    )
+
+
+def seen_keys(store: Store, raw: DataFrame, label: str) -> DataFrame:
+    """The keys that writes other than `label` have accepted or refused, in the buckets that `raw` touches."""
+    touched = buckets_in(raw, store.bucketing.of_event(cleaning.name_and_year()))
+    history = (store.bucketed(name) for name in ("silver_results", "refused_keys"))
+    return union_all(table.read(touched, lambda load: load.label != label).select(*RESULT_KEY) for table in history)

@@ -1,35 +1,31 @@
 """The running warehouse: carrying each new delivery from bronze through to the marts."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from stridelake.operators.cleaning import DEFAULT_RULES, CleaningRules
-from stridelake.operators.marts import Star
-from stridelake.operators.model import ATHLETES, EVENTS, calendar
+from stridelake.operators.marts import MARTS, Star
+from stridelake.operators.model import calendar
 from stridelake.operators.reshape import stack
 from stridelake.operators.validation import row_counts, same_rows, warehouse_report
 from stridelake.schema import DEFAULT_HOST
 from stridelake.session import run_together
+from stridelake.sources.buckets import BucketedTable
+from stridelake.sources.inputs import table_path
 from stridelake.sources.landing import read_csv
 from stridelake.sources.store import TABLES, Store
 from stridelake.sources.tables import AppendTable, SnapshotTable
-from stridelake.streaming.bronze import ingest_csv
+from stridelake.streaming.bronze import ingest_csv, ingest_parquet
 from stridelake.streaming.silver import stream_fact, stream_silver
-from stridelake.warehouse.serving import MartRefresh, stored_star
+from stridelake.warehouse import corrections
+from stridelake.warehouse.dimensions import refresh_athletes, refresh_events
+from stridelake.warehouse.serving import refresh_marts, served_host
 
-APPENDED_TABLES = ("raw_results", "silver_results", "fct_results")
-MERGED_DIMENSIONS = {"dim_events": EVENTS, "dim_athlete": ATHLETES}
+DERIVED_TABLES = ("silver_results", "fct_results", "dim_events", "dim_athlete", *MARTS)
+RESULT_TABLES = ("raw_results", *DERIVED_TABLES)
 LOOKUP_TABLES = ("raw_countries", "dim_country", "dim_date")
-MARTS = (
-    "mart_distance_races",
-    "mart_timed_races",
-    "mart_host_country_races",
-    "mart_events_calendar",
-    "mart_gender_popularity",
-    "mart_top_countries",
-)
-RESULT_TABLES = (*APPENDED_TABLES, *MERGED_DIMENSIONS, *MARTS)
 ALL_TABLES = (*RESULT_TABLES, *LOOKUP_TABLES)
 
 
@@ -37,24 +33,42 @@ class Warehouse:
     """Keeps the bronze, silver and gold tables of a store current.
 
     All progress lies in the store, none in this object. Any step can be interrupted and run again,
-    from this session or a new one, and a step that has nothing new to do writes nothing.
+    from this session or a new one, and a step that has nothing new to do writes nothing. Unless they
+    are given, the host is the one that the store serves and the rules are those last set by `change_rules`.
     """
 
-    def __init__(self, store: Store, host: str = DEFAULT_HOST, rules: CleaningRules = DEFAULT_RULES):
+    def __init__(self, store: Store, host: str | None = None, rules: CleaningRules | None = None):
         self.store = store
         self.spark = store.spark
-        self.host = host
-        self.rules = rules
+        self._host = host
+        self._rules = rules
+
+    @cached_property
+    def host(self) -> str:
+        """The country of the host mart."""
+        return next(host for host in (self._host, served_host(self.store), DEFAULT_HOST) if host is not None)
+
+    @property
+    def rules(self) -> CleaningRules:
+        """The rules by which results are cleaned."""
+        recorded = corrections.recorded_rules(self.store)
+        if recorded and self._rules and not corrections.same_rules(recorded, self._rules):
+            raise ValueError(f"The history in {self.store.root} follows other rules; use change_rules to change them")
+        return recorded or self._rules or DEFAULT_RULES
 
     def run(self, landing_folder: str, countries_csv: str, max_files_per_batch: int | None = None) -> None:
         """Load the new result files and the country lookup, and refresh everything that follows."""
         run_together(
             self.spark,
             lambda: ingest_csv(self.store, landing_folder, max_files_per_batch=max_files_per_batch),
-            lambda: self.load_countries(read_csv(self.spark, countries_csv)),
+            lambda: self.load_countries(read_csv(self.spark, countries_csv, multi_line=True)),
         )
         self.refresh()
 
+    def ingest_table(self, data_dir: str, name: str) -> None:
+        """Load what is new in a Parquet table of raw results into bronze, as one delivery."""
+        ingest_parquet(self.store, table_path(data_dir, name), feed=name)
+
     def load_countries(self, lookup: DataFrame) -> None:
         """Store the lookup in bronze if it has changed, and publish it unchanged as the country dimension."""
         bronze = self.store.snapshot("raw_countries")
@@ -65,47 +79,61 @@ class Warehouse:
     def refresh(self) -> None:
         """Carry what is new in bronze into silver, the fact table, the dimensions and the marts."""
         self.refresh_silver()
+        self.refresh_gold()
+
+    def retract(self, source_file: str) -> None:
+        """Take a file's rows out of silver and gold, for good; the next copy of each result takes their place.
+
+        Bronze keeps them. A corrected file must land under another name.
+        """
+        corrections.record_retraction(self.store, source_file)
+        self.refresh()
+
+    def change_rules(self, rules: CleaningRules) -> None:
+        """Clean all history again from bronze by other rules, which then also hold for later deliveries."""
+        corrections.record_rules(self.store, rules)
+        self._rules = rules
+        self.refresh()
+
+    def refresh_silver(self) -> None:
+        """Clean the new bronze rows, append the results not seen before, and carry out recorded corrections."""
+        rules = self.rules
+        stream_silver(self.store, self.store.appended("raw_results").stream(), rules)
+        corrections.apply_corrections(self.store, rules)
+
+    def refresh_gold(self, marts: Sequence[str] = MARTS) -> None:
+        """Bring the fact table, the dimensions and some or all of the marts up to date with silver."""
         run_together(
             self.spark,
             self.refresh_fact,
-            lambda: self.refresh_dimension("dim_events"),
-            lambda: self.refresh_dimension("dim_athlete"),
+            lambda: refresh_events(self.store),
+            lambda: refresh_athletes(self.store),
             lambda: self.store.snapshot("dim_date").keep_current("calendar", lambda: calendar(self.spark)),
         )
-        MartRefresh(self.store, self.host).run()
-
-    def refresh_silver(self) -> None:
-        """Clean the new bronze rows and append the results not seen before."""
-        stream_silver(self.store, self.store.appended("raw_results").stream(), self.rules)
+        refresh_marts(self.store, self.host, marts)
 
     def refresh_fact(self) -> None:
         """Append the new silver rows to the fact table."""
-        stream_fact(self.store, self.store.appended("silver_results").stream())
+        stream_fact(self.store)
 
     def refresh_dimension(self, name: str) -> DataFrame:
-        """Merge the silver loads that a dimension has not seen into it. Its label is the last one it has."""
-        dimension, table = MERGED_DIMENSIONS[name], self.store.snapshot(name)
-        silver = self.store.appended("silver_results")
-
-        def updated() -> DataFrame:
-            label = table.label() or ""
-            if not label.isdigit():
-                return dimension.build(silver.read())
-            return dimension.merge(table.read(), silver.read_after(int(label)))
-
-        return table.keep_current(str(silver.last_number()), updated)
+        """Merge the silver rows that ``dim_events`` or ``dim_athlete`` has not seen into it, and return it."""
+        {"dim_events": refresh_events, "dim_athlete": refresh_athletes}[name](self.store)
+        return self.read(name)
 
-    def table(self, name: str) -> AppendTable | SnapshotTable:
+    def table(self, name: str) -> AppendTable | BucketedTable | SnapshotTable:
         """One of `ALL_TABLES`."""
-        return self.store.appended(name) if name in APPENDED_TABLES else self.store.snapshot(name)
+        if name in DERIVED_TABLES:
+            return self.store.bucketed(name)
+        return self.store.snapshot(name) if name in LOOKUP_TABLES else self.store.appended(name)
 
     def read(self, name: str) -> DataFrame:
-        """The rows that a table holds now. Later refreshes do not change them."""
-        return self.table(name).read()
+        """The rows that a table holds now, without its working columns. Later refreshes do not change them."""
+        return self.table(name).read().drop(*TABLES[name].working_columns)
 
     def star(self) -> Star:
         """The stored fact table with the stored dimensions."""
-        return stored_star(self.store)
+        return Star(*map(self.read, ("fct_results", "dim_events", "dim_athlete")))
 
     def row_counts(self, names: Sequence[str] = ALL_TABLES) -> DataFrame:
         """The ``layer``, ``table_name`` and ``row_count`` of the tables as they are stored now."""
@@ -119,9 +147,9 @@ class Warehouse:
         return warehouse_report(self.read("raw_results"), self.read("silver_results"), self.star(), self.host)
 
     def superseded(self) -> list[str]:
-        """The folders of all replaced table versions. The library never deletes stored data; this is what may go."""
-        replaced = (name for name in ALL_TABLES if name not in APPENDED_TABLES)
-        return [folder for name in replaced for folder in self.store.snapshot(name).superseded()]
+        """The folders of all replaced content. The library never deletes stored data; this is what may go."""
+        tables = (*map(self.table, (*DERIVED_TABLES, *LOOKUP_TABLES)), self.store.bucketed("refused_keys"))
+        return [folder for table in tables for folder in table.superseded()]
 
     def register(self) -> None:
         """Enter the stored tables in the catalog, for a new session that has no lasting metastore."""

@@ -1,12 +1,13 @@
 """Building layers of the warehouse from a raw table in batch."""
 
+from collections.abc import Callable
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
 from stridelake.operators.cleaning import DEFAULT_RULES, CleaningRules, clean_results
-from stridelake.operators.marts import Star
-from stridelake.operators.model import ATHLETES, EVENTS, fact_rows
+from stridelake.operators.marts import Star, host_country_races, hosted_in
+from stridelake.operators.model import ATHLETES, EVENTS, calendar, fact_rows
 from stridelake.session import run_together
 from stridelake.sources.store import Store
 
@@ -14,14 +15,23 @@ from stridelake.sources.store import Store
 class Rebuild:
     """Silver, the fact table and the dimensions, each replaced in the store when it is first asked for.
 
-    Silver is stored once and then read column by column, so cleaning is never repeated. Use a store
-    of its own: `incremental.Warehouse` appends to the tables that this class replaces.
+    Silver is stored once and then read column by column, so cleaning is never repeated. The store of a
+    running warehouse is refused, since its tables hold deliveries that the raw table may lack.
     """
 
-    def __init__(self, raw: DataFrame, store: Store | None = None, rules: CleaningRules = DEFAULT_RULES):
+    def __init__(
+        self,
+        raw: DataFrame,
+        store: Store | None = None,
+        rules: CleaningRules = DEFAULT_RULES,
+        read_countries: Callable[[], DataFrame] | None = None,
+    ):
+        if store and store.is_running():
+            raise ValueError(f"{store.root} holds a running warehouse; rebuild into a store of its own")
         self.raw = raw
         self.store = store or Store.fresh(raw.sparkSession)
         self._rules = rules
+        self._read_countries = read_countries or self.store.snapshot("dim_country").read
 
     @cached_property
     def silver(self) -> DataFrame:
@@ -41,13 +51,34 @@ class Rebuild:
     @cached_property
     def athletes(self) -> DataFrame:
         """The stored athlete dimension."""
-        return self.publish("dim_athlete", ATHLETES.build(self.silver))
+        return self.publish("dim_athlete", ATHLETES.published(ATHLETES.build(self.silver)))
 
-    def star(self, store_fact: bool = False) -> Star:
-        """The star over the stored dimensions. Its fact rows are a view of silver unless `store_fact` is set."""
-        view = fact_rows(self.silver)
-        tables = (lambda: self.fact if store_fact else view), (lambda: self.events), (lambda: self.athletes)
-        return Star(*run_together(self.store.spark, *tables))
+    @cached_property
+    def countries(self) -> DataFrame:
+        """The country lookup, by default the store's."""
+        return self._read_countries()
+
+    @cached_property
+    def calendar(self) -> DataFrame:
+        """The date dimension."""
+        return calendar(self.store.spark)
+
+    def star(self) -> Star:
+        """The star over the stored dimensions, with a view of silver as its fact rows."""
+        return Star(fact_rows(self.silver), *run_together(self.store.spark, lambda: self.events, lambda: self.athletes))
+
+    def stored_star(self) -> Star:
+        """The same with a stored fact table."""
+        silver = self.silver
+        return Star(*run_together(silver.sparkSession, lambda: self.fact, lambda: self.events, lambda: self.athletes))
+
+    def host_mart(self, host: str) -> DataFrame:
+        """The stored mart of a host."""
+        return self.publish("mart_host_country_races", host_country_races(self.star(), self.countries, host))
+
+    def host_results(self, host: str) -> DataFrame:
+        """Each result of a host once, with its event and athlete."""
+        return self.star().results(hosted_in(host))
 
     def publish(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace the named table, and return it as stored."""

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from stridelake.operators.csv_lines import find_headers
 from stridelake.operators.joins import join_lookup
+from stridelake.session import run_together
 from stridelake.sources import files, landing
-from stridelake.sources.landing import PARTS_FOLDER
+from stridelake.sources.landing import PART_NAMES, PARTS_FOLDER, UNFINISHED_RESTORE
 from stridelake.sources.workspace import materialize, new_work_folder
 
 LINES_PER_PART = 100_000
@@ -19,20 +20,24 @@ def restore_landing_folder(lines: DataFrame, folder: str, lines_per_part: int =
 
     A long file is written by many tasks, in parts that each start with its header.
     """
-    spark, name = lines.sparkSession, f"restored-{uuid.uuid4().hex}"
+    spark, run = lines.sparkSession, uuid.uuid4().hex
     if files.child_names(spark, folder):
         present = materialize(landing.file_names(spark, folder).toDF("source_path"))
         lines = join_lookup(lines, present, ["source_path"], "left_anti")
-    (
+    parts = (
         _in_parts(lines, lines_per_part)
         .withColumn(PARTS_FOLDER, landing.parts_folder_value(F.col("source_path")))
         .repartition(PARTS_FOLDER, "part")
         .sortWithinPartitions(PARTS_FOLDER, "part", "line_no")
         .select(PARTS_FOLDER, "part", "line_text")
-        .write.partitionBy(PARTS_FOLDER, "part")
-        .text(f"{folder}/_{name}")
     )
-    files.move_into_place(spark, f"{folder}/_{name}", f"{folder}/{name}")
+    names, unfinished = lines.selectExpr("source_path AS whole_file").distinct(), f"{folder}/{UNFINISHED_RESTORE}{run}"
+    run_together(
+        spark,
+        lambda: parts.write.partitionBy(PARTS_FOLDER, "part").text(unfinished),
+        lambda: names.write.parquet(f"{folder}/{PART_NAMES}/{run}"),
+    )
+    files.move_into_place(spark, unfinished, f"{folder}/restored-{run}")
 
 
 def restore_lookup_file(countries: DataFrame) -> str:

@@ -1,121 +1,77 @@
-"""Keeping the six marts in step with the stored star."""
+"""Keeping the six marts in step with the stored star.
 
-from collections.abc import Callable
-from functools import partial
-from typing import NamedTuple
+All editions of an event share a bucket, so each bucket of a mart follows from the same bucket of the fact table
+and of the event dimension, and from the athletes. A refresh joins the buckets that are out of date, once, and
+replaces them in every mart. The first load and a changed lookup are merely the case in which all of them are.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
 
 from stridelake.operators import marts
-from stridelake.operators.joins import KeySieve, fits_broadcast
-from stridelake.operators.mart_changes import StarChange
-from stridelake.operators.marts import Star
+from stridelake.operators.joins import rows_for
+from stridelake.operators.marts import MARTS, RESULT_MARTS, Star
+from stridelake.operators.model import ATHLETES
+from stridelake.schema import BUCKET
 from stridelake.session import run_together
 from stridelake.sources.store import Store
+from stridelake.sources.workspace import materialize
+from stridelake.warehouse.dimensions import buckets_of_changed_athletes
 
+_CALENDAR, _HOSTED = "mart_events_calendar", "mart_host_country_races"
 
-def stored_star(store: Store) -> Star:
-    """The fact table and the dimensions as a running warehouse holds them now."""
-    tables = store.appended("fct_results"), store.snapshot("dim_events"), store.snapshot("dim_athlete")
-    return Star(*(table.read() for table in tables))
 
+def refresh_marts(store: Store, host: str, names: Sequence[str] = MARTS) -> None:
+    """Replace the outdated buckets of the marts. The fact table and the dimensions must be current.
 
-class StarState(NamedTuple):
-    """The latest write of each table that marts are built from. A mart's label records the state it shows."""
-
-    fact: int
-    events: int
-    athletes: int
-    countries: int
-
-    @classmethod
-    def of(cls, store: Store) -> "StarState":
-        """The state that a store is in now."""
-        dimensions = map(store.snapshot, ("dim_events", "dim_athlete", "dim_country"))
-        return cls(*(table.last_number() for table in (store.appended("fct_results"), *dimensions)))
-
-    @classmethod
-    def from_label(cls, label: str | None) -> "StarState":
-        """The state that a label records. A mart with none, or one of another kind, has seen nothing."""
-        numbers = (label or "").split(".")
-        return cls(*map(int, numbers)) if all(map(str.isdigit, numbers)) else cls(0, 0, 0, 0)
-
-    @property
-    def label(self) -> str:
-        """The state as part of a folder name."""
-        return ".".join(map(str, self))
-
-
-class MartRefresh:
-    """One refresh of the marts whose inputs have changed since they were built.
-
-    After a small delivery into a large warehouse, only the new and moved results are joined, and all
-    other rows are copied over without a shuffle. Otherwise a mart is rebuilt. Both give the same rows.
+    A mart's label is the last write of silver that it shows, followed by what else it was built with.
     """
-
-    def __init__(self, store: Store, host: str):
-        self._store = store
-        self._host = host
-        self._star = stored_star(store)
-        self._now = StarState.of(store)
-        self._was = StarState.from_label(store.snapshot("mart_top_countries").label())
-        self._change = self._small_change()
-        self._touched_names = self._change.event_names() if self._change else None
-
-    def run(self) -> None:
-        """Store the marts of single results, and then the totals, which are read off them."""
-        spark, countries = self._store.spark, self._store.snapshot("dim_country").read()
-        hosted = partial(marts.host_country_races, countries=countries, host=self._host)
-        distance, timed, *_ = run_together(
-            spark,
-            lambda: self._results_mart("mart_distance_races", partial(marts.distance_races, countries=countries)),
-            lambda: self._results_mart("mart_timed_races", partial(marts.timed_races, countries=countries)),
-            lambda: self._results_mart("mart_host_country_races", hosted, variant=f"-{self._host.encode().hex()}"),
-            self._calendar_mart,
-        )
-        star_rows = marts.all_races(distance, timed)
-        run_together(
-            spark,
-            lambda: self._totals_mart("mart_gender_popularity", marts.gender_popularity, star_rows),
-            lambda: self._totals_mart("mart_top_countries", marts.top_countries, star_rows),
-        )
-
-    def _results_mart(self, name: str, build: Callable[[Star], DataFrame], variant: str = "") -> DataFrame:
-        table, label = self._store.snapshot(name), self._now.label + variant
-        if self._change and table.label() == self._was.label + variant:
-            return table.replace(self._change.updated_results(table.read(), build), label)
-        return table.keep_current(label, lambda: build(self._star))
-
-    def _totals_mart(self, name: str, build: Callable[[DataFrame], DataFrame], star_rows: DataFrame) -> DataFrame:
-        table, label, touched = self._store.snapshot(name), self._now.label, self._touched_names
-        if touched and table.label() == self._was.label:
-            return table.replace(touched.rest(table.read()).unionByName(build(touched.passing(star_rows))), label)
-        return table.keep_current(label, lambda: build(star_rows))
-
-    def _calendar_mart(self) -> DataFrame:
-        table, star, touched = self._store.snapshot("mart_events_calendar"), self._star, self._touched_names
-        earlier_label, label = (f"{state.fact}.{state.events}" for state in (self._was, self._now))
-
-        def build(part: Star) -> DataFrame:
-            return marts.events_calendar(part.events_with_results(), self._store.snapshot("dim_date").read())
-
-        if touched and table.label() == earlier_label:
-            events = touched.passing(star.events)
-            redone = build(Star(KeySieve(events, "event_id").passing(star.fact), events, star.athletes))
-            return table.replace(touched.rest(table.read()).unionByName(redone), label)
-        return table.keep_current(label, lambda: build(star))
-
-    def _small_change(self) -> StarChange | None:
-        """What has changed since the last finished refresh, if applying that is cheaper than a rebuild."""
-        was, now, star = self._was, self._now, self._star
-        rebuild_shuffles = not (fits_broadcast(star.events) and fits_broadcast(star.athletes))
-        if was == now or was.countries != now.countries or not rebuild_shuffles:
-            return None
-        fact = self._store.appended("fct_results")
-        new_rows = fact.read_after(was.fact)
-        events = self._store.snapshot("dim_events").read_version(was.events)
-        athletes = self._store.snapshot("dim_athlete").read_version(was.athletes)
-        if events is None or athletes is None or not fits_broadcast(new_rows):
-            return None
-        before = Star(fact.read(lambda load: load.number <= was.fact), events, athletes)
-        return StarChange(before, Star(new_rows, star.events, star.athletes))
+    now = store.bucketed("silver_results").last_number()
+    labels = {name: f"{now}.{_built_with(store, name, host)}" for name in names}
+    outdated = [name for name in names if store.bucketed(name).label() != labels[name]]
+    for name in set(names).difference(outdated):
+        store.bucketed(name).register()
+    if not outdated:
+        return
+
+    buckets = _changed_buckets(store, min(_last_shown(store.bucketed(name).label(), labels[name]) for name in outdated))
+    fact, events = (store.bucketed(name).read(buckets) for name in ("fct_results", "dim_events"))
+    star = Star(fact, events, rows_for(fact, ATHLETES.published(store.bucketed("dim_athlete").read()), ATHLETES.key))
+    star_rows = marts.star_join(star, store.snapshot("dim_country").read())
+    if set(outdated) & set(RESULT_MARTS):
+        star_rows = materialize(star_rows.withColumn(BUCKET, store.bucketing.of_event()).hint("rebalance", BUCKET))
+
+    def replace(name: str) -> None:
+        if name == _CALENDAR:
+            rows = marts.events_calendar(star.events_with_results(), store.snapshot("dim_date").read())
+        else:
+            rows = marts.from_star_rows(name, star_rows, host)
+        if name in RESULT_MARTS:
+            rows = rows.withColumn(BUCKET, store.bucketing.of_event())
+        store.bucketed(name).replace(rows, labels[name], buckets)
+
+    run_together(store.spark, *(lambda name=name: replace(name) for name in outdated))
+
+
+def served_host(store: Store) -> str | None:
+    """The country that the stored host mart shows; None if no refresh has written it."""
+    _, marker, code = (store.bucketed(_HOSTED).label() or "").partition("-host")
+    return bytes.fromhex(code).decode() if marker else None
+
+
+def _built_with(store: Store, name: str, host: str) -> str:
+    if name == _CALENDAR:
+        return "calendar"
+    lookup = f"lookup{store.snapshot('dim_country').last_number()}"
+    return f"{lookup}-host{host.encode().hex()}" if name == _HOSTED else lookup
+
+
+def _last_shown(label: str | None, wanted: str) -> int:
+    """The last write of silver that a mart shows; 0 if it was built with something else."""
+    number, _, built_with = (label or "").partition(".")
+    return int(number) if built_with == wanted.partition(".")[2] else 0
+
+
+def _changed_buckets(store: Store, since: int) -> set[int]:
+    if not since:
+        return store.bucketing.all()
+    return store.bucketed("silver_results").written_after(since) | buckets_of_changed_athletes(store, since)

@@ -4,6 +4,7 @@ import pytest
 
 from stridelake.operators.joins import HOT_KEY_SETTING
 from stridelake.session import build_session
+from stridelake.sources.buckets import BUCKETS_SETTING
 from stridelake.sources.store import Store
 
 pytest.register_assert_rewrite("tests.compare")
@@ -13,6 +14,7 @@ pytest.register_assert_rewrite("tests.compare")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        BUCKETS_SETTING: "4",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
@@ -51,13 +53,20 @@ def large(session_with, as_if_large):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def data_root():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def medium_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def sample_dir(data_root):
+    return f"{data_root}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def medium_dir(data_root):
+    return f"{data_root}/sf0.01"
 
 
 @pytest.fixture

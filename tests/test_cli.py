@@ -18,16 +18,27 @@ def test_validate_finds_a_damaged_dimension_and_refresh_repairs_it(spark, tmp_pa
     assert spark.table("cli_gold.mart_top_countries").first().country_name == "Sweden"
     assert main(["validate", *warehouse]) == 0
 
-    events = Store(spark, f"{tmp_path}/warehouse", "cli_").snapshot("dim_events")
+    events = Store(spark, f"{tmp_path}/warehouse", "cli_").bucketed("dim_events")
     events.replace(events.read().union(events.read()))
     assert main(["validate", *warehouse]) == 1
     assert "duplicate_keys in dim_events.event_id" in capsys.readouterr().err
     assert main(["superseded", *warehouse]) == 0
     assert capsys.readouterr().out.splitlines() == events.superseded()
+    assert main(["audit", *warehouse]) == 1
 
     assert main(["refresh", *warehouse, *inputs]) == 0
     assert main(["validate", *warehouse]) == 0
 
+    assert main(["change-rules", *warehouse, "--earliest-year", "2000"]) == 0
+    capsys.readouterr()
+    assert main(["show", "dim_events", *warehouse]) == 0
+    assert main(["run", "host_top_events", "--store", f"{tmp_path}/warehouse"]) == 0
+    assert capsys.readouterr().out.count("Fen Loop") == 2
+    with pytest.raises(SystemExit, match="No loaded row"):
+        main(["retract", "b.csv", *warehouse])
+    assert main(["retract", "a.csv", *warehouse]) == 0
+    assert spark.table("cli_gold.mart_top_countries").isEmpty()
+
 
 def test_a_job_takes_parameters_and_stores_its_result(spark, sample_dir, tmp_path):
     main(["run", "top_athlete_countries", "--data", sample_dir, "--set", "how_many=3", "--output", f"{tmp_path}/top"])

@@ -4,14 +4,13 @@ import gzip
 import os
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from stridelake.operators import csv_lines
-from stridelake.sources.landing import read_csv, write_csv
+from stridelake.sources.landing import read_csv, read_lines, with_file_name, write_csv
 from stridelake.sources.store import Store
 from stridelake.streaming.bronze import ingest_csv
 from stridelake.warehouse.restore import restore_landing_folder
-from tests.compare import assert_same_table
+from tests.compare import assert_same_table, plan_of
 from tests.rows import HEADER, land, result, values
 
 
@@ -70,12 +69,43 @@ def test_a_backlog_of_compressed_files_can_be_loaded_in_batches(store, tmp_path)
     assert values(bronze(store), "delivery") == [(1,), (2,)]
 
 
-def test_files_without_headers_fail_the_load_before_they_widen_the_table(store, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_lines, "MAX_COLUMNS", 5)
+def test_a_very_wide_file_blocks_neither_its_batch_nor_the_next(store, tmp_path):
+    land(tmp_path, "wide.csv", ",".join(f"Lap {number}" for number in range(5_001)), "," * 5_000 + "last")
+    land(tmp_path, "beside.csv", HEADER, result("1"))
+    ingest_csv(store, str(tmp_path))
+    land(tmp_path, "next.csv", HEADER, result("2"))
+    ingest_csv(store, str(tmp_path))
+    assert values(bronze(store), "athlete_id", "lap_5000") == [("1", None), ("2", None), (None, "last")]
+
+
+def test_the_first_line_of_a_file_without_a_header_names_its_columns(store, tmp_path):
     land(tmp_path, "headless.csv", result("1"), result("2"))
-    with pytest.raises(StreamingQueryException, match="lack a header"):
-        ingest_csv(store, str(tmp_path))
-    assert not store.appended("raw_results").exists()
+    ingest_csv(store, str(tmp_path))
+    assert values(bronze(store), "athlete_id", "fen_loop_swe") == [(None, "Fen Loop (SWE)")]
+
+
+def test_files_that_spark_hides_are_reported(store, tmp_path, caplog):
+    for folder, name in (
+        ("", "a.csv"), ("", "_SUCCESS"), ("", "_draft.csv"), ("2021/june", ".partial.csv"), ("_old", "b.csv")
+    ):
+        land(tmp_path / folder, name, HEADER, result(name))
+    ingest_csv(store, str(tmp_path))
+    assert values(bronze(store), "athlete_id") == [("a.csv",)]
+    reported = [record.args[0] for record in caplog.records if record.msg.startswith("Skipped")]
+    assert reported == [f"file:{tmp_path}/{name}" for name in ("2021/june/.partial.csv", "_draft.csv", "_old")]
+
+
+def test_finding_headers_sorts_no_lines(spark, tmp_path):
+    land(tmp_path, "a.csv", HEADER, result())
+    headers = csv_lines.find_headers(read_lines(spark, str(tmp_path)))
+    assert "Sort" not in plan_of(with_file_name(headers, str(tmp_path)))
+
+
+def test_a_large_csv_file_is_split_among_tasks(session_with, tmp_path):
+    land(tmp_path, "large.csv", HEADER, *(result(str(number)) for number in range(200)))
+    table = read_csv(session_with({"spark.sql.files.maxPartitionBytes": "2000"}), str(tmp_path), infer_types=True)
+    assert table.rdd.getNumPartitions() > 5
+    assert values(table, "Athlete ID") == [(number,) for number in range(200)]
 
 
 def test_a_stream_that_has_lost_its_progress_refuses_to_start(spark, store, tmp_path):
@@ -118,7 +148,7 @@ def test_a_lookup_survives_the_trip_through_csv(spark, tmp_path):
     rows = [(" SWE ", 'a, "b"'), ("", None), (None, None), ("#", "two\nlines"), ("\\", '""'), ("swe", "null")]
     lookup = spark.createDataFrame(rows * 2, ["country_code", "country_name"])
     write_csv(lookup, str(tmp_path / "lookup"))
-    assert_same_table(read_csv(spark, str(tmp_path / "lookup")), lookup)
+    assert_same_table(read_csv(spark, str(tmp_path / "lookup"), multi_line=True), lookup)
 
 
 def test_types_can_be_inferred_on_reading(spark, tmp_path):

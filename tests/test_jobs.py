@@ -22,7 +22,8 @@ STATEMENTS = {name: name for name in JOBS if has_statement(name)} | {
     "stream_host_finishers": "host_finishers",
 }
 
-# Estimates, models and graph jobs. Other modules test them by brute force or on held-out rows.
+# Estimates, models, graph jobs and looks into a stored warehouse. Other modules test them by hand,
+# by brute force or on held-out rows.
 WITHOUT_STATEMENT = {
     "approx_athletes_per_host",
     "approx_column_cardinality",
@@ -33,7 +34,9 @@ WITHOUT_STATEMENT = {
     "finish_time_model",
     "link_unidentified_results",
     "silver_profile_report",
+    "stored_warehouse_audit",
     "top_countries_with_links",
+    "warehouse_browse",
 }
 
 # Between them, these take every path that depends on the size of a table or a key.
@@ -85,6 +88,7 @@ def odd_files():
     return [
         *archived("_odd name+%20=é.csv", "", "  ", HEADER, *lines, HEADER, lines[0] + ",", "2021,cut short", ""),
         *archived("clashes.csv", 'Athlete ID,ATHLETE ID,,"Source file",Delivery,Straße', '1,2,3,"a,""b""",5,1e5'),
+        *archived("å" * 123 + ".csv", HEADER, csv_line(result("long name"))),
         *archived("header only.csv", "Never filled"),
         *archived("blank.csv", " "),
     ]

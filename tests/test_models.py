@@ -212,12 +212,14 @@ def test_results_are_linked_only_when_one_free_athlete_stands_out(session):
         unidentified("d", "04"),
         unidentified("d", "05"),
         unidentified("a", "06", year_of_event="1990"),
+        unidentified("e", "07"),
     ]
     links = linking.link_results(raw_table(session, known + asked))
     assert [row[1:] for row in values(links, "athlete_performance", "link_status", "athlete_id")] == [
         ("linked", "a"),
         ("uncertain", None),
         *[("contested", None)] * 3,
+        ("uncertain", None),
         ("no_candidate", None),
     ]
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stridelake.operators import marts
 from stridelake.operators.cleaning import clean_results
 from stridelake.operators.dedup import flag_first
-from stridelake.operators.joins import join_lookup, split_hot_groups
+from stridelake.operators.joins import BROADCAST_SETTING, LookupJoin, fits_broadcast, join_lookup, split_hot_groups
 from stridelake.operators.order_stats import CountedStats, WindowStats
 from stridelake.plans import profiles
 from stridelake.sources.inputs import country_codes, race_results
@@ -39,13 +39,30 @@ def test_a_salted_join_is_exact_and_balanced(large, hot_key):
     assert largest_share(rows.join(lookup, "key", "left")) > 1 / 3
 
 
-def test_a_lookup_is_broadcast_only_within_the_threshold(session_with):
-    session = session_with({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+def test_a_lookup_is_broadcast_only_within_the_limit(session_with):
+    session = session_with({BROADCAST_SETTING: "20000"})
     small, big = (materialize(session.range(size).selectExpr("id AS key", "hash(id) AS label")) for size in (9, 10**5))
     assert "Broadcast" in plan_of(join_lookup(skewed(session), small, ["key"]))
     assert "Broadcast" not in plan_of(join_lookup(skewed(session), big, ["key"]))
 
 
+@pytest.mark.parametrize(
+    ("rows", "label"), [(3_000_000, "'x'"), (1_000, "repeat('x', 100000)"), (1_000, "array_repeat(0L, 9000)")]
+)
+def test_a_lookup_that_only_compresses_well_is_not_broadcast(spark, sample_dir, rows, label):
+    lookup = materialize(spark.range(rows).selectExpr("id DIV 1000 AS key", f"{label} AS label"))
+    assert "Broadcast" in plan_of(skewed(spark).join(lookup, "key", "left"))
+    assert "Broadcast" not in plan_of(join_lookup(skewed(spark), lookup, ["key"]))
+    assert fits_broadcast(country_codes(spark, sample_dir))
+
+
+def test_every_hot_key_is_split_in_proportion_to_its_rows(large):
+    rows = large.range(150 * 40 + 400, numPartitions=16).selectExpr("if(id < 6000, id % 150, -1) AS key")
+    join = LookupJoin(rows, ["key"])
+    assert sorted(row[1] for row in join.hot_slices().collect()) == [2] * 150 + [20]
+    assert join(rows, large.range(-1, 150).toDF("key"), "inner").count() == rows.count()
+
+
 def test_hot_groups_are_split_off_whole(spark, large):
     ordinary, hot = split_hot_groups(skewed(large, "NULL"), ["key"])
     assert values(hot.groupBy("key").count()) == [(None, ROWS // 3)]

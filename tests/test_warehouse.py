@@ -1,17 +1,23 @@
 """The running warehouse: deliveries, reruns and crashes."""
 
+from pathlib import Path
+from urllib.parse import urlparse
+
 import pytest
 
 from stridelake.operators import marts
-from stridelake.operators.mart_changes import StarChange
+from stridelake.operators.cleaning import CleaningRules
+from stridelake.operators.joins import BROADCAST_SETTING
 from stridelake.operators.model import calendar
 from stridelake.plans import deliveries, streams
 from stridelake.sources import files
+from stridelake.sources.buckets import BUCKETS_SETTING, DEFAULT_BUCKETS
 from stridelake.sources.store import Store
+from stridelake.streaming.silver import seen_keys
 from stridelake.warehouse.incremental import ALL_TABLES, MARTS, Warehouse
 from stridelake.warehouse.rebuild import Rebuild
 from tests.compare import assert_same_table
-from tests.rows import HEADER, archived, csv_line, land, result, values, write_data_folder, write_raw
+from tests.rows import HEADER, archived, csv_line, land, raw_table, result, values, write_data_folder, write_raw
 
 FIRST = [
     result("stays"),
@@ -74,8 +80,9 @@ def crash(monkeypatch):
     return run
 
 
-def assert_equals_rebuild(warehouse):
-    layers, countries = Rebuild(warehouse.read("raw_results")), warehouse.read("dim_country")
+def assert_equals_rebuild(warehouse, counted="true", rules=CleaningRules()):
+    layers = Rebuild(warehouse.read("raw_results").where(counted), rules=rules)
+    countries = warehouse.read("dim_country")
     star = layers.star()
     expected = {
         "silver_results": layers.silver,
@@ -90,7 +97,7 @@ def assert_equals_rebuild(warehouse):
         "mart_top_countries": marts.top_countries(marts.star_join(star, countries)),
     }
     for name, table in expected.items():
-        assert_same_table(warehouse.spark.table(warehouse.table(name).catalog_name), table)
+        assert_same_table(warehouse.spark.table(warehouse.table(name).catalog_name), table.drop("delivery"))
 
 
 def test_deliveries_add_up_to_a_rebuild_and_a_rerun_writes_nothing(site):
@@ -126,18 +133,28 @@ def test_a_new_lookup_or_host_replaces_only_what_depends_on_it(site):
     assert values(hosted, "event_name", "country_name") == [("Track Day", "Sverige")]
 
 
-def test_patching_the_marts_after_a_small_delivery_equals_a_rebuild(session_with, tmp_path, crash, monkeypatch):
-    site = Site(Store.fresh(session_with({"spark.sql.autoBroadcastJoinThreshold": "16k"})), tmp_path)
-    crowd = (result(str(number * 7919), event_name=f"Loop {number % 500} (SWE)") for number in range(4_000))
+def test_a_small_delivery_costs_what_it_touches_and_equals_a_rebuild(session_with, tmp_path, crash):
+    session = session_with({BUCKETS_SETTING: DEFAULT_BUCKETS, BROADCAST_SETTING: 100_000})
+    site = Site(Store.fresh(session), tmp_path)
+    crowd = (result(str(number * 7919), event_name=f"Loop {number % 500} (SWE)") for number in range(20_000))
     land(site.landing, "crowd.csv", HEADER, *crowd, result("stays", event_name="Loop 1 (SWE)"))
-    site.run()
-    patched, patch = [], StarChange.updated_results
-    monkeypatch.setattr(StarChange, "updated_results", lambda *given: patched.append(given) or patch(*given))
+
+    def mart_files(warehouse):
+        paths = (Path(urlparse(path).path) for name in MARTS for path in warehouse.read(name).inputFiles())
+        return {path: path.stat().st_size for path in paths}
+
+    before = mart_files(site.run())
+    session.conf.set(BUCKETS_SETTING, 5)
+    new_event = [result(f"new{number}", event_name="Bog Trot (SWE)") for number in range(200)]
+    history = seen_keys(site.open().store, raw_table(session, new_event), "next").inputFiles()
+    assert len({Path(path).parent.name for path in history}) == 1
+    land(site.landing, "new event.csv", HEADER, *new_event)
+    after = mart_files(site.run())
+    assert 0 < sum(size for path, size in after.items() if path not in before) < sum(after.values()) / 10
 
     no_longer_timed = result("stays", event_name="Track Day (SWE)", athlete_year_of_birth="1999")
     land(site.landing, "second.csv", HEADER, *SECOND, no_longer_timed)
     assert_equals_rebuild(site.run())
-    assert len(patched) == 3
 
     land(site.landing, "third.csv", HEADER, result("0", year_of_event="2023", athlete_country="NOR"))
     crash(site.run, "mart_timed_races", after_write=False)
@@ -169,6 +186,56 @@ def test_no_result_is_lost_or_repeated_wherever_a_run_dies(site, crash):
     assert_equals_rebuild(warehouse)
 
 
+def test_a_retracted_file_gives_way_to_later_copies_even_if_the_run_dies(site, crash):
+    site.run()
+    land(site.landing, "second.csv", HEADER, *SECOND, result("stays", event_name="Alv (SWE)", year_of_event="2020"))
+    warehouse = site.run()
+    crash(lambda: warehouse.retract("first.csv"), "silver_results", after_write=False)
+    land(site.landing / "again", "first.csv", HEADER, result("sent again"))
+    crash(site.run, "dim_athlete", after_write=False)
+    warehouse = site.run()
+
+    athletes = [("miler", "SWE"), ("moves", "NOR"), ("refused", "SWE"), ("stays", "DEN"), (None, "SWE")]
+    assert values(warehouse.read("dim_athlete"), "athlete_id", "athlete_country_code") == athletes
+    assert_equals_rebuild(warehouse, "source_file != 'first.csv'")
+    writes = site.writes()
+    warehouse.retract("first.csv")
+    assert site.writes() == writes
+    current = {Path(path).parent for name in ALL_TABLES for path in warehouse.read(name).inputFiles()}
+    assert warehouse.superseded() and current.isdisjoint(map(Path, warehouse.superseded()))
+
+
+def test_changed_rules_hold_for_the_history_and_for_later_runs(site):
+    land(site.landing, "alias.csv", HEADER, result("early", event_name="Alv ( sve )"))
+    rules = CleaningRules(standard_hosts=True)
+    site.run().change_rules(rules)
+    land(
+        site.landing,
+        "later.csv",
+        HEADER,
+        result("early", event_name="Alv (NOR)"),
+        result("late", event_name="Bog (SVE)"),
+    )
+    warehouse = site.run()
+
+    assert values(
+        warehouse.read("mart_host_country_races").select("event_name").distinct()
+    ) == [("Alv",), ("Bog",), ("Fen Loop",)]
+    assert_equals_rebuild(warehouse, rules=rules)
+    writes = site.writes()
+    warehouse.change_rules(rules)
+    assert site.writes() == writes
+    with pytest.raises(ValueError, match="other rules"):
+        site.open(rules=CleaningRules()).refresh()
+
+
+def test_names_whose_keys_can_be_equal_share_a_bucket(session_with):
+    session = session_with({BUCKETS_SETTING: 1000})
+    for names in (["Run_1", "Run_1_2021", "Run"], [None, "2021", " 2021.0", "", "_2021"]):
+        rows = raw_table(session, [result(event_name=name) for name in names])
+        assert rows.select(Store.fresh(session).bucketing.of_event()).distinct().count() == 1
+
+
 @pytest.fixture
 def feed(tmp_path):
     """A data folder whose results are a folder of files, and a way to add one."""
