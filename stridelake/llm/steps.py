@@ -12,18 +12,24 @@ from stridelake.llm.expressions import or_empty
 from stridelake.operators.joins import join_lookup
 from stridelake.sources.workspace import materialize
 
-_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# While a step is written: free its shuffle files when it ends, and hand tasks their text in small batches.
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def stored(rows: DataFrame) -> DataFrame:
-    """Write a step to the shared folder, where it survives lost executors, and let Spark free its shuffle files."""
+    """Write a step to the shared folder, where it survives lost executors, and read it back."""
     settings = rows.sparkSession.conf
-    before = settings.get(_RELEASE_SHUFFLES)
-    settings.set(_RELEASE_SHUFFLES, "true")
+    before = {key: settings.get(key) for key in _STEP_SETTINGS}
     try:
+        for key, value in _STEP_SETTINGS.items():
+            settings.set(key, value)
         return materialize(rows)
     finally:
-        settings.set(_RELEASE_SHUFFLES, before)
+        for key, value in before.items():
+            settings.set(key, value)
 
 
 def broadcast_object(spark: SparkSession, value: object) -> Broadcast:
