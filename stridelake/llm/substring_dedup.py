@@ -5,7 +5,6 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -123,8 +122,9 @@ def _screen(rows: Iterator[pa.RecordBatch], automaton: SuffixAutomaton, width: i
         )
 
     for piece in batches.slices(rows, "content"):
-        copies = list(map(is_copy, piece["content"].to_pylist(), piece["doc_id"].to_pylist()))
-        yield piece.drop_columns("content").append_column("content", pc.if_else(copies, None, piece["content"]))
+        excerpts = zip(piece["content"].to_pylist(), piece["doc_id"].to_pylist())
+        left = pa.array([None if is_copy(content, doc_id) else content for content, doc_id in excerpts], pa.binary())
+        yield piece.drop_columns("content").append_column("content", left)
 
 
 def _match_shards(shards: pa.RecordBatch, width: int) -> np.ndarray:

@@ -110,6 +110,11 @@ def test_very_long_texts_repeated_rows_and_missing_ids(small, assert_removed):
     assert_removed(small, [*rows, (7, twice), (7, twice), (None, twice), (8, twice), (8, twice)])
 
 
+def test_more_copied_text_than_a_task_takes_at_a_time(session_with):
+    one_task = session_with({"spark.sql.files.minPartitionNum": "1", "spark.sql.shuffle.partitions": "1"})
+    assert_words_removed(one_task, numbered(prose(seed % 400, 500) for seed in range(1000)))
+
+
 @BOTH
 def test_an_empty_table(small, assert_removed):
     assert_removed(small, [])
