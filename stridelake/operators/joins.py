@@ -77,6 +77,10 @@ class LookupJoin:
     def __call__(self, rows: DataFrame, lookup: DataFrame, how: str = "left") -> DataFrame:
         if fits_broadcast(lookup):
             return self._join(rows, F.broadcast(lookup), self._keys, how)
+        return self.shuffled(rows, lookup, how)
+
+    def shuffled(self, rows: DataFrame, lookup: DataFrame, how: str = "left") -> DataFrame:
+        """The join without a broadcast, for a lookup that is a large share of the rows at any size."""
         if self.hot_slices() is None:
             return self._join(rows, lookup.hint("merge"), self._keys, how)
         salted = self._salted(rows, F.spark_partition_id() % F.col(_SLICES))
