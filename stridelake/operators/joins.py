@@ -29,6 +29,7 @@ _MOST_SLICES = 1_000_000
 
 _SALT = "__salt"
 _SLICES = "__slices"
+_SLICED_KEY = "__sliced_key"
 _KEY_HASH = "__key_hash"
 
 
@@ -98,14 +99,15 @@ class LookupJoin:
                 if hot_rows := hot.agg(F.sum("count")).first()[0]:
                     slice_rows = max(_hot_key_rows(hot), hot_rows // _MOST_SLICES)
                     slices = F.ceil(F.col("count") / slice_rows).cast("int").alias(_SLICES)
-                    self._slices = hot.where(F.col("count") > slice_rows).select(_KEY_HASH, slices)
+                    sliced = hot.where(F.col("count") > slice_rows)
+                    self._slices = sliced.select(F.col(_KEY_HASH).alias(_SLICED_KEY), slices)
                 self._is_counted = True
             return self._slices
 
     def _salted(self, table: DataFrame, salt: Column) -> DataFrame:
-        marked = table.join(F.broadcast(self._slices), F.xxhash64(*self._keys) == F.col(_KEY_HASH), "left")
+        marked = table.join(F.broadcast(self._slices), F.xxhash64(*self._keys) == F.col(_SLICED_KEY), "left")
         sliced = marked.withColumn(_SLICES, F.coalesce(_SLICES, F.lit(1)))
-        return sliced.withColumn(_SALT, salt).drop(_KEY_HASH, _SLICES)
+        return sliced.withColumn(_SALT, salt).drop(_SLICED_KEY, _SLICES)
 
     def _join(self, rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
         return join_nulls_equal(rows, lookup, keys, how) if self._nulls_equal else rows.join(lookup, keys, how)
