@@ -5,6 +5,7 @@ for tables that are too large.
 """
 
 import threading
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -25,11 +26,9 @@ DEFAULT_BROADCAST_BYTES = 32 << 20
 _ROW_OVERHEAD_BYTES = 48
 
 # A join is cut into about so many slices at most; beyond that the slices grow instead of their number.
-_MOST_SLICES = 1_000_000
+_MOST_SLICES = 100_000
 
 _SALT = "__salt"
-_SLICES = "__slices"
-_SLICED_KEY = "__sliced_key"
 _KEY_HASH = "__key_hash"
 
 
@@ -72,7 +71,7 @@ class LookupJoin:
         self._nulls_equal = nulls_equal
         self._weight = weight
         self._is_counted = False
-        self._slices: DataFrame | None = None
+        self._slices: Column | None = None
         self._counting = threading.Lock()
 
     def __call__(self, rows: DataFrame, lookup: DataFrame, how: str = "left") -> DataFrame:
@@ -82,33 +81,38 @@ class LookupJoin:
 
     def shuffled(self, rows: DataFrame, lookup: DataFrame, how: str = "left") -> DataFrame:
         """The join without a broadcast, for a lookup that is a large share of the rows at any size."""
-        if self.hot_slices() is None:
+        slices = self._slices_of_key()
+        if slices is None:
             return self._join(rows, lookup.hint("merge"), self._keys, how)
-        salted = self._salted(rows, F.spark_partition_id() % F.col(_SLICES))
-        replicated = self._salted(lookup, F.explode(F.sequence(F.lit(0), F.col(_SLICES) - 1)))
+        salted = rows.withColumn(_SALT, F.spark_partition_id() % slices)
+        replicated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), slices - 1)))
         return self._join(salted, replicated.hint("merge"), [*self._keys, _SALT], how).drop(_SALT)
 
     def hot_slices(self) -> DataFrame | None:
         """The hash of every hot key and its number of slices, in proportion to its rows; None without hot keys.
 
-        Each listed key holds over a millionth of all hot rows, which bounds the table for broadcasting.
+        A listed key fills more than one slice, so there are at most `_MOST_SLICES` of them.
         """
+        hot = materialize(_hot_keys(self._counted, self._keys, self._weight))
+        hot_rows = hot.agg(F.sum("count")).first()[0]
+        if not hot_rows:
+            return None
+        slice_rows = max(_hot_key_rows(hot), hot_rows // _MOST_SLICES)
+        return hot.where(F.col("count") > slice_rows).select(_KEY_HASH, F.ceil(F.col("count") / slice_rows))
+
+    def _slices_of_key(self) -> Column | None:
+        """A row's number of slices, rounded up to a power of two so that a few set lookups tell it."""
         with self._counting:
             if not self._is_counted:
-                hot = materialize(_hot_keys(self._counted, self._keys, self._weight))
-                if hot_rows := hot.agg(F.sum("count")).first()[0]:
-                    slice_rows = max(_hot_key_rows(hot), hot_rows // _MOST_SLICES)
-                    slices = F.ceil(F.col("count") / slice_rows).cast("int").alias(_SLICES)
-                    sliced = hot.where(F.col("count") > slice_rows)
-                    self._slices = sliced.select(F.col(_KEY_HASH).alias(_SLICED_KEY), slices)
+                hot, hashes = self.hot_slices(), defaultdict(list)
+                for key_hash, slices in () if hot is None else hot.collect():
+                    hashes[1 << (slices - 1).bit_length()].append(f"{key_hash}L")
+                key = ", ".join(f"`{name}`" for name in self._keys)
+                cases = [f"WHEN xxhash64({key}) IN ({', '.join(listed)}) THEN {n}" for n, listed in hashes.items()]
+                self._slices = F.expr(f"CASE {' '.join(cases)} ELSE 1 END") if cases else None
                 self._is_counted = True
             return self._slices
 
-    def _salted(self, table: DataFrame, salt: Column) -> DataFrame:
-        marked = table.join(F.broadcast(self._slices), F.xxhash64(*self._keys) == F.col(_SLICED_KEY), "left")
-        sliced = marked.withColumn(_SLICES, F.coalesce(_SLICES, F.lit(1)))
-        return sliced.withColumn(_SALT, salt).drop(_SLICED_KEY, _SLICES)
-
     def _join(self, rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
         return join_nulls_equal(rows, lookup, keys, how) if self._nulls_equal else rows.join(lookup, keys, how)
 
