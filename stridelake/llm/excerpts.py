@@ -19,7 +19,7 @@ from stridelake.llm import batches
 from stridelake.llm.batches import Ragged
 from stridelake.llm.expressions import SPANS, span
 from stridelake.llm.steps import merge_spans, stored
-from stridelake.operators.joins import LookupJoin, join_lookup
+from stridelake.operators.joins import LookupJoin
 
 # An excerpt holds the windows of a document that begin from ``start`` to before ``end``. Its anchor is dealt
 # over ``slices`` blocks and occurs in ``holders`` places. Without ``content``, all its windows are known to repeat.
@@ -68,7 +68,7 @@ def shared_excerpts(texts: DataFrame, windows: Windows, within_documents: bool)
     )
     shared = stored(anchors.where("holders > 1" if within_documents else "first_doc < last_doc").drop("last_doc"))
     slices = F.ceil(F.col("n_windows") / windows.per_block)
-    routed = LookupJoin(shared, ["anchor"], weight="holders")(runs, shared, "inner").select(
+    routed = LookupJoin(shared, ["anchor"], weight="holders").shuffled(runs, shared, "inner").select(
         F.when(slices > 1, _dealt(F.col("anchor"), slices)).otherwise(_first_place(windows)).alias("block"),
         "doc_id",
         F.col("start").cast("long").alias("start"),
@@ -82,7 +82,8 @@ def shared_excerpts(texts: DataFrame, windows: Windows, within_documents: bool)
     wanted = merged.groupBy("doc_id").agg(
         F.collect_list(F.struct("block", "doc_id", "start", "end", *details)).alias("wanted")
     )
-    return join_lookup(texts, stored(wanted), ["doc_id"], "inner").mapInArrow(lambda rows: _cut(rows, windows), EXCERPT)
+    with_text = LookupJoin(texts, ["doc_id"]).shuffled(texts, stored(wanted), "inner")
+    return with_text.mapInArrow(lambda rows: _cut(rows, windows), EXCERPT)
 
 
 def with_repeated_spans(texts: DataFrame, excerpts: DataFrame, windows: Windows, judge: Judge) -> DataFrame:
@@ -104,7 +105,8 @@ def with_repeated_spans(texts: DataFrame, excerpts: DataFrame, windows: Windows,
         excerpts = undecided.withColumns({"block": _dealt(F.col("content"), fewer), "slices": fewer})
     in_order = F.sort_array(F.collect_list(span(F.col("start"), F.col("end"))))
     spans = stored(merge_spans(settled, ["doc_id"]).groupBy("doc_id").agg(in_order.alias("spans")))
-    return join_lookup(texts, spans, ["doc_id"]).withColumn("spans", F.coalesce("spans", F.array().cast(SPANS)))
+    marked = LookupJoin(texts, ["doc_id"]).shuffled(texts, spans)
+    return marked.withColumn("spans", F.coalesce("spans", F.array().cast(SPANS)))
 
 
 def _dealt(key: Column, slices: Column) -> Column:
