@@ -231,7 +231,7 @@ def _memberships(profiles: DataFrame, classes: DataFrame) -> DataFrame:
     tokens = profiles.where("doc_id IS NOT NULL").select("doc_id", F.explode("prefix").alias("token"))
     counts = tokens.groupBy("token").agg(F.count("*").alias("holders"), F.min("doc_id").alias("block"))
     shared = stored(counts.where("holders > 1"))
-    held = LookupJoin(shared, ["token"], weight="holders")(tokens, shared, "inner")
+    held = LookupJoin(shared, ["token"], weight="holders").shuffled(tokens, shared, "inner")
     commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("holders"), F.desc("block"))
     reach = held.groupBy("doc_id", "holders", "block").count().withColumn("reach", F.sum("count").over(commonest_first))
 
