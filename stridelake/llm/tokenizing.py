@@ -3,12 +3,15 @@
 import json
 import os
 from collections.abc import Iterator
+from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from stridelake.llm import batches
 from stridelake.llm.batches import Ragged
@@ -19,9 +22,12 @@ TOKEN_ID = np.dtype("<u4")
 # Each worker remembers the ids of so many words, each of so many bytes at most.
 _REMEMBERED_WORDS = 400_000
 _REMEMBERED_WORD_BYTES = 32
+# New words go to the tokenizer so many at a time, as one text, which costs far less than a text for each.
+_JOINED_WORDS = 64
 
 _VISIBLE = batches.byte_class(rb"[\x21-\x7E]")
-_ALPHANUMERIC = batches.byte_class(rb"[A-Za-z0-9]")
+# ASCII letters and digits, and the first bytes of U+00C0 to U+07FF, among which there is no white space.
+_WORD_START = batches.byte_class(rb"[A-Za-z0-9\xC3-\xDF]")
 
 
 def tokenize_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, max_tokens: int = 1024) -> DataFrame:
@@ -69,7 +75,6 @@ class Encoder:
     def __init__(self, definition: str):
         self._definition = definition
         self._cuts_at_spaces = _is_byte_level(json.loads(definition))
-        self._tokenizer: Tokenizer | None = None
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, column: pa.Array) -> Ragged:
@@ -77,42 +82,70 @@ class Encoder:
         text = batches.text_bytes(column)
         is_cut = np.zeros(len(text.values) + 1, bool)
         if self._cuts_at_spaces:
-            beside_word = text.in_class(_VISIBLE)[:-2] | text.in_class(_ALPHANUMERIC)[2:]
+            beside_word = text.in_class(_VISIBLE)[:-2] | text.in_class(_WORD_START)[2:]
             is_cut[1:-2] = (text.values[1:-1] == ord(" ")) & beside_word
         is_cut[text.bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = _binary_array(text.values, cuts).dictionary_encode()
-        ids_of_word = pa.array(self._look_up(words.dictionary.to_pylist()), pa.large_binary())
+        distinct_words = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids_of_word = pa.array(self._look_up(distinct_words), pa.large_binary())
         ids = batches.text_bytes(ids_of_word.take(words.indices))
         return Ragged(ids.values.view(TOKEN_ID), ids.bounds[np.searchsorted(cuts, text.bounds)] // TOKEN_ID.itemsize)
 
     def _look_up(self, words: list[bytes]) -> list[bytes]:
-        if self._tokenizer is None:
-            # Spark gives a task one core.
-            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-            self._tokenizer = Tokenizer.from_str(self._definition)
-            self._tokenizer.no_truncation()
-            self._tokenizer.no_padding()
         found = list(map(self._known.get, words))
-        missing = [at for at, ids in enumerate(found) if ids is None]
-        for first in range(0, len(missing), 1024):
-            some = missing[first : first + 1024]
-            asked = [words[at].decode(errors="replace") for at in some]
-            for at, encoding in zip(some, self._tokenizer.encode_batch_fast(asked, add_special_tokens=False)):
-                found[at] = np.array(encoding.ids, TOKEN_ID).tobytes()
+        joinable, groups = [], []
+        for at in (at for at, ids in enumerate(found) if ids is None):
+            if self._cuts_at_spaces and words[at][:1] == b" " and words[at][1:2].translate(_WORD_START) == b"\x01":
+                joinable.append(at)
+            else:
+                groups.append([at])
+        groups += (joinable[first : first + _JOINED_WORDS] for first in range(0, len(joinable), _JOINED_WORDS))
+        for group in groups:
+            for at, ids in zip(group, self._tokenize([words[at] for at in group])):
+                found[at] = ids
                 if len(self._known) < _REMEMBERED_WORDS and len(words[at]) <= _REMEMBERED_WORD_BYTES:
-                    self._known[words[at]] = found[at]
+                    self._known[words[at]] = ids
         return found
 
+    def _tokenize(self, words: list[bytes]) -> list[bytes]:
+        """The ids of words between which nothing merges. The lengths of the tokens tell where each word's end."""
+        asked = [word.decode(errors="replace") for word in words]
+        (encoding,) = self._tokenizer.encode_batch_fast(["".join(asked)], add_special_tokens=False)
+        ids = np.array(encoding.ids, TOKEN_ID)
+        word_ends = np.cumsum([len(word.encode()) for word in asked[:-1]])
+        cuts = np.searchsorted(np.cumsum(self._token_lengths[ids]), word_ends, "right") * TOKEN_ID.itemsize
+        packed = ids.tobytes()
+        return [packed[start:end] for start, end in pairwise([0, *cuts.tolist(), len(packed)])]
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        # Spark gives a task one core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer = Tokenizer.from_str(self._definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _token_lengths(self) -> np.ndarray:
+        """By id, the bytes of text that a token stands for. A byte-level vocabulary has a character for each."""
+        lengths = {token_id: len(token) for token, token_id in self._tokenizer.get_vocab().items()}
+        for token_id, token in self._tokenizer.get_added_tokens_decoder().items():
+            lengths[token_id] = len(token.content.encode())
+        return np.array([lengths.get(token_id, 0) for token_id in range(max(lengths) + 1)])
+
 
 def _is_byte_level(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
+    splitter, model = definition.get("pre_tokenizer") or {}, definition["model"]
     return (
         splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
-        and not (splitter.get("add_prefix_space") or definition.get("normalizer") or definition["model"].get("dropout"))
+        and not (splitter.get("add_prefix_space") or definition.get("normalizer"))
+        and not any(map(model.get, ("dropout", "continuing_subword_prefix", "end_of_word_suffix")))
+        and all(character in model["vocab"] for character in ByteLevel.alphabet())
         and not any(
-            token["lstrip"] or token["rstrip"] or " " in token["content"] or token["content"][0].isalnum()
+            token["lstrip"] or token["rstrip"] or " " in token["content"] or _WORD_START[token["content"].encode()[0]]
             for token in definition.get("added_tokens", ())
         )
     )
