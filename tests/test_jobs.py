@@ -117,7 +117,7 @@ def outcomes(request, session_with, as_if_large, sample_dir, tmp_path_factory):
         return Outcome(table, table.toArrow(), data_dir)
 
     selected = [item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(8)
     yield {(case["scenario"], case["name"]): pool.submit(run, **case) for case in selected}
     pool.shutdown(cancel_futures=True)
 
