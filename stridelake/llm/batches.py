@@ -75,6 +75,12 @@ def whole_groups(
         yield pa.concat_batches(held)
 
 
+def release_freed_memory() -> None:
+    """Hand back what earlier tasks have freed. Spark reuses a worker, whose allocators would otherwise keep it."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def changes(values: np.ndarray) -> np.ndarray:
     """Marks the first value and each one that differs from the one before."""
     marks = np.ones(len(values), bool)

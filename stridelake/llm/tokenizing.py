@@ -19,8 +19,8 @@ from stridelake.llm.steps import broadcast_object, texts
 
 TOKEN_ID = np.dtype("<u4")
 
-# Each worker remembers the ids of so many words, each of so many bytes at most.
-_REMEMBERED_WORDS = 400_000
+# Each worker remembers the ids of so many words, each of so many bytes at most: some 20 MB in all.
+_REMEMBERED_WORDS = 170_000
 _REMEMBERED_WORD_BYTES = 32
 # New words go to the tokenizer so many at a time, as one text, which costs far less than a text for each.
 _JOINED_WORDS = 64
@@ -44,7 +44,8 @@ def tokenize_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, max_
     encoder = broadcast_object(documents.sparkSession, Encoder(Path(tokenizer_file).read_text(encoding="utf-8")))
 
     def cut(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches.slices(rows, size=2 * batches.SLICE_BYTES):
+        batches.release_freed_memory()
+        for batch in batches.slices(rows):
             encoded = encoder.value.encode(batch["text"])
             ids = np.insert(encoded.values, encoded.bounds[1:], end_id)
             counts = encoded.sizes() // max_tokens + 1
