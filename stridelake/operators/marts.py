@@ -1,14 +1,17 @@
 """The star join and the six serving marts."""
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.functions.athletes import age_at_event
 from stridelake.functions.events import DISTANCE_UNITS, TIMED_UNIT
-from stridelake.operators.joins import LookupJoin, join_lookup
-from stridelake.operators.model import ATHLETES, EVENTS
+from stridelake.operators.joins import LookupJoin, fits_broadcast, join_lookup
+from stridelake.operators.model import ATHLETES, EVENTS, fold_result_id, unfold_result_id
 from stridelake.operators.reshape import side_by_side
 from stridelake.schema import DEFAULT_HOST
+from stridelake.sources.workspace import materialize
 
 # The marts with one row per result, and their columns.
 RESULT_MARTS = {
@@ -65,33 +68,63 @@ MARTS = (*RESULT_MARTS, "mart_events_calendar", "mart_gender_popularity", "mart_
 
 TOP_COUNTRIES_KEY = ("athlete_country_code", "event_unit_type", "event_name", "country_name")
 
+_EVENT_CODE = "__event_code"
+
 
 class Star:
-    """The fact table with the two dimensions that grow with it."""
+    """The fact table with the two dimensions that grow with it. For `just_hashed`, see `fold_result_id`."""
 
-    def __init__(self, fact: DataFrame, events: DataFrame, athletes: DataFrame):
+    def __init__(self, fact: DataFrame, events: DataFrame, athletes: DataFrame, just_hashed: bool = False):
         self.fact = fact
         self.events = events
         self.athletes = athletes
+        self._just_hashed = just_hashed
         self._by_event = LookupJoin(fact, [EVENTS.key])
         self._by_athlete = LookupJoin(fact, [ATHLETES.key])
 
     def results(self, event_filter: Column | None = None) -> DataFrame:
         """Each result once, with the attributes of its event and athlete as the dimensions hold them.
 
-        A filter is applied to the event dimension first, so that only its results meet the athletes.
         Either dimension is broadcast only if it is small; a mass event or the null athlete is salted.
         """
-        if event_filter is None:
-            with_events = self._by_event(self.fact, self.events)
-        else:
-            with_events = self._by_event(self.fact, self.events.where(event_filter), "inner")
-        return self._by_athlete(with_events, ATHLETES.published(self.athletes))
+        return unfold_result_id(self.folded_results(event_filter))
+
+    def folded_results(self, event_filter: Column | None = None) -> DataFrame:
+        """`results` as `fold_result_id` leaves them, for a caller that moves them once more.
+
+        If the athletes must be shuffled, results meet them with only a short code for their event. The events
+        come last, which leaves each one's results together. A filter whose events are few is applied first of all.
+        """
+        fact, athletes = fold_result_id(self.fact, self._just_hashed), ATHLETES.published(self.athletes)
+        events, how = (self.events, "left") if event_filter is None else (self.events.where(event_filter), "inner")
+        if fits_broadcast(athletes):
+            return self._by_event(fact, events, how).join(F.broadcast(athletes), ATHLETES.key, "left")
+
+        coded = fact.withColumn(_EVENT_CODE, self._event_code).drop(EVENTS.key)
+        by_code = LookupJoin(coded, [_EVENT_CODE], nulls_equal=True)
+        if event_filter is not None and fits_broadcast(wanted := events.select(self._event_code.alias(_EVENT_CODE))):
+            coded = coded.join(F.broadcast(wanted), _EVENT_CODE, "left_semi")
+        described = self._event_ids.join(events.hint("merge"), EVENTS.key, how)
+        with_athletes = self._by_athlete.shuffled(coded, athletes)
+        joined = by_code.shuffled(with_athletes, described.withColumn(_EVENT_CODE, self._event_code), "inner")
+        return joined.drop(_EVENT_CODE)
 
     def events_with_results(self) -> DataFrame:
         """The events that have a fact row. The fact table is reduced to its distinct events before the join."""
         return self.events.join(self.fact.select("event_id").distinct(), "event_id", "left_semi")
 
+    @cached_property
+    def _event_ids(self) -> DataFrame:
+        """The events of the fact table, those that the dimension lacks included."""
+        return materialize(self.fact.select(EVENTS.key).distinct())
+
+    @cached_property
+    def _event_code(self) -> Column:
+        """Eight bytes that tell the fact table's events apart, or the whole id should two share them."""
+        short = F.xxhash64(EVENTS.key)
+        is_unique = self._event_ids.groupBy(short).count().where("count > 1").isEmpty()
+        return short if is_unique else F.col(EVENTS.key)
+
 
 def hosted_in(host: str = DEFAULT_HOST) -> Column:
     """True for events and results whose host code is exactly `host`."""

@@ -16,6 +16,8 @@ from stridelake.schema import CHANGED_IN, DELIVERY, EVENT_BUCKETS, RESULT_KEY
 CALENDAR_START = datetime.date(1900, 1, 1)
 CALENDAR_END = datetime.date(2030, 12, 31)
 
+_ODD_ID = "_odd_result_id"
+
 
 @dataclass(frozen=True)
 class Dimension:
@@ -121,6 +123,22 @@ def with_result_id(results: DataFrame) -> DataFrame:
     return results.withColumn("result_id", hash_key(*RESULT_KEY))
 
 
+def fold_result_id(results: DataFrame, just_hashed: bool = False) -> DataFrame:
+    """Leave out ``result_id``, which outweighs the rest of a fact row, wherever the row's key tells it.
+
+    An id that is not the hash of its key, as in a damaged table, is kept, so `unfold_result_id` restores every row.
+    Ids that were `just_hashed` from the keys need no such check.
+    """
+    is_odd = F.lit(False) if just_hashed else ~F.col("result_id").eqNullSafe(hash_key(*RESULT_KEY))
+    return results.withColumn(_ODD_ID, F.when(is_odd, F.struct("result_id"))).drop("result_id")
+
+
+def unfold_result_id(folded: DataFrame) -> DataFrame:
+    """Undo `fold_result_id`. The id comes first."""
+    result_id = F.when(F.isnull(_ODD_ID), hash_key(*RESULT_KEY)).otherwise(F.col(_ODD_ID)["result_id"])
+    return folded.select(result_id.alias("result_id"), "*").drop(_ODD_ID)
+
+
 def fact_rows(silver: DataFrame, *more: Column) -> DataFrame:
     """One fact row per silver row, with its delivery if silver has one. Works on a stream too."""
     lineage = [DELIVERY] if DELIVERY in silver.columns else []

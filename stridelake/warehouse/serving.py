@@ -10,8 +10,8 @@ from collections.abc import Sequence
 from stridelake.operators import marts
 from stridelake.operators.joins import rows_for
 from stridelake.operators.marts import MARTS, RESULT_MARTS, Star
-from stridelake.operators.model import ATHLETES
-from stridelake.schema import BUCKET
+from stridelake.operators.model import ATHLETES, unfold_result_id
+from stridelake.schema import BUCKET, RESULT_KEY
 from stridelake.session import run_together
 from stridelake.sources.store import Store
 from stridelake.sources.workspace import materialize
@@ -35,10 +35,14 @@ def refresh_marts(store: Store, host: str, names: Sequence[str] = MARTS) -> None
 
     buckets = _changed_buckets(store, min(_last_shown(store.bucketed(name).label(), labels[name]) for name in outdated))
     fact, events = (store.bucketed(name).read(buckets) for name in ("fct_results", "dim_events"))
-    star = Star(fact, events, rows_for(fact, ATHLETES.published(store.bucketed("dim_athlete").read()), ATHLETES.key))
-    star_rows = marts.star_join(star, store.snapshot("dim_country").read())
+    athletes = ATHLETES.published(store.bucketed("dim_athlete").read())
+    if buckets != store.bucketing.all():
+        athletes = rows_for(fact, athletes, ATHLETES.key)
+    star = Star(fact.select("result_id", *RESULT_KEY), events, athletes)
+    folded = marts.with_country_name(star.folded_results(), store.snapshot("dim_country").read())
     if set(outdated) & set(RESULT_MARTS):
-        star_rows = materialize(star_rows.withColumn(BUCKET, store.bucketing.of_event()).hint("rebalance", BUCKET))
+        folded = materialize(folded.withColumn(BUCKET, store.bucketing.of_event()).hint("rebalance", BUCKET))
+    star_rows = unfold_result_id(folded)
 
     def replace(name: str) -> None:
         if name == _CALENDAR:
