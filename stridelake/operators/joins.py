@@ -164,9 +164,13 @@ def split_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, D
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> DataFrame:
-    """Only hashes are shuffled. A collision merely gives a small group the treatment of a hot one."""
-    counts = rows.groupBy(F.xxhash64(*keys).alias(_KEY_HASH)).agg(F.sum(weight or F.lit(1)).alias("count"))
-    return counts.where(F.col("count") > _hot_key_rows(rows))
+    """Only the hashes in crowded cells are shuffled. A collision merely has a small group treated as a hot one."""
+    hashed = rows.select(F.xxhash64(*keys).alias(_KEY_HASH), (F.col(weight) if weight else F.lit(1)).alias("weight"))
+    count, is_hot = F.sum("weight").alias("count"), F.col("count") > hot_key_rows(rows)
+    cell = f"pmod({_KEY_HASH}, {_CELLS})"
+    crowded = [str(row[0]) for row in hashed.groupBy(F.expr(cell)).agg(count).where(is_hot).collect()]
+    suspects = hashed.where(f"{cell} IN ({', '.join(crowded)})" if crowded else "false")
+    return suspects.groupBy(_KEY_HASH).agg(count).where(is_hot)
 
 
 def _field_bytes(field: T.StructField) -> Column:
