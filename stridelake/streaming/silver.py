@@ -3,18 +3,24 @@
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from stridelake.operators import cleaning
 from stridelake.operators.cleaning import DEFAULT_RULES, CleaningRules
-from stridelake.operators.joins import join_nulls_equal
+from stridelake.operators.dedup import keep_first
+from stridelake.operators.gathering import TASK, in_groups
+from stridelake.operators.joins import rows_for
 from stridelake.operators.model import fact_rows
 from stridelake.operators.reshape import union_all
 from stridelake.schema import BUCKET, RESULT_KEY
 from stridelake.session import run_together
 from stridelake.sources.buckets import buckets_in
 from stridelake.sources.store import Store
+from stridelake.sources.workspace import materialize
 from stridelake.streaming.runner import catch_up
-from stridelake.warehouse.corrections import without_retracted
+from stridelake.warehouse.corrections import clean_into_buckets, without_retracted
+
+_IS_NEW = "__is_new"
 
 
 def stream_silver(store: Store, bronze: DataFrame, rules: CleaningRules = DEFAULT_RULES) -> None:
@@ -42,10 +48,11 @@ def append_silver(store: Store, raw: DataFrame, label: str, rules: CleaningRules
     """
     silver, refused = store.bucketed("silver_results"), store.bucketed("refused_keys")
     raw = without_retracted(store, raw)
-    results = cleaning.clean_results(raw, rules)
     if any(load.label != label for load in silver.loads()):
-        # Stored keys compress so well that Spark would take a long history for small enough to broadcast.
-        results = join_nulls_equal(results, seen_keys(store, raw, label).hint("merge"), RESULT_KEY, "left_anti")
+        cleaned = materialize(cleaning.clean_results(raw, rules))
+        results = unseen_results(cleaned, rows_for(cleaned, seen_keys(store, raw, label), "event_id"))
+    else:
+        results = clean_into_buckets(store, raw, rules)
     turned_away = cleaning.refused_keys(raw, rules, store.bucketing.of_event(cleaning.name_and_year()))
     run_together(
         store.spark,
@@ -54,6 +61,16 @@ def append_silver(store: Store, raw: DataFrame, label: str, rules: CleaningRules
     )
 
 
+def unseen_results(results: DataFrame, seen: DataFrame) -> DataFrame:
+    """The cleaned results whose key is not among `seen`. Null keys are equal.
+
+    A join would deal the history out by its whole key. Here it travels event by event, at a fraction of the size.
+    """
+    both = union_all([results.withColumn(_IS_NEW, F.lit(True)), seen.withColumn(_IS_NEW, F.lit(False))])
+    firsts = in_groups(both, "event_id", partial(keep_first, keys=[*RESULT_KEY, TASK], order=[F.asc(_IS_NEW)]))
+    return firsts.where(_IS_NEW).drop(_IS_NEW)
+
+
 def seen_keys(store: Store, raw: DataFrame, label: str) -> DataFrame:
     """The keys that writes other than `label` have accepted or refused, in the buckets that `raw` touches."""
     touched = buckets_in(raw, store.bucketing.of_event(cleaning.name_and_year()))
