@@ -65,7 +65,8 @@ class Rebuild:
 
     def star(self) -> Star:
         """The star over the stored dimensions, with a view of silver as its fact rows."""
-        return Star(fact_rows(self.silver), *run_together(self.store.spark, lambda: self.events, lambda: self.athletes))
+        fact = fact_rows(self.silver)
+        return Star(fact, *run_together(self.store.spark, lambda: self.events, lambda: self.athletes), just_hashed=True)
 
     def stored_star(self) -> Star:
         """The same with a stored fact table."""
