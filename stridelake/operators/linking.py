@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.operators.cleaning import DEFAULT_RULES, CleaningRules, first_copies, to_silver
-from stridelake.operators.joins import join_lookup
+from stridelake.operators.joins import join_lookup, rows_for
 from stridelake.schema import RACE_KEY
 from stridelake.session import run_together
 from stridelake.sources.workspace import materialize
@@ -111,6 +111,7 @@ def _with_claims(proposals: DataFrame, known: DataFrame) -> DataFrame:
     start = [*RACE_KEY, "best_candidate"]
     proposed = proposals.select(*start)
     taken = known.select(*RACE_KEY, F.col("athlete_id").alias("best_candidate"))
+    taken = rows_for(proposed, taken, "best_candidate")
     rivals = join_lookup(taken, proposed.distinct(), start, "left_semi", nulls_equal=True)
     claims = proposed.unionByName(rivals).groupBy(*start).agg(F.count("*").alias("claims"))
     return join_lookup(proposals, materialize(claims), start, nulls_equal=True)
