@@ -130,7 +130,10 @@ def integrity_report(star: Star, countries: DataFrame, calendar: DataFrame) -> D
 
 def repeated_keys(table: DataFrame, keys: Sequence[str], how_many: int) -> DataFrame:
     """The keys that occur most often, and more than once, with their ``amount``. Ties go to the least key."""
-    groups = table.groupBy(*keys).agg(F.count("*").alias("amount")).where("amount > 1")
+    ids = _result_ids(table, keys)
+    packed = table.withColumns({name: pack_key(F.col(name)) for name in ids})
+    repeated = packed.groupBy(*keys).agg(F.count("*").alias("amount")).where("amount > 1")
+    groups = repeated.withColumns({name: unpack_key(F.col(name)) for name in ids})
     return groups.orderBy(F.desc("amount"), *map(F.asc_nulls_last, keys)).limit(how_many)
 
 
