@@ -58,7 +58,8 @@ def check_table(
     """
     checks = {("row_count", name): F.count("*")}
     if key:
-        distinct_keys = F.count_distinct(key) + F.least(F.count_if(F.isnull(key)), F.lit(1))
+        counted = pack_key(F.col(key)) if _result_ids(table, [key]) else key
+        distinct_keys = F.count_distinct(counted) + F.least(F.count_if(F.isnull(key)), F.lit(1))
         checks["duplicate_keys", f"{name}.{key}"] = F.count("*") - distinct_keys
     for column in required:
         checks["null_values", f"{name}.{column}"] = F.count_if(F.isnull(column))
