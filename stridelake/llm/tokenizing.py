@@ -4,7 +4,7 @@ import json
 import os
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import pairwise
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -28,6 +28,8 @@ _JOINED_WORDS = 64
 _VISIBLE = batches.byte_class(rb"[\x21-\x7E]")
 # ASCII letters and digits, and the first bytes of U+00C0 to U+07FF, among which there is no white space.
 _WORD_START = batches.byte_class(rb"[A-Za-z0-9\xC3-\xDF]")
+_LETTER = batches.byte_class(rb"[A-Za-z]")
+_CLAUSE_END = batches.byte_class(rb"[.,!?;:\n]")
 
 
 def tokenize_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, max_tokens: int = 1024) -> DataFrame:
@@ -70,12 +72,15 @@ class Encoder:
     """Gives exactly a tokenizer's ids, without special tokens added, but asks it only once for a frequent word.
 
     A byte-level tokenizer never merges across a space that follows a visible character or precedes a letter or
-    digit, so texts are cut there. Any other tokenizer is given whole texts.
+    digit, nor a letter with the punctuation after it, so texts are cut there. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, definition: str):
         self._definition = definition
-        self._cuts_at_spaces = _is_byte_level(json.loads(definition))
+        parsed = json.loads(definition)
+        added = "".join(token["content"] for token in parsed.get("added_tokens", ()))
+        self._cuts_at_spaces = _is_byte_level(parsed)
+        self._cuts_at_punctuation = self._cuts_at_spaces and not any(added.encode().translate(_CLAUSE_END))
         self._known: dict[bytes, bytes] = {}
 
     def encode(self, column: pa.Array) -> Ragged:
@@ -85,39 +90,50 @@ class Encoder:
         if self._cuts_at_spaces:
             beside_word = text.in_class(_VISIBLE)[:-2] | text.in_class(_WORD_START)[2:]
             is_cut[1:-2] = (text.values[1:-1] == ord(" ")) & beside_word
+        if self._cuts_at_punctuation:
+            is_cut[1:-1] |= text.in_class(_LETTER)[:-1] & text.in_class(_CLAUSE_END)[1:]
         is_cut[text.bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = _binary_array(text.values, cuts).dictionary_encode()
-        distinct_words = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        ids_of_word = pa.array(self._look_up(distinct_words), pa.large_binary())
-        ids = batches.text_bytes(ids_of_word.take(words.indices))
+        ids = batches.text_bytes(self._look_up(words.dictionary).take(words.indices))
         return Ragged(ids.values.view(TOKEN_ID), ids.bounds[np.searchsorted(cuts, text.bounds)] // TOKEN_ID.itemsize)
 
-    def _look_up(self, words: list[bytes]) -> list[bytes]:
-        found = list(map(self._known.get, words))
-        joinable, groups = [], []
-        for at in (at for at, ids in enumerate(found) if ids is None):
-            if self._cuts_at_spaces and words[at][:1] == b" " and words[at][1:2].translate(_WORD_START) == b"\x01":
-                joinable.append(at)
-            else:
-                groups.append([at])
-        groups += (joinable[first : first + _JOINED_WORDS] for first in range(0, len(joinable), _JOINED_WORDS))
-        for group in groups:
-            for at, ids in zip(group, self._tokenize([words[at] for at in group])):
-                found[at] = ids
-                if len(self._known) < _REMEMBERED_WORDS and len(words[at]) <= _REMEMBERED_WORD_BYTES:
-                    self._known[words[at]] = ids
-        return found
-
-    def _tokenize(self, words: list[bytes]) -> list[bytes]:
-        """The ids of words between which nothing merges. The lengths of the tokens tell where each word's end."""
-        asked = [word.decode(errors="replace") for word in words]
-        (encoding,) = self._tokenizer.encode_batch_fast(["".join(asked)], add_special_tokens=False)
-        ids = np.array(encoding.ids, TOKEN_ID)
-        word_ends = np.cumsum([len(word.encode()) for word in asked[:-1]])
-        cuts = np.searchsorted(np.cumsum(self._token_lengths[ids]), word_ends, "right") * TOKEN_ID.itemsize
-        packed = ids.tobytes()
-        return [packed[start:end] for start, end in pairwise([0, *cuts.tolist(), len(packed)])]
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of each of some distinct words, as bytes."""
+        remembered = list(map(self._known.get, words.to_numpy(zero_copy_only=False).tolist()))
+        found = pa.array(remembered, pa.large_binary())
+        new = np.flatnonzero(found.is_null().to_numpy(zero_copy_only=False))
+        if not len(new):
+            return found
+        joinable = self._joinable(batches.text_bytes(words.take(new)))
+        new = np.concatenate([new[joinable], new[~joinable]])
+        new_words = words.take(new)
+        ids = self._tokenize(_as_text(new_words), int(joinable.sum()))
+        if room := _REMEMBERED_WORDS - len(self._known):
+            kept = np.flatnonzero(batches.text_bytes(new_words).sizes() <= _REMEMBERED_WORD_BYTES)[:room]
+            self._known.update(zip(new_words.take(kept).to_pylist(), ids.take(kept).to_pylist()))
+        places = np.arange(len(words))
+        places[new] = len(words) + np.arange(len(new))
+        return pa.concat_arrays([found, ids.cast(found.type)]).take(places)
+
+    def _joinable(self, words: Ragged) -> np.ndarray:
+        """Marks the words that never merge with a word put before them."""
+        starts = words.bounds[:-1]
+        opens_word = np.append(words.in_class(_WORD_START), False)[starts + 1] & (words.sizes() > 1)
+        return self._cuts_at_spaces & (words.values[starts] == ord(" ")) & opens_word
+
+    def _tokenize(self, words: pa.Array, joinable: int) -> pa.Array:
+        """The ids of words, the first `joinable` asked in runs. The tokens' lengths tell where each word's ids end."""
+        text = batches.text_bytes(words)
+        run_bounds = np.concatenate([text.bounds[:joinable:_JOINED_WORDS], text.bounds[joinable:]])
+        runs = _binary_array(text.values, run_bounds).cast(pa.string()).to_pylist()
+        encoded = [self._tokenizer.encode_batch_fast([run], add_special_tokens=False)[0].ids for run in runs]
+        ids = np.fromiter(chain.from_iterable(encoded), TOKEN_ID)
+        if joinable:
+            bounds = np.searchsorted(np.cumsum(self._token_lengths[ids]), text.bounds, "right")
+        else:
+            bounds = batches.bounds_of(np.array(list(map(len, encoded))))
+        return _binary_array(ids, bounds * TOKEN_ID.itemsize)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -152,6 +168,13 @@ def _is_byte_level(definition: dict) -> bool:
     )
 
 
+def _as_text(words: pa.Array) -> pa.Array:
+    try:
+        return words.cast(pa.string())
+    except pa.ArrowInvalid:
+        return pa.array([word.decode(errors="replace") for word in words.to_pylist()], pa.string())
+
+
 def _binary_array(data: np.ndarray, byte_bounds: np.ndarray) -> pa.Array:
     buffers = [None, pa.py_buffer(byte_bounds.astype(np.int32)), pa.py_buffer(data)]
     return pa.Array.from_buffers(pa.binary(), len(byte_bounds) - 1, buffers)

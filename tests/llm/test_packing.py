@@ -75,6 +75,36 @@ def test_remembering_words_gives_the_ids_of_whole_texts(name):
         assert found == [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
+def test_a_word_is_asked_once_whatever_punctuation_follows_it():
+    tokenizer, asked = Tokenizer.from_file(tokenizer_file()), []
+
+    class Listening:
+        def __getattr__(self, name):
+            return getattr(tokenizer, name)
+
+        def encode_batch_fast(self, texts, **options):
+            asked.extend(texts)
+            return tokenizer.encode_batch_fast(texts, **options)
+
+    encoder = Encoder(tokenizer.to_str())
+    encoder._tokenizer = Listening()
+    for text in ("a trail, trail. trail!! trail", "the trail?\nNo trail;"):
+        assert encoder.encode(pa.array([text])).values.tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert "".join(asked).count("trail") == 1
+
+
+@pytest.mark.parametrize("added", [[], ["<a.b>"]])
+def test_cutting_at_punctuation_gives_the_ids_of_whole_texts(added):
+    # The broken UTF-8 is made up for the test.
+    parts = [b"\xc3", b"\xff", *map(str.encode, [*" \n.,!?;:'é1", "  ", "the", "'s", "<a.b>", "<|endoftext|>"])]
+    samples = [b"".join(random.Random(seed).choices(parts, k=seed % 15)) for seed in range(3000)]
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+    tokenizer.add_special_tokens(added)
+    encoded = Encoder(tokenizer.to_str()).encode(pa.array(samples).view(pa.string()))
+    expected = [tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids for text in samples]
+    assert [ids.tolist() for ids in np.split(encoded.values, encoded.bounds[1:-1])] == expected
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.integers(1, 32), max_size=30), st.integers(1, 6), st.sampled_from([0.25, 0.5, 1.0]))
 def test_best_fit_equals_trying_every_sequence(lengths, most_documents, attention):
