@@ -95,7 +95,7 @@ def first_copies(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES, bucket_of
         return keep_first(valid, [_SORT_KEY, *COPY_KEY, TASK], arrival_order(raw)).drop(_SORT_KEY)
 
     bucket = bucket_of("_event_key") if bucket_of else None
-    return in_groups(with_copy_key(raw, rules), "_event_key", choose, bucket=bucket)
+    return in_groups(with_copy_key(raw, rules), "_event_key", choose, bucket=bucket, folded=True)
 
 
 def refused_keys(raw: DataFrame, rules: CleaningRules, bucket: Column) -> DataFrame:

@@ -12,6 +12,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stridelake.operators.folding import move_folded
 from stridelake.operators.joins import estimated_bytes, hot_key_rows
 
 # The task that a row's group is gathered in. With this among a step's keys, Spark does not shuffle again.
@@ -27,13 +28,19 @@ Step = Callable[[DataFrame], DataFrame]
 
 
 def in_groups(
-    rows: DataFrame, group: str, step: Step, spread_step: Step | None = None, bucket: Column | None = None
+    rows: DataFrame,
+    group: str,
+    step: Step,
+    spread_step: Step | None = None,
+    bucket: Column | None = None,
+    folded: bool = False,
 ) -> DataFrame:
     """Apply a step that aggregates or ranks by `TASK`, `group` and further keys, with each group gathered in one task.
 
     Groups too large for that are left for the step to spread by its whole key; they are few, so they compress anyway.
     So is a table too small to be worth counting. A step that needs bounded groups names a `spread_step` for those rows.
     With a `bucket`, a number that follows from the group, the result lies ready to be written bucket by bucket.
+    For a step that reads all their texts, the gathered rows can travel `folded`; see `move_folded`.
     `rows` is read once to count and once per kind of group.
     """
 
@@ -48,7 +55,7 @@ def in_groups(
     if not sizes:
         return spread(rows)
     is_hot = F.expr(f"xxhash64(`{group}`) IN ({', '.join(f'{key_hash}L' for key_hash in hot)})" if hot else "false")
-    gathered = step(_gather(rows.where(~is_hot), group, section, sizes)).drop(TASK)
+    gathered = step(_gather(rows.where(~is_hot), group, section, sizes, folded)).drop(TASK)
     return gathered.unionByName(spread(rows.where(is_hot))) if hot else gathered
 
 
@@ -61,7 +68,7 @@ def _count_groups(rows: DataFrame, group: str, section: Column) -> tuple[dict[in
     return {number: size for number, size, _ in sections if size}, [key for *_, hot in sections for key in hot]
 
 
-def _gather(rows: DataFrame, group: str, section: Column, sizes: Mapping[int, int]) -> DataFrame:
+def _gather(rows: DataFrame, group: str, section: Column, sizes: Mapping[int, int], folded: bool) -> DataFrame:
     """Give each section tasks of its own, in proportion to its rows, and deal its groups out over them."""
     task_rows = min(_TASK_ROWS, ceil(sum(sizes.values()) / rows.sparkSession.sparkContext.defaultParallelism))
     tasks = [ceil(sizes.get(number, 1) / task_rows) for number in range(max(sizes) + 1)]
@@ -69,5 +76,9 @@ def _gather(rows: DataFrame, group: str, section: Column, sizes: Mapping[int, in
     def of_section(values: list[int]) -> Column:
         return F.expr(f"array({', '.join(map(str, values))})")[section]
 
+    def move(placed: DataFrame) -> DataFrame:
+        return placed.repartitionById(sum(tasks), TASK)
+
     task = of_section([0, *accumulate(tasks)]) + F.pmod(F.hash(group), of_section(tasks))
-    return rows.withColumn(TASK, task).repartitionById(sum(tasks), TASK)
+    placed = rows.withColumn(TASK, task)
+    return move_folded(placed, move) if folded else move(placed)
