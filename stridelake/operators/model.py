@@ -139,6 +139,12 @@ def unfold_result_id(folded: DataFrame) -> DataFrame:
     return folded.select(result_id.alias("result_id"), "*").drop(_ODD_ID)
 
 
+def fact_inputs(silver: DataFrame) -> DataFrame:
+    """The columns that `fact_rows` and its bucket are made from. A stream's batches read all that are selected."""
+    lineage = [DELIVERY] if DELIVERY in silver.columns else []
+    return silver.select(*RESULT_KEY, "athlete_average_speed", "event_name", *lineage)
+
+
 def fact_rows(silver: DataFrame, *more: Column) -> DataFrame:
     """One fact row per silver row, with its delivery if silver has one. Works on a stream too."""
     lineage = [DELIVERY] if DELIVERY in silver.columns else []

@@ -10,7 +10,7 @@ from stridelake.operators.cleaning import DEFAULT_RULES, CleaningRules
 from stridelake.operators.dedup import keep_first
 from stridelake.operators.gathering import TASK, in_groups
 from stridelake.operators.joins import rows_for
-from stridelake.operators.model import fact_rows
+from stridelake.operators.model import fact_inputs, fact_rows
 from stridelake.operators.reshape import union_all
 from stridelake.schema import BUCKET, RESULT_KEY
 from stridelake.session import run_together
@@ -31,12 +31,17 @@ def stream_silver(store: Store, bronze: DataFrame, rules: CleaningRules = DEFAUL
 def stream_fact(store: Store) -> None:
     """Append what silver has gained since the last run to the fact table, and then follow silver's corrections."""
     silver, fact = store.bucketed("silver_results"), store.bucketed("fct_results")
-    bucket = store.bucketing.of_event().alias(BUCKET)
-    catch_up(fact_rows(silver.stream(), bucket), "silver", fact, fact.append)
+    bucket = store.bucketing.of_event()
+
+    def by_bucket(results: DataFrame) -> DataFrame:
+        # Left to the write, this sort would carry and spill the ids, which outweigh the rest and do not compress.
+        return fact_rows(results.withColumn(BUCKET, bucket).sortWithinPartitions(BUCKET), F.col(BUCKET))
+
+    catch_up(fact_inputs(silver.stream()), "silver", fact, lambda batch, label: fact.append(by_bucket(batch), label))
     for correction in silver.replacements():
         if not fact.has(label := f"correction.{correction.number}"):
             buckets = silver.buckets_of(correction)
-            fact.replace(fact_rows(silver.read(buckets), bucket), label, buckets)
+            fact.replace(by_bucket(silver.read(buckets)), label, buckets)
 
 
 def append_silver(store: Store, raw: DataFrame, label: str, rules: CleaningRules = DEFAULT_RULES) -> None:
