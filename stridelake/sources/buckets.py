@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stridelake.functions.text import whole
+from stridelake.operators.folding import move_folded
 from stridelake.schema import BUCKET
 from stridelake.sources import files
 from stridelake.sources.catalog import CatalogEntry
@@ -130,7 +131,7 @@ class BucketedTable(StoredTable):
 
     def _write_buckets(self, rows: DataFrame, label: str, kind: str, replaced: Collection[int]) -> None:
         if BUCKET not in rows.columns:
-            rows = rows.withColumn(BUCKET, self._bucket()).hint("rebalance", BUCKET)
+            rows = move_folded(rows.withColumn(BUCKET, self._bucket()), lambda lines: lines.hint("rebalance", BUCKET))
         self._bucketing.fix()
         with self._staged(rows.drop(BUCKET).schema, label, kind) as staging:
             write_parquet(rows, staging, partition_by=BUCKET)
