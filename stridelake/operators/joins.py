@@ -33,6 +33,7 @@ _CELLS = 1 << 14
 
 _SALT = "__salt"
 _KEY_HASH = "__key_hash"
+_WORD, _BITS = "__word", "__bits"
 
 
 def estimated_bytes(table: DataFrame) -> int:
@@ -51,11 +52,8 @@ def fits_broadcast(table: DataFrame) -> bool:
     A table whose files are already larger is refused unread, and so is every table in a session that has
     broadcasts turned off. Any other is measured, so ask this of stored tables and of what is cheaply made from them.
     """
-    spark = table.sparkSession
-    limit = int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    if spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold() < 0:
-        return False
-    if estimated_bytes(table) > limit:
+    limit = _broadcast_limit(table)
+    if limit is None or estimated_bytes(table) > limit:
         return False
     plain = table.toDF(*(f"field_{place}" for place in range(len(table.columns))))
     width = sum(map(_field_bytes, plain.schema), F.lit(_ROW_OVERHEAD_BYTES).cast("long"))
@@ -150,6 +148,22 @@ def rows_for(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     return materialize(lookup.join(F.broadcast(hashes), F.xxhash64(key) == F.col(_KEY_HASH), "left_semi"))
 
 
+def possible_partners(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop, without shuffling them, most of the `others` whose keys no row has. Null keys are equal.
+
+    Each key of `rows` sets one bit in a table that always fits a broadcast. The more keys there are, the more
+    strangers pass, so an exact step must follow. All pass in a session that has broadcasts turned off.
+    """
+    words = (_broadcast_limit(rows) or 0) // (_ROW_OVERHEAD_BYTES + 16)
+    if words < 1:
+        return others
+    key_hash = F.xxhash64(*keys)
+    word, bit = F.pmod(F.shiftright(key_hash, 6), F.lit(words)), key_hash.bitwiseAND(63).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    marks = materialize(rows.groupBy(word.alias(_WORD)).agg(F.bit_or(mask).alias(_BITS)))
+    return others.join(F.broadcast(marks), (word == F.col(_WORD)) & (F.getbit(_BITS, bit) == 1), "left_semi")
+
+
 def split_hot_groups(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the groups that fit one task, and the rows of all others; None if there are no others.
 
@@ -173,6 +187,14 @@ def _hot_keys(rows: DataFrame, keys: Sequence[str], weight: str | None = None) -
     return suspects.groupBy(_KEY_HASH).agg(count).where(is_hot)
 
 
+def _broadcast_limit(table: DataFrame) -> int | None:
+    """The most bytes that may be broadcast; None if the session has broadcasts turned off."""
+    spark = table.sparkSession
+    if spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold() < 0:
+        return None
+    return int(spark.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def _field_bytes(field: T.StructField) -> Column:
     """Eight bytes, and the content of a text or of a nested value."""
     if isinstance(field.dataType, T.StringType | T.BinaryType):

@@ -9,7 +9,7 @@ from stridelake.operators import cleaning
 from stridelake.operators.cleaning import DEFAULT_RULES, CleaningRules
 from stridelake.operators.dedup import keep_first
 from stridelake.operators.gathering import TASK, in_groups
-from stridelake.operators.joins import rows_for
+from stridelake.operators.joins import possible_partners, rows_for
 from stridelake.operators.model import fact_inputs, fact_rows
 from stridelake.operators.reshape import union_all
 from stridelake.schema import BUCKET, RESULT_KEY
@@ -55,7 +55,8 @@ def append_silver(store: Store, raw: DataFrame, label: str, rules: CleaningRules
     raw = without_retracted(store, raw)
     if any(load.label != label for load in silver.loads()):
         cleaned = materialize(cleaning.clean_results(raw, rules))
-        results = unseen_results(cleaned, rows_for(cleaned, seen_keys(store, raw, label), "event_id"))
+        history = rows_for(cleaned, seen_keys(store, raw, label), "event_id")
+        results = unseen_results(cleaned, possible_partners(cleaned, history, RESULT_KEY))
     else:
         results = clean_into_buckets(store, raw, rules)
     turned_away = cleaning.refused_keys(raw, rules, store.bucketing.of_event(cleaning.name_and_year()))
@@ -72,8 +73,8 @@ def unseen_results(results: DataFrame, seen: DataFrame) -> DataFrame:
     A join would deal the history out by its whole key. Here it travels event by event, at a fraction of the size.
     """
     both = union_all([results.withColumn(_IS_NEW, F.lit(True)), seen.withColumn(_IS_NEW, F.lit(False))])
-    firsts = in_groups(both, "event_id", partial(keep_first, keys=[*RESULT_KEY, TASK], order=[F.asc(_IS_NEW)]))
-    return firsts.where(_IS_NEW).drop(_IS_NEW)
+    choose = partial(keep_first, keys=[*RESULT_KEY, TASK], order=[F.asc(_IS_NEW)])
+    return in_groups(both, "event_id", choose, folded=True).where(_IS_NEW).drop(_IS_NEW)
 
 
 def seen_keys(store: Store, raw: DataFrame, label: str) -> DataFrame:
