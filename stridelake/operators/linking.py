@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stridelake.operators.cleaning import DEFAULT_RULES, CleaningRules, first_copies, to_silver
-from stridelake.operators.joins import join_lookup, rows_for
+from stridelake.operators.joins import join_lookup, possible_partners, rows_for
 from stridelake.schema import RACE_KEY
 from stridelake.session import run_together
 from stridelake.sources.workspace import materialize
@@ -86,7 +86,8 @@ def _favourites(known: DataFrame, unknown: DataFrame) -> DataFrame:
     """Per outline and year that is asked for: the athlete whose results weigh the most, and the totals."""
     year = F.col("year_of_event")
     asked = materialize(unknown.select(*OUTLINE, year).distinct())
-    seasons = known.groupBy(*OUTLINE, "athlete_id", year.alias("known_year")).count()
+    alike = possible_partners(asked, known, OUTLINE)
+    seasons = materialize(alike.groupBy(*OUTLINE, "athlete_id", year.alias("known_year")).count())
     weight = F.pow(0.5, F.greatest(F.abs(year - F.col("known_year")) - FULL_WEIGHT_YEARS, F.lit(0)))
     weighed = join_lookup(seasons, asked, OUTLINE, "inner", nulls_equal=True)
     candidates = weighed.groupBy(*OUTLINE, year, "athlete_id").agg(F.sum(F.col("count") * weight).alias("results"))
