@@ -107,8 +107,10 @@ def check_foreign_key(child: DataFrame, column: str, parent: DataFrame, key: str
     Of the ``child_rows``, ``null_keys`` have no key, ``orphan_rows`` have one that the parent lacks, and
     ``multiplied_rows`` one that it repeats. ``unused_keys`` counts the parent's keys that no child has.
     """
-    used, listed = child.groupBy(F.col(column).alias("key")).count(), parent.groupBy(F.col(key).alias("key")).count()
-    return side_by_side({"children": used, "parents": listed}, ["key"], "count").selectExpr(
+    used = child.select(F.col(column).alias("key"), F.lit(True).alias("is_child"))
+    listed = parent.select(F.col(key).alias("key"), F.lit(False).alias("is_child"))
+    counts = F.expr("count_if(is_child) AS children"), F.expr("count_if(NOT is_child) AS parents")
+    return used.unionByName(listed).groupBy("key").agg(*counts).selectExpr(
         "zeroifnull(sum(children)) AS child_rows",
         "zeroifnull(sum(children) FILTER (WHERE key IS NULL)) AS null_keys",
         "zeroifnull(sum(children) FILTER (WHERE key IS NOT NULL AND parents = 0)) AS orphan_rows",
