@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stridelake.functions.athletes import age_at_event
 from stridelake.functions.events import DISTANCE_UNITS, TIMED_UNIT
+from stridelake.operators.folding import move_folded
 from stridelake.operators.joins import LookupJoin, fits_broadcast, join_lookup
 from stridelake.operators.model import ATHLETES, EVENTS, fold_result_id, unfold_result_id
 from stridelake.operators.reshape import side_by_side
@@ -200,7 +201,7 @@ def moved_totals(old_mart: DataFrame, new_mart: DataFrame) -> DataFrame:
 
 def largest_first(totals_mart: DataFrame) -> DataFrame:
     """The order in which the two totals marts are served. Stored tables keep none, so sort on reading."""
-    return totals_mart.orderBy(F.desc("total_finishers"))
+    return move_folded(totals_mart, lambda lines: lines.orderBy(F.desc("total_finishers")))
 
 
 def events_calendar(events: DataFrame, calendar: DataFrame) -> DataFrame:
