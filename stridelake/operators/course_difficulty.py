@@ -1,5 +1,8 @@
 """Separating how fast a course is from how strong its runners are."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +14,9 @@ from stridelake.sources.workspace import materialize
 
 ITERATIONS = 10
 
+# So many links are sorted in about 150 MB, so a task need not spill.
+_TASK_LINKS = 2_000_000
+
 _SUMS = ("sum(finishes) AS finishes", "sum(total) AS total")
 
 
@@ -35,9 +41,10 @@ def rate_courses(timed: DataFrame, iterations: int = ITERATIONS) -> DataFrame:
     links = _links(starts, courses, travellers)
     by_course, by_athlete = LookupJoin(links, ["course"]), LookupJoin(links, ["athlete"])
     levels = courses.selectExpr("course", "total / finishes AS effect")
-    for _ in range(iterations - 1):
-        strengths = _mean_remainder(by_course(links, levels), "athlete")
-        levels = materialize(_mean_remainder(by_athlete(links, strengths), "course"))
+    with _kept_by_athlete(links, by_athlete) as kept:
+        for _ in range(iterations - 1):
+            strengths = _mean_remainder(by_course(kept, levels), "athlete")
+            levels = materialize(_mean_remainder(by_athlete.shuffled(kept, strengths), "course"))
     return courses.join(levels, "course").selectExpr(
         *COURSE_KEY, "finishes", "exp(total / finishes) AS raw_speed_kmh", "exp(effect) AS adjusted_speed_kmh"
     )
@@ -59,5 +66,24 @@ def _links(starts: DataFrame, courses: DataFrame, travellers: DataFrame) -> Data
     return materialize(numbered.groupBy("course", athlete).agg(*map(F.expr, _SUMS)))
 
 
+@contextmanager
+def _kept_by_athlete(links: DataFrame, by_athlete: LookupJoin) -> Iterator[DataFrame]:
+    """The links, cached with each athlete's in one task, so that no iteration shuffles them by athlete again.
+
+    If an athlete has too many for one task, they stay as they are and the join spreads them.
+    """
+    if by_athlete.hot_slices() is not None:
+        yield links
+        return
+    tasks = max(links.sparkSession.sparkContext.defaultParallelism, links.count() // _TASK_LINKS + 1)
+    kept = links.repartition(tasks, "athlete").sortWithinPartitions("athlete").persist()
+    try:
+        # Spark relies on the layout of a cache only once it is filled.
+        kept.count()
+        yield kept
+    finally:
+        kept.unpersist()
+
+
 def _mean_remainder(links: DataFrame, key: str) -> DataFrame:
     return links.groupBy(key).agg(F.expr("sum(total - finishes * effect) / sum(finishes) AS effect"))
