@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from stridelake.functions.athletes import age_at_event
 from stridelake.functions.events import DISTANCE_UNITS, TIMED_UNIT
 from stridelake.operators.folding import move_folded
-from stridelake.operators.joins import LookupJoin, fits_broadcast, join_lookup
+from stridelake.operators.joins import LookupJoin, fits_broadcast, join_lookup, possible_partners
 from stridelake.operators.model import ATHLETES, EVENTS, fold_result_id, unfold_result_id
 from stridelake.operators.reshape import side_by_side
 from stridelake.schema import DEFAULT_HOST
@@ -71,6 +71,9 @@ TOP_COUNTRIES_KEY = ("athlete_country_code", "event_unit_type", "event_name", "c
 
 _EVENT_CODE = "__event_code"
 
+# Up to this share of the events, finding their athletes moves less than shuffling all athletes does.
+_FEW_EVENTS = 0.25
+
 
 class Star:
     """The fact table with the two dimensions that grow with it. For `just_hashed`, see `fold_result_id`."""
@@ -94,7 +97,8 @@ class Star:
         """`results` as `fold_result_id` leaves them, for a caller that moves them once more.
 
         If the athletes must be shuffled, results meet them with only a short code for their event. The events
-        come last, which leaves each one's results together. A filter whose events are few is applied first of all.
+        come last, which leaves each one's results together. A filter whose events are few is applied first of all,
+        and most athletes without a result in them then stay out of the shuffle.
         """
         fact, athletes = fold_result_id(self.fact, self._just_hashed), ATHLETES.published(self.athletes)
         events, how = (self.events, "left") if event_filter is None else (self.events.where(event_filter), "inner")
@@ -105,6 +109,8 @@ class Star:
         by_code = LookupJoin(coded, [_EVENT_CODE], nulls_equal=True)
         if event_filter is not None and fits_broadcast(wanted := events.select(self._event_code.alias(_EVENT_CODE))):
             coded = coded.join(F.broadcast(wanted), _EVENT_CODE, "left_semi")
+            if wanted.count() <= _FEW_EVENTS * self.events.count():
+                athletes = possible_partners(coded, athletes, [ATHLETES.key])
         described = self._event_ids.join(events.hint("merge"), EVENTS.key, how)
         with_athletes = self._by_athlete.shuffled(coded, athletes)
         joined = by_code.shuffled(with_athletes, described.withColumn(_EVENT_CODE, self._event_code), "inner")
