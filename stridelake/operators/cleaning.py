@@ -99,9 +99,13 @@ def first_copies(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES, bucket_of
 
 
 def refused_keys(raw: DataFrame, rules: CleaningRules, bucket: Column) -> DataFrame:
-    """The keys of the valid results that have a copy with a refused year or country, each with its bucket."""
+    """The keys of the valid results that have a copy with a refused year or country, gathered by their bucket.
+
+    The event's id is longer than its key text and does not compress, so it is hashed after the shuffles.
+    """
     refused = valid_results(raw, rules).where(rules.refusal().isNotNull())
-    return with_result_key(refused).select(*RESULT_KEY, bucket.alias(BUCKET)).distinct()
+    keys = refused.select(*COPY_KEY, bucket.alias(BUCKET)).distinct().hint("rebalance", BUCKET)
+    return with_result_key(keys).select(*RESULT_KEY, BUCKET)
 
 
 def name_and_year() -> Column:

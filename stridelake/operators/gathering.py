@@ -45,11 +45,12 @@ def in_groups(
     """
 
     def spread(part: DataFrame) -> DataFrame:
-        done = (spread_step or step)(part.withColumn(TASK, F.lit(0)))
-        return (done if bucket is None else done.withColumn(TASK, bucket).hint("rebalance", TASK)).drop(TASK)
+        return (spread_step or step)(part.withColumn(TASK, F.lit(0))).drop(TASK)
 
     if estimated_bytes(rows) <= hot_key_rows(rows) * _STORED_ROW_BYTES:
-        return spread(rows)
+        # Large groups touch few buckets, but here every task would write a file to each.
+        done = spread(rows)
+        return done if bucket is None else done.withColumn(TASK, bucket).hint("rebalance", TASK).drop(TASK)
     section = F.lit(0) if bucket is None else bucket
     sizes, hot = _count_groups(rows, group, section)
     if not sizes:

@@ -63,7 +63,7 @@ def append_silver(store: Store, raw: DataFrame, label: str, rules: CleaningRules
     run_together(
         store.spark,
         lambda: silver.append(results, label),
-        lambda: refused.append(turned_away.hint("rebalance", BUCKET), label),
+        lambda: refused.append(turned_away, label),
     )
 
 

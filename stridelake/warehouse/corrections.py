@@ -73,7 +73,7 @@ def apply_corrections(store: Store, rules: CleaningRules) -> None:
             buckets = buckets_in(bronze.where(F.col("source_file") == retracted), bucket)
         raw = without_retracted(store, bronze).where(bucket.isin(*buckets))
         # Silver comes last, so that its label marks the whole correction as done.
-        refused.replace(cleaning.refused_keys(raw, rules, bucket).hint("rebalance", BUCKET), load.label, buckets)
+        refused.replace(cleaning.refused_keys(raw, rules, bucket), load.label, buckets)
         silver.replace(clean_into_buckets(store, raw, rules), load.label, buckets)
 
 
