@@ -205,9 +205,21 @@ def moved_totals(old_mart: DataFrame, new_mart: DataFrame) -> DataFrame:
     return side_by_side(versions, TOP_COUNTRIES_KEY, "total_finishers").where("finishers_before != finishers_after")
 
 
+def by_event_name(totals_mart: DataFrame) -> DataFrame:
+    """Lay totals out for storing. Once event names outgrow a file's dictionary, they only compress side by side."""
+    return totals_mart.sortWithinPartitions("event_name")
+
+
 def largest_first(totals_mart: DataFrame) -> DataFrame:
-    """The order in which the two totals marts are served. Stored tables keep none, so sort on reading."""
-    return move_folded(totals_mart, lambda lines: lines.orderBy(F.desc("total_finishers")))
+    """The order in which the two totals marts are served. Stored tables keep none, so sort on reading.
+
+    Most totals are small and equal. Their texts break the tie, or one task would have to sort all that share a total.
+    """
+
+    def sort(lines: DataFrame) -> DataFrame:
+        return lines.orderBy(F.desc("total_finishers"), *(name for name, kind in lines.dtypes if kind == "string"))
+
+    return move_folded(totals_mart, sort)
 
 
 def events_calendar(events: DataFrame, calendar: DataFrame) -> DataFrame:

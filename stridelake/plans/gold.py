@@ -82,11 +82,11 @@ def mart_gender_popularity(spark: SparkSession, data_dir: str, store: Store | No
     """Rebuild the mart of finishers and mean age per event, gender and country. The largest groups come first."""
     layers = Rebuild(race_results(spark, data_dir), store)
     mart = marts.gender_popularity(marts.star_join(layers.star(), country_codes(spark, data_dir)))
-    return marts.largest_first(layers.publish("mart_gender_popularity", mart))
+    return marts.largest_first(layers.publish("mart_gender_popularity", marts.by_event_name(mart)))
 
 
 def mart_top_countries(spark: SparkSession, data_dir: str, store: Store | None = None) -> DataFrame:
     """Rebuild the mart of finishers per country and event. The largest groups come first."""
     layers = Rebuild(race_results(spark, data_dir), store)
     mart = marts.top_countries(marts.star_join(layers.star(), country_codes(spark, data_dir)))
-    return marts.largest_first(layers.publish("mart_top_countries", mart))
+    return marts.largest_first(layers.publish("mart_top_countries", marts.by_event_name(mart)))
