@@ -2,8 +2,8 @@
 
 Cleaning takes one shuffle. Before it, only what identifies a result is worked out and invalid rows
 are dropped. Everything else is parsed afterwards, for the one copy that is kept, and only if the
-query reads it. A large input is first counted by event, so that each event but the mass ones goes to
-one task and is stored in one piece. All steps but the choice among copies also work on streams.
+query reads it. A large input is first counted by event, so that each event goes to one task and is
+stored in one piece; a mass event is cut into many. All steps but the choice among copies also work on streams.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -95,7 +95,7 @@ def first_copies(raw: DataFrame, rules: CleaningRules = DEFAULT_RULES, bucket_of
         return keep_first(valid, [_SORT_KEY, *COPY_KEY, TASK], arrival_order(raw)).drop(_SORT_KEY)
 
     bucket = bucket_of("_event_key") if bucket_of else None
-    return in_groups(with_copy_key(raw, rules), "_event_key", choose, bucket=bucket, folded=True)
+    return in_groups(with_copy_key(raw, rules), "_event_key", choose, bucket=bucket, folded=True, cut_by=COPY_KEY)
 
 
 def refused_keys(raw: DataFrame, rules: CleaningRules, bucket: Column) -> DataFrame:

@@ -5,7 +5,8 @@ and in every file written from it. Dealt out by a finer key, each row pays for i
 there are, which makes the bytes grow faster than the rows.
 """
 
-from collections.abc import Callable, Mapping
+from collections import Counter
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 from math import ceil
 
@@ -21,6 +22,9 @@ TASK = "__task"
 # So many rows of results are sorted in about 150 MB, so a task need not spill.
 _TASK_ROWS = 400_000
 
+# Pieces of a large group are small beside a task, so that dealing them out by hash fills the tasks evenly.
+_PIECE_ROWS = 5_000
+
 # About what a result takes in a Parquet file.
 _STORED_ROW_BYTES = 16
 
@@ -34,6 +38,7 @@ def in_groups(
     spread_step: Step | None = None,
     bucket: Column | None = None,
     folded: bool = False,
+    cut_by: Sequence[str] = (),
 ) -> DataFrame:
     """Apply a step that aggregates or ranks by `TASK`, `group` and further keys, with each group gathered in one task.
 
@@ -41,7 +46,9 @@ def in_groups(
     So is a table too small to be worth counting. A step that needs bounded groups names a `spread_step` for those rows.
     With a `bucket`, a number that follows from the group, the result lies ready to be written bucket by bucket.
     For a step that reads all their texts, the gathered rows can travel `folded`; see `move_folded`.
-    `rows` is read once to count and once per kind of group.
+    Spreading sorts whole input splits, which spills. Given some of the step's further keys to `cut_by`, large groups
+    are cut into pieces that are gathered like groups, and only a piece that is still too large is spread.
+    `rows` is read once to count groups, once to count pieces if there are any, and once per kind of group.
     """
 
     def spread(part: DataFrame) -> DataFrame:
@@ -52,24 +59,35 @@ def in_groups(
         done = spread(rows)
         return done if bucket is None else done.withColumn(TASK, bucket).hint("rebalance", TASK).drop(TASK)
     section = F.lit(0) if bucket is None else bucket
-    sizes, hot = _count_groups(rows, group, section)
+    key_hash = f"xxhash64(`{group}`)"
+    sizes, hot = _count_groups(rows, key_hash, section)
+    if cut_by and (pieces := ceil(max(hot.values(), default=0) / _PIECE_ROWS)) > 1:
+        is_large, keys = _is_among(key_hash, hot), ", ".join(f"`{name}`" for name in cut_by)
+        key_hash = f"xxhash64(`{group}`, if({is_large}, pmod(xxhash64({keys}), {pieces}), NULL))"
+        piece_sizes, hot = _count_groups(rows.where(is_large), key_hash, section)
+        sizes += piece_sizes
     if not sizes:
         return spread(rows)
-    is_hot = F.expr(f"xxhash64(`{group}`) IN ({', '.join(f'{key_hash}L' for key_hash in hot)})" if hot else "false")
-    gathered = step(_gather(rows.where(~is_hot), group, section, sizes, folded)).drop(TASK)
+    is_hot = F.expr(_is_among(key_hash, hot))
+    gathered = step(_gather(rows.where(~is_hot), key_hash, section, sizes, folded)).drop(TASK)
     return gathered.unionByName(spread(rows.where(is_hot))) if hot else gathered
 
 
-def _count_groups(rows: DataFrame, group: str, section: Column) -> tuple[dict[int, int], list[int]]:
-    """Each section's rows in groups that fit a task, and the hashes of all other groups."""
-    sizes = rows.groupBy(section.alias("section"), F.xxhash64(group).alias("hash")).count()
+def _count_groups(rows: DataFrame, key_hash: str, section: Column) -> tuple[Counter[int], dict[int, int]]:
+    """Each section's rows in groups that fit a task, and the rows of every other group by its hash."""
+    counts = rows.groupBy(section.alias("section"), F.expr(key_hash).alias("hash")).count()
     fits = F.col("count") <= hot_key_rows(rows)
-    totals = F.sum(F.when(fits, F.col("count"))), F.collect_list(F.when(~fits, F.col("hash")))
-    sections = sizes.groupBy("section").agg(*totals).collect()
-    return {number: size for number, size, _ in sections if size}, [key for *_, hot in sections for key in hot]
+    totals = F.sum(F.when(fits, F.col("count"))), F.collect_list(F.when(~fits, F.struct("hash", "count")))
+    sections = counts.groupBy("section").agg(*totals).collect()
+    sizes = Counter({number: size for number, size, _ in sections if size})
+    return sizes, dict(group for *_, hot in sections for group in hot)
+
+
+def _is_among(key_hash: str, groups: Mapping[int, int]) -> str:
+    return f"{key_hash} IN ({', '.join(f'{listed}L' for listed in groups)})" if groups else "false"
 
 
-def _gather(rows: DataFrame, group: str, section: Column, sizes: Mapping[int, int], folded: bool) -> DataFrame:
+def _gather(rows: DataFrame, key_hash: str, section: Column, sizes: Mapping[int, int], folded: bool) -> DataFrame:
     """Give each section tasks of its own, in proportion to its rows, and deal its groups out over them."""
     task_rows = min(_TASK_ROWS, ceil(sum(sizes.values()) / rows.sparkSession.sparkContext.defaultParallelism))
     tasks = [ceil(sizes.get(number, 1) / task_rows) for number in range(max(sizes) + 1)]
@@ -80,6 +98,6 @@ def _gather(rows: DataFrame, group: str, section: Column, sizes: Mapping[int, in
     def move(placed: DataFrame) -> DataFrame:
         return placed.repartitionById(sum(tasks), TASK)
 
-    task = of_section([0, *accumulate(tasks)]) + F.pmod(F.hash(group), of_section(tasks))
+    task = of_section([0, *accumulate(tasks)]) + F.pmod(F.hash(F.expr(key_hash)), of_section(tasks))
     placed = rows.withColumn(TASK, task)
     return move_folded(placed, move) if folded else move(placed)

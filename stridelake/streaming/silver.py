@@ -74,7 +74,7 @@ def unseen_results(results: DataFrame, seen: DataFrame) -> DataFrame:
     """
     both = union_all([results.withColumn(_IS_NEW, F.lit(True)), seen.withColumn(_IS_NEW, F.lit(False))])
     choose = partial(keep_first, keys=[*RESULT_KEY, TASK], order=[F.asc(_IS_NEW)])
-    return in_groups(both, "event_id", choose, folded=True).where(_IS_NEW).drop(_IS_NEW)
+    return in_groups(both, "event_id", choose, folded=True, cut_by=RESULT_KEY).where(_IS_NEW).drop(_IS_NEW)
 
 
 def seen_keys(store: Store, raw: DataFrame, label: str) -> DataFrame:
