@@ -97,8 +97,8 @@ class Star:
         """`results` as `fold_result_id` leaves them, for a caller that moves them once more.
 
         If the athletes must be shuffled, results meet them with only a short code for their event. The events
-        come last, which leaves each one's results together. A filter whose events are few is applied first of all,
-        and most athletes without a result in them then stay out of the shuffle.
+        come last, which leaves each one's results together. A filter is applied first of all, roughly if its events
+        outgrow a broadcast. If they are a small share, most athletes without a result in them stay out of the shuffle.
         """
         fact, athletes = fold_result_id(self.fact, self._just_hashed), ATHLETES.published(self.athletes)
         events, how = (self.events, "left") if event_filter is None else (self.events.where(event_filter), "inner")
@@ -107,8 +107,11 @@ class Star:
 
         coded = fact.withColumn(_EVENT_CODE, self._event_code).drop(EVENTS.key)
         by_code = LookupJoin(coded, [_EVENT_CODE], nulls_equal=True)
-        if event_filter is not None and fits_broadcast(wanted := events.select(self._event_code.alias(_EVENT_CODE))):
-            coded = coded.join(F.broadcast(wanted), _EVENT_CODE, "left_semi")
+        if event_filter is not None:
+            if fits_broadcast(wanted := events.select(self._event_code.alias(_EVENT_CODE))):
+                coded = coded.join(F.broadcast(wanted), _EVENT_CODE, "left_semi")
+            else:
+                coded = possible_partners(wanted, coded, [_EVENT_CODE])
             if wanted.count() <= _FEW_EVENTS * self.events.count():
                 athletes = possible_partners(coded, athletes, [ATHLETES.key])
         described = self._event_ids.join(events.hint("merge"), EVENTS.key, how)
